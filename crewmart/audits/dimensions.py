@@ -54,7 +54,9 @@ def dim_blocked_deletes(spark: SparkSession, folder: str) -> DataFrame:
     A database that prunes dimensions before it refreshes the fact fails on each ``blocked`` one.
     """
     tables = open_tables(spark, folder)
-    due = stored_members(tables).join(spellings(tables[STAGING]).where("usable"), MEMBER, "anti")
+    named = spellings(tables[STAGING]).groupBy(*MEMBER).agg(F.expr("bool_or(usable) AS named"))
+    # Spark would push an anti join into each of the eight stacked tables, and scan the extract eight times.
+    due = stored_members(tables).join(named, MEMBER, "left").where("named IS NOT TRUE")
     return (
         due.join(usage(tables[FACT], "fact_rows"), MEMBER_KEY, "left")
         .join(usage(tables[POSITION.table], "position_rows", [DEPARTMENT]), MEMBER_KEY, "left")

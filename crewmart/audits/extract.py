@@ -16,13 +16,19 @@ from crewmart.sources.warehouse import open_tables, small_frame
 def staging_field_violations(spark: SparkSession, folder: str) -> DataFrame:
     """List every staged field that is missing, too wide or unreadable, with its raw text."""
     findings = ", ".join(
-        f"if({test}, struct('{name}' AS field_name, '{fault}' AS problem, {name} AS raw_value), NULL)"
-        for fault, tests in FAULTS.items()
-        for name, test in tests.items()
+        f"if({test}, '{name}:{fault}', NULL)" for fault, tests in FAULTS.items() for name, test in tests.items()
     )
-    records = with_values(open_tables(spark, folder)[STAGING])
-    return records.selectExpr("row_id", f"array({findings}) AS findings").selectExpr(
-        "row_id", "inline(array_compact(findings))"
+    raw_values = " ".join(f"WHEN '{name}' THEN {name}" for name in FIELDS)
+    return (
+        with_values(open_tables(spark, folder)[STAGING])
+        .selectExpr("*", f"concat_ws(',', {findings}) AS findings")
+        .selectExpr("*", "explode(split(nullif(findings, ''), ',')) AS finding")
+        .selectExpr(
+            "row_id",
+            "substring_index(finding, ':', 1) AS field_name",
+            "substring_index(finding, ':', -1) AS problem",
+            f"CASE field_name {raw_values} END AS raw_value",
+        )
     )
 
 

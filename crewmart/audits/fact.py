@@ -7,9 +7,8 @@ from crewmart.functions.derived import AGE_BANDS, has_salary, is_employed, is_re
 from crewmart.functions.records import CONVERTED_FIELDS, folded, is_sound, value, with_values
 from crewmart.functions.text import fold
 from crewmart.model import DEPARTMENT, FACT, FIELDS, FIRED, LOOKUP_DIMENSIONS, NO_DATE, POSITION, SITUATION, STAGING
-from crewmart.operators.duplicates import rows_with_unique_key
 from crewmart.operators.joins import lookup, union_all
-from crewmart.plans.members import with_descriptions, with_folded_descriptions
+from crewmart.plans.members import MEMBER_KEY, pointers, stored_members, with_descriptions, with_folded_descriptions
 from crewmart.sources.warehouse import open_tables
 
 YOUNGEST_AGE = AGE_BANDS[0].low
@@ -36,6 +35,14 @@ def fact_plausibility_audit(spark: SparkSession, folder: str) -> DataFrame:
     return rows.where("issue IS NOT NULL").groupBy("emp_id", "issue").agg(F.count("*").alias("row_count"))
 
 
+def fact_orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Name the employees whose rows point to a member that does not exist, so they can be corrected."""
+    tables = open_tables(spark, folder)
+    known = stored_members(tables).select(*MEMBER_KEY)
+    orphans = lookup(pointers(tables[FACT], keep=["emp_id"]), known, MEMBER_KEY, "anti")
+    return orphans.groupBy("emp_id", *MEMBER_KEY).agg(F.count("*").alias("row_count"))
+
+
 def fact_delete_preview(spark: SparkSession, folder: str) -> DataFrame:
     """Show how many stored rows each department would lose, so a cut-off extract is caught in time."""
     tables = open_tables(spark, folder)
@@ -94,18 +101,26 @@ def fact_change_feed(spark: SparkSession, folder: str) -> DataFrame:
             return fold(name).alias(name)
         return F.expr(f"{name}_value AS {name}") if name in CONVERTED_FIELDS else value(name)
 
-    sound = with_values(tables[STAGING]).where(is_sound()).select(*map(comparable, ("emp_id", *LOADED_FIELDS)))
-    new = rows_with_unique_key(sound, ["emp_id"])
-    old = with_folded_descriptions(rows_with_unique_key(tables[FACT], ["emp_id"]), tables, LOOKUP_DIMENSIONS)
-    changed = ", ".join(f"if(old.{name} <=> new.{name}, NULL, '{name}')" for name in LOADED_FIELDS)
+    # Both sides meet in one aggregate, which reduces a much repeated number before the shuffle.
+    new = with_values(tables[STAGING]).select(
+        F.when(is_sound(), F.col("emp_id_value")).alias("emp_id"),
+        F.struct(*map(comparable, LOADED_FIELDS)).alias("new"),
+    )
+    old = tables[FACT].selectExpr("emp_id", "struct(* EXCEPT (emp_id, retention_days)) AS old")
+    pairs = (
+        union_all([old, new])
+        .groupBy("emp_id")
+        .agg(*(F.expr(f"if(count({side}) = 1, first({side}, true), NULL) AS {side}") for side in ("old", "new")))
+        .where("old IS NOT NULL AND new IS NOT NULL")
+    )
+    changed = ", ".join(f"if({name} <=> new.{name}, NULL, '{name}')" for name in LOADED_FIELDS)
     return (
-        old.alias("old")
-        .join(new.alias("new"), "emp_id")
+        with_folded_descriptions(pairs.select("emp_id", "old.*", "new"), tables, LOOKUP_DIMENSIONS)
         .selectExpr(
             "emp_id",
             f"concat_ws(',', {changed}) AS changed_fields",
             "size(split(changed_fields, ',')) AS changed_count",
-            "old.salary AS old_salary",
+            "salary AS old_salary",
             "new.salary AS new_salary",
         )
         .where("changed_fields <> ''")

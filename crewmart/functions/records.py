@@ -11,11 +11,7 @@ CONVERTED_FIELDS = tuple(name for name, field in FIELDS.items() if field.kind !=
 # For each fault, in order of precedence, the SQL test per field. The tests need ``with_values``.
 FAULTS = {
     "missing": {name: f"{name} IS NULL" for name, field in FIELDS.items() if field.required},
-    "too_wide": {
-        name: f"(octet_length({name}) > {field.width} AND length(rtrim({name})) > {field.width})"
-        for name, field in FIELDS.items()
-        if field.kind == "text"
-    },
+    "too_wide": {name: f"length(rtrim({name})) > {field.width}" for name, field in FIELDS.items() if field.width},
     "unreadable": {name: f"({name} IS NOT NULL AND {name}_value IS NULL)" for name in CONVERTED_FIELDS},
 }
 
@@ -72,7 +68,7 @@ def check_records(records: DataFrame) -> DataFrame:
         for name, test in tests.items()
     )
     checked = with_values(records).withColumn("fault", F.expr(f"CASE {cases} END"))
-    return checked.select("*", "fault.*").drop("fault")
+    return checked.selectExpr("* EXCEPT (fault)", "fault.*")
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
@@ -90,12 +86,11 @@ def split_lines(lines: DataFrame) -> DataFrame:
              WHEN octet_length(line) > {STAGING_WIDTH}
               AND line RLIKE r'(?:\A|\t)[^\t]{{{STAGING_WIDTH + 1}}}' THEN 'field_too_long'
         END"""
-    parted = counted.selectExpr("*", f"{defect} AS defect", r"split(line, '\t') AS parts")
-    fields = [
-        f"CASE WHEN defect IS NULL AND get(parts, {index}) <> '' THEN get(parts, {index}) END AS {name}"
-        for index, name in enumerate(FIELDS)
-    ]
-    return parted.selectExpr("* EXCEPT (parts)", *fields)
+    # The lambda also ends the generated method here. Fused with the conversions that usually follow,
+    # it would be too long for the JVM to compile.
+    parts = r"if(defect IS NULL, transform(split(line, '\t'), part -> if(part = '', NULL, part)), NULL)"
+    parted = counted.selectExpr("*", f"{defect} AS defect", f"{parts} AS parts")
+    return parted.selectExpr("* EXCEPT (parts)", *(f"get(parts, {index}) AS {name}" for index, name in enumerate(FIELDS)))
 
 
 def joined_fields() -> Column:

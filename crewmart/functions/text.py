@@ -12,7 +12,6 @@ from crewmart.model import NO_DATE
 # What the converters accept. Spark's casts alone would also take '1d', 'NaN' or a leading tab.
 INTEGER_PATTERN = r"\A *+[+-]?[0-9]++ *+\z"
 DATE_PATTERN = r"\A *+[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4} *+\z"
-DATE_FORMAT = "d/M/yyyy"
 AMOUNT_PATTERN = r"\A[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 TIME_PATTERN = r"\A(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
@@ -38,7 +37,8 @@ def parse_integer(text: Column, sql_type: str = "int") -> Column:
 
 def parse_date(text: Column) -> Column:
     """Read a day/month/year date. Blank text is the HR system's "no date"."""
-    day = F.try_to_date(F.trim(text), DATE_FORMAT)
+    # Casting year-month-day is faster than a date format, and no session setting affects it.
+    day = F.array_join(F.reverse(F.split(F.trim(text), "/")), "-").try_cast("date")
     return F.when(text.rlike(DATE_PATTERN), day).when(is_blank(text), F.lit(NO_DATE))
 
 

@@ -1,5 +1,8 @@
 """Cheap estimates over all extracts, from summaries of fixed size."""
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,8 +10,7 @@ from crewmart.functions.derived import is_employed
 from crewmart.functions.records import folded, values
 from crewmart.history.snapshots import effective_rows, numbered_rows
 from crewmart.model import DIMENSIONS, SNAPSHOTS
-from crewmart.operators.joins import lookup
-from crewmart.sources.scratch import materialize
+from crewmart.operators.frequency import frequent_rows
 from crewmart.sources.warehouse import Warehouse, open_tables
 
 SKETCH_TABLE = "employee_sketches"
@@ -20,7 +22,9 @@ SKETCH_BITS = 14
 QUANTILE_ACCURACY = 1000
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 
-WATCHED_FIELDS = ("emp_id", "employee_name", "termination_reason", *(each.description for each in DIMENSIONS))
+# The watched fields whose variety grows with the workforce.
+OPEN_FIELDS = ("emp_id", "employee_name", "termination_reason")
+BUCKETS_PER_FREQUENT_VALUE = 10
 
 
 def approx_distinct_employees(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
@@ -57,16 +61,19 @@ def approx_salary_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_frequent_values(spark: SparkSession, folder: str, min_share: float = 0.002) -> DataFrame:
     """Find the values that fill at least ``min_share`` of a field, such as placeholder numbers.
 
-    Counting every value would shuffle all employee numbers and names. A frequent-items summary
-    instead names a few hundred candidates per field, missing no frequent value, and only these are counted.
+    Descriptions have few values and are simply counted. Numbers, names and reasons are nearly all rare,
+    so they are first sifted through a table of hash buckets. The counts that remain are exact.
     """
     snapshots = open_tables(spark, folder)[SNAPSHOTS]
-    texts = snapshots.select(*folded(*WATCHED_FIELDS))
-    summary = texts.freqItems(WATCHED_FIELDS, min_share).toDF(*WATCHED_FIELDS)
-    listed = summary.unpivot([], WATCHED_FIELDS, "field_name", "candidates")
-    candidates = materialize(listed.selectExpr("field_name", "explode(candidates) AS field_value"), "candidates")
-    cells = texts.unpivot([], WATCHED_FIELDS, "field_name", "field_value")
-    counted = lookup(cells, candidates, cells.columns, "semi").groupBy(*cells.columns).count()
-    return counted.selectExpr(*cells.columns, "count AS estimated_rows", f"{snapshots.count()}L AS total_rows").where(
-        F.expr("estimated_rows / total_rows") >= min_share
+    total = snapshots.count()
+    min_count = math.floor(total * min_share)
+
+    def cells(fields: Sequence[str]) -> DataFrame:
+        return snapshots.select(*folded(*fields)).unpivot([], fields, "field_name", "field_value")
+
+    buckets = math.ceil(BUCKETS_PER_FREQUENT_VALUE * len(OPEN_FIELDS) / min_share)
+    counted = frequent_rows(cells(OPEN_FIELDS), min_count, buckets).unionByName(
+        cells([dimension.description for dimension in DIMENSIONS]).groupBy("field_name", "field_value").count()
     )
+    frequent = counted.where(F.isnotnull("field_value") & (F.col("count") / total >= min_share))
+    return frequent.selectExpr("field_name", "field_value", "count AS estimated_rows", f"{total}L AS total_rows")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from crewmart.functions.records import value
 from crewmart.history.snapshots import timeline
 from crewmart.model import DEPARTMENT, NO_DATE, SNAPSHOTS
+from crewmart.operators.joins import unsplit_if_small
 from crewmart.plans.members import with_keys
 from crewmart.sources.scratch import materialize
 from crewmart.sources.warehouse import open_tables
@@ -22,7 +23,7 @@ def headcount_projection(spark: SparkSession, folder: str, steps: int = 12) -> D
     moves = rows.selectExpr("now.department_id AS origin", "next.department_id AS destination", "next_date")
     flows = moves.where("origin IS NOT NULL").groupBy("origin", "destination")
     flows = flows.agg(F.expr("count(next_date) AS moved"), F.expr("count_if(next_date IS NULL) AS present"))
-    return project(materialize(flows, "flows"), steps).toDF("step", "department_id", "expected_headcount")
+    return project(unsplit_if_small(materialize(flows, "flows")), steps).toDF("step", "department_id", "expected_headcount")
 
 
 def project(flows: DataFrame, steps: int) -> DataFrame:
@@ -41,5 +42,5 @@ def project(flows: DataFrame, steps: int) -> DataFrame:
 
     extended = F.expr("array_append(max(amounts) FILTER (WHERE origin = destination), sum(element_at(amounts, -1) * rate))")
     for _ in range(steps):
-        states = states.join(rates, "origin").groupBy("destination").agg(extended).toDF("origin", "amounts")
+        states = states.join(rates, "origin", "left").groupBy("destination").agg(extended).toDF("origin", "amounts")
     return states.selectExpr("origin AS state", "posexplode(amounts) AS (step, amount)").select("step", "state", "amount")

@@ -33,9 +33,9 @@ def workforce_segments(
 
 def assign_segments(rows: DataFrame, measures: Sequence[str], segments: int, seed: int) -> DataFrame:
     """Add ``segment``, from 1, by k-means on the measures scaled to mean 0 and variance 1."""
-    count, *moments = rows.selectExpr("count(*)", *(f"struct(avg({name}), stddev_pop({name}))" for name in measures)).first()
-    if count == 0:
-        return rows.withColumn("segment", F.lit(None).cast("int"))
+    moments = rows.selectExpr(*(f"struct(avg({name}), stddev_pop({name}))" for name in measures)).first()
+    if not any(spread for _, spread in moments):
+        return rows.withColumn("segment", F.lit(1))
     scaled = [(F.col(name) - mean) / (spread or 1.0) for name, (mean, spread) in zip(measures, moments)]
     points = rows.withColumn("features", array_to_vector(F.array(*scaled)))
     model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.005).fit(points)

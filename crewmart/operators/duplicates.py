@@ -25,12 +25,12 @@ def rows_with_unique_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the one with the greatest ``order`` columns."""
-    return _one_per_key(rows, keys, order, F.max_by)
+    return _one_per_key(rows, keys, order, F.max)
 
 
 def earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the one with the smallest ``order`` columns."""
-    return _one_per_key(rows, keys, order, F.min_by)
+    return _one_per_key(rows, keys, order, F.min)
 
 
 def most_frequent(name: str, count: str) -> Column:
@@ -39,7 +39,8 @@ def most_frequent(name: str, count: str) -> Column:
 
 
 def _one_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], choose: Callable[[Column, Column], Column]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], choose: Callable[[Column], Column]
 ) -> DataFrame:
-    row = F.struct(*(name for name in rows.columns if name not in keys))
-    return rows.groupBy(*keys).agg(choose(row, F.struct(*order)).alias("_row")).select(*keys, "_row.*")
+    row = F.struct(*order, *(name for name in rows.columns if name not in (*keys, *order)))
+    chosen = rows.groupBy(*keys).agg(choose(row).alias("_row"))
+    return chosen.selectExpr(*(f"`{name}`" if name in keys else f"_row.`{name}`" for name in rows.columns))

@@ -26,6 +26,11 @@ def is_small(frame: DataFrame) -> bool:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
+def unsplit_if_small(frame: DataFrame) -> DataFrame:
+    """A small frame as one partition, which Spark aggregates, joins and sorts without any shuffle."""
+    return frame.coalesce(1) if is_small(frame) else frame
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", *, null_safe: bool = False
 ) -> DataFrame:

@@ -26,7 +26,7 @@ from crewmart.model import (
     Dimension,
 )
 from crewmart.operators.duplicates import most_frequent
-from crewmart.operators.joins import is_small, lookup, union_all
+from crewmart.operators.joins import is_small, lookup, union_all, unsplit_if_small
 from crewmart.operators.merge import DELETE, INSERT, differs, merge_snapshot, surviving
 from crewmart.operators.ranking import number_rows
 from crewmart.plans.members import ATTRIBUTES, MEMBER, as_table, is_usable, lookup_ids, mentions, stored_members
@@ -100,7 +100,7 @@ def plan_dimensions(
         raise ValueError("positions can only be merged together with departments")
     found, used = side_by_side(
         tables.spark,
-        lambda: materialize(discover_members(records, dimensions, keep_null), "members"),
+        lambda: unsplit_if_small(materialize(discover_members(records, dimensions, keep_null), "members")),
         lambda: last_keys(tables, dimensions),
     )
     merge = partial(_merge_members, used=used, insert_only=insert_only, few=is_small(found))
@@ -113,7 +113,7 @@ def plan_dimensions(
     if POSITION not in dimensions:
         return changes
 
-    departments = surviving(changes).where(F.col("dimension") == DEPARTMENT.name)
+    departments = surviving(unsplit_if_small(changes)).where(F.col("dimension") == DEPARTMENT.name)
     positions = _with_departments(found.where(is_position), departments)
     return union_all([changes, merge(stored_members(tables, [POSITION]), positions)])
 
@@ -122,6 +122,7 @@ def write_dimensions(
     draft: Draft, changes: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS
 ) -> dict[str, RowCounts]:
     """Write planned changes as the dimension tables, remember the last keys and count the rows."""
+    changes = unsplit_if_small(changes)
     members = surviving(changes)
     summary = changes.groupBy("dimension").agg(
         F.max("member_id"),

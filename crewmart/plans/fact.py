@@ -51,17 +51,18 @@ def refuse(checked: DataFrame, reason: str, field_name: Column) -> DataFrame:
     )
 
 
-def screen(checked: DataFrame, situations: DataFrame) -> DataFrame:
-    """Refuse the sound records that share an employee number or have an unknown status code.
+def refuse_repeats(checked: DataFrame) -> DataFrame:
+    """Refuse all sound records that share an employee number, since nothing says which one is right."""
+    repeated = repeated_keys(accepted(checked), ["emp_id_value"])
+    marked = lookup(checked, repeated, ["emp_id_value"])
+    return refuse(marked, "repeated_emp_id", F.expr("if(copies IS NULL, NULL, 'emp_id')")).drop("copies")
 
-    All copies of a repeated number are refused, since nothing says which of them is right.
-    """
-    repeated = repeated_keys(checked.where("reason IS NULL"), ["emp_id_value"])
+
+def refuse_unknown_situations(checked: DataFrame, situations: DataFrame) -> DataFrame:
+    """Refuse the records whose status code is no key of the situation dimension."""
     codes = situations.selectExpr("situation_id AS situation_id_value", "true AS known")
-    marked = lookup(lookup(checked, repeated, ["emp_id_value"]), codes, ["situation_id_value"])
-    marked = refuse(marked, "repeated_emp_id", F.expr("if(copies IS NULL, NULL, 'emp_id')"))
-    marked = refuse(marked, "unknown_situation", F.expr("if(known, NULL, 'situation_id')"))
-    return marked.drop("copies", "known")
+    marked = lookup(checked, codes, ["situation_id_value"])
+    return refuse(marked, "unknown_situation", F.expr("if(known, NULL, 'situation_id')")).drop("known")
 
 
 def accepted(screened: DataFrame) -> DataFrame:
@@ -90,8 +91,8 @@ def merge_fact(draft: Draft, extract: Extract) -> DataFrame:
     An employee whose rows are all refused is on ``HOLD``: the extract still lists them, so their stored
     rows stay. Returns each employee's ``action``, their new values and their ``stored_rows``.
     """
-    keyed = with_keys(screen(extract.rows, draft.or_empty(SITUATION.table)), draft, LOOKUP_DIMENSIONS)
-    screened = refuse(keyed, "unknown_member", _first_unmatched_description())
+    screened = refuse_unknown_situations(refuse_repeats(extract.rows), draft.or_empty(SITUATION.table))
+    screened = refuse(with_keys(screened, draft, LOOKUP_DIMENSIONS), "unknown_member", _first_unmatched_description())
     attributes = [name for name in FACT_COLUMNS if name != "emp_id"]
 
     # Both sides are reduced to one row per employee first, so a much repeated number skews nothing.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from crewmart.functions.text import fold
 from crewmart.model import DEPARTMENT, DIMENSIONS, POSITION, SITUATION, Dimension
-from crewmart.operators.joins import lookup, union_all
+from crewmart.operators.joins import lookup, union_all, unsplit_if_small
 from crewmart.sources.warehouse import Tables
 
 MEMBER = ["dimension", "member"]
@@ -38,7 +38,7 @@ def stored_members(tables: Tables, dimensions: Sequence[Dimension] = DIMENSIONS)
             *attributes,
         )
 
-    return union_all(map(members, dimensions)).withColumn("member", fold("member_desc"))
+    return unsplit_if_small(union_all(map(members, dimensions))).withColumn("member", fold("member_desc"))
 
 
 def as_table(members: DataFrame, dimension: Dimension) -> DataFrame:
@@ -74,10 +74,10 @@ def is_usable(text: str = "text", width: str | int = "width") -> Column:
     return F.expr(f"{text} IS NOT NULL AND length(rtrim({text})) <= {width}")
 
 
-def pointers(rows: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
+def pointers(rows: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS, keep: Sequence[str] = ()) -> DataFrame:
     """One row per row and dimension, with the ``member_id`` that it points to."""
     cells = ", ".join(f"'{dimension.name}', {dimension.key}" for dimension in dimensions)
-    return rows.selectExpr(f"stack({len(dimensions)}, {cells}) AS (dimension, member_id)")
+    return rows.selectExpr(*keep, f"stack({len(dimensions)}, {cells}) AS (dimension, member_id)")
 
 
 def usage(rows: DataFrame, name: str, dimensions: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
@@ -90,7 +90,8 @@ def with_keys(records: DataFrame, tables: Tables, dimensions: Sequence[Dimension
     for dimension in dimensions:
         member = f"{dimension.name}_member"
         folded = fold(dimension.description).alias(member)
-        keys = tables.or_empty(dimension.table).groupBy(folded).agg(F.expr(f"min({dimension.key}) AS {dimension.name}_key"))
+        members = unsplit_if_small(tables.or_empty(dimension.table))
+        keys = members.groupBy(folded).agg(F.expr(f"min({dimension.key}) AS {dimension.name}_key"))
         records = lookup(records.select("*", folded), keys, [member])
     return records.drop(*(f"{dimension.name}_member" for dimension in dimensions))
 

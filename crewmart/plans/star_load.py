@@ -22,7 +22,14 @@ from crewmart.model import (
 )
 from crewmart.operators.merge import INSERT, UPDATE, surviving
 from crewmart.plans.dimensions import RowCounts, plan_dimensions, write_dimensions
-from crewmart.plans.fact import accepted, count_changes, fact_rows, quarantine, screen
+from crewmart.plans.fact import (
+    accepted,
+    count_changes,
+    fact_rows,
+    quarantine,
+    refuse_repeats,
+    refuse_unknown_situations,
+)
 from crewmart.plans.members import as_table, with_folded_descriptions, with_keys
 from crewmart.plans.staging import Extract
 from crewmart.plans.verify import require_constraints, require_keys_within
@@ -94,12 +101,15 @@ def load_star(
 
 def write_star(draft: Draft, extract: Extract, rules: LoadRules = DEFAULT_RULES) -> None:
     """Write and check the nine tables, the quarantine and the run report, without publishing them."""
-    if draft.progress.get("extract") != extract.name:
-        load_dimensions(draft, extract, rules)
-        draft.save()
+
+    def merge_dimensions() -> None:
+        if draft.progress.get("extract") != extract.name:
+            load_dimensions(draft, extract, rules)
+            draft.save()
 
     before = draft.or_empty(FACT)
-    screened = screen_extract(draft, extract, rules)
+    _, unique = side_by_side(draft.spark, merge_dimensions, lambda: refuse_repeats(extract.rows))
+    screened = with_situations(unique, draft, rules)
     side_by_side(
         draft.spark,
         lambda: draft.replace(FACT, fact_rows(with_keys(accepted(screened), draft, LOOKUP_DIMENSIONS))),
@@ -126,12 +136,11 @@ def load_dimensions(draft: Draft, extract: Extract, rules: LoadRules = DEFAULT_R
     draft.progress = {"extract": extract.name, "counts": counts}
 
 
-def screen_extract(tables: Tables, extract: Extract, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
-    """The extract's rows with their final ``reason``, given dimensions that are already refreshed."""
-    rows = extract.rows
+def with_situations(checked: DataFrame, tables: Tables, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
+    """Settle each record's situation against the refreshed dimension, and refuse those that have none."""
     if rules.situation_by_description:
-        rows = with_keys(rows, tables, [SITUATION]).withColumn("situation_id_value", F.col("situation_key"))
-    return screen(rows, tables[SITUATION.table])
+        checked = with_keys(checked, tables, [SITUATION]).withColumn("situation_id_value", F.col("situation_key"))
+    return refuse_unknown_situations(checked, tables[SITUATION.table])
 
 
 def planned_situations(tables: Tables, extract: Extract) -> DataFrame:
@@ -169,7 +178,7 @@ def star_load_quarantine(spark: SparkSession, folder: str, warehouse: str | None
     """Write and list the archived lines that a routine load refuses, so the source can correct them."""
     source = open_tables(spark, folder)
     extract = Extract.from_lines(source[FILE_LINES], FILE_LINES)
-    screened = screen(extract.rows, planned_situations(source, extract))
+    screened = refuse_unknown_situations(refuse_repeats(extract.rows), planned_situations(source, extract))
     tables, _ = Warehouse(spark, warehouse).update(lambda draft: quarantine(draft, extract.name, screened))
     refused = tables.read_parts(QUARANTINE, [extract.name])
     return refused.selectExpr("row_id AS line_id", "file_name", "line_no", "reason", "field_name")

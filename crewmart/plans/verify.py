@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from crewmart.functions.derived import map_values
 from crewmart.model import DEPARTMENT, DIMENSIONS, FACT, FIELDS, POSITION
 from crewmart.operators.constraints import check_foreign_key, check_primary_key, check_unique, check_width
-from crewmart.operators.joins import union_all
+from crewmart.operators.joins import union_all, unsplit_if_small
 from crewmart.plans.members import MEMBER_KEY, pointers, stored_members
+from crewmart.sources.scratch import materialize
 from crewmart.sources.warehouse import Tables, open_tables, small_frame
 
 FACT_TEXT = ("employee_name", "sex", "termination_reason")
+TALLIES = ("violations", "checked_rows")
 
 # Every constraint of the star, as table, column and rule.
 CONSTRAINTS = (
@@ -29,37 +31,33 @@ class ConstraintError(ValueError):
 
 def count_violations(tables: Tables) -> DataFrame:
     """One row per constraint, with its ``violations`` and the table's ``checked_rows``."""
-    place = ["table_name", "column_name"]
-    fact, members = tables[FACT], stored_members(tables)
-
-    def cells(rows: DataFrame, table_name: str, column_name: str) -> DataFrame:
-        return rows.selectExpr("*", f"{table_name} AS table_name", f"{column_name} AS column_name")
-
-    keys = cells(members, "'dim_' || dimension", "dimension || '_id'")
-    descriptions = cells(members, "'dim_' || dimension", "dimension || '_desc'").withColumn(
-        "width", map_values(F.col("dimension"), {each.name: each.width for each in DIMENSIONS})
-    )
-    children = cells(pointers(fact), f"'{FACT}'", "dimension || '_id'").union(
-        cells(pointers(tables.or_empty(POSITION.table), [DEPARTMENT]), f"'{POSITION.table}'", "dimension || '_id'")
-    )
+    fact, members = tables[FACT], unsplit_if_small(materialize(stored_members(tables), "members"))
+    by_dimension = ["dimension"]
+    widths = map_values(F.col("dimension"), {each.name: each.width for each in DIMENSIONS})
+    descriptions = members.withColumn("width", widths)
+    departments = pointers(tables.or_empty(POSITION.table), [DEPARTMENT])
     texts = ", ".join(f"'{name}', {name}, {FIELDS[name].width}" for name in FACT_TEXT)
-    fact_texts = fact.selectExpr(
-        f"'{FACT}' AS table_name", f"stack({len(FACT_TEXT)}, {texts}) AS (column_name, text, width)"
-    )
+    fact_texts = fact.selectExpr(f"stack({len(FACT_TEXT)}, {texts}) AS (name, text, width)")
+
+    # Each check with its rule and with the SQL that names the table and column of each of its rows.
+    own_table, key, description = "'dim_' || dimension", "dimension || '_id'", "dimension || '_desc'"
     checks = [
-        ("primary_key", check_primary_key(keys, place, "member_id")),
-        ("unique", check_unique(descriptions, place, "member")),
-        ("unique", check_unique(cells(fact, f"'{FACT}'", "'emp_id'"), place, "emp_id")),
-        ("foreign_key", check_foreign_key(children, place, members, MEMBER_KEY)),
-        ("width", check_width(descriptions, place, "member_desc", "width")),
-        ("width", check_width(fact_texts, place, "text", "width")),
+        (check_primary_key(members, by_dimension, "member_id"), "primary_key", own_table, key),
+        (check_unique(members, by_dimension, "member"), "unique", own_table, description),
+        (check_width(descriptions, by_dimension, "member_desc", "width"), "width", own_table, description),
+        (check_foreign_key(departments, by_dimension, members, MEMBER_KEY), "foreign_key", repr(POSITION.table), key),
+        (check_foreign_key(pointers(fact), by_dimension, members, MEMBER_KEY), "foreign_key", repr(FACT), key),
+        (check_unique(fact, [], "emp_id"), "unique", repr(FACT), "'emp_id'"),
+        (check_width(fact_texts, ["name"], "text", "width"), "width", repr(FACT), "name"),
+    ]
+    findings = [
+        found.selectExpr(f"{table} AS table_name", f"{column} AS column_name", f"'{rule}' AS rule", *TALLIES)
+        for found, rule, table, column in checks
     ]
     # Listing the constraints themselves gives those of an empty table a row too.
-    declared = small_frame(tables.spark, CONSTRAINTS, dict.fromkeys([*place, "rule"], "string"))
-    findings = union_all([*(found.withColumn("rule", F.lit(rule)) for rule, found in checks), declared])
-    return findings.groupBy(*place, "rule").agg(
-        F.expr("coalesce(sum(violations), 0) AS violations"), F.expr("coalesce(sum(checked_rows), 0) AS checked_rows")
-    )
+    declared = small_frame(tables.spark, CONSTRAINTS, dict.fromkeys(["table_name", "column_name", "rule"], "string"))
+    totals = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in TALLIES]
+    return union_all([*findings, declared]).groupBy(*declared.columns).agg(*totals)
 
 
 def require_constraints(tables: Tables) -> None:

@@ -26,22 +26,27 @@ def decode_line(raw: Column, encoding: str) -> Column:
     """The text of a line that Spark's text source has read, byte for byte, from a file."""
     if _is_utf_8(encoding):
         return F.make_valid_utf8(raw)
-    latin, own = _upper_halves(encoding)
-    return F.translate(F.decode(raw.cast("binary"), LATIN_1), latin, own)
+    return _exchange(F.decode(raw.cast("binary"), LATIN_1), code_page(LATIN_1), code_page(encoding))
 
 
 def encode_line(text: Column, encoding: str) -> Column:
     """The bytes for Spark's text sink to write. A character that the code page lacks becomes '?'."""
     if _is_utf_8(encoding):
         return text
-    latin, own = _upper_halves(encoding)
-    lacking = r"[^\x00-\x7f" + own.replace(UNDEFINED, "") + "]"
-    return F.encode(F.translate(F.regexp_replace(text, lacking, "?"), own, latin), LATIN_1).cast("string")
+    characters = code_page(encoding)
+    writable = F.regexp_replace(text, r"[^\x00-\x7f" + characters[128:].replace(UNDEFINED, "") + "]", "?")
+    encoded = F.encode(_exchange(writable, characters, code_page(LATIN_1)), LATIN_1).cast("string")
+    return F.when(F.octet_length(text) == F.length(text), text).otherwise(encoded)
 
 
 def _is_utf_8(encoding: str) -> bool:
     return codecs.lookup(encoding).name == "utf-8"
 
 
-def _upper_halves(encoding: str) -> tuple[str, str]:
-    return code_page(LATIN_1)[128:], code_page(encoding)[128:]
+def _exchange(text: Column, old: str, new: str) -> Column:
+    """Translate between two code pages. That is slow, so it is done only for lines that need it."""
+    differing = {before: after for before, after in zip(old, new) if before != after}
+    if not differing:
+        return text
+    affected = "".join(differing)
+    return F.when(text.rlike(f"[{affected}]"), F.translate(text, affected, "".join(differing.values()))).otherwise(text)

@@ -24,6 +24,7 @@ from crewmart.sources.filesystem import Folder
 from crewmart.sources.scratch import scratch_path
 
 RELEASES = "releases"
+TABLES = "tables"
 WHOLE_TABLE = "all"
 
 Result = TypeVar("Result")
@@ -118,7 +119,7 @@ class Draft(Tables):
         return Tables(self.folder, self.release + 1, self.entries, self.state)
 
     def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        path = f"tables/{table}/{uuid.uuid4().hex}"
+        path = f"{TABLES}/{table}/{uuid.uuid4().hex}"
         rows.write.parquet(self.folder.resolve(path), partitionBy=list(partition_by) or None)
         return path
 
@@ -179,6 +180,29 @@ class Warehouse:
             draft.publish()
         return self
 
+    def roll_back(self, release: int) -> Tables:
+        """Publish the star of an earlier release again. The keys given out since then stay used."""
+        earlier = self.read(release)
+        if not all(table in earlier for table in STAR_TABLES):
+            raise ValueError(f"release {release} holds no complete star")
+        tables, _ = self.update(lambda draft: draft.entries.update({name: earlier.entries[name] for name in STAR_TABLES}))
+        return tables
+
+    def superseded_folders(self, keep: int) -> list[str]:
+        """This warehouse's own table folders that only releases before the last ``keep`` use.
+
+        They may be deleted once no reader is left on those releases. Nothing here ever deletes them.
+        """
+        if keep < 1:
+            raise ValueError("the latest release must be kept")
+        releases = [self.read(number) for number in range(1, self.read().release + 1)]
+
+        def folders(group: Sequence[Tables]) -> set[str]:
+            return {path for tables in group for table in tables.entries for path in tables.parts(table).values()}
+
+        unused = folders(releases[:-keep]) - folders(releases[-keep:])
+        return sorted(self.folder.resolve(path) for path in unused if path.startswith(f"{TABLES}/"))
+
     def _manifest(self, log: str, number: int) -> dict:
         return json.loads(self.folder.read_text(_manifest_path(log, number)))
 

@@ -9,6 +9,7 @@ from crewmart.sources.scratch import scratch_path
 from crewmart.sources.warehouse import ddl, open_tables
 
 REPLAY_BATCHES = 3
+FILES_PER_REPLAY_BATCH = 4
 
 
 def watch_deliveries(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
@@ -22,12 +23,14 @@ def watch_deliveries(spark: SparkSession, inbox: str, files_per_batch: int | Non
 def replay_deliveries(spark: SparkSession, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """Stream the stored snapshots again in about ``batches`` batches.
 
-    A table with enough files is streamed where it lies. One with fewer is first dealt into more.
+    A table with enough files is streamed where it lies. One with fewer is first cut into more.
     """
     tables = open_tables(spark, folder)
     snapshots, parts = tables[SNAPSHOTS], list(tables.parts(SNAPSHOTS).values())
-    inbox, files = tables.folder.resolve(parts[0]), len(snapshots.inputFiles())
-    if files < batches or len(parts) > 1:
-        inbox, files = scratch_path(spark, "replay"), batches * snapshots.rdd.getNumPartitions() or batches
-        snapshots.repartition(files).write.parquet(inbox)
-    return watch_deliveries(spark, inbox, math.ceil(files / batches))
+    inbox = tables.folder.resolve(parts[0])
+    if len(snapshots.inputFiles()) < batches or len(parts) > 1:
+        inbox = scratch_path(spark, "replay")
+        rows_per_file = math.ceil(snapshots.count() / (batches * FILES_PER_REPLAY_BATCH))
+        snapshots.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox)
+    files = spark.read.schema(snapshots.schema).parquet(inbox).inputFiles()
+    return watch_deliveries(spark, inbox, math.ceil(len(files) / batches))

@@ -12,7 +12,7 @@ from crewmart.operators.joins import union_all
 from crewmart.plans.staging import malformed_lines, parse_lines, staged_records, without_headers
 from crewmart.session import side_by_side
 from crewmart.sources.extract_files import number_lines, restore_files, scan_lines
-from crewmart.sources.warehouse import Draft, Warehouse, open_tables, small_frame
+from crewmart.sources.warehouse import Draft, Tables, Warehouse, open_tables, small_frame
 from crewmart.streaming.feeds import REPLAY_BATCHES, replay_deliveries
 from crewmart.streaming.sinks import append_unseen, caught_up, start_stream
 
@@ -34,7 +34,7 @@ def start_file_ingest(
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
 
     def stage(draft: Draft, batch: DataFrame, batch_name: str) -> None:
-        parsed = without_headers(number_lines(batch))
+        parsed = without_headers(number_lines(batch)).withColumn("row_id", F.col("row_id") + _next_row_id(draft))
         side_by_side(
             spark,
             lambda: draft.put(STAGING, batch_name, staged_records(parsed)),
@@ -76,3 +76,12 @@ def stream_delivery_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return tables[SNAPSHOTS].selectExpr(
         "record_id", "snapshot_date", "emp_id", "salary", "date_diff(date(received_at), snapshot_date) AS delay_days"
     )
+
+
+def _next_row_id(tables: Tables) -> int:
+    """The first row id above those staged. Ids rise from part to part, so the last part with rows tells."""
+    for part in reversed(tables.parts(STAGING)):
+        (last,) = tables.read_parts(STAGING, [part]).agg(F.max("row_id")).first()
+        if last is not None:
+            return last + 1
+    return 0

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from crewmart.operators.duplicates import earliest
 from crewmart.sources.warehouse import Draft, Tables, Warehouse
 
 # Tables that are upserted are kept in parts of 2^20 employee numbers. The numbers have 31 bits, so
@@ -75,7 +76,7 @@ def append_unseen(draft: Draft, table: str, part: str, rows: DataFrame, keys: Se
     Only the stored keys within the batch's range of the first key are read. For record ids, which
     mostly rise, Parquet's statistics then skip nearly all of the table.
     """
-    fresh = rows.dropDuplicates(list(keys))
+    fresh = earliest(rows, keys, order=[])
     if table in draft:
         low, high = rows.agg(F.min(keys[0]), F.max(keys[0])).first()
         seen = draft[table].select(*keys).where(F.col(keys[0]).between(low, high))
