@@ -81,7 +81,8 @@ def load_control_totals(spark: SparkSession, folder: str) -> DataFrame:
         is_sound().alias("sound"),
     )
     staged = records.groupBy("department_desc").agg(*totals("staged"), F.expr("count_if(NOT sound) AS staged_unsound"))
-    stored = with_folded_descriptions(tables[FACT].groupBy("department_id").agg(*totals("stored")), tables, [DEPARTMENT])
+    stored = tables[FACT].groupBy("department_id").agg(*totals("stored"))
+    stored = with_folded_descriptions(stored, tables, [DEPARTMENT])
     figures = [f"{side}_{figure}" for figure in ("rows", "employed", "payroll") for side in ("staged", "stored")]
     sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in (*figures, "staged_unsound")]
     return union_all([staged, stored]).groupBy("department_desc").agg(*sums)

@@ -90,7 +90,8 @@ def split_lines(lines: DataFrame) -> DataFrame:
     # it would be too long for the JVM to compile.
     parts = r"if(defect IS NULL, transform(split(line, '\t'), part -> if(part = '', NULL, part)), NULL)"
     parted = counted.selectExpr("*", f"{defect} AS defect", f"{parts} AS parts")
-    return parted.selectExpr("* EXCEPT (parts)", *(f"get(parts, {index}) AS {name}" for index, name in enumerate(FIELDS)))
+    fields = [f"get(parts, {index}) AS {name}" for index, name in enumerate(FIELDS)]
+    return parted.selectExpr("* EXCEPT (parts)", *fields)
 
 
 def joined_fields() -> Column:

@@ -53,7 +53,8 @@ def state_before_leaving(spark: SparkSession, folder: str) -> DataFrame:
     )
     # On the same day the leaving comes first, so that day's extract does not count.
     in_order = Window.partitionBy("emp_id").orderBy("day", F.isnotnull("listed"))
-    matched = events.withColumn("last_listed", F.last("listed", ignorenulls=True).over(in_order)).where("listed IS NULL")
+    last_listed = F.last("listed", ignorenulls=True).over(in_order)
+    matched = events.withColumn("last_listed", last_listed).where("listed IS NULL")
     return matched.selectExpr("emp_id", "day AS termination_date", "last_listed.*").select(
         *("emp_id", "termination_date", "snapshot_date"),
         F.date_diff("termination_date", "snapshot_date").alias("days_before"),

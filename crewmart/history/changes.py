@@ -65,15 +65,16 @@ def versions(snapshots: DataFrame, *tracked: Column | str) -> DataFrame:
 def employee_version_history(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Publish and return the dated versions of each employee's job, pay and status, which loads overwrite."""
     history = versions(open_tables(spark, folder)[SNAPSHOTS], *job_and_pay())
-    tables, _ = Warehouse(spark, warehouse).update(lambda draft: draft.replace(HISTORY_TABLE, history))
-    return tables[HISTORY_TABLE]
+    return Warehouse(spark, warehouse).replace(HISTORY_TABLE, history)
 
 
 def department_transfers(spark: SparkSession, folder: str) -> DataFrame:
     """Count moves between departments per extract. ``same_position`` marks those of a reorganisation."""
     pairs = _employed_pairs(open_tables(spark, folder)[SNAPSHOTS], *folded("department_desc", "position_desc"))
     routes = pairs.where("previous.department_desc <> now.department_desc").groupBy(
-        "snapshot_date", F.expr("previous.department_desc AS from_department"), F.expr("now.department_desc AS to_department")
+        "snapshot_date",
+        F.col("previous.department_desc").alias("from_department"),
+        F.col("now.department_desc").alias("to_department"),
     )
     same_position = F.expr("count_if(previous.position_desc = now.position_desc) AS same_position")
     moves = materialize(routes.agg(F.expr("count(*) AS employees"), same_position), "transfers")
@@ -137,6 +138,7 @@ def headcount_restatement(spark: SparkSession, folder: str) -> DataFrame:
         F.expr("count_if(step = 0 AND reported AND upheld) AS in_both"),
         F.expr("sum(step) AS step"),
     )
+    # This window sees one row per calendar day.
     levels = days.withColumn("restated", F.sum(F.expr("if(day IS NULL, 0, step)")).over(Window.orderBy("day")))
     return levels.where("is_snapshot").selectExpr(
         "day AS snapshot_date", "reported", "restated", "restated - in_both AS added", "reported - in_both AS removed"

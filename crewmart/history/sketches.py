@@ -37,9 +37,9 @@ def approx_distinct_employees(spark: SparkSession, folder: str, warehouse: str |
     sketches = rows.groupBy("department_desc", "snapshot_date").agg(
         F.count("*").alias("row_count"), F.hll_sketch_agg("emp_id", SKETCH_BITS).alias("sketch")
     )
-    tables, _ = Warehouse(spark, warehouse).update(lambda draft: draft.replace(SKETCH_TABLE, sketches))
+    stored = Warehouse(spark, warehouse).replace(SKETCH_TABLE, sketches)
     to_date = F.hll_union_agg("sketch").over(Window.partitionBy("department_desc").orderBy("snapshot_date"))
-    return tables[SKETCH_TABLE].select(
+    return stored.select(
         *("department_desc", "snapshot_date", "row_count"),
         F.hll_sketch_estimate("sketch").alias("employees"),
         F.hll_sketch_estimate(to_date).alias("employees_to_date"),

@@ -49,10 +49,9 @@ def timeline(snapshots: DataFrame, *columns: Column | str) -> DataFrame:
     rows = effective_rows(snapshots, *columns)
     packed = rows.select("emp_id", "snapshot_date", F.struct(*rows.columns[2:]).alias("now"))
     dated = packed.join(F.broadcast(calendar(snapshots)), "snapshot_date")
-    window = career()
-    return dated.withColumns(
-        {
-            "previous": F.when(F.lag("snapshot_date").over(window) == F.col("previous_date"), F.lag("now").over(window)),
-            "next": F.when(F.lead("snapshot_date").over(window) == F.col("next_date"), F.lead("now").over(window)),
-        }
-    )
+
+    def neighbour(offset: int, expected_date: str) -> Column:
+        adjacent = F.lead("snapshot_date", offset).over(career()) == F.col(expected_date)
+        return F.when(adjacent, F.lead("now", offset).over(career()))
+
+    return dated.withColumns({"previous": neighbour(-1, "previous_date"), "next": neighbour(1, "next_date")})

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from crewmart.functions.derived import has_salary, is_confirmed_bad_hire, retention_days
 from crewmart.model import BAD_HIRE_DAYS, FACT, REPORTING_DAY
 from crewmart.models.features import JOB_KEYS, data_split, training_rows, with_features
-from crewmart.reports.retention import employments, identified
+from crewmart.reports.populations import employments, identified
 from crewmart.sources.scratch import materialize
 from crewmart.sources.warehouse import open_tables
 
@@ -25,7 +25,7 @@ def bad_hire_risk_model(spark: SparkSession, folder: str, as_of: date = REPORTIN
 
     Only hires whose first 60 days were over by ``as_of`` are used, since the others cannot tell yet.
     """
-    rows = identified(open_tables(spark, folder)[FACT], *JOB_KEYS, "salary", "hire_date", "termination_date", "situation_id")
+    rows = identified(open_tables(spark, folder)[FACT])
     hires = employments(rows, as_of - timedelta(days=BAD_HIRE_DAYS)).withColumn("retention_days", retention_days())
     labelled = hires.select(
         "emp_id",

@@ -25,5 +25,7 @@ def training_rows(rows: DataFrame) -> DataFrame:
 
 def with_features(rows: DataFrame, keys: Sequence[str], numbers: Sequence[str], size: int) -> DataFrame:
     """Add a sparse ``features`` vector. Hashing needs no pass over the data and accepts unseen keys."""
-    hasher = FeatureHasher(inputCols=[*keys, *numbers], categoricalCols=list(keys), outputCol="features", numFeatures=size)
+    hasher = FeatureHasher(
+        inputCols=[*keys, *numbers], categoricalCols=list(keys), outputCol="features", numFeatures=size
+    )
     return hasher.transform(rows)

@@ -19,28 +19,39 @@ def headcount_projection(spark: SparkSession, folder: str, steps: int = 12) -> D
     """
     tables = open_tables(spark, folder)
     department = F.when(value("termination_date") == NO_DATE, F.col("department_key")).alias("department_id")
-    rows = timeline(with_keys(tables[SNAPSHOTS], tables, [DEPARTMENT]), department)
-    moves = rows.selectExpr("now.department_id AS origin", "next.department_id AS destination", "next_date")
-    flows = moves.where("origin IS NOT NULL").groupBy("origin", "destination")
-    flows = flows.agg(F.expr("count(next_date) AS moved"), F.expr("count_if(next_date IS NULL) AS present"))
-    return project(unsplit_if_small(materialize(flows, "flows")), steps).toDF("step", "department_id", "expected_headcount")
+    flows = (
+        timeline(with_keys(tables[SNAPSHOTS], tables, [DEPARTMENT]), department)
+        .selectExpr("now.department_id AS origin", "next.department_id AS destination", "next_date")
+        .where("origin IS NOT NULL")
+        .groupBy("origin", "destination")
+        .agg(F.expr("count(next_date) AS moved"), F.expr("count_if(next_date IS NULL) AS present"))
+    )
+    projected = project(unsplit_if_small(materialize(flows, "flows")), steps)
+    return projected.selectExpr("step", "state AS department_id", "amount AS expected_headcount")
 
 
 def project(flows: DataFrame, steps: int) -> DataFrame:
-    """Run a Markov chain and return ``step``, ``state`` and ``amount`` for steps 0 to ``steps``.
+    """Run a Markov chain and return each ``state`` with its ``amount`` at every ``step`` from 0 on.
 
     ``flows`` counts who ``moved`` from ``origin`` to ``destination``, null for leaving, and who is
-    ``present`` in each origin now. A state that nobody was ever seen to move from keeps everyone.
+    ``present`` in each origin now.
     """
+    rates = materialize(_transition_rates(flows), "rates")
     states = flows.groupBy("origin").agg(F.expr("array(double(sum(present))) AS amounts"))
-    # Every state has a rate to itself, if only of zero. That row carries its earlier amounts along.
-    stays = states.selectExpr("origin", "origin AS destination", "0L AS moved")
-    counted = flows.drop("present").unionByName(stays).groupBy("origin", "destination").agg(F.expr("sum(moved) AS moved"))
-    share = F.try_divide("moved", F.sum("moved").over(Window.partitionBy("origin")))
-    rates = counted.withColumn("rate", F.coalesce(share, F.lit(1.0))).where("destination IS NOT NULL")
-    rates = materialize(rates.drop("moved"), "rates")
-
-    extended = F.expr("array_append(max(amounts) FILTER (WHERE origin = destination), sum(element_at(amounts, -1) * rate))")
+    # A state carries its earlier amounts along, so the plan grows by one join per step.
+    so_far = F.expr("max(amounts) FILTER (WHERE origin = destination)")
+    arriving = F.expr("sum(element_at(amounts, -1) * rate)")
     for _ in range(steps):
-        states = states.join(rates, "origin", "left").groupBy("destination").agg(extended).toDF("origin", "amounts")
-    return states.selectExpr("origin AS state", "posexplode(amounts) AS (step, amount)").select("step", "state", "amount")
+        moves = states.join(rates, "origin", "left")
+        states = moves.groupBy("destination").agg(F.array_append(so_far, arriving)).toDF("origin", "amounts")
+    return states.selectExpr("origin AS state", "posexplode(amounts) AS (step, amount)")
+
+
+def _transition_rates(flows: DataFrame) -> DataFrame:
+    """The ``rate`` between states. Each has one to itself, which is 1 if nobody was seen to move at all."""
+    stays = flows.selectExpr("origin", "origin AS destination", "0L AS moved")
+    moves = flows.select(*stays.columns).union(stays)
+    counted = moves.groupBy("origin", "destination").agg(F.sum("moved").alias("moved"))
+    share = F.try_divide("moved", F.sum("moved").over(Window.partitionBy("origin")))
+    rates = counted.select("origin", "destination", F.coalesce(share, F.lit(1.0)).alias("rate"))
+    return rates.where("destination IS NOT NULL")

@@ -10,7 +10,7 @@ from crewmart.functions.derived import is_real_date
 from crewmart.functions.text import fold
 from crewmart.model import FACT
 from crewmart.models.features import data_split, training_rows
-from crewmart.reports.retention import identified
+from crewmart.reports.populations import identified
 from crewmart.sources.scratch import materialize
 from crewmart.sources.warehouse import open_tables
 
@@ -19,7 +19,7 @@ WORD_PATTERN = r"[\p{L}\p{N}]+"
 
 def termination_reason_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Predict each leaver's status code from their reason, and mark the rows whose code ``disagrees``."""
-    rows = identified(open_tables(spark, folder)[FACT], "situation_id", "termination_date", "termination_reason")
+    rows = identified(open_tables(spark, folder)[FACT])
     leavers = rows.where(is_real_date("termination_date")).select(
         "emp_id", data_split().alias("data_split"), "situation_id", fold("termination_reason").alias("reason")
     )

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from crewmart.functions.derived import is_real_date, years_between
 from crewmart.model import FACT, REPORTING_DAY
-from crewmart.reports.pay import on_payroll
-from crewmart.reports.retention import identified
+from crewmart.reports.populations import identified, on_payroll
 from crewmart.sources.scratch import materialize
 from crewmart.sources.warehouse import open_tables
 
@@ -20,7 +19,7 @@ def workforce_segments(
     spark: SparkSession, folder: str, as_of: date = REPORTING_DAY, segments: int = 6, seed: int = 0
 ) -> DataFrame:
     """Divide the current workforce into segments of similar age, tenure and pay, for planning."""
-    rows = on_payroll(identified(open_tables(spark, folder)[FACT], "birth_date", "hire_date", "termination_date", "salary"))
+    rows = on_payroll(identified(open_tables(spark, folder)[FACT]))
     dated = is_real_date("birth_date") & is_real_date("hire_date") & (F.greatest("birth_date", "hire_date") <= as_of)
     people = rows.where(dated).select(
         "emp_id",

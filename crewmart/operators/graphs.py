@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewmart.operators.joins import lookup
+from crewmart.operators.joins import lookup, unsplit_if_small
 from crewmart.sources.scratch import materialize
 
 
@@ -17,9 +17,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     and a hub's neighbours are reduced to their minimum without being gathered.
     """
     pairs = edges.toDF("a", "b").where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
-    links = materialize(pairs.distinct(), "links")
+    links = _stored(pairs.distinct())
     while not _are_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links), "links")), "links")
+        links = _stored(_small_star(_stored(_large_star(links))))
     return links
 
 
@@ -33,18 +33,22 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     known = newest = materialize(direct.withColumn("hops", F.lit(1)), "paths")
     covered = 1
     while not (frontier := newest.where(F.col("hops") == covered)).isEmpty():
-        longer = (
+        reached = (
             frontier.selectExpr("origin", "destination AS via")
             .join(known.withColumnRenamed("origin", "via"), "via")
             .where("origin <> destination")
-            .selectExpr("origin", "destination", f"hops + {covered} AS hops")
+            .groupBy("origin", "destination")
+            .agg((F.min("hops") + covered).alias("hops"))
         )
-        shortest = known.unionByName(longer).groupBy("origin", "destination").agg(F.min("hops").alias("hops"))
-        newest = materialize(shortest.where(F.col("hops") > covered), "paths")
+        newest = materialize(reached.join(known, ["origin", "destination"], "anti"), "paths")
         known, covered = known.unionByName(newest), 2 * covered
     return known
 
 
+def _stored(links: DataFrame) -> DataFrame:
+    return unsplit_if_small(materialize(links, "links"))
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours to its smallest neighbour."""
     lowest = links.groupBy("node").agg(F.min("root").alias("lowest")).withColumnRenamed("node", "root")

@@ -55,10 +55,13 @@ def star_load_backfill(spark: SparkSession, folder: str, warehouse: str | None =
     A member that vanishes and returns has two rows, because a deleted key is never given out again.
     """
     tables = backfill(Warehouse(spark, warehouse), open_tables(spark, folder)[SNAPSHOTS])
-    held = surviving(tables.or_empty(MEMBER_LOG, MEMBER_LOG_COLUMNS)).withColumn("day", F.col("extract").try_cast("date"))
-    runs = held.where("day IS NOT NULL").groupBy("dimension", "member", "member_id")
-    return runs.agg(
-        F.min("day").alias("first_snapshot"),
-        F.max("day").alias("last_snapshot"),
-        (F.max("day") == F.lit(tables.state.get(PROGRESS)).cast("date")).alias("is_current"),
-    ).select("dimension", "member", "first_snapshot", "last_snapshot", "is_current", "member_id")
+    last_day = F.lit(tables.state.get(PROGRESS)).cast("date")
+    return (
+        surviving(tables.or_empty(MEMBER_LOG, MEMBER_LOG_COLUMNS))
+        .withColumn("day", F.col("extract").try_cast("date"))
+        .where("day IS NOT NULL")
+        .groupBy("dimension", "member", "member_id")
+        .agg(F.min("day").alias("first_snapshot"), F.max("day").alias("last_snapshot"))
+        .withColumn("is_current", F.col("last_snapshot") == last_day)
+        .select("dimension", "member", "first_snapshot", "last_snapshot", "is_current", "member_id")
+    )

@@ -109,13 +109,16 @@ def plan_dimensions(
     listed = _with_shift_times(found.where(~is_position))
     if 0 in (used.get(DEPARTMENT.name), used.get(SITUATION.name)):
         listed = listed.join(_claimed_keys(found), MEMBER, "left")
-    changes = merge(stored_members(tables, [each for each in dimensions if each != POSITION]), listed)
+    stored = stored_members(tables, [each for each in dimensions if each != POSITION])
+    changes = merge(stored, listed, update_when=differs(["shift_start_time", "shift_end_time"]))
     if POSITION not in dimensions:
         return changes
 
     departments = surviving(unsplit_if_small(changes)).where(F.col("dimension") == DEPARTMENT.name)
     positions = _with_departments(found.where(is_position), departments)
-    return union_all([changes, merge(stored_members(tables, [POSITION]), positions)])
+    # A department whose key is only now given out is a change, even if an orphan already pointed there.
+    moved = f"{differs(['department_id'])} OR source.department_id > {used[DEPARTMENT.name]}"
+    return union_all([changes, merge(stored_members(tables, [POSITION]), positions, update_when=moved)])
 
 
 def write_dimensions(
@@ -210,8 +213,14 @@ def _refresh(
 
 
 def _merge_members(
-    stored: DataFrame, listed: DataFrame, used: dict[str, int], insert_only: Sequence[Dimension], few: bool
+    stored: DataFrame,
+    listed: DataFrame,
+    update_when: str,
+    used: dict[str, int],
+    insert_only: Sequence[Dimension],
+    few: bool,
 ) -> DataFrame:
+    """Merge listed into stored members, and number the new ones after the keys that are ``used``."""
     complete = " AND ".join(f"dimension <> '{dimension.name}'" for dimension in insert_only) or "true"
     attributes = [name for name in listed.columns if name in ATTRIBUTES]
     merged = merge_snapshot(
@@ -219,7 +228,7 @@ def _merge_members(
         listed,
         MEMBER,
         attributes,
-        update_when=f"{complete} AND {differs(attributes)}",
+        update_when=f"{complete} AND ({update_when})",
         delete_when=complete,
     )
     order = ["member", "stored_id"]
@@ -261,8 +270,8 @@ def _with_shift_times(found: DataFrame) -> DataFrame:
 def _with_departments(positions: DataFrame, departments: DataFrame) -> DataFrame:
     """Give each position its ``department_id``. A pin counts while its stored department lasts."""
     homes = departments.where("stored_id IS NOT NULL").selectExpr("stored_id AS pinned_id", "member AS home")
-    pinned = lookup(positions.withColumn("pinned_id", map_values(F.col("member"), PINNED_POSITIONS)), homes, ["pinned_id"])
-    placed = pinned.withColumns(
+    pinned = positions.withColumn("pinned_id", map_values(F.col("member"), PINNED_POSITIONS))
+    placed = lookup(pinned, homes, ["pinned_id"]).withColumns(
         {"companion": F.coalesce("home", "companion"), "conflict": F.expr("conflict AND home IS NULL")}
     )
     keys = lookup_ids(departments).selectExpr("member AS companion", "lookup_id AS department_id")

@@ -56,11 +56,11 @@ def dim_duplicate_repair(spark: SparkSession, folder: str, warehouse: str | None
     """Publish a repaired copy of the stored star and return each dropped member with the rows it lost."""
     target = Warehouse(spark, warehouse).start_from(open_tables(spark, folder))
     repaired, moves = target.update(repair_duplicates)
-    moved = usage(target.read(repaired.release - 1)[FACT], "fact_rows_moved").withColumnRenamed("member_id", "dropped_id")
-    after = usage(repaired[FACT], "fact_rows_after").withColumnRenamed("member_id", "kept_id")
+    before = usage(target.read(repaired.release - 1)[FACT], "fact_rows_moved")
+    after = usage(repaired[FACT], "fact_rows_after")
     return (
-        moves.join(moved, ["dimension", "dropped_id"], "left")
-        .join(after, ["dimension", "kept_id"], "left")
+        moves.join(before.withColumnRenamed("member_id", "dropped_id"), ["dimension", "dropped_id"], "left")
+        .join(after.withColumnRenamed("member_id", "kept_id"), ["dimension", "kept_id"], "left")
         .fillna(0, ["fact_rows_moved", "fact_rows_after"])
         .select("dimension", "dropped_id", "kept_id", "member", "fact_rows_moved", "fact_rows_after")
     )

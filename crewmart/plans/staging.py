@@ -9,7 +9,7 @@ from crewmart.functions.records import check_records, split_lines
 from crewmart.model import ERROR_LOG, FIELDS, FILE_LINES, MAX_MALFORMED_LINES, STAGING
 from crewmart.session import side_by_side
 from crewmart.sources.extract_files import number_lines, restore_files, scan_lines
-from crewmart.sources.scratch import materialize
+from crewmart.sources.scratch import materialize, scratch_scope
 from crewmart.sources.warehouse import Tables, Warehouse, open_tables
 
 MALFORMED = "malformed"
@@ -32,7 +32,9 @@ class Extract:
         return self.rows.where(f"reason IS DISTINCT FROM '{MALFORMED}'")
 
     @classmethod
-    def from_files(cls, spark: SparkSession, folder: str, name: str | None = None, encoding: str = "utf-8") -> "Extract":
+    def from_files(
+        cls, spark: SparkSession, folder: str, name: str | None = None, encoding: str = "utf-8"
+    ) -> "Extract":
         """Stage all files under a folder. They are read, split and converted in a single pass."""
         lines = number_lines(_check_lines(scan_lines(spark.read, folder, encoding)))
         return cls(name or str(folder), without_headers(lines))
@@ -73,14 +75,16 @@ def malformed_lines(parsed: DataFrame) -> DataFrame:
 
 def stage_files(spark: SparkSession, files: str, warehouse: str | None = None, encoding: str = "utf-8") -> Tables:
     """Replace a warehouse's staging table and error log by the content of a folder of files."""
-    parsed = without_headers(number_lines(parse_lines(scan_lines(spark.read, files, encoding))))
-    tables, _ = Warehouse(spark, warehouse).update(
-        lambda draft: side_by_side(
-            spark,
-            lambda: draft.replace(STAGING, staged_records(parsed)),
-            lambda: draft.replace(ERROR_LOG, malformed_lines(parsed)),
+    target = Warehouse(spark, warehouse)
+    with scratch_scope(spark):
+        parsed = without_headers(number_lines(parse_lines(scan_lines(spark.read, files, encoding))))
+        tables, _ = target.update(
+            lambda draft: side_by_side(
+                spark,
+                lambda: draft.replace(STAGING, staged_records(parsed)),
+                lambda: draft.replace(ERROR_LOG, malformed_lines(parsed)),
+            )
         )
-    )
     return tables
 
 
@@ -98,9 +102,7 @@ def stage_bad_lines(
     ``over_limit`` tells whether there are more of them than a strict load tolerates.
     """
     lines = without_headers(open_tables(spark, folder)[FILE_LINES]).withColumnRenamed("line_id", "row_id")
-    errors = malformed_lines(split_lines(lines))
-    tables, _ = Warehouse(spark, warehouse).update(lambda draft: draft.replace(ERROR_LOG, errors))
-    logged = tables[ERROR_LOG]
+    logged = Warehouse(spark, warehouse).replace(ERROR_LOG, malformed_lines(split_lines(lines)))
     return logged.withColumn("over_limit", F.lit(logged.count() > max_malformed))
 
 

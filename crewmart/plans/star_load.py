@@ -35,6 +35,7 @@ from crewmart.plans.staging import Extract
 from crewmart.plans.verify import require_constraints, require_keys_within
 from crewmart.session import side_by_side
 from crewmart.sources.extract_files import restore_files
+from crewmart.sources.scratch import scratch_scope
 from crewmart.sources.warehouse import Draft, Tables, Warehouse, open_tables, small_frame
 
 MEMBER_LOG_COLUMNS = {
@@ -81,7 +82,9 @@ def load_files(
     rules: LoadRules = DEFAULT_RULES,
 ) -> Tables:
     """Load a folder of tab-separated employee files into a warehouse folder, creating it if need be."""
-    return load_star(Warehouse(spark, warehouse), Extract.from_files(spark, files, name, encoding), run_id, rules)
+    target = Warehouse(spark, warehouse)
+    with scratch_scope(spark):
+        return load_star(target, Extract.from_files(spark, files, name, encoding), run_id, rules)
 
 
 def load_star(

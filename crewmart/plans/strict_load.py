@@ -12,6 +12,7 @@ from crewmart.plans.staging import MALFORMED, Extract, malformed_lines
 from crewmart.plans.star_load import LoadRules, planned_situations, write_star
 from crewmart.session import side_by_side
 from crewmart.sources.extract_files import restore_files
+from crewmart.sources.scratch import scratch_scope
 from crewmart.sources.warehouse import Draft, Tables, Warehouse, open_tables, small_frame
 
 CHECK_COLUMNS = {"check_name": "string", "violations": "bigint", "passed": "boolean", "published": "boolean"}
@@ -62,9 +63,8 @@ def load_files_strictly(
 
     The error log is replaced either way. After a failed check, all other tables are as they were.
     """
-    extract = Extract.from_files(spark, files, name, encoding)
 
-    def attempt(draft: Draft) -> list[Check]:
+    def attempt(draft: Draft, extract: Extract) -> list[Check]:
         outcome, _ = side_by_side(
             spark,
             lambda: check_extract(draft, extract, max_malformed),
@@ -74,7 +74,10 @@ def load_files_strictly(
             write_star(draft, extract, LoadRules(key_limit=key_limit))
         return outcome
 
-    _, checks = Warehouse(spark, warehouse).update(attempt)
+    target = Warehouse(spark, warehouse)
+    with scratch_scope(spark):
+        staged = Extract.from_files(spark, files, name, encoding)
+        _, checks = target.update(lambda draft: attempt(draft, staged))
     return checks
 
 

@@ -3,21 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewmart.functions.derived import has_salary, is_employed
 from crewmart.functions.shares import share_within
 from crewmart.functions.text import fold
 from crewmart.model import FACT, POSITION
 from crewmart.operators.joins import lookup
 from crewmart.operators.quantiles import low_median, quantile, rank_values, value_counts
 from crewmart.plans.members import with_descriptions
+from crewmart.reports.populations import on_payroll
 from crewmart.sources.warehouse import open_tables
 
 
-def on_payroll(fact: DataFrame) -> DataFrame:
-    """The rows of people who are employed and have a usable salary."""
-    return fact.where(is_employed() & has_salary())
-
-
 def salary_bands_by_position(spark: SparkSession, folder: str) -> DataFrame:
     """Give each position's exact salary range, quartiles and mean, for setting pay bands."""
     tables = open_tables(spark, folder)
@@ -46,7 +41,8 @@ def salary_outliers(spark: SparkSession, folder: str, deviations: float = 5, min
 
     # The deviations follow from the salary counts, so the fact is not read for them.
     norm = [*position, "median_salary"]
-    distances = value_counts(lookup(salaries, medians, position), norm, F.expr("abs(value - median_salary)"), "row_count")
+    distance = F.expr("abs(value - median_salary)")
+    distances = value_counts(lookup(salaries, medians, position), norm, distance, weight="row_count")
     spreads = rank_values(distances, position).where(F.col("total") >= min_headcount).groupBy(*norm)
     norms = spreads.agg(low_median().alias("median_deviation")).where("median_deviation > 0")
     return (

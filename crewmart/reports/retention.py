@@ -17,28 +17,12 @@ from crewmart.functions.derived import (
 from crewmart.functions.shares import share_within
 from crewmart.functions.text import fold
 from crewmart.model import DEPARTMENT, FACT, FIRED, POSITION, REPORTING_DAY
-from crewmart.operators.duplicates import rows_with_unique_key
 from crewmart.operators.ranking import look_back
 from crewmart.plans.members import with_descriptions
+from crewmart.reports.populations import employments, identified
 from crewmart.sources.warehouse import open_tables
 
 
-def employments(fact: DataFrame, as_of: date) -> DataFrame:
-    """The fact rows with usable dates that had begun by ``as_of``.
-
-    Adds ``left_on``, the day of leaving, which is null for those who had not left by then.
-    """
-    begun = is_real_date("hire_date") & (F.col("hire_date") <= as_of)
-    leaves = F.expr("termination_date >= hire_date")
-    left_on = F.when(leaves & (F.col("termination_date") <= as_of), F.col("termination_date"))
-    return fact.where(begun & (is_employed() | leaves)).withColumn("left_on", left_on)
-
-
-def identified(fact: DataFrame, *columns: str) -> DataFrame:
-    """The given columns of the fact rows that have a real employee number all to themselves."""
-    return rows_with_unique_key(fact.where("emp_id > 0").select("emp_id", *columns), ["emp_id"])
-
-
 def retention_bands_by_department(spark: SparkSession, folder: str) -> DataFrame:
     """Count each department's people by retention group, with the mean stay of those who left."""
     tables = open_tables(spark, folder)
@@ -156,10 +140,7 @@ def rehire_history(spark: SparkSession, folder: str) -> DataFrame:
 
     A rehired person gets a new number, so people are recognised by folded name and birth date.
     """
-    rows = identified(
-        open_tables(spark, folder)[FACT],
-        *("employee_name", "birth_date", "hire_date", "termination_date", "situation_id", "retention_days"),
-    )
+    rows = identified(open_tables(spark, folder)[FACT])
     spells = rows.where(is_real_date("birth_date") & is_real_date("hire_date")).select(
         fold("employee_name").alias("name"),
         "birth_date",

@@ -54,5 +54,4 @@ def star_reporting_table(spark: SparkSession, folder: str, warehouse: str | None
     """Publish the flattened star, partitioned by hire year, in place of any earlier one, and return it."""
     # Rebalancing gives each year few, well-sized files, and splits a year that is much larger.
     wide = flatten(open_tables(spark, folder)).hint("rebalance", "hire_year")
-    tables, _ = Warehouse(spark, warehouse).update(lambda draft: draft.replace(REPORTING_TABLE, wide, ["hire_year"]))
-    return tables[REPORTING_TABLE]
+    return Warehouse(spark, warehouse).replace(REPORTING_TABLE, wide, partition_by=["hire_year"])

@@ -49,7 +49,9 @@ def shift_cover_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     """
     tables = open_tables(spark, folder)
     shifts = tables[SHIFT.table].select(
-        "shift_id", parse_time(F.col("shift_start_time")).alias("starts"), parse_time(F.col("shift_end_time")).alias("ends")
+        "shift_id",
+        parse_time(F.col("shift_start_time")).alias("starts"),
+        parse_time(F.col("shift_end_time")).alias("ends"),
     )
     crews = tables[FACT].where(is_employed()).groupBy("department_id", "shift_id").count()
     hours = (

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -27,8 +28,8 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Submit independent actions together and return their results in order.
 
     Writing a dimension occupies a task or two, so doing nine of them in turn leaves a cluster idle.
-    The actions inherit the caller's job group and can be cancelled with it.
+    The actions inherit the caller's scratch scope and job group, and can be cancelled with it.
     """
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

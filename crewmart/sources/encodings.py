@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 LATIN_1 = "ISO-8859-1"
 UNDEFINED = "\N{REPLACEMENT CHARACTER}"
 
+# Patterns test for this first, because Java tries a long character class member by member.
+NOT_ASCII = r"[^\x00-\x7f]"
+
 
 def code_page(encoding: str) -> str:
     """The characters of bytes 0 to 255, with ``UNDEFINED`` where the code page has none."""
@@ -34,7 +37,7 @@ def encode_line(text: Column, encoding: str) -> Column:
     if _is_utf_8(encoding):
         return text
     characters = code_page(encoding)
-    writable = F.regexp_replace(text, r"[^\x00-\x7f" + characters[128:].replace(UNDEFINED, "") + "]", "?")
+    writable = F.regexp_replace(text, f"{NOT_ASCII}(?<![{characters[128:].replace(UNDEFINED, '')}])", "?")
     encoded = F.encode(_exchange(writable, characters, code_page(LATIN_1)), LATIN_1).cast("string")
     return F.when(F.octet_length(text) == F.length(text), text).otherwise(encoded)
 
@@ -49,4 +52,5 @@ def _exchange(text: Column, old: str, new: str) -> Column:
     if not differing:
         return text
     affected = "".join(differing)
-    return F.when(text.rlike(f"[{affected}]"), F.translate(text, affected, "".join(differing.values()))).otherwise(text)
+    translated = F.translate(text, affected, "".join(differing.values()))
+    return F.when(text.rlike(f"{NOT_ASCII}(?<=[{affected}])"), translated).otherwise(text)

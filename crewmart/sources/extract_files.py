@@ -13,7 +13,7 @@ from crewmart.sources.encodings import decode_line, encode_line
 from crewmart.sources.scratch import materialize, scratch_path
 
 # A restored file longer than this continues in further volumes, each written by its own task.
-VOLUME_LINES = 2_000_000
+VOLUME_LINES = 500_000
 VOLUME_PATH = r"/file_name=([^/]+)/first_line=([0-9]+)/[^/]+\z"
 
 SPLIT = ["file_path", "split_start"]

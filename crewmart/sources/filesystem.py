@@ -53,12 +53,19 @@ class Folder:
         self._files.rename(self._locate(pending), self._locate(target))
         return self.read_text(path) == text
 
-    def temporary_subfolder(self, prefix: str) -> str:
-        """Create a new, uniquely named subfolder that is removed when the application ends."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        self._files.mkdirs(self._locate(name))
-        self._files.deleteOnExit(self._locate(name))
-        return self.resolve(name)
-
     def _locate(self, path: str) -> JavaObject:
         return self._hadoop_path(self.resolve(path))
+
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named subfolder. Folders made this way are the only ones that are ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, posixpath.join(parent, f"{prefix}-{uuid.uuid4().hex}"))
+        self._files.mkdirs(self._locate(""))
+
+    def remove(self) -> None:
+        self._files.delete(self._locate(""), True)
+
+    def remove_on_exit(self) -> None:
+        self._files.deleteOnExit(self._locate(""))

@@ -2,19 +2,38 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crewmart.sources.filesystem import Folder
+from crewmart.sources.filesystem import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the cluster's shared folder, kept until the application ends."""
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    return f"{_application_folder(spark, shared)}/{label}-{uuid.uuid4().hex}"
+    """An unused path in the cluster's shared folder.
+
+    What is written there is kept until the enclosing ``scratch_scope`` ends, or else the application.
+    """
+    return (_scope.get() or _application_folder(spark)).resolve(f"{label}-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate results of a block when it ends. Frames made from them must not leave it."""
+    folder = TemporaryFolder(spark, _application_folder(spark).uri, "scope")
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
 
 
 def materialize(frame: DataFrame, label: str = "step", partition_by: str | None = None) -> DataFrame:
@@ -28,10 +47,17 @@ def materialize(frame: DataFrame, label: str = "step", partition_by: str | None
     return spark.read.schema(frame.schema).parquet(path)
 
 
-@cache
-def _application_folder(spark: SparkSession, shared: str | None) -> str:
+def _application_folder(spark: SparkSession) -> TemporaryFolder:
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
         shared = f"file://{tempfile.gettempdir()}"
-    return Folder(spark, shared).temporary_subfolder("crewmart")
+    return _folder_until_exit(spark, shared)
+
+
+@cache
+def _folder_until_exit(spark: SparkSession, shared: str) -> TemporaryFolder:
+    folder = TemporaryFolder(spark, shared, "crewmart")
+    folder.remove_on_exit()
+    return folder

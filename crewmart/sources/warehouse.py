@@ -12,6 +12,7 @@ see all of a load or none of it, and a failed load leaves nothing to clean up::
 import json
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass, field
 from typing import Any, TypeVar
 from urllib.parse import quote
@@ -97,8 +98,7 @@ class Draft(Tables):
 
     def put_by(self, table: str, part: Column, rows: DataFrame) -> None:
         """Like ``put``, for all the parts that the expression ``part`` names, in one pass."""
-        spread = rows.withColumn("_part", part).hint("rebalance", "_part")
-        path = self._write(table, spread.withColumnRenamed("_part", "part"), ["part"])
+        path = self._write(table, rows.withColumn("part", part).hint("rebalance", "part"), ["part"])
         written = (name for name in self.folder.names(path) if name.startswith("part="))
         self._add_parts(table, rows, {name.removeprefix("part="): f"{path}/{name}" for name in written})
 
@@ -140,10 +140,11 @@ class Warehouse:
         """Without a folder, work in scratch space: a trial run whose tables are not kept."""
         self.spark = spark
         self.folder = Folder(spark, folder or scratch_path(spark, "warehouse"))
+        self._last_seen = _last_number(self.folder, RELEASES)
 
     def read(self, release: int | None = None) -> Tables:
         """The tables of a release, by default the latest. Release 0 is the empty warehouse."""
-        number = _last_number(self.folder, RELEASES) if release is None else release
+        number = self._latest() if release is None else release
         if number == 0:
             return Tables(self.folder)
         manifest = self._manifest(RELEASES, number)
@@ -171,13 +172,19 @@ class Warehouse:
             except StaleDraftError:
                 continue
 
+    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Publish one table in place of any earlier one of that name, and read it back."""
+        tables, _ = self.update(lambda draft: draft.replace(table, rows, partition_by))
+        return tables[table]
+
     def start_from(self, stored: Tables) -> "Warehouse":
         """Give a warehouse that is still empty a copy of a stored star as its first release."""
         draft = self.draft()
         if draft.release == 0:
             draft.adopt(stored, STAR_TABLES)
             draft.state["last_keys"] = dict(stored.state.get("last_keys", {}))
-            draft.publish()
+            with suppress(StaleDraftError):
+                draft.publish()
         return self
 
     def roll_back(self, release: int) -> Tables:
@@ -185,7 +192,8 @@ class Warehouse:
         earlier = self.read(release)
         if not all(table in earlier for table in STAR_TABLES):
             raise ValueError(f"release {release} holds no complete star")
-        tables, _ = self.update(lambda draft: draft.entries.update({name: earlier.entries[name] for name in STAR_TABLES}))
+        star = {table: earlier.entries[table] for table in STAR_TABLES}
+        tables, _ = self.update(lambda draft: draft.entries.update(star))
         return tables
 
     def superseded_folders(self, keep: int) -> list[str]:
@@ -203,6 +211,14 @@ class Warehouse:
         unused = folders(releases[:-keep]) - folders(releases[-keep:])
         return sorted(self.folder.resolve(path) for path in unused if path.startswith(f"{TABLES}/"))
 
+    def _latest(self) -> int:
+        """The number of the latest release, found without listing all the earlier ones again."""
+        number = self._last_seen
+        while self.folder.exists(_manifest_path(RELEASES, number + 1)):
+            number += 1
+        self._last_seen = number
+        return number
+
     def _manifest(self, log: str, number: int) -> dict:
         return json.loads(self.folder.read_text(_manifest_path(log, number)))
 

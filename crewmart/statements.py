@@ -1,7 +1,8 @@
 """Plain SQL statements of what the jobs return, in DuckDB's dialect.
 
 They are written for clarity and share no code with the jobs, so the tests use them as a second
-opinion. Each lies in the ``sql`` folder of its job's package and may use the terms listed here.
+opinion. Each lies in the ``sql`` folder of its job's package and may use the terms in the one
+beside this module.
 """
 
 import re
@@ -50,8 +51,8 @@ def with_terms(query: str) -> str:
 
 def _definition(term: str) -> str:
     if term in TEXT_RECORDS:
-        return _read("crewmart.sources", "record_values").replace("text_records", TEXT_RECORDS[term])
-    return _read("crewmart.sources", term)
+        return _read(__package__, "record_values").replace("text_records", TEXT_RECORDS[term])
+    return _read(__package__, term)
 
 
 def _read(package: str, name: str) -> str:

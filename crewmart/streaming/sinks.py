@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crewmart.operators.duplicates import earliest
-from crewmart.sources.warehouse import Draft, Tables, Warehouse
+from crewmart.sources.scratch import scratch_scope
+from crewmart.sources.warehouse import WHOLE_TABLE, Draft, Tables, Warehouse
 
 # Tables that are upserted are kept in parts of 2^20 employee numbers. The numbers have 31 bits, so
 # there are at most 2,048 such ranges, and none can hold more than about a million employees.
@@ -35,7 +36,8 @@ def start_stream(
             draft.state.setdefault("batches", {})[name] = batch_id
 
         if batch_id > warehouse.read().state.get("batches", {}).get(name, -1):
-            warehouse.update(change)
+            with scratch_scope(warehouse.spark):
+                warehouse.update(change)
         else:
             # A stateful query saves its state only when the batch is read to the end.
             batch.write.format("noop").mode("append").save()
@@ -63,6 +65,8 @@ def upsert(
 
     ``resolve`` gets the stored and the new rows together and keeps the right one per key.
     """
+    if WHOLE_TABLE in draft.parts(table):
+        raise ValueError(f"{table} was written by a full load, so a stream cannot keep it")
     touched = [name for (name,) in rows.select(part).distinct().collect()]
     if table in draft:
         rows = draft.read_parts(table, touched).unionByName(rows)

@@ -14,8 +14,23 @@ EMPLOYEES = 150
 SNAPSHOT_DAYS = [date(2024, 3, 31), date(2024, 6, 30), date(2024, 9, 30), date(2024, 12, 31)]
 
 STORED_DIMENSIONS = {
-    "dim_department": [(1, "Finance"), (2, "Café"), (4, "Sales "), (5, "SALES"), (6, None), (9, "Closed"), (10, "x" * 51)],
-    "dim_position": [(1, "Accountant I", 2), (2, "Clerk", 4), (3, "clerk ", 5), (5, "Cook", 3), (6, None, 1), (8, "Gone", 9)],
+    "dim_department": [
+        (1, "Finance"),
+        (2, "Café"),
+        (4, "Sales "),
+        (5, "SALES"),
+        (6, None),
+        (9, "Closed"),
+        (10, "x" * 51),
+    ],
+    "dim_position": [
+        (1, "Accountant I", 2),
+        (2, "Clerk", 4),
+        (3, "clerk ", 5),
+        (5, "Cook", 3),
+        (6, None, 1),
+        (8, "Gone", 9),
+    ],
     "dim_marital_status": [(1, "Single"), (32766, "Married")],
     "dim_shift": [
         (1, "First Shift", "07:00:00", "15:00:00"),
@@ -33,7 +48,8 @@ STORED_DIMENSIONS = {
 }
 
 ODD_INTEGERS = [None, "", " ", "007", " +7 ", "-3", "7.0", "x", "2147483648", "40000", "٧", "1 1", "\x0b4"]
-ODD_DATES = [None, "", "  ", "31/02/2019", "29/02/2020", " 1/2/2003 ", "01/02/03", "5/13/2021", "01/01/0000", "10/10/1582"]
+ODD_DATES = [None, "", "  ", "31/02/2019", "29/02/2020", " 1/2/2003 ", "01/02/03", "5/13/2021"]
+ODD_DATES += ["01/01/0000", "10/10/1582"]
 ODD_AMOUNTS = [None, " ", "1.234,56", "NaN", "1d", "1e3", "2,5E+02", "1e999", "-100", ",5", "5,", "+", "2\xa0000", "-0"]
 
 
@@ -94,7 +110,8 @@ def _spoil(chance: random.Random, name: str, text: str | None) -> str | None:
     if field.kind != "text":
         return chance.choice({"date": ODD_DATES, "amount": ODD_AMOUNTS}.get(field.kind, ODD_INTEGERS))
     padded, too_long = text.ljust(min(field.width + 3, 1000)), text.ljust(min(field.width + 1, 1000), "é")
-    return chance.choice([None, "", " ", text.upper(), f" {text}", f"{text}\xa0", f'"{text}\\', text[1:], "Ж€", padded, too_long])
+    variants = [text.upper(), f" {text}", f"{text}\xa0", f'"{text}\\', text[1:]]
+    return chance.choice([None, "", " ", *variants, "Ж€", padded, too_long])
 
 
 def _extract(chance: random.Random, period: int) -> list[dict]:
@@ -107,7 +124,8 @@ def _extract(chance: random.Random, period: int) -> list[dict]:
 def _file_lines(chance: random.Random) -> list[tuple]:
     header = "\t".join(FIELDS)
     texts = [line(fields) for fields in _extract(chance, 5)]
-    texts += ["", " ", "\t" * 17, "END", header, texts[0][:30], f"{texts[1]}\t", "é" * 1001 + "\t" * 17, "\t" * 17 + "é" * 1000]
+    texts += ["", " ", "\t" * 17, "END", header, texts[0][:30], f"{texts[1]}\t"]
+    texts += ["é" * 1001 + "\t" * 17, "\t" * 17 + "é" * 1000]
     chance.shuffle(texts)
     files = {
         "a.txt": [header, *texts[:120]],
@@ -123,7 +141,8 @@ def _file_lines(chance: random.Random) -> list[tuple]:
 def _deliveries(chance: random.Random) -> list[dict]:
     sent = []
     for period, day in enumerate(SNAPSHOT_DAYS):
-        corrections = [_record(chance, chance.choice([3, chance.randrange(1, EMPLOYEES)]), period + 2) for _ in range(60)]
+        corrected = (chance.choice([3, chance.randrange(1, EMPLOYEES)]) for _ in range(60))
+        corrections = [_record(chance, number, period + 2) for number in corrected]
         for fields in _extract(chance, period) + corrections:
             delay = timedelta(hours=chance.choice([24, 30, 30, 47, 60, 61, 192, 2900]))
             sent.append({"snapshot_date": day, "received_at": datetime(day.year, day.month, day.day) + delay, **fields})

@@ -73,8 +73,8 @@ def fact_row(emp_id: int, **changes) -> dict:
     return {**FACT_ROW, "emp_id": emp_id, **changes}
 
 
-def delivery(record_id: int, day: date, emp_id: int | str | None, received_at: datetime | None = None, **changes) -> dict:
-    arrival = received_at or datetime(day.year, day.month, day.day, 23)
+def delivery(record_id: int, day: date, emp_id: int | str | None, arrival: datetime | None = None, **changes) -> dict:
+    arrival = arrival or datetime(day.year, day.month, day.day, 23)
     return {"record_id": record_id, "snapshot_date": day, "received_at": arrival, **record(emp_id, **changes)}
 
 
@@ -133,7 +133,7 @@ def rows(result: DataFrame | pyarrow.Table, *columns: str) -> list[tuple]:
 def assert_same(actual: DataFrame | pyarrow.Table, expected: pyarrow.Table) -> None:
     """Same columns, types and rows in any order. Doubles may differ by rounding."""
     table = actual.toArrow() if isinstance(actual, DataFrame) else actual
-    assert [(field.name, field.type) for field in table.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (table.schema.names, table.schema.types) == (expected.schema.names, expected.schema.types)
     assert table.num_rows == expected.num_rows
     exact_first = sorted(table.column_names, key=lambda name: table[name].type == pyarrow.float64())
     for found, wanted in zip(rows(table, *exact_first), rows(expected, *exact_first)):

@@ -73,7 +73,8 @@ def test_one_training_row_of_each_kind_is_enough(spark, tmp_path, model):
 @pytest.mark.parametrize("model", [bad_hire_risk_model, salary_estimate_model, termination_reason_classifier])
 def test_held_out_rows_teach_nothing(spark, tmp_path, model):
     training = [fact_row(1), fact_row(2, salary=2000.0), fact_row(3, **FIRED_EARLY)]
-    held_out = [fact_row(5, salary=9000.0), *(fact_row(number, **FIRED_EARLY | {"situation_id": 2}) for number in (10, 15))]
+    resigned = FIRED_EARLY | {"situation_id": 2}
+    held_out = [fact_row(5, salary=9000.0), fact_row(10, **resigned), fact_row(15, **resigned)]
     alone, together = (
         rows(model(spark, write_tables(tmp_path / name, fact_employee=fact)).where("emp_id < 5"), POPULATIONS[model][0])
         for name, fact in {"alone": training, "together": training + held_out}.items()

@@ -23,7 +23,9 @@ def test_conforming_is_one_scan_with_seven_broadcast_lookups(plan):
     assert "Exchange hashpartitioning" not in text
 
 
-@pytest.mark.parametrize("name", ["dim_member_discovery", "dim_blocked_deletes", "dim_key_headroom", "staging_column_profile"])
+@pytest.mark.parametrize(
+    "name", ["dim_member_discovery", "dim_blocked_deletes", "dim_key_headroom", "staging_column_profile"]
+)
 def test_all_dimensions_and_fields_share_one_scan(plan, name):
     assert plan(name).count("hr_staging.parquet") == 1
 
@@ -48,7 +50,9 @@ def test_nothing_is_broadcast_beyond_the_size_limit(spark, plan):
     assert re.search(r"SortMergeJoin \[position_id#\w+, _salt", text)
 
 
-@pytest.mark.parametrize("name", ["fact_employee_conform", "staging_field_violations", "fact_change_feed", "load_control_totals"])
+@pytest.mark.parametrize(
+    "name", ["fact_employee_conform", "staging_field_violations", "fact_change_feed", "load_control_totals"]
+)
 def test_generated_code_for_whole_records_can_be_compiled(spark, folders, capsys, name):
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         JOBS[name](spark, folders["sf0.001"]).explain("codegen")

@@ -11,7 +11,8 @@ def split(spark, *texts):
 
 def test_only_eighteen_short_fields_make_a_record(spark):
     good = line(record())
-    lines = split(spark, good, "", good.rpartition("\t")[0], f"{good}\t", good + "é" * 1000, good + " " * 1001, "\t" * 17)
+    cut = good.rpartition("\t")[0]
+    lines = split(spark, good, "", cut, f"{good}\t", good + "é" * 1000, good + " " * 1001, "\t" * 17)
     assert rows(lines, "place", "field_count", "defect", "emp_id") == [
         (0, 18, None, "1001"),
         (1, 1, "too_few_fields", None),

@@ -33,7 +33,8 @@ def test_spelling_suggestions_are_the_nearest_members(spark, folder):
     )
     expected = []
     for dimension, text, count in unknown:
-        measured = [(brute_force.edit_distance(text, member), *rest) for own, member, *rest in members if own == dimension]
+        candidates = [member[1:] for member in members if member[0] == dimension]
+        measured = [(brute_force.edit_distance(text, member), *rest) for member, *rest in candidates]
         distance, key, spelling = min((near for near in measured if near[0] <= 2), default=(None, None, None))
         expected.append((dimension, text, count, key, spelling, distance))
     assert rows(dim_spelling_suggestions(spark, folder)) == expected
@@ -57,7 +58,8 @@ def test_distinct_employees_are_within_five_percent(spark, folders, warehouse, t
     exact = ask(
         folders[tables],
         """SELECT f_department, snapshot_date, count(*), count(DISTINCT v_emp_id),
-                  sum(count(DISTINCT v_emp_id) FILTER (is_first)) OVER (PARTITION BY f_department ORDER BY snapshot_date)
+                  sum(count(DISTINCT v_emp_id) FILTER (is_first))
+                      OVER (PARTITION BY f_department ORDER BY snapshot_date)
            FROM (SELECT *, snapshot_date = min(snapshot_date) OVER (PARTITION BY f_department, v_emp_id) AS is_first
                  FROM delivered WHERE v_emp_id > 0)
            GROUP BY f_department, snapshot_date""",
@@ -70,8 +72,11 @@ def test_distinct_employees_are_within_five_percent(spark, folders, warehouse, t
 
 @pytest.mark.parametrize("tables", ["sf0.1", "hostile"])
 def test_salary_quantiles_are_within_one_percent_of_their_rank(spark, folders, tables):
-    query = "SELECT snapshot_date, f_position, list(v_salary) FROM effective WHERE employed AND v_salary > 0 GROUP BY ALL"
-    groups, found = ask(folders[tables], query), rows(approx_salary_quantiles(spark, folders[tables]))
+    groups = ask(
+        folders[tables],
+        "SELECT snapshot_date, f_position, list(v_salary) FROM effective WHERE employed AND v_salary > 0 GROUP BY ALL",
+    )
+    found = rows(approx_salary_quantiles(spark, folders[tables]))
     assert [row[:3] for row in found] == [(day, position, len(salaries)) for day, position, salaries in groups]
     for (*_, salaries), (_, _, count, *estimates) in zip(groups, found):
         assert estimates == sorted(estimates) and set(estimates) <= set(salaries)
@@ -98,5 +103,6 @@ def test_audit_sample_draws_its_quota_from_every_department(spark, folder):
     for _, _, department, size, weight in sample:
         assert size == sizes[department]
         weights[department].append(weight)
-    assert {name: len(drawn) for name, drawn in weights.items()} == {name: math.ceil(n / 50) for name, n in sizes.items()}
-    assert {name: sum(drawn) for name, drawn in weights.items()} == pytest.approx(dict(sizes))
+    for department, size in sizes.items():
+        assert len(weights[department]) == math.ceil(size / 50)
+        assert sum(weights[department]) == pytest.approx(size)

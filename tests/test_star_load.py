@@ -77,7 +77,8 @@ def test_first_load_gives_out_the_keys_that_codes_and_pins_rely_on(loaded):
     tables = loaded.read()
     assert rows(tables["dim_situation"]) == [(1, "Active"), (2, "Resigned"), (3, "Retired"), (4, "Fired"), (5, "Acive")]
     assert rows(tables["dim_department"]) == [(1, "Ledgers"), (2, "Assembly"), (3, "Sales")]
-    assert rows(tables["dim_position"]) == [(1, "Accountant I", 1), (2, "Fitter", 2), (3, "Porter", 2), (4, "Seller", 3)]
+    positions = [(1, "Accountant I", 1), (2, "Fitter", 2), (3, "Porter", 2), (4, "Seller", 3)]
+    assert rows(tables["dim_position"]) == positions
     assert rows(tables[FACT].where("emp_id = 3"), "position_id", "department_id") == [(1, 2)]
 
 

@@ -63,7 +63,9 @@ def test_job_matches_sql(results, folders, case):
     assert_same(result, run_sql(folders[tables], statement(JOBS[name])))
 
 
-@pytest.mark.parametrize("other", [{"a": [1.0, 2.001]}, {"a": [1.0, None]}, {"a": [1.0]}, {"a": [1, 2]}, {"b": [1.0, 2.0]}])
+@pytest.mark.parametrize(
+    "other", [{"a": [1.0, 2.001]}, {"a": [1.0, None]}, {"a": [1.0]}, {"a": [1, 2]}, {"b": [1.0, 2.0]}]
+)
 def test_comparison_notices_differences(other):
     with pytest.raises(AssertionError):
         assert_same(pyarrow.table({"a": [1.0, 2.0]}), pyarrow.table(other))

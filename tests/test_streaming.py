@@ -61,7 +61,8 @@ def test_each_file_is_staged_once_across_a_crash(tmp_path, warehouse, after_publ
     crash(lambda: start_file_ingest(inbox, warehouse), after_publishing=after_publishing)
     write_extract(tmp_path / "inbox" / "b.txt", [record(2)], line_end="\r\n")
     tables = caught_up(start_file_ingest(inbox, warehouse), warehouse)
-    assert rows(tables[STAGING], "file_name", "line_no", "emp_id") == [("a.txt", 2, "1"), ("a.txt", 4, "1"), ("b.txt", 2, "2")]
+    staged = rows(tables[STAGING], "file_name", "line_no", "emp_id")
+    assert staged == [("a.txt", 2, "1"), ("a.txt", 4, "1"), ("b.txt", 2, "2")]
     assert len(set(rows(tables[STAGING], "row_id"))) == 3
     assert rows(tables[ERROR_LOG], "file_name", "line_no") == [("a.txt", 3)]
 
@@ -106,7 +107,8 @@ def test_new_members_of_a_replay_take_the_next_keys(spark, folder):
 def test_correction_takes_back_what_it_replaces(spark, tmp_path, warehouse, feed):
     warehouse.start_from(open_tables(spark, write_tables(tmp_path / "stored", dim_department=[(3, "Sales")])))
     first = [delivery(2, MARCH, 7, department_desc="sales"), delivery(3, JUNE, 7, department_desc="Sales", salary="9")]
-    tables = feed(start_live_headcount, first, [delivery(4, MARCH, "07", salary="5"), delivery(1, MARCH, 7, salary="1")])
+    correction, outdated = delivery(4, MARCH, "07", salary="5"), delivery(1, MARCH, 7, salary="1")
+    tables = feed(start_live_headcount, first, [correction, outdated])
     assert rows(tables[HEADCOUNT]) == [(MARCH, None, 1, 1, 5.0), (JUNE, 3, 1, 1, 9.0)]
 
 

@@ -2,13 +2,16 @@
 
 import shutil
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from unittest import mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from crewmart.model import FACT
-from crewmart.sources.scratch import SHARED_FOLDER_SETTING, materialize, scratch_path
+from crewmart.session import side_by_side
+from crewmart.sources.scratch import SHARED_FOLDER_SETTING, materialize, scratch_path, scratch_scope
 from crewmart.sources.warehouse import StaleDraftError, Warehouse, open_tables
 from tests.support import fact_row, rows, write_tables
 
@@ -101,6 +104,17 @@ def test_intermediate_results_and_trial_runs_go_to_the_shared_folder(spark):
     assert shared in Warehouse(spark).folder.uri
 
 
+def test_scope_removes_only_its_own_results(spark):
+    def stored_file():
+        return Path(urlparse(materialize(spark.range(1)).inputFiles()[0]).path)
+
+    outer = stored_file()
+    with scratch_scope(spark):
+        inner = [stored_file(), *side_by_side(spark, stored_file)]
+        assert all(path.exists() for path in inner)
+    assert outer.exists() and not any(path.exists() for path in inner)
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     session = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     session.sparkContext.master = "yarn"

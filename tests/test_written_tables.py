@@ -38,6 +38,11 @@ def test_position_merge_creates_both_tables_if_absent(spark, tmp_path, warehouse
     assert rows(warehouse.read()["dim_position"]) == [(1, "Clerk", 2)]
 
 
+def test_position_has_moved_if_its_lost_department_key_goes_to_a_new_department(spark, tmp_path):
+    folder = write_tables(tmp_path, hr_staging=staging(record()), dim_position=[(1, "Clerk", 1)])
+    assert rows(dim_position_merge(spark, folder), "action", "department") == [("UPDATE", "admin offices")]
+
+
 def test_null_situation_gets_a_new_key_in_every_merge(spark, tmp_path, warehouse):
     folder = write_tables(tmp_path, hr_staging=staging(record(situation_desc=None)), dim_situation=[(3, None)])
     for key in (4, 5):
@@ -47,11 +52,11 @@ def test_null_situation_gets_a_new_key_in_every_merge(spark, tmp_path, warehouse
 
 def test_fact_merge_updates_holds_and_deletes_each_stored_copy(spark, tmp_path, warehouse):
     stored = [fact_row(emp_id, salary=salary) for emp_id in (1, 2, 3) for salary in (10.0, 20.0)] + [fact_row(4)]
-    records = [record("01", salary=None), record(2, race_desc="Unheard of"), record(4, salary="7"), record(5), record("x")]
+    records = [record("01", salary=None), record(2, race_desc="Unheard of"), record(4, salary="7"), record(5)]
     folder = write_tables(
         tmp_path,
         fact_employee=stored,
-        hr_staging=staging(*records),
+        hr_staging=staging(*records, record("x")),
         **{f"dim_{name[:-5]}": [(1, text)] for name, text in record().items() if name.endswith("_desc")},
     )
     changes = fact_employee_merge(spark, folder, warehouse.folder.uri)
@@ -78,7 +83,8 @@ def test_backfill_numbers_members_in_load_order(spark, folders):
 def test_stopped_backfill_goes_on_after_the_last_finished_snapshot(spark, tmp_path, warehouse):
     days = [date(2024, month, 1) for month in (1, 2, 3)]
     deliveries = [delivery(number, day, 1, department_desc=name) for number, (day, name) in enumerate(zip(days, "ABA"))]
-    folder = write_tables(tmp_path, hr_snapshots=[*deliveries, delivery(9, days[0], 2, department_desc="A", salary="x")])
+    unreadable = delivery(9, days[0], 2, department_desc="A", salary="x")
+    folder = write_tables(tmp_path, hr_snapshots=[*deliveries, unreadable])
     started = []
 
     def fail_once_in_february(draft, extract, rules):
