@@ -35,21 +35,18 @@ def staging_field_violations(spark: SparkSession, folder: str) -> DataFrame:
 def staging_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Profile the raw text of all 18 fields in one scan: nulls, blanks, variety, length and top value."""
     cells = open_tables(spark, folder)[STAGING].unpivot([], list(FIELDS), "field_name", "text")
-    profile = (
-        cells.groupBy("field_name", "text")
-        .count()
-        .groupBy("field_name")
-        .agg(
-            F.expr("sum(count) AS row_count"),
-            F.expr("sum(if(text IS NULL, count, 0)) AS null_count"),
-            F.expr("sum(if(rtrim(text) = '', count, 0)) AS blank_count"),
-            F.expr("count(text) AS distinct_count"),
-            F.count_distinct(fold("text")).alias("folded_count"),
-            F.expr("max(length(rtrim(text))) AS max_length"),
-            most_frequent("text", "count").alias("top_value"),
-            F.expr("max(if(text IS NULL, 0, count)) AS top_count"),
-        )
+    texts = cells.groupBy("field_name", "text").count()
+    profile = texts.groupBy("field_name").agg(
+        F.expr("sum(count) AS row_count"),
+        F.expr("sum(if(text IS NULL, count, 0)) AS null_count"),
+        F.expr("sum(if(rtrim(text) = '', count, 0)) AS blank_count"),
+        F.expr("count(text) AS distinct_count"),
+        F.count_distinct(fold("text")).alias("folded_count"),
+        F.expr("max(length(rtrim(text))) AS max_length"),
+        most_frequent("text", "count").alias("top_value"),
+        F.expr("max(if(text IS NULL, 0, count)) AS top_count"),
     )
+    # Listing the fields themselves gives an empty extract its 18 rows too.
     fields = small_frame(spark, [(name,) for name in FIELDS], {"field_name": "string"})
     counts = [name for name in profile.columns if name.endswith("_count")]
     return fields.join(profile, "field_name", "left").fillna(0, counts)

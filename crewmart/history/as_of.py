@@ -24,7 +24,7 @@ def workforce_as_known_at(spark: SparkSession, folder: str, moment: datetime = A
     """
     raw = ["position_desc", "department_desc", "salary", "termination_date"]
     known = F.col("received_at") <= F.lit(moment.isoformat(" ")).cast("timestamp_ntz")
-    newest = F.max_by(F.struct("snapshot_date", "record_id", *raw), F.when(known, F.struct("snapshot_date", *ARRIVAL)))
+    newest = F.max(F.when(known, F.struct("snapshot_date", *ARRIVAL, *raw)))
     # The set holds extract dates, so it stays short however many rows an employee has.
     sent_later = F.collect_set(F.when(~known, F.col("snapshot_date")))
     employees = numbered_rows(open_tables(spark, folder)[SNAPSHOTS], *raw).groupBy("emp_id")

@@ -35,7 +35,7 @@ def earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
 
 def most_frequent(name: str, count: str) -> Column:
     """Aggregate counted values to the non-null one with the greatest count, or the first of those."""
-    return F.expr(f"min_by({name}, if({name} IS NULL, NULL, struct(-{count}, {name})))")
+    return F.expr(f"min(struct(-{count} AS rank, {name} AS choice)) FILTER (WHERE {name} IS NOT NULL)")["choice"]
 
 
 def _one_per_key(

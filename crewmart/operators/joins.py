@@ -8,27 +8,34 @@ from pyspark.sql import functions as F
 
 from crewmart.sources.scratch import materialize
 
-SMALL_BYTES_SETTING = "spark.crewmart.smallTableBytes"
-SMALL_BYTES = 16 * 1024 * 1024
+BROADCAST_BYTES_SETTING = "spark.crewmart.broadcastBytes"
+BROADCAST_BYTES = 16 * 1024 * 1024
+
+# One task is left alone with at most this share of what may be broadcast.
+ONE_TASK_SHARE = 1 / 16
 
 # The most frequent keys are salted. Any other key then has under a thousandth of the rows.
 HOT_KEYS = 1000
 SALTS = 256
 
 
-def is_small(frame: DataFrame) -> bool:
-    """Whether a frame is small enough to be broadcast or handled by one task.
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether a frame is small enough to be sent to every executor.
 
     The size comes from the files behind the frame and is not reduced for filters or aggregates, so
     a frame may be small without this knowing it. ``materialize`` it to find out.
     """
-    limit = int(frame.sparkSession.conf.get(SMALL_BYTES_SETTING, str(SMALL_BYTES)))
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return _size_in_bytes(frame) <= _broadcast_limit(frame)
+
+
+def fits_one_task(frame: DataFrame) -> bool:
+    """Whether a frame is so small that splitting work on it would cost more than it saves."""
+    return _size_in_bytes(frame) <= _broadcast_limit(frame) * ONE_TASK_SHARE
 
 
 def unsplit_if_small(frame: DataFrame) -> DataFrame:
-    """A small frame as one partition, which Spark aggregates, joins and sorts without any shuffle."""
-    return frame.coalesce(1) if is_small(frame) else frame
+    """Such a frame as one partition, which Spark aggregates, joins and sorts without any shuffle."""
+    return frame.coalesce(1) if fits_one_task(frame) else frame
 
 
 def lookup(
@@ -40,9 +47,9 @@ def lookup(
     ``null_safe`` is set. A small table is broadcast, and ``rows`` are not shuffled at all. With a
     large one both sides are shuffled, and the most frequent keys are spread over many tasks.
     """
-    if not is_small(table):
+    if not fits_broadcast(table):
         table = materialize(table, "lookup")
-        if not is_small(table):
+        if not fits_broadcast(table):
             return _salted_join(rows, table, on, how, null_safe)
     return join_on(rows, F.broadcast(table), on, how, null_safe=null_safe)
 
@@ -61,6 +68,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def _size_in_bytes(frame: DataFrame) -> int:
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _broadcast_limit(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
+
+
 def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, null_safe: bool) -> DataFrame:
     frequent = rows.groupBy(*on).agg(F.count("*").alias("_hot")).orderBy(F.desc("_hot")).limit(HOT_KEYS)
     hot_keys = F.broadcast(materialize(frequent, "hot-keys"))

@@ -4,9 +4,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from crewmart.operators.duplicates import repeated_keys
+
 INSERT, UPDATE, KEEP, DELETE = "INSERT", "UPDATE", "KEEP", "DELETE"
 
 
+class RepeatedKeyError(ValueError):
+    """Several source rows have the same key, so a merge cannot tell which of them to take."""
+
+
 def merge_snapshot(
     target: DataFrame,
     source: DataFrame,
@@ -15,6 +21,7 @@ def merge_snapshot(
     *,
     update_when: str | None = None,
     delete_when: str = "true",
+    source_is_unique: bool = False,
 ) -> DataFrame:
     """Say in ``action`` what merging ``source`` into ``target`` does to each row of either.
 
@@ -25,9 +32,13 @@ def merge_snapshot(
     * ``KEEP``: any other target row, as it was stored.
 
     The conditions are SQL and name the sides ``target`` and ``source``. A null key matches nothing.
-    Columns that only one side has are passed through. ``source`` must hold each key once, or a target
-    row would be updated twice: ``operators.duplicates`` finds and resolves repeats.
+    Columns that only one side has are passed through.
+
+    A key that comes twice in ``source`` would update one row twice and raises ``RepeatedKeyError``.
+    A caller that has just grouped by the key can save that check with ``source_is_unique``.
     """
+    if not source_is_unique and (repeated := repeated_keys(source, on).first()):
+        raise RepeatedKeyError(f"the source of a merge repeats keys, such as {repeated.asDict()}")
     joined = (
         target.selectExpr("*", "true AS _stored")
         .alias("target")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crewmart.operators.joins import is_small, join_on
+from crewmart.operators.joins import fits_one_task, join_on
 from crewmart.sources.scratch import materialize
 
 
@@ -22,7 +22,7 @@ def look_back(
     Spark overestimates joins, so a caller that has checked their inputs may pass ``known_small``.
     """
     weight, row = F.col(amount) if amount else F.lit(1), F.struct(*rows.columns)
-    if by and (known_small or is_small(rows)):
+    if by and (known_small or fits_one_task(rows)):
         return _within(rows, by, order, weight, row)
 
     # Range boundaries are sampled anew on each run, so the slices are stored before being used twice.

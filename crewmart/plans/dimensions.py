@@ -26,7 +26,7 @@ from crewmart.model import (
     Dimension,
 )
 from crewmart.operators.duplicates import most_frequent
-from crewmart.operators.joins import is_small, lookup, union_all, unsplit_if_small
+from crewmart.operators.joins import fits_one_task, lookup, union_all, unsplit_if_small
 from crewmart.operators.merge import DELETE, INSERT, differs, merge_snapshot, surviving
 from crewmart.operators.ranking import number_rows
 from crewmart.plans.members import ATTRIBUTES, MEMBER, as_table, is_usable, lookup_ids, mentions, stored_members
@@ -54,7 +54,7 @@ def discover_members(records: DataFrame, dimensions: Sequence[Dimension], keep_n
     ``keep_null`` makes a missing description a member too.
     """
     counted = mentions(records, dimensions).groupBy("dimension", "text", "width", "companion").count()
-    named = is_usable() | F.col("text").isNull() if keep_null else is_usable()
+    named = is_usable() | (F.isnull("text") & F.lit(keep_null))
     placed = (F.col("dimension") != POSITION.name) | is_usable("companion", DEPARTMENT.width)
     pairs = (
         counted.where(named & placed)
@@ -103,7 +103,7 @@ def plan_dimensions(
         lambda: unsplit_if_small(materialize(discover_members(records, dimensions, keep_null), "members")),
         lambda: last_keys(tables, dimensions),
     )
-    merge = partial(_merge_members, used=used, insert_only=insert_only, few=is_small(found))
+    merge = partial(_merge_members, used=used, insert_only=insert_only, few=fits_one_task(found))
     is_position = F.col("dimension") == POSITION.name
 
     listed = _with_shift_times(found.where(~is_position))
@@ -230,11 +230,12 @@ def _merge_members(
         attributes,
         update_when=f"{complete} AND ({update_when})",
         delete_when=complete,
+        source_is_unique=True,
     )
     order = ["member", "stored_id"]
     if "claimed_key" in listed.columns:
         merged, order = merged.fillna({"claimed_key": UNCLAIMED}), ["claimed_key", *order]
-    numbered = number_rows(merged, ["dimension", "action"], order, "place", known_small=few and is_small(stored))
+    numbered = number_rows(merged, ["dimension", "action"], order, "place", known_small=few and fits_one_task(stored))
     next_key = map_values(F.col("dimension"), used) + F.col("place")
     keyed = numbered.withColumn("member_id", F.coalesce("stored_id", next_key))
     return materialize(keyed.drop("place", "claimed_key"), "changes")

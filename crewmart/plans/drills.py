@@ -13,6 +13,7 @@ from crewmart.plans.staging import Extract
 from crewmart.plans.star_load import load_dimensions, load_star, write_star
 from crewmart.session import side_by_side
 from crewmart.sources.extract_files import restore_files
+from crewmart.sources.scratch import scratch_scope
 from crewmart.sources.warehouse import Draft, StaleDraftError, Warehouse, open_tables
 
 COUNTS = ("table_name", "inserted", "matched", "deleted", "rows_after")
@@ -22,14 +23,15 @@ def star_load_rerun(spark: SparkSession, folder: str, warehouse: str | None = No
     """Load the staged extract twice and return both run reports. The second run changes nothing."""
     source = open_tables(spark, folder)
     target = Warehouse(spark, warehouse).start_from(source)
-    extract = Extract.from_records(source[STAGING], STAGING)
 
-    def run(number: int) -> DataFrame:
+    def run(number: int, extract: Extract) -> DataFrame:
         run_id = uuid.uuid4().hex
         report = load_star(target, extract, run_id).read_parts(LOAD_REPORT, [run_id])
         return report.select(F.lit(number).alias("run"), *COUNTS)
 
-    return union_all([run(1), run(2)])
+    with scratch_scope(spark):
+        staged = Extract.from_records(source[STAGING], STAGING)
+        return union_all([run(1, staged), run(2, staged)])
 
 
 def star_load_restart(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
@@ -41,12 +43,15 @@ def star_load_restart(spark: SparkSession, folder: str, warehouse: str | None =
     target = Warehouse(spark, warehouse).start_from(source)
     run_id = uuid.uuid4().hex
 
-    stopped = target.draft(run_id)
-    load_dimensions(stopped, Extract.from_records(source[STAGING], STAGING))
-    stopped.save()
+    with scratch_scope(spark):
+        stopped = target.draft(run_id)
+        load_dimensions(stopped, Extract.from_records(source[STAGING], STAGING))
+        stopped.save()
 
-    # The second start shares only the folders and the run id with the first.
-    loaded = load_star(Warehouse(spark, target.folder.uri), Extract.from_records(source[STAGING], STAGING), run_id)
+    # The second start shares only the warehouse folder and the run id with the first.
+    with scratch_scope(spark):
+        reopened = Warehouse(spark, target.folder.uri)
+        loaded = load_star(reopened, Extract.from_records(source[STAGING], STAGING), run_id)
 
     before = stored_members(target.read(stopped.release), LOOKUP_DIMENSIONS)
     return (
@@ -80,9 +85,10 @@ def star_load_overlapping_runs(spark: SparkSession, folder: str, warehouse: str
         report = tables.read_parts(LOAD_REPORT, [draft.run_id])
         return report.select("release", "extract", F.lit(merged_again).alias("merged_again"), *COUNTS)
 
-    runs = side_by_side(
-        spark,
-        lambda: prepare(lambda: Extract.from_records(source[STAGING], STAGING)),
-        lambda: prepare(lambda: Extract.from_files(spark, restore_files(source[FILE_LINES]), FILE_LINES)),
-    )
-    return union_all([publish(*run) for run in runs])
+    with scratch_scope(spark):
+        runs = side_by_side(
+            spark,
+            lambda: prepare(lambda: Extract.from_records(source[STAGING], STAGING)),
+            lambda: prepare(lambda: Extract.from_files(spark, restore_files(source[FILE_LINES]), FILE_LINES)),
+        )
+        return union_all([publish(*run) for run in runs])

@@ -7,26 +7,18 @@ from crewmart.functions.derived import retention_days
 from crewmart.functions.records import CONVERTED_FIELDS, is_sound, joined_fields, value, with_values
 from crewmart.model import FACT, FACT_COLUMNS, FIELDS, LOOKUP_DIMENSIONS, QUARANTINE, SITUATION, STAGING
 from crewmart.operators.duplicates import repeated_keys
-from crewmart.operators.joins import lookup, union_all
+from crewmart.operators.joins import lookup
 from crewmart.operators.merge import INSERT, KEEP, UPDATE, merge_snapshot
 from crewmart.plans.dimensions import RowCounts
 from crewmart.plans.members import with_keys
 from crewmart.plans.staging import Extract
 from crewmart.session import side_by_side
 from crewmart.sources.scratch import materialize
-from crewmart.sources.warehouse import Draft, Warehouse, open_tables, small_frame
+from crewmart.sources.warehouse import Draft, Warehouse, open_tables
 
 HOLD = "HOLD"
 
-QUARANTINE_COLUMNS = {
-    "extract": "string",
-    "row_id": "bigint",
-    "file_name": "string",
-    "line_no": "bigint",
-    "reason": "string",
-    "field_name": "string",
-    "line": "string",
-}
+QUARANTINE_COLUMNS = ("extract", "row_id", "file_name", "line_no", "reason", "field_name", "line")
 
 
 def fact_rows(keyed: DataFrame, *keep: Column | str) -> DataFrame:
@@ -74,8 +66,9 @@ def quarantine(draft: Draft, extract_name: str, screened: DataFrame) -> None:
     """Keep the refused rows with their place, reason and text, in place of that extract's earlier ones."""
     line = F.coalesce("line", joined_fields()) if "line" in screened.columns else joined_fields()
     refused = screened.where("reason IS NOT NULL").withColumns({"extract": F.lit(extract_name), "line": line})
-    complete = union_all([refused, small_frame(draft.spark, [], QUARANTINE_COLUMNS)])
-    draft.put(QUARANTINE, extract_name, complete.select(*QUARANTINE_COLUMNS))
+    if "file_name" not in refused.columns:
+        refused = refused.selectExpr("*", "string(NULL) AS file_name", "bigint(NULL) AS line_no")
+    draft.put(QUARANTINE, extract_name, refused.select(*QUARANTINE_COLUMNS))
 
 
 def count_changes(before: DataFrame, after: DataFrame) -> RowCounts:
@@ -103,7 +96,7 @@ def merge_fact(draft: Draft, extract: Extract) -> DataFrame:
     )
     stored = draft.or_empty(FACT)
     counted = stored.groupBy("emp_id").agg(F.count("*").alias("stored_rows"))
-    merged = merge_snapshot(counted, listed, ["emp_id"], update_when="new IS NOT NULL")
+    merged = merge_snapshot(counted, listed, ["emp_id"], update_when="new IS NOT NULL", source_is_unique=True)
     merged = merged.where("stored_rows IS NOT NULL OR new IS NOT NULL").replace(KEEP, HOLD, "action")
     changes, _ = side_by_side(
         draft.spark, lambda: materialize(merged, "changes"), lambda: quarantine(draft, extract.name, screened)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from crewmart.functions.text import fold
 from crewmart.model import DEPARTMENT, DIMENSIONS, POSITION, SITUATION, Dimension
-from crewmart.operators.joins import lookup, union_all, unsplit_if_small
+from crewmart.operators.joins import lookup, unsplit_if_small
 from crewmart.sources.warehouse import Tables
 
 MEMBER = ["dimension", "member"]
@@ -25,20 +25,15 @@ COMPANION_FIELDS = {POSITION: DEPARTMENT.description, SITUATION: SITUATION.key}
 
 def stored_members(tables: Tables, dimensions: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
     """The rows of the dimension tables, stacked. A table that does not exist yet counts as empty."""
-
-    def members(dimension: Dimension) -> DataFrame:
-        attributes = [
-            name if name in dict(dimension.attributes) else f"CAST(NULL AS {sql_type}) AS {name}"
-            for name, sql_type in ATTRIBUTES.items()
-        ]
-        return tables.or_empty(dimension.table).selectExpr(
-            f"'{dimension.name}' AS dimension",
-            f"{dimension.key} AS member_id",
-            f"{dimension.description} AS member_desc",
-            *attributes,
-        )
-
-    return unsplit_if_small(union_all(map(members, dimensions))).withColumn("member", fold("member_desc"))
+    columns = {name: sql_type for each in dimensions for name, sql_type in each.columns.items()} | ATTRIBUTES
+    rows = unsplit_if_small(tables.read_together([each.table for each in dimensions], columns))
+    cases = " ".join(
+        f"""WHEN '{each.table}'
+            THEN struct('{each.name}' AS dimension, {each.key} AS member_id, {each.description} AS member_desc)"""
+        for each in dimensions
+    )
+    own = rows.selectExpr(f"CASE table_name {cases} END AS own", *ATTRIBUTES)
+    return own.select("own.*", *ATTRIBUTES, fold("own.member_desc").alias("member"))
 
 
 def as_table(members: DataFrame, dimension: Dimension) -> DataFrame:

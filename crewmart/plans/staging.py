@@ -1,5 +1,7 @@
 """Staging: from tab-separated files to all-text records, with bad lines set aside."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,12 +75,18 @@ def malformed_lines(parsed: DataFrame) -> DataFrame:
     )
 
 
+@contextmanager
+def archived_files(tables: Tables) -> Iterator[str]:
+    """A folder that holds the archived extract as text files for the length of the block."""
+    with scratch_scope(tables.spark):
+        yield restore_files(tables[FILE_LINES])
+
+
 def stage_files(spark: SparkSession, files: str, warehouse: str | None = None, encoding: str = "utf-8") -> Tables:
     """Replace a warehouse's staging table and error log by the content of a folder of files."""
-    target = Warehouse(spark, warehouse)
     with scratch_scope(spark):
         parsed = without_headers(number_lines(parse_lines(scan_lines(spark.read, files, encoding))))
-        tables, _ = target.update(
+        tables, _ = Warehouse(spark, warehouse).update(
             lambda draft: side_by_side(
                 spark,
                 lambda: draft.replace(STAGING, staged_records(parsed)),
@@ -90,8 +98,8 @@ def stage_files(spark: SparkSession, files: str, warehouse: str | None = None, e
 
 def stage_employee_files(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Restore the archived extract as files, stage them and return each record with its file's name."""
-    files = restore_files(open_tables(spark, folder)[FILE_LINES])
-    return stage_files(spark, files, warehouse)[STAGING].select("file_name", *FIELDS)
+    with archived_files(open_tables(spark, folder)) as files:
+        return stage_files(spark, files, warehouse)[STAGING].select("file_name", *FIELDS)
 
 
 def stage_bad_lines(

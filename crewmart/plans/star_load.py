@@ -31,10 +31,9 @@ from crewmart.plans.fact import (
     refuse_unknown_situations,
 )
 from crewmart.plans.members import as_table, with_folded_descriptions, with_keys
-from crewmart.plans.staging import Extract
+from crewmart.plans.staging import Extract, archived_files
 from crewmart.plans.verify import require_constraints, require_keys_within
 from crewmart.session import side_by_side
-from crewmart.sources.extract_files import restore_files
 from crewmart.sources.scratch import scratch_scope
 from crewmart.sources.warehouse import Draft, Tables, Warehouse, open_tables, small_frame
 
@@ -83,6 +82,8 @@ def load_files(
 ) -> Tables:
     """Load a folder of tab-separated employee files into a warehouse folder, creating it if need be."""
     target = Warehouse(spark, warehouse)
+    if _has_published(target, run_id):
+        return target.read()
     with scratch_scope(spark):
         return load_star(target, Extract.from_files(spark, files, name, encoding), run_id, rules)
 
@@ -95,9 +96,8 @@ def load_star(
     Started again under the same ``run_id``, a load skips what it has finished. If another load
     publishes in the meantime, this one merges again on top of that result.
     """
-    current = warehouse.read()
-    if run_id in current.parts(LOAD_REPORT):
-        return current
+    if _has_published(warehouse, run_id):
+        return warehouse.read()
     tables, _ = warehouse.update(lambda draft: write_star(draft, extract, rules), run_id)
     return tables
 
@@ -160,8 +160,8 @@ def described_fact(tables: Tables) -> DataFrame:
 
 def star_load_initial(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Build a new star from the archived extract's files and return its fact, read back in words."""
-    files = restore_files(open_tables(spark, folder)[FILE_LINES])
-    return described_fact(load_files(spark, files, warehouse, name=FILE_LINES))
+    with archived_files(open_tables(spark, folder)) as files:
+        return described_fact(load_files(spark, files, warehouse, name=FILE_LINES))
 
 
 def star_load_refresh(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
@@ -171,7 +171,8 @@ def star_load_refresh(spark: SparkSession, folder: str, warehouse: str | None =
     """
     source = open_tables(spark, folder)
     target = Warehouse(spark, warehouse).start_from(source)
-    loaded = load_files(spark, restore_files(source[FILE_LINES]), target.folder.uri, name=FILE_LINES)
+    with archived_files(source) as files:
+        loaded = load_files(spark, files, target.folder.uri, name=FILE_LINES)
     before = target.read(loaded.release - 1).or_empty(FACT).selectExpr("emp_id", f"'{UPDATE}' AS action").distinct()
     fact = described_fact(loaded)
     return fact.join(before, "emp_id", "left").fillna({"action": INSERT}).select("emp_id", "action", *fact.columns[1:])
@@ -187,6 +188,10 @@ def star_load_quarantine(spark: SparkSession, folder: str, warehouse: str | None
     return refused.selectExpr("row_id AS line_id", "file_name", "line_no", "reason", "field_name")
 
 
+def _has_published(warehouse: Warehouse, run_id: str | None) -> bool:
+    return run_id is not None and run_id in warehouse.read().parts(LOAD_REPORT)
+
+
 def _report(draft: Draft, extract: Extract, counts: dict[str, RowCounts]) -> None:
     rows = [(draft.release + 1, draft.run_id, extract.name, table, *numbers) for table, numbers in counts.items()]
     report = small_frame(draft.spark, rows, REPORT_COLUMNS).selectExpr("*", "inserted + matched AS rows_after")

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from crewmart.functions.records import FAULTS, folded, has_fault
 from crewmart.model import ERROR_LOG, FILE_LINES, MAX_MALFORMED_LINES, PINNED_POSITIONS
 from crewmart.operators.duplicates import repeated_keys
-from crewmart.plans.staging import MALFORMED, Extract, malformed_lines
+from crewmart.plans.staging import MALFORMED, Extract, archived_files, malformed_lines
 from crewmart.plans.star_load import LoadRules, planned_situations, write_star
 from crewmart.session import side_by_side
-from crewmart.sources.extract_files import restore_files
 from crewmart.sources.scratch import scratch_scope
 from crewmart.sources.warehouse import Draft, Tables, Warehouse, open_tables, small_frame
 
@@ -74,10 +73,9 @@ def load_files_strictly(
             write_star(draft, extract, LoadRules(key_limit=key_limit))
         return outcome
 
-    target = Warehouse(spark, warehouse)
     with scratch_scope(spark):
         staged = Extract.from_files(spark, files, name, encoding)
-        _, checks = target.update(lambda draft: attempt(draft, staged))
+        _, checks = Warehouse(spark, warehouse).update(lambda draft: attempt(draft, staged))
     return checks
 
 
@@ -85,7 +83,8 @@ def star_load_strict(spark: SparkSession, folder: str, warehouse: str | None = N
     """Try a strict load of the archived extract's files over the stored star and report each check."""
     source = open_tables(spark, folder)
     target = Warehouse(spark, warehouse).start_from(source)
-    checks = load_files_strictly(spark, restore_files(source[FILE_LINES]), target.folder.uri, name=FILE_LINES)
+    with archived_files(source) as files:
+        checks = load_files_strictly(spark, files, target.folder.uri, name=FILE_LINES)
     published = all(check.passed for check in checks)
     return small_frame(spark, [(*check, published) for check in checks], CHECK_COLUMNS)
 

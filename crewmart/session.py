@@ -14,8 +14,6 @@ def build_session(master: str | None = None, settings: Mapping[str, Any] | None
     defaults = {
         "spark.ui.enabled": False,
         "spark.ui.showConsoleProgress": False,
-        "spark.sql.session.timeZone": "UTC",
-        "spark.sql.adaptive.enabled": True,
         # A load has more generated classes than the default of 100, and repeats them in every batch.
         "spark.sql.codegen.cache.maxEntries": 2000,
         "spark.python.sql.dataFrameDebugging.enabled": False,

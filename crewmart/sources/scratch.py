@@ -16,12 +16,13 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
+def scratch_path(spark: SparkSession, label: str, *, scoped: bool = True) -> str:
     """An unused path in the cluster's shared folder.
 
-    What is written there is kept until the enclosing ``scratch_scope`` ends, or else the application.
+    What is written there is kept until the application ends or, if ``scoped``, any enclosing ``scratch_scope``.
     """
-    return (_scope.get() or _application_folder(spark)).resolve(f"{label}-{uuid.uuid4().hex}")
+    scope = _scope.get() if scoped else None
+    return (scope or _application_folder(spark)).resolve(f"{label}-{uuid.uuid4().hex}")
 
 
 @contextmanager

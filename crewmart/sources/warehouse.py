@@ -19,6 +19,7 @@ from urllib.parse import quote
 
 import pyarrow
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crewmart.model import SCHEMAS, STAR_TABLES
 from crewmart.sources.filesystem import Folder
@@ -71,10 +72,23 @@ class Tables:
     def read_parts(self, table: str, parts: Iterable[str]) -> DataFrame:
         """The rows in those of the named parts that exist. Other parts are not even listed."""
         columns, stored = self.entries[table]["columns"], self.parts(table)
-        paths = [self.folder.resolve(stored[part]) for part in parts if part in stored]
+        paths = [stored[part] for part in parts if part in stored]
+        return self._scan(paths, columns) if paths else small_frame(self.spark, [], columns)
+
+    def read_together(self, tables: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
+        """Several tables in a single scan, with each row's ``table_name``.
+
+        A column that a table lacks is null, and a table that does not exist yet counts as empty.
+        """
+        paths = [path for table in tables for path in self.parts(table).values()]
         if not paths:
-            return small_frame(self.spark, [], columns)
-        return self.spark.read.schema(ddl(columns)).parquet(*paths)
+            return small_frame(self.spark, [], {**columns, "table_name": "string"})
+        # In a plain folder as in a warehouse, a table's files lie under its name.
+        table_name = F.regexp_extract("_metadata.file_path", f".*/({'|'.join(tables)})[./]", 1)
+        return self._scan(paths, columns).withColumn("table_name", table_name)
+
+    def _scan(self, paths: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
+        return self.spark.read.schema(ddl(columns)).parquet(*map(self.folder.resolve, paths))
 
 
 @dataclass
@@ -139,7 +153,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, folder: str | None = None):
         """Without a folder, work in scratch space: a trial run whose tables are not kept."""
         self.spark = spark
-        self.folder = Folder(spark, folder or scratch_path(spark, "warehouse"))
+        self.folder = Folder(spark, folder or scratch_path(spark, "warehouse", scoped=False))
         self._last_seen = _last_number(self.folder, RELEASES)
 
     def read(self, release: int | None = None) -> Tables:

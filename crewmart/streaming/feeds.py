@@ -1,12 +1,15 @@
 """Where the streams of employee records come from."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from crewmart.model import SCHEMAS, SNAPSHOTS
-from crewmart.sources.scratch import scratch_path
-from crewmart.sources.warehouse import ddl, open_tables
+from crewmart.sources.scratch import scratch_path, scratch_scope
+from crewmart.sources.warehouse import Tables, Warehouse, ddl, open_tables
+from crewmart.streaming.sinks import caught_up
 
 REPLAY_BATCHES = 3
 FILES_PER_REPLAY_BATCH = 4
@@ -34,3 +37,9 @@ def replay_deliveries(spark: SparkSession, folder: str, batches: int = REPLAY_BA
         snapshots.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox)
     files = spark.read.schema(snapshots.schema).parquet(inbox).inputFiles()
     return watch_deliveries(spark, inbox, math.ceil(len(files) / batches))
+
+
+def replay_through(start: Callable[[DataFrame, Warehouse], StreamingQuery], folder: str, target: Warehouse) -> Tables:
+    """Run a stream over all the stored snapshots and return the tables that it leaves."""
+    with scratch_scope(target.spark):
+        return caught_up(start(replay_deliveries(target.spark, folder), target), target)

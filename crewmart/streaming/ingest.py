@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crewmart.functions.records import is_sound, with_values
-from crewmart.model import ERROR_LOG, FILE_LINES, SNAPSHOTS, STAGING
+from crewmart.model import ERROR_LOG, SNAPSHOTS, STAGING
 from crewmart.operators.joins import union_all
-from crewmart.plans.staging import malformed_lines, parse_lines, staged_records, without_headers
+from crewmart.plans.staging import archived_files, malformed_lines, parse_lines, staged_records, without_headers
 from crewmart.session import side_by_side
-from crewmart.sources.extract_files import number_lines, restore_files, scan_lines
+from crewmart.sources.extract_files import number_lines, scan_lines
 from crewmart.sources.warehouse import Draft, Tables, Warehouse, open_tables, small_frame
-from crewmart.streaming.feeds import REPLAY_BATCHES, replay_deliveries
+from crewmart.streaming.feeds import REPLAY_BATCHES, replay_through
 from crewmart.streaming.sinks import append_unseen, caught_up, start_stream
 
 FILE_COUNT_COLUMNS = {"file_name": "string", "staged": "bigint", "malformed": "bigint", "sound": "bigint"}
@@ -46,9 +46,10 @@ def start_file_ingest(
 
 def stream_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the archived extract's files into staging, and count per file what arrived where."""
-    inbox, warehouse = restore_files(open_tables(spark, folder)[FILE_LINES]), Warehouse(spark)
-    files_per_batch = math.ceil(len(scan_lines(spark.read, inbox).inputFiles()) / REPLAY_BATCHES)
-    tables = caught_up(start_file_ingest(inbox, warehouse, files_per_batch=files_per_batch), warehouse)
+    warehouse = Warehouse(spark)
+    with archived_files(open_tables(spark, folder)) as inbox:
+        files_per_batch = math.ceil(len(scan_lines(spark.read, inbox).inputFiles()) / REPLAY_BATCHES)
+        tables = caught_up(start_file_ingest(inbox, warehouse, files_per_batch=files_per_batch), warehouse)
     if STAGING not in tables:
         return small_frame(spark, [], FILE_COUNT_COLUMNS)
     records = with_values(tables[STAGING]).select("file_name", is_sound().alias("is_sound"))
@@ -71,8 +72,7 @@ def start_delivery_dedup(deliveries: DataFrame, warehouse: Warehouse, interval:
 
 def stream_delivery_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Replay the deliveries into a table without copies, and return each record with its delay."""
-    warehouse = Warehouse(spark)
-    tables = caught_up(start_delivery_dedup(replay_deliveries(spark, folder), warehouse), warehouse)
+    tables = replay_through(start_delivery_dedup, folder, Warehouse(spark))
     return tables[SNAPSHOTS].selectExpr(
         "record_id", "snapshot_date", "emp_id", "salary", "date_diff(date(received_at), snapshot_date) AS delay_days"
     )

@@ -12,8 +12,8 @@ from crewmart.operators.duplicates import earliest, latest
 from crewmart.plans.members import with_keys
 from crewmart.sources.scratch import materialize
 from crewmart.sources.warehouse import Draft, Warehouse, open_tables
-from crewmart.streaming.feeds import replay_deliveries
-from crewmart.streaming.sinks import caught_up, employee_range, start_stream, upsert
+from crewmart.streaming.feeds import replay_through
+from crewmart.streaming.sinks import employee_range, start_stream, upsert
 
 QUALITY = "feed_quality"
 ALERTS = "bad_hire_alerts"
@@ -51,8 +51,7 @@ def start_quality_monitor(deliveries: DataFrame, warehouse: Warehouse, interval:
 
 def stream_quality_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Replay the deliveries through the quality monitor and return its windows."""
-    warehouse = Warehouse(spark)
-    return caught_up(start_quality_monitor(replay_deliveries(spark, folder), warehouse), warehouse)[QUALITY]
+    return replay_through(start_quality_monitor, folder, Warehouse(spark))[QUALITY]
 
 
 def start_bad_hire_alerts(deliveries: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -71,8 +70,7 @@ def start_bad_hire_alerts(deliveries: DataFrame, warehouse: Warehouse, interval:
 
 def stream_bad_hire_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Replay the deliveries and return the alerts, with the days that each case took to be reported."""
-    warehouse = Warehouse(spark)
-    tables = caught_up(start_bad_hire_alerts(replay_deliveries(spark, folder), warehouse), warehouse)
+    tables = replay_through(start_bad_hire_alerts, folder, Warehouse(spark))
     return tables[ALERTS].selectExpr(
         *("emp_id", "record_id", "department_desc", "hire_date", "termination_date", "retention_days"),
         "date_diff(date(received_at), termination_date) AS reporting_days",
@@ -111,7 +109,7 @@ def start_live_headcount(deliveries: DataFrame, warehouse: Warehouse, interval:
 def stream_snapshot_headcount(spark: SparkSession, folder: str) -> DataFrame:
     """Replay the deliveries and return the final headcount and payroll per extract and department."""
     warehouse = Warehouse(spark).start_from(open_tables(spark, folder))
-    return caught_up(start_live_headcount(replay_deliveries(spark, folder), warehouse), warehouse)[HEADCOUNT]
+    return replay_through(start_live_headcount, folder, warehouse)[HEADCOUNT]
 
 
 def _effective(rows: DataFrame) -> DataFrame:

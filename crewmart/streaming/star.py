@@ -18,8 +18,8 @@ from crewmart.plans.members import MEMBER, is_usable, mentions, stored_members,
 from crewmart.session import side_by_side
 from crewmart.sources.scratch import materialize
 from crewmart.sources.warehouse import Draft, Warehouse, open_tables
-from crewmart.streaming.feeds import replay_deliveries
-from crewmart.streaming.sinks import append_unseen, caught_up, employee_range, start_stream, upsert
+from crewmart.streaming.feeds import replay_through
+from crewmart.streaming.sinks import append_unseen, employee_range, start_stream, upsert
 
 # Among an employee's records, the greatest of these columns marks the newest.
 RECENCY = ["snapshot_date", *ARRIVAL]
@@ -52,8 +52,7 @@ def start_star_upsert(deliveries: DataFrame, warehouse: Warehouse, interval: str
 
 def stream_star_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Replay the deliveries into an empty star and return each employee's final row, in words."""
-    warehouse = Warehouse(spark)
-    tables = caught_up(start_star_upsert(replay_deliveries(spark, folder), warehouse), warehouse)
+    tables = replay_through(start_star_upsert, folder, Warehouse(spark))
     return with_folded_descriptions(tables[FACT], tables, [POSITION, DEPARTMENT, SHIFT]).select(
         *("emp_id", "snapshot_date", "record_id", "employee_name", "position_desc", "department_desc", "shift_desc"),
         *("salary", "hire_date", "termination_date", "situation_id", "retention_days"),
@@ -85,7 +84,7 @@ def start_member_watch(deliveries: DataFrame, warehouse: Warehouse, interval: st
 def stream_new_members(spark: SparkSession, folder: str) -> DataFrame:
     """Replay the deliveries against the stored dimensions and return each new member with its first record."""
     warehouse = Warehouse(spark).start_from(open_tables(spark, folder))
-    tables = caught_up(start_member_watch(replay_deliveries(spark, folder), warehouse), warehouse)
+    tables = replay_through(start_member_watch, folder, warehouse)
     first = F.min(F.struct(*ARRIVAL, "snapshot_date")).alias("first")
     seen = tables[SIGHTINGS].groupBy(*MEMBER).agg(F.count("*").alias("records"), first)
     return seen.join(tables[NEW_MEMBERS], MEMBER).selectExpr(

@@ -12,7 +12,7 @@ import pyarrow.parquet
 from pyspark.sql import DataFrame, SparkSession
 
 from crewmart.model import FIELDS, NO_DATE, SCHEMAS
-from crewmart.operators.joins import SMALL_BYTES_SETTING
+from crewmart.operators.joins import BROADCAST_BYTES_SETTING
 
 ARROW_TYPES = {
     "bigint": pyarrow.int64(),
@@ -26,7 +26,7 @@ ARROW_TYPES = {
 
 # Under these settings no table counts as small, so small inputs take the paths meant for large ones.
 AS_IF_LARGE = {
-    SMALL_BYTES_SETTING: "-1",
+    BROADCAST_BYTES_SETTING: "-1",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
