@@ -8,8 +8,9 @@ from crewmart.operators.duplicates import earliest, most_frequent
 from crewmart.operators.joins import union_all
 from crewmart.operators.similarity import edit_distance_join
 from crewmart.plans.members import MEMBER, MEMBER_KEY, lookup_ids, spellings, stored_members, usage
+from crewmart.sources.frames import small_frame
 from crewmart.sources.scratch import materialize
-from crewmart.sources.warehouse import open_tables, small_frame
+from crewmart.sources.warehouse import LAST_KEYS, open_tables
 
 
 def dim_member_discovery(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,7 +70,7 @@ def dim_key_headroom(spark: SparkSession, folder: str, key_limit: int = SMALLINT
     tables = open_tables(spark, folder)
     members = stored_members(tables)
     new = spellings(tables[STAGING]).where("usable").select(*MEMBER).distinct().join(members, MEMBER, "anti")
-    remembered = tables.state.get("last_keys", {})
+    remembered = tables.state.get(LAST_KEYS, {})
     dimensions = small_frame(
         spark,
         [(dimension.name, remembered.get(dimension.name)) for dimension in DIMENSIONS],

@@ -10,7 +10,8 @@ from crewmart.operators.duplicates import most_frequent, repeated_keys
 from crewmart.operators.joins import lookup
 from crewmart.operators.sampling import sample_per_group
 from crewmart.plans.members import lookup_ids, stored_members
-from crewmart.sources.warehouse import open_tables, small_frame
+from crewmart.sources.frames import small_frame
+from crewmart.sources.warehouse import open_tables
 
 
 def staging_field_violations(spark: SparkSession, folder: str) -> DataFrame:

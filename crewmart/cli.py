@@ -2,19 +2,21 @@
 
 import argparse
 import inspect
+import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
 from crewmart.catalog import JOBS
-from crewmart.model import ERROR_LOG, LOAD_REPORT, STAGING
+from crewmart.model import ERROR_LOG, LOAD_REPORT, QUARANTINE, STAGING
 from crewmart.plans.staging import stage_files
 from crewmart.plans.star_load import LoadRules, load_files
 from crewmart.plans.strict_load import load_files_strictly
+from crewmart.plans.verify import ConstraintError
 from crewmart.reports.views import register_views
 from crewmart.session import build_session
-from crewmart.sources.warehouse import Warehouse, open_tables
+from crewmart.sources.warehouse import MissingTableError, Warehouse, open_tables
 from crewmart.streaming.feeds import watch_deliveries
 from crewmart.streaming.ingest import start_delivery_dedup, start_file_ingest
 from crewmart.streaming.monitors import start_bad_hire_alerts, start_live_headcount, start_quality_monitor
@@ -44,7 +46,11 @@ SHOWN_ROWS = 50
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     options = vars(_parser().parse_args(arguments))
-    return options.pop("command")(**options) or 0
+    try:
+        return options.pop("command")(**options) or 0
+    except (ConstraintError, FileNotFoundError, MissingTableError) as error:
+        print(f"crewmart: {error}", file=sys.stderr)
+        return 1
 
 
 def load(files: str, warehouse: str, name: str | None, encoding: str, run_id: str | None, **rules) -> None:
@@ -52,8 +58,9 @@ def load(files: str, warehouse: str, name: str | None, encoding: str, run_id: st
     tables = load_files(
         build_session(), files, warehouse, name=name, encoding=encoding, run_id=run_id, rules=LoadRules(**rules)
     )
-    run = run_id or list(tables.parts(LOAD_REPORT))[-1]
-    _emit(tables.read_parts(LOAD_REPORT, [run]).drop("run_id", "extract"))
+    *_, latest_run = tables.parts(LOAD_REPORT)
+    _emit(tables.read_parts(LOAD_REPORT, [run_id or latest_run]).drop("run_id", "extract"))
+    print("lines in quarantine:", tables.read_parts(QUARANTINE, [name or files]).count())
 
 
 def strict_load(files: str, warehouse: str, **options) -> int:
@@ -71,7 +78,7 @@ def stage(files: str, warehouse: str, encoding: str) -> None:
 
 
 def adopt(folder: str, warehouse: str) -> None:
-    """Start an empty warehouse from a star that is stored elsewhere."""
+    """Give a warehouse without a star one that is stored elsewhere. Its files are shared, not copied."""
     spark = build_session()
     print("tables:", *Warehouse(spark, warehouse).start_from(open_tables(spark, folder)).read().entries)
 
@@ -134,6 +141,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--name", help="the extract's name in the quarantine and the report")
         sub.add_argument("--key-limit", type=int, help="fail if a dimension needs a larger key")
     loading.add_argument("--run-id", help="give the same id again to finish a load that stopped")
+    loading.add_argument("--max-deleted-share", type=float, help="fail if more of the employees would be deleted")
     loading.add_argument("--keep-null-members", action="store_true", help="make a missing description a member")
     loading.add_argument("--situation-by-description", action="store_true", help="ignore the status codes")
 

@@ -29,7 +29,7 @@ def backfill(warehouse: Warehouse, snapshots: DataFrame, rules: LoadRules = DEFA
     Progress is saved after each snapshot, so a stopped backfill goes on from there. Each load would
     replace the whole fact, so only the last one writes it, and that is when the star is published.
     """
-    draft = warehouse.draft(f"backfill-{warehouse.read().release + 1}")
+    draft = warehouse.draft(f"backfill-from-{warehouse.read().state.get(PROGRESS, 'start')}")
     if finished := draft.state.get(PROGRESS):
         snapshots = snapshots.where(F.col("snapshot_date") > F.lit(finished).cast("date"))
     records = effective_records(snapshots).withColumnRenamed("record_id", "row_id")

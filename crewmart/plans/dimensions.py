@@ -32,7 +32,7 @@ from crewmart.operators.ranking import number_rows
 from crewmart.plans.members import ATTRIBUTES, MEMBER, as_table, is_usable, lookup_ids, mentions, stored_members
 from crewmart.session import side_by_side
 from crewmart.sources.scratch import materialize
-from crewmart.sources.warehouse import Draft, Tables, Warehouse, open_tables
+from crewmart.sources.warehouse import LAST_KEYS, Draft, Tables, Warehouse, open_tables
 
 # Sorts after every key that a new member can claim.
 UNCLAIMED = 2**31
@@ -75,7 +75,7 @@ def last_keys(tables: Tables, dimensions: Sequence[Dimension] = DIMENSIONS) -> d
     A warehouse remembers it, since the member that held it may be gone. For a table that came from
     elsewhere it is the largest key stored.
     """
-    remembered = tables.state.get("last_keys", {})
+    remembered = tables.state.get(LAST_KEYS, {})
     keys = {dimension.name: remembered.get(dimension.name, 0) for dimension in dimensions}
     if adopted := [each for each in dimensions if each.name not in remembered and each.table in tables]:
         keys.update(stored_members(tables, adopted).groupBy("dimension").max("member_id").collect())
@@ -140,7 +140,7 @@ def write_dimensions(
     totals, *_ = side_by_side(draft.spark, summary.collect, *(partial(write, each) for each in dimensions))
     largest = {name: key for name, key, *_ in totals}
     counts = {name: RowCounts(*numbers) for name, _, *numbers in totals}
-    used = draft.state.setdefault("last_keys", {})
+    used = draft.state.setdefault(LAST_KEYS, {})
     used.update({each.name: max(used.get(each.name, 0), largest.get(each.name, 0)) for each in dimensions})
     return {dimension.table: counts.get(dimension.name, RowCounts()) for dimension in dimensions}
 

@@ -12,7 +12,7 @@ from crewmart.plans.dimensions import last_keys
 from crewmart.plans.members import MEMBER, lookup_ids, stored_members, usage
 from crewmart.session import side_by_side
 from crewmart.sources.scratch import materialize
-from crewmart.sources.warehouse import Draft, Warehouse, open_tables
+from crewmart.sources.warehouse import LAST_KEYS, Draft, Warehouse, open_tables
 
 
 def repair_duplicates(draft: Draft) -> DataFrame:
@@ -22,7 +22,7 @@ def repair_duplicates(draft: Draft) -> DataFrame:
     """
     members = stored_members(draft)
     doubles = members.join(lookup_ids(members), MEMBER).where("member_id <> lookup_id")
-    moves, draft.state["last_keys"] = side_by_side(
+    moves, draft.state[LAST_KEYS] = side_by_side(
         draft.spark,
         lambda: materialize(doubles.selectExpr(*MEMBER, "member_id AS dropped_id", "lookup_id AS kept_id"), "moves"),
         lambda: last_keys(draft),

@@ -11,6 +11,7 @@ from crewmart.functions.records import check_records, split_lines
 from crewmart.model import ERROR_LOG, FIELDS, FILE_LINES, MAX_MALFORMED_LINES, STAGING
 from crewmart.session import side_by_side
 from crewmart.sources.extract_files import number_lines, restore_files, scan_lines
+from crewmart.sources.filesystem import Folder
 from crewmart.sources.scratch import materialize, scratch_scope
 from crewmart.sources.warehouse import Tables, Warehouse, open_tables
 
@@ -38,6 +39,10 @@ class Extract:
         cls, spark: SparkSession, folder: str, name: str | None = None, encoding: str = "utf-8"
     ) -> "Extract":
         """Stage all files under a folder. They are read, split and converted in a single pass."""
+        location = Folder(spark, folder)
+        if location.exists("") and not location.names(""):
+            # An extract that has not arrived must not be taken for one without employees.
+            raise FileNotFoundError(f"{location.uri} is empty")
         lines = number_lines(_check_lines(scan_lines(spark.read, folder, encoding)))
         return cls(name or str(folder), without_headers(lines))
 

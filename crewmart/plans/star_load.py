@@ -32,10 +32,11 @@ from crewmart.plans.fact import (
 )
 from crewmart.plans.members import as_table, with_folded_descriptions, with_keys
 from crewmart.plans.staging import Extract, archived_files
-from crewmart.plans.verify import require_constraints, require_keys_within
+from crewmart.plans.verify import require_constraints, require_few_deleted, require_keys_within
 from crewmart.session import side_by_side
+from crewmart.sources.frames import small_frame
 from crewmart.sources.scratch import scratch_scope
-from crewmart.sources.warehouse import Draft, Tables, Warehouse, open_tables, small_frame
+from crewmart.sources.warehouse import Draft, Tables, Warehouse, open_tables
 
 MEMBER_LOG_COLUMNS = {
     "extract": "string",
@@ -58,11 +59,13 @@ class LoadRules:
     """Choices that differ between installations.
 
     ``key_limit`` fails a load that needs a larger dimension key, for consumers with 16-bit columns.
+    ``max_deleted_share`` fails one that removes more of the stored employees, as a cut-off extract would.
     ``keep_null_members`` makes a missing description a member, which each load then replaces.
     ``situation_by_description`` looks the situation up like the other keys and ignores the code.
     """
 
     key_limit: int | None = None
+    max_deleted_share: float | None = None
     keep_null_members: bool = False
     situation_by_description: bool = False
 
@@ -118,11 +121,12 @@ def write_star(draft: Draft, extract: Extract, rules: LoadRules = DEFAULT_RULES)
         lambda: draft.replace(FACT, fact_rows(with_keys(accepted(screened), draft, LOOKUP_DIMENSIONS))),
         lambda: quarantine(draft, extract.name, screened),
     )
-    side_by_side(
-        draft.spark,
-        lambda: require_constraints(draft),
-        lambda: _report(draft, extract, {**draft.progress["counts"], FACT: count_changes(before, draft[FACT])}),
+    _, employees = side_by_side(
+        draft.spark, lambda: require_constraints(draft), lambda: count_changes(before, draft[FACT])
     )
+    if rules.max_deleted_share is not None:
+        require_few_deleted(employees, rules.max_deleted_share)
+    _report(draft, extract, {**draft.progress["counts"], FACT: employees})
 
 
 def load_dimensions(draft: Draft, extract: Extract, rules: LoadRules = DEFAULT_RULES) -> None:

@@ -11,8 +11,9 @@ from crewmart.operators.duplicates import repeated_keys
 from crewmart.plans.staging import MALFORMED, Extract, archived_files, malformed_lines
 from crewmart.plans.star_load import LoadRules, planned_situations, write_star
 from crewmart.session import side_by_side
+from crewmart.sources.frames import small_frame
 from crewmart.sources.scratch import scratch_scope
-from crewmart.sources.warehouse import Draft, Tables, Warehouse, open_tables, small_frame
+from crewmart.sources.warehouse import Draft, Tables, Warehouse, open_tables
 
 CHECK_COLUMNS = {"check_name": "string", "violations": "bigint", "passed": "boolean", "published": "boolean"}
 

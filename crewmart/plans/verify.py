@@ -7,8 +7,10 @@ from crewmart.functions.derived import map_values
 from crewmart.model import DEPARTMENT, DIMENSIONS, FACT, FIELDS, POSITION
 from crewmart.operators.constraints import check_foreign_key, check_primary_key, check_unique, check_width
 from crewmart.operators.joins import union_all
+from crewmart.plans.dimensions import RowCounts
 from crewmart.plans.members import MEMBER_KEY, pointers, stored_members
-from crewmart.sources.warehouse import Tables, open_tables, small_frame
+from crewmart.sources.frames import small_frame
+from crewmart.sources.warehouse import LAST_KEYS, Tables, open_tables
 
 FACT_TEXT = ("employee_name", "sex", "termination_reason")
 TALLIES = ("violations", "checked_rows")
@@ -25,7 +27,7 @@ CONSTRAINTS = (
 
 
 class ConstraintError(ValueError):
-    """A load would leave the star inconsistent, so it is not published."""
+    """A load would break a constraint or a limit, so it is not published."""
 
 
 def count_violations(tables: Tables) -> DataFrame:
@@ -72,10 +74,17 @@ def require_constraints(tables: Tables) -> None:
 
 def require_keys_within(tables: Tables, limit: int) -> None:
     """Raise ``ConstraintError`` if a dimension has given out a key above ``limit``."""
-    if exhausted := sorted(name for name, key in tables.state["last_keys"].items() if key > limit):
+    if exhausted := sorted(name for name, key in tables.state[LAST_KEYS].items() if key > limit):
         raise ConstraintError(f"keys above {limit} are needed for: {', '.join(exhausted)}")
 
 
+def require_few_deleted(employees: RowCounts, max_share: float) -> None:
+    """Raise ``ConstraintError`` if more than ``max_share`` of the stored employees would be deleted."""
+    stored = employees.matched + employees.deleted
+    if employees.deleted > max_share * stored:
+        raise ConstraintError(f"{employees.deleted} of {stored} stored employees would be deleted")
+
+
 def star_constraint_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Count the rows of the stored star that break each primary key, foreign key, uniqueness and width."""
     return count_violations(open_tables(spark, folder))

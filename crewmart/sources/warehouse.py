@@ -17,23 +17,30 @@ from dataclasses import dataclass, field
 from typing import Any, TypeVar
 from urllib.parse import quote
 
-import pyarrow
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewmart.model import SCHEMAS, STAR_TABLES
 from crewmart.sources.filesystem import Folder
+from crewmart.sources.frames import ddl, small_frame
 from crewmart.sources.scratch import scratch_path
 
 RELEASES = "releases"
 TABLES = "tables"
 WHOLE_TABLE = "all"
 
+# The entry of a release's state that holds the largest key given out per dimension.
+LAST_KEYS = "last_keys"
+
 Result = TypeVar("Result")
 
 
+class MissingTableError(LookupError):
+    """A job needs a table that the folder does not have."""
+
+
 class StaleDraftError(RuntimeError):
-    """Another writer published first, so a draft no longer builds on the current release."""
+    """Another writer has published changes to the same tables since a draft was started."""
 
 
 @dataclass
@@ -58,7 +65,7 @@ class Tables:
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self:
-            raise KeyError(f"no table {table} in {self.folder.uri}")
+            raise MissingTableError(f"no table {table} in {self.folder.uri}")
         return self.read_parts(table, self.parts(table))
 
     def or_empty(self, table: str, columns: Mapping[str, str] | None = None) -> DataFrame:
@@ -118,19 +125,35 @@ class Draft(Tables):
 
     def adopt(self, source: Tables, tables: Iterable[str]) -> None:
         """Take over tables from elsewhere, sharing their files, which are never written to."""
-        for table in filter(source.__contains__, tables):
+        for table in (name for name in tables if name in source):
             parts = {part: source.folder.resolve(path) for part, path in source.parts(table).items()}
             self.entries[table] = {**source.entries[table], "parts": parts}
 
     def save(self) -> None:
         """Record the work so far, so that a restart under the same run id goes on from here."""
         log = _draft_log(self.run_id)
-        self._claim(log, _last_number(self.folder, log) + 1, release=self.release, progress=self.progress)
+        self._claim(log, _last_number(self.folder, log) + 1, self, release=self.release, progress=self.progress)
+
+    def conflicts_with(self, later: Tables) -> bool:
+        """Whether a later release has changed something that this draft changes too."""
+        if later.release == self.release:
+            return False
+        base = _read_release(self.folder, self.release)
+        return bool(_touched(base, self) & _touched(base, later))
 
     def publish(self) -> Tables:
-        """Show all changes to readers at once, or raise ``StaleDraftError``."""
-        self._claim(RELEASES, self.release + 1)
-        return Tables(self.folder, self.release + 1, self.entries, self.state)
+        """Show all changes to readers at once, or raise ``StaleDraftError``.
+
+        What others have published about other tables in the meantime is kept, so that a busy stream
+        does not hold up a long load.
+        """
+        base = _read_release(self.folder, self.release)
+        entries, state = _changed(base.entries, self.entries), _changed(base.state, self.state)
+        while not self.conflicts_with(latest := _latest_release(self.folder, self.release)):
+            tables = Tables(self.folder, latest.release + 1, latest.entries | entries, latest.state | state)
+            if self._claim(RELEASES, tables.release, tables):
+                return tables
+        raise StaleDraftError(f"{self.folder.uri} has changed since release {self.release}")
 
     def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         path = f"{TABLES}/{table}/{uuid.uuid4().hex}"
@@ -141,10 +164,9 @@ class Draft(Tables):
         columns = self.entries[table]["columns"] if table in self else {}
         self.entries[table] = {"columns": columns | dict(rows.dtypes), "parts": self.parts(table) | parts}
 
-    def _claim(self, log: str, number: int, **more: Any) -> None:
-        manifest = {"run_id": self.run_id, "entries": self.entries, "state": self.state, **more}
-        if not self.folder.claim(_manifest_path(log, number), json.dumps(manifest, indent=1)):
-            raise StaleDraftError(f"{self.folder.resolve(log)} already has a number {number}")
+    def _claim(self, log: str, number: int, tables: Tables, **more: Any) -> bool:
+        manifest = {"run_id": self.run_id, "entries": tables.entries, "state": tables.state, **more}
+        return self.folder.claim(_manifest_path(log, number), json.dumps(manifest, indent=1))
 
 
 class Warehouse:
@@ -158,19 +180,19 @@ class Warehouse:
 
     def read(self, release: int | None = None) -> Tables:
         """The tables of a release, by default the latest. Release 0 is the empty warehouse."""
-        number = self._latest() if release is None else release
-        if number == 0:
-            return Tables(self.folder)
-        manifest = self._manifest(RELEASES, number)
-        return Tables(self.folder, number, manifest["entries"], manifest["state"])
+        if release is not None:
+            return _read_release(self.folder, release)
+        tables = _latest_release(self.folder, self._last_seen)
+        self._last_seen = tables.release
+        return tables
 
     def draft(self, run_id: str | None = None) -> Draft:
         """Start the next release, or take up what run ``run_id`` saved of it before it stopped."""
         current = self.read()
         if run_id and (step := _last_number(self.folder, _draft_log(run_id))):
-            saved = self._manifest(_draft_log(run_id), step)
-            if saved["release"] == current.release:
-                return Draft(self.folder, **saved)
+            saved = Draft(self.folder, **_read_manifest(self.folder, _draft_log(run_id), step))
+            if not saved.conflicts_with(current):
+                return saved
         return Draft(self.folder, current.release, current.entries, current.state, run_id or uuid.uuid4().hex)
 
     def update(self, change: Callable[[Draft], Result], run_id: str | None = None) -> tuple[Tables, Result]:
@@ -192,11 +214,11 @@ class Warehouse:
         return tables[table]
 
     def start_from(self, stored: Tables) -> "Warehouse":
-        """Give a warehouse that is still empty a copy of a stored star as its first release."""
+        """Give a warehouse that has no star yet a copy of a stored one."""
         draft = self.draft()
-        if draft.release == 0:
+        if not any(table in draft for table in STAR_TABLES):
             draft.adopt(stored, STAR_TABLES)
-            draft.state["last_keys"] = dict(stored.state.get("last_keys", {}))
+            draft.state.setdefault(LAST_KEYS, stored.state.get(LAST_KEYS, {}))
             with suppress(StaleDraftError):
                 draft.publish()
         return self
@@ -225,17 +247,6 @@ class Warehouse:
         unused = folders(releases[:-keep]) - folders(releases[-keep:])
         return sorted(self.folder.resolve(path) for path in unused if path.startswith(f"{TABLES}/"))
 
-    def _latest(self) -> int:
-        """The number of the latest release, found without listing all the earlier ones again."""
-        number = self._last_seen
-        while self.folder.exists(_manifest_path(RELEASES, number + 1)):
-            number += 1
-        self._last_seen = number
-        return number
-
-    def _manifest(self, log: str, number: int) -> dict:
-        return json.loads(self.folder.read_text(_manifest_path(log, number)))
-
 
 def open_tables(spark: SparkSession, folder: str) -> Tables:
     """The latest release of a warehouse, or the ``<table>.parquet`` tables of a plain folder."""
@@ -247,17 +258,32 @@ def open_tables(spark: SparkSession, folder: str) -> Tables:
     return tables
 
 
-def ddl(columns: Mapping[str, str]) -> str:
-    """Column names and types as a Spark schema string."""
-    return ", ".join(f"`{name}` {sql_type}" for name, sql_type in columns.items())
+def _changed(before: dict, after: dict) -> dict:
+    return {name: value for name, value in after.items() if before.get(name) != value}
+
+
+def _touched(before: Tables, after: Tables) -> set[str]:
+    """The tables and state that differ. The star's tables depend on each other and count as one."""
+    names = {*_changed(before.entries, after.entries), *_changed(before.state, after.state)}
+    return {"star" if name in (*STAR_TABLES, LAST_KEYS) else name for name in names}
+
+
+def _read_release(folder: Folder, number: int) -> Tables:
+    if number == 0:
+        return Tables(folder)
+    manifest = _read_manifest(folder, RELEASES, number)
+    return Tables(folder, number, manifest["entries"], manifest["state"])
+
+
+def _latest_release(folder: Folder, known: int) -> Tables:
+    """The latest release, found from a ``known`` one without listing all the earlier ones."""
+    while folder.exists(_manifest_path(RELEASES, known + 1)):
+        known += 1
+    return _read_release(folder, known)
 
 
-def small_frame(spark: SparkSession, rows: Sequence[Sequence], columns: Mapping[str, str]) -> DataFrame:
-    """A frame of a few literal rows whose size Spark knows and that needs no Python workers."""
-    if not rows:
-        nulls = (f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in columns.items())
-        return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
-    return spark.createDataFrame(pyarrow.table(dict(zip(columns, zip(*rows)))), ddl(columns))
+def _read_manifest(folder: Folder, log: str, number: int) -> dict:
+    return json.loads(folder.read_text(_manifest_path(log, number)))
 
 
 def _draft_log(run_id: str) -> str:

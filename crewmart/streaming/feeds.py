@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from crewmart.model import SCHEMAS, SNAPSHOTS
+from crewmart.sources.frames import ddl
 from crewmart.sources.scratch import scratch_path, scratch_scope
-from crewmart.sources.warehouse import Tables, Warehouse, ddl, open_tables
+from crewmart.sources.warehouse import Tables, Warehouse, open_tables
 from crewmart.streaming.sinks import caught_up
 
 REPLAY_BATCHES = 3
@@ -31,7 +32,7 @@ def replay_deliveries(spark: SparkSession, folder: str, batches: int = REPLAY_BA
     tables = open_tables(spark, folder)
     snapshots, parts = tables[SNAPSHOTS], list(tables.parts(SNAPSHOTS).values())
     inbox = tables.folder.resolve(parts[0])
-    if len(snapshots.inputFiles()) < batches or len(parts) > 1:
+    if len(snapshots.inputFiles()) < max(batches, 2) or len(parts) > 1:
         inbox = scratch_path(spark, "replay")
         rows_per_file = math.ceil(snapshots.count() / (batches * FILES_PER_REPLAY_BATCH))
         snapshots.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox)

@@ -12,7 +12,8 @@ from crewmart.operators.joins import union_all
 from crewmart.plans.staging import archived_files, malformed_lines, parse_lines, staged_records, without_headers
 from crewmart.session import side_by_side
 from crewmart.sources.extract_files import number_lines, scan_lines
-from crewmart.sources.warehouse import Draft, Tables, Warehouse, open_tables, small_frame
+from crewmart.sources.frames import small_frame
+from crewmart.sources.warehouse import Draft, Tables, Warehouse, open_tables
 from crewmart.streaming.feeds import REPLAY_BATCHES, replay_through
 from crewmart.streaming.sinks import append_unseen, caught_up, start_stream
 

@@ -29,19 +29,20 @@ def start_stream(
     recognised and skipped. With an ``interval`` such as ``"1 minute"`` the stream keeps watching.
     Without one it stops when it has caught up.
     """
+    last_batch = f"last_batch_of_{name}"
 
-    def commit(batch: DataFrame, batch_id: int) -> None:
-        def change(draft: Draft) -> None:
+    def apply_once(draft: Draft, batch: DataFrame, batch_id: int) -> None:
+        if batch_id > draft.state.get(last_batch, -1):
             apply_batch(draft, batch, f"{name}-{batch_id}")
-            draft.state.setdefault("batches", {})[name] = batch_id
-
-        if batch_id > warehouse.read().state.get("batches", {}).get(name, -1):
-            with scratch_scope(warehouse.spark):
-                warehouse.update(change)
+            draft.state[last_batch] = batch_id
         else:
             # A stateful query saves its state only when the batch is read to the end.
             batch.write.format("noop").mode("append").save()
 
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(warehouse.spark):
+            warehouse.update(lambda draft: apply_once(draft, batch, batch_id))
+
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return writer.start(checkpointLocation=warehouse.folder.resolve(f"streams/{name}"))

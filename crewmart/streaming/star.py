@@ -17,7 +17,7 @@ from crewmart.plans.fact import accepted, fact_rows, quarantine, refuse
 from crewmart.plans.members import MEMBER, is_usable, mentions, stored_members, with_folded_descriptions, with_keys
 from crewmart.session import side_by_side
 from crewmart.sources.scratch import materialize
-from crewmart.sources.warehouse import Draft, Warehouse, open_tables
+from crewmart.sources.warehouse import LAST_KEYS, Draft, Warehouse, open_tables
 from crewmart.streaming.feeds import replay_through
 from crewmart.streaming.sinks import append_unseen, employee_range, start_stream, upsert
 
@@ -74,7 +74,7 @@ def start_member_watch(deliveries: DataFrame, warehouse: Warehouse, interval: st
         key = (map_values(F.col("dimension"), used) + F.col("place")).alias("member_id")
         draft.put(NEW_MEMBERS, batch_name, number_rows(new, ["dimension"], ["member"], "place").select(*MEMBER, key))
         given = draft.read_parts(NEW_MEMBERS, [batch_name]).groupBy("dimension").max("member_id")
-        draft.state["last_keys"] = used | dict(given.collect())
+        draft.state[LAST_KEYS] = used | dict(given.collect())
 
     usable = mentions(deliveries, keep=RECENCY).where(is_usable())
     descriptions = usable.select("dimension", fold("text").alias("member"), *RECENCY)

@@ -12,8 +12,8 @@ pytestmark = pytest.mark.usefixtures("spark")
 
 def test_load_then_query_and_report(tmp_path, capsys):
     warehouse, output = str(tmp_path / "warehouse"), tmp_path / "report"
-    assert main(["load", write_extract(tmp_path / "in" / "a.txt", [record(1), record(2)]), warehouse]) == 0
-    assert "fact_employee" in capsys.readouterr().out
+    assert main(["load", write_extract(tmp_path / "in" / "a.txt", [record(1), record(2), "cut"]), warehouse]) == 0
+    assert "lines in quarantine: 1" in capsys.readouterr().out
     main(["sql", warehouse, "SELECT retention_days_group FROM fact_employee JOIN dim_shift USING (shift_id)"])
     assert capsys.readouterr().out.count("Still Employeed") == 2
     main(["run", "headcount_by_age_group", warehouse, "--as-of", "2001-01-01", "--output", str(output)])
@@ -30,6 +30,13 @@ def test_adopt_stage_audit_and_refuse(tmp_path, capsys):
     assert "FAILED  repeated_emp_id: 2" in capsys.readouterr().out
 
 
+def test_empty_folder_is_not_loaded_and_has_no_tables(tmp_path, capsys):
+    assert main(["load", str(tmp_path), str(tmp_path / "warehouse")]) == 1
+    assert main(["run", "payroll_rollup", str(tmp_path)]) == 1
+    messages = capsys.readouterr().err
+    assert "is empty" in messages and "no table" in messages
+
+
 def test_watch_catches_up_and_ends(tmp_path, warehouse):
     assert main(["watch", "files", write_extract(tmp_path / "in" / "a.txt", [record(1)]), warehouse.folder.uri]) == 0
     assert rows(warehouse.read()["hr_staging"], "emp_id") == [("1",)]

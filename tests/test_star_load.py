@@ -143,6 +143,12 @@ def test_key_limit_stops_the_load(loaded, load):
     assert loaded.read().release == 1
 
 
+def test_cut_off_extract_can_be_refused(loaded, load):
+    with pytest.raises(ConstraintError, match="4 of 6 stored employees"):
+        load(COMPANY[:2], rules=LoadRules(max_deleted_share=0.5))
+    assert loaded.read().release == 1
+
+
 def test_optional_rules(load):
     records = [record(1, situation_id="99", situation_desc="fired"), record(2, race_desc=None)]
     tables = load(records, rules=LoadRules(keep_null_members=True, situation_by_description=True))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from crewmart.model import FACT
 from crewmart.session import side_by_side
 from crewmart.sources.scratch import SHARED_FOLDER_SETTING, materialize, scratch_path, scratch_scope
-from crewmart.sources.warehouse import StaleDraftError, Warehouse, open_tables
+from crewmart.sources.warehouse import MissingTableError, StaleDraftError, Warehouse, open_tables
 from tests.support import fact_row, rows, write_tables
 
 
@@ -51,21 +51,33 @@ def test_exactly_one_of_many_simultaneous_writers_wins(warehouse):
 
 
 def test_update_starts_over_on_top_of_a_faster_writer(warehouse):
-    def change(draft):
+    def count(draft):
         if draft.release == 0:
-            warehouse.update(lambda rival: rival.state.update(rival=True))
-        draft.state["own"] = True
+            warehouse.update(lambda rival: rival.state.update(counter=10))
+        draft.state["counter"] = draft.state.get("counter", 0) + 1
 
-    tables, _ = warehouse.update(change)
-    assert (tables.release, tables.state) == (2, {"rival": True, "own": True})
+    tables, _ = warehouse.update(count)
+    assert (tables.release, tables.state) == (2, {"counter": 11})
 
 
-def test_saved_draft_is_taken_up_only_while_its_base_is_current(warehouse):
+def test_writers_of_different_tables_both_succeed_but_the_star_is_one_whole(spark, warehouse):
+    drafts = {name: warehouse.draft() for name in ("error_log", FACT, "dim_race")}
+    for name, draft in drafts.items():
+        draft.replace(name, spark.range(1))
+    drafts["error_log"].publish()
+    drafts[FACT].publish()
+    with pytest.raises(StaleDraftError):
+        drafts["dim_race"].publish()
+    assert set(warehouse.read().entries) == {"error_log", FACT}
+
+
+def test_saved_draft_is_taken_up_unless_it_has_been_overtaken(warehouse):
     draft = warehouse.draft("nightly/2025-01-01T02:00")
-    draft.progress["step"] = 1
+    draft.state["own"] = draft.progress["step"] = 1
     draft.save()
+    warehouse.update(lambda rival: rival.state.update(other=2))
     assert warehouse.draft(draft.run_id).progress == {"step": 1}
-    warehouse.draft().publish()
+    warehouse.update(lambda rival: rival.state.update(own=2))
     assert warehouse.draft(draft.run_id).progress == {}
 
 
@@ -94,7 +106,7 @@ def test_roll_back_restores_the_star_but_not_the_keys(spark, warehouse, tmp_path
 def test_missing_table_is_an_error_unless_it_may_be_created(spark, tmp_path):
     tables = open_tables(spark, str(tmp_path))
     assert rows(tables.or_empty(FACT)) == []
-    with pytest.raises(KeyError, match=FACT):
+    with pytest.raises(MissingTableError, match=FACT):
         tables[FACT]
 
 
