@@ -15,12 +15,12 @@ from crewmart.reports import pay, retention, views, workforce
 from crewmart.streaming import ingest, monitors, star
 
 MODULES = (
-    *(staging, dimensions, fact, star_load, strict_load, backfill, drills, repair, verify),
-    *(extract_audits, dimension_audits, fact_audits),
-    *(views, workforce, retention, pay),
-    *(changes, as_of, links, sketches),
-    *(bad_hires, salaries, reasons, segments, projection),
-    *(ingest, star, monitors),
+    staging, dimensions, fact, star_load, strict_load, backfill, drills, repair, verify,
+    extract_audits, dimension_audits, fact_audits,
+    views, workforce, retention, pay,
+    changes, as_of, links, sketches,
+    bad_hires, salaries, reasons, segments, projection,
+    ingest, star, monitors,
 )
 
 JOBS: dict[str, Callable[..., DataFrame]] = {

@@ -56,7 +56,7 @@ def state_before_leaving(spark: SparkSession, folder: str) -> DataFrame:
     last_listed = F.last("listed", ignorenulls=True).over(in_order)
     matched = events.withColumn("last_listed", last_listed).where("listed IS NULL")
     return matched.selectExpr("emp_id", "day AS termination_date", "last_listed.*").select(
-        *("emp_id", "termination_date", "snapshot_date"),
+        "emp_id", "termination_date", "snapshot_date",
         F.date_diff("termination_date", "snapshot_date").alias("days_before"),
         *folded("position_desc", "department_desc"),
         value("salary"),

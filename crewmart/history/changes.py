@@ -36,7 +36,7 @@ def snapshot_change_counts(spark: SparkSession, folder: str) -> DataFrame:
     # This window sees one row per extract.
     compared = counted.withColumn("listed_before", F.lag("listed", default=0).over(Window.orderBy("snapshot_date")))
     return compared.selectExpr(
-        *("snapshot_date", "previous_date", "inserted", "returned"),
+        "snapshot_date", "previous_date", "inserted", "returned",
         "listed_before - (listed - inserted) AS deleted",
         "listed - inserted - unchanged AS changed",
         "unchanged",

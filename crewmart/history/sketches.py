@@ -40,7 +40,7 @@ def approx_distinct_employees(spark: SparkSession, folder: str, warehouse: str |
     stored = Warehouse(spark, warehouse).replace(SKETCH_TABLE, sketches)
     to_date = F.hll_union_agg("sketch").over(Window.partitionBy("department_desc").orderBy("snapshot_date"))
     return stored.select(
-        *("department_desc", "snapshot_date", "row_count"),
+        "department_desc", "snapshot_date", "row_count",
         F.hll_sketch_estimate("sketch").alias("employees"),
         F.hll_sketch_estimate(to_date).alias("employees_to_date"),
     )

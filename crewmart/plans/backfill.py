@@ -41,7 +41,7 @@ def backfill(warehouse: Warehouse, snapshots: DataFrame, rules: LoadRules = DEFA
     *earlier, last = (Extract(str(day), staged.where(F.col("snapshot_date") == day)) for day in days)
     for extract in earlier:
         load_dimensions(draft, extract, rules)
-        quarantine(draft, extract.name, with_situations(extract.rows, draft, rules))
+        quarantine(draft, extract, with_situations(extract.rows, draft, rules))
         draft.state[PROGRESS] = extract.name
         draft.save()
     write_star(draft, last, rules)

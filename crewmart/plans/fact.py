@@ -62,13 +62,12 @@ def accepted(screened: DataFrame) -> DataFrame:
     return screened.where("reason IS NULL")
 
 
-def quarantine(draft: Draft, extract_name: str, screened: DataFrame) -> None:
+def quarantine(draft: Draft, extract: Extract, screened: DataFrame) -> None:
     """Keep the refused rows with their place, reason and text, in place of that extract's earlier ones."""
     line = F.coalesce("line", joined_fields()) if "line" in screened.columns else joined_fields()
-    refused = screened.where("reason IS NOT NULL").withColumns({"extract": F.lit(extract_name), "line": line})
-    if "file_name" not in refused.columns:
-        refused = refused.selectExpr("*", "string(NULL) AS file_name", "bigint(NULL) AS line_no")
-    draft.put(QUARANTINE, extract_name, refused.select(*QUARANTINE_COLUMNS))
+    refused = extract.locate(screened.where("reason IS NOT NULL"))
+    rows = refused.withColumns({"extract": F.lit(extract.name), "line": line}).select(*QUARANTINE_COLUMNS)
+    draft.put(QUARANTINE, extract.name, rows.hint("rebalance", "row_id"))
 
 
 def count_changes(before: DataFrame, after: DataFrame) -> RowCounts:
@@ -99,7 +98,7 @@ def merge_fact(draft: Draft, extract: Extract) -> DataFrame:
     merged = merge_snapshot(counted, listed, ["emp_id"], update_when="new IS NOT NULL", source_is_unique=True)
     merged = merged.where("stored_rows IS NOT NULL OR new IS NOT NULL").replace(KEEP, HOLD, "action")
     changes, _ = side_by_side(
-        draft.spark, lambda: materialize(merged, "changes"), lambda: quarantine(draft, extract.name, screened)
+        draft.spark, lambda: materialize(merged, "changes"), lambda: quarantine(draft, extract, screened)
     )
 
     # Nearly every employee is simply the new row. Only held and repeated ones need their stored rows.

@@ -1,6 +1,6 @@
 """Staging: from tab-separated files to all-text records, with bad lines set aside."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from crewmart.functions.records import check_records, split_lines
 from crewmart.model import ERROR_LOG, FIELDS, FILE_LINES, MAX_MALFORMED_LINES, STAGING
 from crewmart.session import side_by_side
-from crewmart.sources.extract_files import number_lines, restore_files, scan_lines
+from crewmart.sources.extract_files import LandedLines, number_lines, restore_files, scan_lines
 from crewmart.sources.filesystem import Folder
 from crewmart.sources.scratch import materialize, scratch_scope
 from crewmart.sources.warehouse import Tables, Warehouse, open_tables
@@ -18,22 +18,31 @@ from crewmart.sources.warehouse import Tables, Warehouse, open_tables
 MALFORMED = "malformed"
 
 
+def _not_from_a_file(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", "string(NULL) AS file_name", "bigint(NULL) AS line_no")
+
+
 @dataclass(frozen=True)
 class Extract:
-    """One full extract, checked and stored where only the run that staged it can see it.
+    """Records that are loaded together, checked and stored where only their own run can see them.
 
-    ``rows`` has the 18 fields, the columns of ``check_records`` and each row's place: ``row_id``,
-    and for files ``file_name`` and ``line_no``. A malformed line keeps its text in ``line``.
+    ``rows`` has a ``row_id``, the 18 fields and the columns of ``check_records``. A malformed line keeps
+    its text in ``line``. ``locate`` adds ``file_name`` and ``line_no`` to those rows that need them.
     Loading an extract again under the same ``name`` replaces its quarantine rows.
     """
 
     name: str
     rows: DataFrame
+    locate: Callable[[DataFrame], DataFrame] = _not_from_a_file
 
     @property
     def records(self) -> DataFrame:
         return self.rows.where(f"reason IS DISTINCT FROM '{MALFORMED}'")
 
+    @property
+    def error_log(self) -> DataFrame:
+        return malformed_lines(self.locate(self.rows.where(f"reason = '{MALFORMED}'")))
+
     @classmethod
     def from_files(
         cls, spark: SparkSession, folder: str, name: str | None = None, encoding: str = "utf-8"
@@ -43,14 +52,14 @@ class Extract:
         if location.exists("") and not location.names(""):
             # An extract that has not arrived must not be taken for one without employees.
             raise FileNotFoundError(f"{location.uri} is empty")
-        lines = number_lines(_check_lines(scan_lines(spark.read, folder, encoding)))
-        return cls(name or str(folder), without_headers(lines))
+        lines = LandedLines(_check_lines(scan_lines(spark.read, folder, encoding)))
+        return cls(name or str(folder), lines.body(), lines.locate)
 
     @classmethod
     def from_lines(cls, lines: DataFrame, name: str) -> "Extract":
         """Stage archived lines, which already know their ``line_id``, ``file_name`` and ``line_no``."""
         checked = _check_lines(without_headers(lines).withColumnRenamed("line_id", "row_id"))
-        return cls(name, materialize(checked, "extract"))
+        return cls(name, materialize(checked, "extract"), locate=lambda rows: rows)
 
     @classmethod
     def from_records(cls, records: DataFrame, name: str) -> "Extract":
@@ -75,9 +84,9 @@ def staged_records(parsed: DataFrame) -> DataFrame:
 
 def malformed_lines(parsed: DataFrame) -> DataFrame:
     """The rows of the error log: all other lines, with their place and what is wrong with them."""
-    return parsed.where("defect IS NOT NULL").selectExpr(
-        "row_id AS line_id", "file_name", "line_no", "field_count", "defect AS reason", "line"
-    )
+    # Bad lines are usually few, and without rebalancing each split would write a tiny file of them.
+    bad = parsed.where("defect IS NOT NULL").hint("rebalance", "row_id")
+    return bad.selectExpr("row_id AS line_id", "file_name", "line_no", "field_count", "defect AS reason", "line")
 
 
 @contextmanager

@@ -119,7 +119,7 @@ def write_star(draft: Draft, extract: Extract, rules: LoadRules = DEFAULT_RULES)
     side_by_side(
         draft.spark,
         lambda: draft.replace(FACT, fact_rows(with_keys(accepted(screened), draft, LOOKUP_DIMENSIONS))),
-        lambda: quarantine(draft, extract.name, screened),
+        lambda: quarantine(draft, extract, screened),
     )
     _, employees = side_by_side(
         draft.spark, lambda: require_constraints(draft), lambda: count_changes(before, draft[FACT])
@@ -187,7 +187,7 @@ def star_load_quarantine(spark: SparkSession, folder: str, warehouse: str | None
     source = open_tables(spark, folder)
     extract = Extract.from_lines(source[FILE_LINES], FILE_LINES)
     screened = refuse_unknown_situations(refuse_repeats(extract.rows), planned_situations(source, extract))
-    tables, _ = Warehouse(spark, warehouse).update(lambda draft: quarantine(draft, extract.name, screened))
+    tables, _ = Warehouse(spark, warehouse).update(lambda draft: quarantine(draft, extract, screened))
     refused = tables.read_parts(QUARANTINE, [extract.name])
     return refused.selectExpr("row_id AS line_id", "file_name", "line_no", "reason", "field_name")
 

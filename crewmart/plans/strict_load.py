@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crewmart.functions.records import FAULTS, folded, has_fault
 from crewmart.model import ERROR_LOG, FILE_LINES, MAX_MALFORMED_LINES, PINNED_POSITIONS
 from crewmart.operators.duplicates import repeated_keys
-from crewmart.plans.staging import MALFORMED, Extract, archived_files, malformed_lines
+from crewmart.plans.staging import MALFORMED, Extract, archived_files
 from crewmart.plans.star_load import LoadRules, planned_situations, write_star
 from crewmart.session import side_by_side
 from crewmart.sources.frames import small_frame
@@ -68,7 +68,7 @@ def load_files_strictly(
         outcome, _ = side_by_side(
             spark,
             lambda: check_extract(draft, extract, max_malformed),
-            lambda: draft.replace(ERROR_LOG, malformed_lines(extract.rows)),
+            lambda: draft.replace(ERROR_LOG, extract.error_log),
         )
         if all(check.passed for check in outcome):
             write_star(draft, extract, LoadRules(key_limit=key_limit))

@@ -78,9 +78,9 @@ def pay_gap_by_department(spark: SparkSession, folder: str) -> DataFrame:
         F.expr("try_divide(sum(ratio * weight), sum(weight)) AS adjusted_ratio"),
     )
     return departments.selectExpr(
-        *("department_id", "women", "men", "women_mean", "men_mean"),
+        "department_id", "women", "men", "women_mean", "men_mean",
         "women_mean / men_mean AS raw_ratio",
-        *("comparable_rows", "adjusted_ratio"),
+        "comparable_rows", "adjusted_ratio",
     )
 
 
@@ -105,6 +105,6 @@ def payroll_rollup(spark: SparkSession, folder: str) -> DataFrame:
     )
     parent = F.expr("if(line_level = 'position', department_id, NULL)")
     return lines.select(
-        *("line_level", "department_id", "position_id", "headcount", "payroll", "lent_out"),
+        "line_level", "department_id", "position_id", "headcount", "payroll", "lent_out",
         share_within("payroll", "line_level", parent).alias("parent_share"),
     )

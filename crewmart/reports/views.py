@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewmart.functions.derived import with_computed_columns
-from crewmart.model import DEPARTMENT, DIMENSIONS, FACT, NO_DATE, POSITION, REPORTING_DAY
+from crewmart.functions.text import parse_time
+from crewmart.model import DEPARTMENT, DIMENSIONS, FACT, NO_DATE, POSITION, REPORTING_DAY, SHIFT
 from crewmart.operators.joins import lookup
 from crewmart.sources.warehouse import Tables, Warehouse, open_tables
 
@@ -17,12 +18,18 @@ def register_views(spark: SparkSession, folder: str, as_of: date | None = None)
     """Make a folder's tables available to Spark SQL under their names, which are returned.
 
     The fact's view has the four computed columns, with ages as of the day on which it is queried.
+    Shift times are of type ``TIME`` if the session has that type switched on.
     """
     tables = open_tables(spark, folder)
-    for name in tables.entries:
-        rows = with_computed_columns(tables[name], as_of) if name == FACT else tables[name]
+    views = {name: tables[name] for name in tables.entries}
+    if FACT in views:
+        views[FACT] = with_computed_columns(views[FACT], as_of)
+    if SHIFT.table in views and spark.conf.get("spark.sql.timeType.enabled", "false") == "true":
+        times = {name: parse_time(F.col(name)).cast("time") for name, _ in SHIFT.attributes}
+        views[SHIFT.table] = views[SHIFT.table].withColumns(times)
+    for name, rows in views.items():
         rows.createOrReplaceTempView(name)
-    return list(tables.entries)
+    return list(views)
 
 
 def fact_employee_view(spark: SparkSession, folder: str, as_of: date = REPORTING_DAY) -> DataFrame:
@@ -43,9 +50,9 @@ def flatten(tables: Tables) -> DataFrame:
         wide = lookup(wide, members, [dimension.key])
     homes = tables[DEPARTMENT.table].toDF("position_department_id", "position_department_desc")
     return lookup(wide, homes, ["position_department_id"]).select(
-        *("emp_id", "employee_name", "sex", "birth_date", "salary", "hire_date", "termination_date", "retention_days"),
+        "emp_id", "employee_name", "sex", "birth_date", "salary", "hire_date", "termination_date", "retention_days",
         *(dimension.description for dimension in DIMENSIONS),
-        *("shift_start_time", "shift_end_time", "position_department_desc"),
+        "shift_start_time", "shift_end_time", "position_department_desc",
         F.when(F.col("hire_date") != NO_DATE, F.year("hire_date")).alias("hire_year"),
     )
 

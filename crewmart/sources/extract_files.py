@@ -28,22 +28,37 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, folder: str, encoding
     )
 
 
-def number_lines(scanned: DataFrame) -> DataFrame:
-    """Replace the split of each scanned line by its ``file_name`` and ``line_no``.
+class LandedLines:
+    """Scanned lines, stored once so that the text is read and parsed only once.
 
-    ``scanned`` is the result of ``scan_lines`` with any columns added, but no row moved or dropped.
-    It is stored once, so the text is read and parsed only once. Within a split the ``row_id`` values
-    are consecutive, which leaves just one offset per split to be worked out.
+    ``rows`` gives each line a ``row_id``. Within a split these are consecutive, so one offset per split
+    turns them into line numbers.
     """
-    landed = materialize(scanned.withColumn("row_id", F.monotonically_increasing_id()), "lines")
-    splits = landed.groupBy(*SPLIT).agg(F.min("row_id").alias("first_id"), F.count("*").alias("lines"))
-    earlier_lines = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split_start")) - F.col("lines")
-    file_name, first_line = _logical_file(F.col("file_path"))
-    offsets = splits.select(
-        *SPLIT, file_name.alias("file_name"), (first_line + earlier_lines - F.col("first_id")).alias("offset")
-    )
-    numbered = lookup(landed, materialize(offsets, "splits"), SPLIT)
-    return numbered.withColumn("line_no", F.col("row_id") + F.col("offset")).drop("offset", *SPLIT)
+
+    def __init__(self, scanned: DataFrame):
+        """``scanned`` is the result of ``scan_lines`` with any columns added, but no row moved or dropped."""
+        self.rows = materialize(scanned.withColumn("row_id", F.monotonically_increasing_id()), "lines")
+        splits = self.rows.groupBy(*SPLIT).agg(F.min("row_id").alias("first_id"), F.count("*").alias("lines"))
+        earlier = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split_start")) - F.col("lines")
+        file_name, first_line = _logical_file(F.col("file_path"))
+        placed = splits.withColumns({"file_name": file_name, "first_line": first_line + earlier})
+        self._splits = materialize(placed.drop("lines"), "splits")
+
+    def body(self) -> DataFrame:
+        """The rows other than the first line of each file. This joins only one id per file."""
+        headers = self._splits.where("first_line = 1").selectExpr("first_id AS row_id")
+        return lookup(self.rows, headers, ["row_id"], "anti")
+
+    def locate(self, rows: DataFrame) -> DataFrame:
+        """Add ``file_name`` and ``line_no`` to any of the rows."""
+        numbered = lookup(rows, self._splits, SPLIT).selectExpr("*", "first_line + row_id - first_id AS line_no")
+        return numbered.drop("first_line", "first_id", *SPLIT)
+
+
+def number_lines(scanned: DataFrame) -> DataFrame:
+    """All scanned lines, headers included, with a ``row_id``, their ``file_name`` and their ``line_no``."""
+    landed = LandedLines(scanned)
+    return landed.locate(landed.rows)
 
 
 def restore_files(

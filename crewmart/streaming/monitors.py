@@ -72,7 +72,7 @@ def stream_bad_hire_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Replay the deliveries and return the alerts, with the days that each case took to be reported."""
     tables = replay_through(start_bad_hire_alerts, folder, Warehouse(spark))
     return tables[ALERTS].selectExpr(
-        *("emp_id", "record_id", "department_desc", "hire_date", "termination_date", "retention_days"),
+        "emp_id", "record_id", "department_desc", "hire_date", "termination_date", "retention_days",
         "date_diff(date(received_at), termination_date) AS reporting_days",
     )
 

@@ -78,8 +78,7 @@ def upsert(
 def append_unseen(draft: Draft, table: str, part: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Append, as one part, a single copy of each row whose keys the table lacks, and return that part.
 
-    Only the stored keys within the batch's range of the first key are read. For record ids, which
-    mostly rise, Parquet's statistics then skip nearly all of the table.
+    Of the stored rows only the keys are read, and only within the batch's range of the first key.
     """
     fresh = earliest(rows, keys, order=[])
     if table in draft:

@@ -15,6 +15,7 @@ from crewmart.operators.ranking import number_rows
 from crewmart.plans.dimensions import last_keys, plan_dimensions, write_dimensions
 from crewmart.plans.fact import accepted, fact_rows, quarantine, refuse
 from crewmart.plans.members import MEMBER, is_usable, mentions, stored_members, with_folded_descriptions, with_keys
+from crewmart.plans.staging import Extract
 from crewmart.session import side_by_side
 from crewmart.sources.scratch import materialize
 from crewmart.sources.warehouse import LAST_KEYS, Draft, Warehouse, open_tables
@@ -37,11 +38,11 @@ def start_star_upsert(deliveries: DataFrame, warehouse: Warehouse, interval: str
     spark = warehouse.spark
 
     def load(draft: Draft, batch: DataFrame, batch_name: str) -> None:
-        rows = materialize(batch, "batch")
+        rows = materialize(batch, "batch").withColumn("row_id", F.col("record_id"))
         side_by_side(
             spark,
             lambda: write_dimensions(draft, plan_dimensions(draft, accepted(rows), insert_only=DIMENSIONS)),
-            lambda: quarantine(draft, batch_name, rows.withColumnRenamed("record_id", "row_id")),
+            lambda: quarantine(draft, Extract(batch_name, rows), rows),
         )
         facts = fact_rows(with_keys(accepted(rows), draft, LOOKUP_DIMENSIONS), *RECENCY)
         upsert(draft, FACT, facts, employee_range(), lambda both: latest(both, ["emp_id"], RECENCY))
@@ -54,8 +55,8 @@ def stream_star_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Replay the deliveries into an empty star and return each employee's final row, in words."""
     tables = replay_through(start_star_upsert, folder, Warehouse(spark))
     return with_folded_descriptions(tables[FACT], tables, [POSITION, DEPARTMENT, SHIFT]).select(
-        *("emp_id", "snapshot_date", "record_id", "employee_name", "position_desc", "department_desc", "shift_desc"),
-        *("salary", "hire_date", "termination_date", "situation_id", "retention_days"),
+        "emp_id", "snapshot_date", "record_id", "employee_name", "position_desc", "department_desc", "shift_desc",
+        "salary", "hire_date", "termination_date", "situation_id", "retention_days",
     )
 
 

@@ -8,7 +8,7 @@ import pytest
 from crewmart.model import ERROR_LOG, FIELDS, STAGING
 from crewmart.plans.staging import stage_files
 from crewmart.sources.encodings import UNDEFINED, code_page
-from crewmart.sources.extract_files import number_lines, restore_files, scan_lines
+from crewmart.sources.extract_files import LandedLines, number_lines, restore_files, scan_lines
 from tests.support import frame, record, rows, settings, write_extract
 
 LINES = "file_name string, line_no bigint, line string"
@@ -18,15 +18,17 @@ def read(spark, folder, encoding="utf-8"):
     return rows(number_lines(scan_lines(spark.read, folder, encoding)), "file_name", "line_no", "line")
 
 
-def test_lines_keep_their_numbers_when_files_are_split(spark, tmp_path):
+@pytest.mark.usefixtures("either_size")
+def test_split_files_lose_only_their_header_and_keep_their_line_numbers(spark, tmp_path):
     chance = random.Random(1)
     files = {name: ["é" * chance.choice([0, 0, 5, 80, 900]) for _ in range(150)] for name in ("a.txt", "b +%20.txt")}
     for name, texts in files.items():
         (tmp_path / name).write_text("\n".join(texts) + "\n", encoding="utf-8")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "0"}):
         assert scan_lines(spark.read, tmp_path).select("split_start").distinct().count() > 10
-        found = read(spark, tmp_path)
-    assert found == [(name, number, text) for name, texts in files.items() for number, text in enumerate(texts, 1)]
+        landed = LandedLines(scan_lines(spark.read, tmp_path))
+    expected = [(name, number, text) for name, texts in files.items() for number, text in enumerate(texts[1:], 2)]
+    assert rows(landed.locate(landed.body()), "file_name", "line_no", "line") == expected
 
 
 def test_compressed_file_without_final_line_end(spark, tmp_path):

@@ -1,11 +1,16 @@
 """The shape of the plans that matter at scale: scans, shuffles and joins."""
 
 import re
+from unittest import mock
 
 import pytest
 
 from crewmart.catalog import JOBS
-from tests.support import AS_IF_LARGE, plan_of, settings
+from crewmart.model import FACT
+from crewmart.plans.staging import Extract
+from crewmart.plans.star_load import load_star
+from crewmart.sources.warehouse import Draft
+from tests.support import AS_IF_LARGE, plan_of, record, settings, write_extract
 
 # The JVM never compiles a longer method, and interpreting one is several times slower.
 LONGEST_COMPILED_METHOD = 8000
@@ -30,6 +35,14 @@ def test_all_dimensions_and_fields_share_one_scan(plan, name):
     assert plan(name).count("hr_staging.parquet") == 1
 
 
+def test_load_does_not_shuffle_the_fact_rows(spark, tmp_path, warehouse):
+    with mock.patch.object(Draft, "replace", autospec=True, side_effect=Draft.replace) as replace:
+        load_star(warehouse, Extract.from_files(spark, write_extract(tmp_path / "in" / "a.txt", [record()])))
+    text = plan_of(next(call.args[2] for call in replace.call_args_list if call.args[1] == FACT))
+    assert "SortMergeJoin" not in text and "FileScan text" not in text
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", text) == ["emp_id_value"]
+
+
 def test_filters_and_columns_reach_the_scan(plan):
     text = plan("headcount_by_age_group")
     assert "EqualTo(termination_date,1900-01-01)" in text

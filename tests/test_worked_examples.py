@@ -12,8 +12,9 @@ from crewmart.models.projection import headcount_projection
 from crewmart.plans.dimensions import dim_attribute_merge, surrogate_key_assignment
 from crewmart.reports.pay import salary_outliers
 from crewmart.reports.retention import hire_cohort_retention, monthly_turnover, tenure_survival_curve
+from crewmart.reports.views import register_views
 from crewmart.reports.workforce import shift_cover_by_hour
-from tests.support import delivery, fact_row, frame, record, rows, staging, write_tables
+from tests.support import delivery, fact_row, frame, record, rows, settings, staging, write_tables
 
 JANUARY, FEBRUARY, MARCH, APRIL = (date(2020, month, 1) for month in (1, 2, 3, 4))
 
@@ -59,6 +60,15 @@ def test_night_shift_runs_past_midnight(spark, tmp_path):
     assert rows(covered, "hour_of_day", "unscheduled") == [(0, 1), (1, 1), (23, 1)]
 
 
+def test_views_show_shift_times_as_times_on_request(spark, tmp_path):
+    folder = write_tables(tmp_path, dim_shift=[(1, "Night", "22:30:00", "25:00:00")])
+    with settings(spark, {"spark.sql.timeType.enabled": "true"}):
+        register_views(spark, folder)
+        shifts = spark.table("dim_shift")
+        times = shifts.selectExpr("typeof(shift_start_time)", "minute(shift_start_time)", "hour(shift_end_time)")
+        assert rows(times) == [("time(6)", 30, None)]
+
+
 def test_headroom_counts_the_keys_of_deleted_members(spark, tmp_path, warehouse):
     folder = write_tables(tmp_path, hr_staging=staging(record()), dim_race=[(1, "Group A"), (7, "Gone")])
     dim_attribute_merge(spark, folder, warehouse.folder.uri)
