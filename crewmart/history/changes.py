@@ -63,7 +63,7 @@ def versions(snapshots: DataFrame, *tracked: Column | str) -> DataFrame:
 
 
 def employee_version_history(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """Publish and return the dated versions of each employee's job, pay and status, which loads overwrite."""
+    """Keep what loads overwrite: publish and return dated versions of each employee's job, pay and status."""
     history = versions(open_tables(spark, folder)[SNAPSHOTS], *job_and_pay())
     return Warehouse(spark, warehouse).replace(HISTORY_TABLE, history)
 
@@ -124,22 +124,22 @@ def headcount_restatement(spark: SparkSession, folder: str) -> DataFrame:
 
     # A final row is not tested against every extract. It steps the headcount up on the day of hiring
     # and down on the day of leaving, and a running sum over the days gives the level.
-    counts = F.col("is_final") & active("own", "hire_date")
+    ever_active = F.col("is_final") & active("own", "hire_date")
     events = rows.select(
         "snapshot_date",
         active("own", "snapshot_date").alias("reported"),
         active("final", "snapshot_date").alias("upheld"),
-        F.when(counts, F.col("hire_date")).alias("joins"),
-        F.when(counts & ~is_employed(), F.col("termination_date")).alias("leaves"),
+        F.when(ever_active, F.col("hire_date")).alias("joins"),
+        F.when(ever_active & ~is_employed(), F.col("termination_date")).alias("leaves"),
     ).selectExpr("reported", "upheld", "stack(3, snapshot_date, 0, joins, 1, leaves, -1) AS (day, step)")
-    days = events.groupBy("day").agg(
+    days = events.where("day IS NOT NULL").groupBy("day").agg(
         F.expr("bool_or(step = 0) AS is_snapshot"),
         F.expr("count_if(step = 0 AND reported) AS reported"),
         F.expr("count_if(step = 0 AND reported AND upheld) AS in_both"),
         F.expr("sum(step) AS step"),
     )
     # This window sees one row per calendar day.
-    levels = days.withColumn("restated", F.sum(F.expr("if(day IS NULL, 0, step)")).over(Window.orderBy("day")))
+    levels = days.withColumn("restated", F.sum("step").over(Window.orderBy("day")))
     return levels.where("is_snapshot").selectExpr(
         "day AS snapshot_date", "reported", "restated", "restated - in_both AS added", "reported - in_both AS removed"
     )

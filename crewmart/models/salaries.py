@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from crewmart.functions.derived import has_salary, is_employed, is_real_date, years_between
 from crewmart.model import FACT, REPORTING_DAY
-from crewmart.models.features import data_split, training_rows, with_features
+from crewmart.models.features import JOB_KEYS, data_split, training_rows, with_features
 from crewmart.operators.joins import lookup
 from crewmart.reports.populations import identified
 from crewmart.sources.scratch import materialize
@@ -28,11 +28,12 @@ def salary_estimate_model(spark: SparkSession, folder: str, as_of: date = REPORT
     """Estimate every employee's salary, to fill in missing ones and to question odd ones."""
     rows = identified(open_tables(spark, folder)[FACT])
     service = F.greatest(years_between("hire_date", F.lit(as_of)), F.lit(0))
-    employed = rows.where(is_employed()).withColumns(
-        {
-            "data_split": F.when(has_salary(), data_split()).otherwise("missing"),
-            "service": F.when(is_real_date("hire_date"), service),
-        }
+    employed = rows.where(is_employed()).select(
+        "emp_id",
+        *JOB_KEYS,
+        "salary",
+        F.when(has_salary(), data_split()).otherwise("missing").alias("data_split"),
+        F.when(is_real_date("hire_date"), service).alias("service"),
     )
     return estimate_salaries(materialize(employed, "salaries")).select("emp_id", "data_split", "salary", "estimate")
 

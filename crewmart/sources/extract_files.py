@@ -75,7 +75,7 @@ def restore_files(
     # A header archived twice is still one header: a second copy would be read as a record.
     kept = placed.where("line_no <> 1 OR place = 1").sortWithinPartitions("file_name", "first_line", "place")
     encoded = kept.select("file_name", "first_line", encode_line(F.col("line"), encoding))
-    encoded.write.partitionBy("file_name", "first_line").text(folder, lineSep="\n")
+    encoded.write.option("maxRecordsPerFile", 0).partitionBy("file_name", "first_line").text(folder, lineSep="\n")
     return folder
 
 
