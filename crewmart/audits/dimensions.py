@@ -14,7 +14,11 @@ from crewmart.sources.warehouse import LAST_KEYS, open_tables
 
 
 def dim_member_discovery(spark: SparkSession, folder: str) -> DataFrame:
-    """List the members that the extract implies for all dimensions, with spellings and stored keys."""
+    """List the members that the extract implies for all dimensions, with spellings and stored keys.
+
+    Missing and over-long descriptions are listed too, as not ``usable``, so each dimension's rows add
+    up to the extract. A member without a ``lookup_id`` is not stored yet.
+    """
     tables = open_tables(spark, folder)
     members = spellings(tables[STAGING]).groupBy(*MEMBER)
     implied = members.agg(
@@ -66,7 +70,10 @@ def dim_blocked_deletes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_key_headroom(spark: SparkSession, folder: str, key_limit: int = SMALLINT_KEYS) -> DataFrame:
-    """Tell per dimension how many keys the extract would leave, and for how many such loads they last."""
+    """Tell per dimension how many keys the extract would leave, and for how many such loads they last.
+
+    Deleted members never give their keys back, so misspellings alone can use up a 16-bit key column.
+    """
     tables = open_tables(spark, folder)
     members = stored_members(tables)
     new = spellings(tables[STAGING]).where("usable").select(*MEMBER).distinct().join(members, MEMBER, "anti")

@@ -15,7 +15,10 @@ from crewmart.sources.warehouse import open_tables
 
 
 def staging_field_violations(spark: SparkSession, folder: str) -> DataFrame:
-    """List every staged field that is missing, too wide or unreadable, with its raw text."""
+    """List every staged field that is missing, too wide or unreadable, with its raw text.
+
+    A row appears once per faulty field, and not at all if it is sound.
+    """
     findings = ", ".join(
         f"if({test}, '{name}:{fault}', NULL)" for fault, tests in FAULTS.items() for name, test in tests.items()
     )
@@ -34,7 +37,11 @@ def staging_field_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def staging_column_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Profile the raw text of all 18 fields in one scan: nulls, blanks, variety, length and top value."""
+    """Profile the raw text of all 18 fields in one scan: nulls, blanks, variety, length and top value.
+
+    The counts are exact. Where ``folded_count`` is below ``distinct_count``, some values differ only in
+    case or trailing spaces.
+    """
     cells = open_tables(spark, folder)[STAGING].unpivot([], list(FIELDS), "field_name", "text")
     texts = cells.groupBy("field_name", "text").count()
     profile = texts.groupBy("field_name").agg(

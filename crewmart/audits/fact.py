@@ -18,7 +18,10 @@ LOADED_FIELDS = tuple(name for name in FIELDS if name not in ("emp_id", POSITION
 
 
 def fact_plausibility_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Find employees whose rows pass every constraint but mislead the computed columns and reports."""
+    """Find employees whose rows pass every constraint but mislead the computed columns and reports.
+
+    There is one row per employee and issue. A test that meets a null does not fire.
+    """
     tables = open_tables(spark, folder)
     homes = tables[POSITION.table].selectExpr("position_id", "department_id AS position_department_id")
     hired, born, left = map(is_real_date, ("hire_date", "birth_date", "termination_date"))
@@ -44,7 +47,11 @@ def fact_orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_delete_preview(spark: SparkSession, folder: str) -> DataFrame:
-    """Show how many stored rows each department would lose, so a cut-off extract is caught in time."""
+    """Show how many stored rows each department would lose, so a cut-off extract is caught in time.
+
+    A row is absent only if no staged row has its number, sound or not. ``absent_employed`` counts those
+    who are still employed, and should be near zero.
+    """
     tables = open_tables(spark, folder)
     listed = tables[STAGING].select(value("emp_id")).distinct().withColumn("listed", F.lit(True))
     # Counting per employee first keeps a much repeated number from skewing the join.
@@ -64,7 +71,11 @@ def fact_delete_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_control_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Reconcile rows, headcount and payroll per department between the extract and the stored fact."""
+    """Reconcile rows, headcount and payroll per department between the extract and the stored fact.
+
+    All rows count, repeated and unsound ones too. Departments are paired by folded description, and
+    rows without one form a null group, so both sides add up to their tables.
+    """
     tables = open_tables(spark, folder)
 
     def totals(side: str) -> list[Column]:

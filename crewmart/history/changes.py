@@ -21,7 +21,11 @@ def job_and_pay() -> list[Column]:
 
 
 def snapshot_change_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Count per extract the employees that it added, brought back, dropped, changed and left alone."""
+    """Count per extract the employees that it added, brought back, dropped, changed and left alone.
+
+    A change is one of position, department, salary, termination date or status code. Those who
+    ``returned`` are part of those ``inserted``.
+    """
     rows = timeline(open_tables(spark, folder)[SNAPSHOTS], *job_and_pay(), value("situation_id"))
     counted = (
         rows.withColumn("seen_before", F.row_number().over(career()) > 1)
@@ -69,7 +73,11 @@ def employee_version_history(spark: SparkSession, folder: str, warehouse: str |
 
 
 def department_transfers(spark: SparkSession, folder: str) -> DataFrame:
-    """Count moves between departments per extract. ``same_position`` marks those of a reorganisation."""
+    """Count moves between departments per extract. ``same_position`` marks those of a reorganisation.
+
+    A move needs the person to be employed in two consecutive extracts. ``outflow_share`` is the route's
+    share of all moves out of its department.
+    """
     pairs = _employed_pairs(open_tables(spark, folder)[SNAPSHOTS], *folded("department_desc", "position_desc"))
     routes = pairs.where("previous.department_desc <> now.department_desc").groupBy(
         "snapshot_date",
@@ -84,7 +92,11 @@ def department_transfers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def salary_growth_by_department(spark: SparkSession, folder: str) -> DataFrame:
-    """Measure raises and cuts per extract and department, comparing people with their own earlier pay."""
+    """Measure raises and cuts per extract and department, comparing people with their own earlier pay.
+
+    Hires and leavers therefore do not move the figures. ``payroll_ratio`` is later over earlier pay for
+    all who stayed, and ``median_raise_ratio`` the exact median among those who got a raise.
+    """
     group = ["snapshot_date", "department_desc"]
     pairs = (
         _employed_pairs(open_tables(spark, folder)[SNAPSHOTS], *folded("department_desc"), value("salary"))
@@ -111,7 +123,11 @@ def salary_growth_by_department(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def headcount_restatement(spark: SparkSession, folder: str) -> DataFrame:
-    """Compare each extract's headcount with what everyone's latest row says it was on that day."""
+    """Compare each extract's headcount with what everyone's latest row says it was on that day.
+
+    Hires and leavings are often reported late. ``added`` counts the people that the extract missed, and
+    ``removed`` those that it counted wrongly.
+    """
     rows = effective_rows(open_tables(spark, folder)[SNAPSHOTS], *values("hire_date", "termination_date"))
     newest_first = Window.partitionBy("emp_id").orderBy(F.desc("snapshot_date"))
     rows = rows.withColumn("own", F.struct("hire_date", "termination_date")).withColumns(

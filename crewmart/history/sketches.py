@@ -47,7 +47,11 @@ def approx_distinct_employees(spark: SparkSession, folder: str, warehouse: str |
 
 
 def approx_salary_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate the salary distribution of each position's employees in every extract."""
+    """Estimate the salary distribution of each position's employees in every extract.
+
+    Each task summarises its own rows, so the salaries of a very common position are never gathered in
+    one place. ``headcount`` is exact.
+    """
     rows = effective_rows(
         open_tables(spark, folder)[SNAPSHOTS], *folded("position_desc"), *values("salary", "termination_date")
     )

@@ -48,6 +48,7 @@ def timeline(snapshots: DataFrame, *columns: Column | str) -> DataFrame:
     """
     rows = effective_rows(snapshots, *columns)
     packed = rows.select("emp_id", "snapshot_date", F.struct(*rows.columns[2:]).alias("now"))
+    # The calendar has one row per extract, however large the workforce is.
     dated = packed.join(F.broadcast(calendar(snapshots)), "snapshot_date")
 
     def neighbour(offset: int, expected_date: str) -> Column:

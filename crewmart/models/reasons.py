@@ -18,7 +18,10 @@ WORD_PATTERN = r"[\p{L}\p{N}]+"
 
 
 def termination_reason_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    """Predict each leaver's status code from their reason, and mark the rows whose code ``disagrees``."""
+    """Predict each leaver's status code from their reason, and mark the rows whose code ``disagrees``.
+
+    Every fifth employee number is held out, so the rows marked ``test`` show how far to trust it.
+    """
     rows = identified(open_tables(spark, folder)[FACT])
     leavers = rows.where(is_real_date("termination_date")).select(
         "emp_id", data_split().alias("data_split"), "situation_id", fold("termination_reason").alias("reason")

@@ -25,7 +25,11 @@ FEATURE_SLOTS = 2**9
 
 
 def salary_estimate_model(spark: SparkSession, folder: str, as_of: date = REPORTING_DAY) -> DataFrame:
-    """Estimate every employee's salary, to fill in missing ones and to question odd ones."""
+    """Estimate every employee's salary, to fill in missing ones and to question odd ones.
+
+    ``data_split`` tells the rows that were learned from, those held out and those whose salary is
+    ``missing``.
+    """
     rows = identified(open_tables(spark, folder)[FACT])
     service = F.greatest(years_between("hire_date", F.lit(as_of)), F.lit(0))
     employed = rows.where(is_employed()).select(

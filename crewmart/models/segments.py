@@ -18,7 +18,11 @@ from crewmart.sources.warehouse import open_tables
 def workforce_segments(
     spark: SparkSession, folder: str, as_of: date = REPORTING_DAY, segments: int = 6, seed: int = 0
 ) -> DataFrame:
-    """Divide the current workforce into segments of similar age, tenure and pay, for planning."""
+    """Divide the current workforce into segments of similar age, tenure and pay, for planning.
+
+    Pay enters as its logarithm, so that differences count in proportion. The segment numbers have no
+    order.
+    """
     rows = on_payroll(identified(open_tables(spark, folder)[FACT]))
     dated = is_real_date("birth_date") & is_real_date("hire_date") & (F.greatest("birth_date", "hire_date") <= as_of)
     people = rows.where(dated).select(

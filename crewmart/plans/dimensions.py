@@ -146,7 +146,11 @@ def write_dimensions(
 
 
 def dim_department_merge(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """Refresh the departments from the staged extract and return what happened to each member."""
+    """Refresh the departments from the staged extract and return what happened to each member.
+
+    Each stored member is ``KEEP`` or ``DELETE`` and each new description an ``INSERT``, which has no
+    ``stored_id``. A stored spelling is never changed.
+    """
     return _refresh(spark, folder, warehouse, [DEPARTMENT]).selectExpr(
         "member", "stored_id", "action", "member_id AS department_id", "member_desc AS department_desc"
     )
@@ -183,7 +187,11 @@ def dim_situation_merge(spark: SparkSession, folder: str, warehouse: str | None
 
 
 def dim_attribute_merge(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """Refresh marital status, race, citizenship and contract type in one scan and return the changes."""
+    """Refresh marital status, race, citizenship and contract type in one scan and return the changes.
+
+    Every usable description counts, even in a row that the fact would refuse. A missing one makes no
+    member.
+    """
     changes = _refresh(spark, folder, warehouse, [MARITAL_STATUS, RACE, CITIZENSHIP, CONTRACT_TYPE])
     return changes.select("dimension", "member", "stored_id", "action", "member_id")
 

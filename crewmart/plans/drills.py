@@ -20,7 +20,10 @@ COUNTS = ("table_name", "inserted", "matched", "deleted", "rows_after")
 
 
 def star_load_rerun(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """Load the staged extract twice and return both run reports. The second run changes nothing."""
+    """Load the staged extract twice and return both run reports. The second run changes nothing.
+
+    There is one row per run and table. Dimensions count rows and the fact counts employee numbers.
+    """
     source = open_tables(spark, folder)
     target = Warehouse(spark, warehouse).start_from(source)
 

@@ -121,7 +121,11 @@ def fact_employee_conform(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_employee_merge(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """Merge the staged extract into the stored fact and return what happened to each employee."""
+    """Merge the staged extract into the stored fact and return what happened to each employee.
+
+    ``action`` is ``INSERT``, ``UPDATE``, ``DELETE`` or ``HOLD``, and the first two come with the values
+    written. ``rows_after`` can exceed 1, because stored copies are each updated or held.
+    """
     source = open_tables(spark, folder)
     extract = Extract.from_records(source[STAGING], STAGING)
     _, changes = Warehouse(spark, warehouse).start_from(source).update(lambda draft: merge_fact(draft, extract))

@@ -53,7 +53,11 @@ def repair_duplicates(draft: Draft) -> DataFrame:
 
 
 def dim_duplicate_repair(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """Publish a repaired copy of the stored star and return each dropped member with the rows it lost."""
+    """Publish a repaired copy of the stored star and return each dropped member with the rows it lost.
+
+    ``fact_rows_moved`` counts the rows that held the dropped key, ``fact_rows_after`` those that now
+    hold the kept one.
+    """
     target = Warehouse(spark, warehouse).start_from(open_tables(spark, folder))
     repaired, moves = target.update(repair_duplicates)
     before = usage(target.read(repaired.release - 1)[FACT], "fact_rows_moved")

@@ -111,7 +111,11 @@ def stage_files(spark: SparkSession, files: str, warehouse: str | None = None, e
 
 
 def stage_employee_files(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """Restore the archived extract as files, stage them and return each record with its file's name."""
+    """Restore the archived extract as files, stage them and return each record with its file's name.
+
+    Nothing is converted or trimmed, and a repeated line is staged each time. The other lines, headers
+    apart, replace the error log.
+    """
     with archived_files(open_tables(spark, folder)) as files:
         return stage_files(spark, files, warehouse)[STAGING].select("file_name", *FIELDS)
 

@@ -163,7 +163,10 @@ def described_fact(tables: Tables) -> DataFrame:
 
 
 def star_load_initial(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """Build a new star from the archived extract's files and return its fact, read back in words."""
+    """Build a new star from the archived extract's files and return its fact, read back in words.
+
+    In words means that each looked-up key is shown as its member's folded description.
+    """
     with archived_files(open_tables(spark, folder)) as files:
         return described_fact(load_files(spark, files, warehouse, name=FILE_LINES))
 
@@ -183,7 +186,11 @@ def star_load_refresh(spark: SparkSession, folder: str, warehouse: str | None =
 
 
 def star_load_quarantine(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """Write and list the archived lines that a routine load refuses, so the source can correct them."""
+    """Write and list the archived lines that a routine load refuses, so the source can correct them.
+
+    ``reason`` is the first that applies of ``malformed``, ``missing``, ``too_wide``, ``unreadable``,
+    ``repeated_emp_id`` and ``unknown_situation``. The star itself is not changed.
+    """
     source = open_tables(spark, folder)
     extract = Extract.from_lines(source[FILE_LINES], FILE_LINES)
     screened = refuse_unknown_situations(refuse_repeats(extract.rows), planned_situations(source, extract))

@@ -81,7 +81,10 @@ def load_files_strictly(
 
 
 def star_load_strict(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """Try a strict load of the archived extract's files over the stored star and report each check."""
+    """Try a strict load of the archived extract's files over the stored star and report each check.
+
+    ``published`` is the same in all seven rows and tells whether the star was changed.
+    """
     source = open_tables(spark, folder)
     target = Warehouse(spark, warehouse).start_from(source)
     with archived_files(source) as files:

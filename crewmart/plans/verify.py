@@ -86,5 +86,9 @@ def require_few_deleted(employees: RowCounts, max_share: float) -> None:
 
 
 def star_constraint_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Count the rows of the stored star that break each primary key, foreign key, uniqueness and width."""
+    """Count the rows of the stored star that break each primary key, foreign key, uniqueness and width.
+
+    Files enforce none of these. Every constraint has a row, so that a clean star shows zeros and not
+    nothing.
+    """
     return count_violations(open_tables(spark, folder))

@@ -14,7 +14,11 @@ from crewmart.sources.warehouse import open_tables
 
 
 def salary_bands_by_position(spark: SparkSession, folder: str) -> DataFrame:
-    """Give each position's exact salary range, quartiles and mean, for setting pay bands."""
+    """Give each position's exact salary range, quartiles and mean, for setting pay bands.
+
+    Only the employed with a salary above zero count. Quartiles are interpolated and no outlier is
+    removed.
+    """
     tables = open_tables(spark, folder)
     ranked = rank_values(value_counts(on_payroll(tables[FACT]), ["position_id"], "salary"), ["position_id"])
     bands = ranked.groupBy("position_id").agg(

@@ -39,7 +39,11 @@ def retention_bands_by_department(spark: SparkSession, folder: str) -> DataFrame
 
 
 def bad_hiring_by_position(spark: SparkSession, folder: str) -> DataFrame:
-    """Rank positions by their share of confirmed bad hires, next to the count of merely flagged ones."""
+    """Rank positions by their share of confirmed bad hires, next to the count of merely flagged ones.
+
+    Placeholder dates make retention negative and so raise the flag too. A case is confirmed only if the
+    person really left within 60 days. Equal rates share a rank.
+    """
     tables = open_tables(spark, folder)
     positions = tables[FACT].groupBy("position_id")
     counted = positions.agg(
@@ -55,7 +59,11 @@ def bad_hiring_by_position(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_turnover(spark: SparkSession, folder: str, as_of: date = REPORTING_DAY) -> DataFrame:
-    """Rebuild each department's headcount, hires, leavers and turnover for every month up to ``as_of``."""
+    """Rebuild each department's headcount, hires, leavers and turnover for every month up to ``as_of``.
+
+    Turnover is the month's leavers over the mean of its opening and closing headcount. The fact knows
+    only the latest department, so people count there from the day they were hired.
+    """
     events = employments(open_tables(spark, folder)[FACT], as_of).selectExpr(
         "department_id", "stack(2, hire_date, 1, left_on, -1) AS (day, change)"
     )
@@ -86,7 +94,11 @@ def monthly_turnover(spark: SparkSession, folder: str, as_of: date = REPORTING_D
 def hire_cohort_retention(
     spark: SparkSession, folder: str, as_of: date = REPORTING_DAY, horizons: Sequence[int] = (60, 365)
 ) -> DataFrame:
-    """Give the share of each quarter's hires who stayed for each horizon, among those old enough to tell."""
+    """Give the share of each quarter's hires who stayed for each horizon, among those old enough to tell.
+
+    A hire is ``eligible`` once the horizon's days have passed by ``as_of``. Without that, young cohorts
+    would look better than they are.
+    """
     hires = employments(open_tables(spark, folder)[FACT], as_of)
     watched = hires.withColumn("horizon_days", F.explode(F.lit(list(horizons))))
     milestone = F.date_add("hire_date", "horizon_days")
@@ -118,7 +130,11 @@ def tenure_survival_curve(spark: SparkSession, folder: str, as_of: date = REPORT
 
 
 def top_termination_reasons(spark: SparkSession, folder: str, top: int = 5) -> DataFrame:
-    """List each department's most common reasons for leaving, ignoring the notes after a semicolon."""
+    """List each department's most common reasons for leaving, ignoring the notes after a semicolon.
+
+    ``share`` is of all the department's leavers who gave a reason, and ``fired`` counts the dismissals
+    among a reason's leavers. Ties go by text order.
+    """
     leavers = open_tables(spark, folder)[FACT].where(is_real_date("termination_date"))
     reasons = (
         leavers.withColumn("reason", fold(F.substring_index("termination_reason", ";", 1)))

@@ -33,7 +33,11 @@ def register_views(spark: SparkSession, folder: str, as_of: date | None = None)
 
 
 def fact_employee_view(spark: SparkSession, folder: str, as_of: date = REPORTING_DAY) -> DataFrame:
-    """Each fact row's age, age group, retention group and bad-hiring flag, with what they follow from."""
+    """Each fact row's age, age group, retention group and bad-hiring flag, with what they follow from.
+
+    These are computed on reading, so ages never go stale. ``bad_hiring`` is also set for a dismissal
+    whose termination date is still the placeholder.
+    """
     fact = open_tables(spark, folder)[FACT]
     return with_computed_columns(
         fact.select("emp_id", "birth_date", "termination_date", "situation_id", "retention_days"), as_of
@@ -58,7 +62,11 @@ def flatten(tables: Tables) -> DataFrame:
 
 
 def star_reporting_table(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """Publish the flattened star, partitioned by hire year, in place of any earlier one, and return it."""
+    """Publish the flattened star, partitioned by hire year, in place of any earlier one, and return it.
+
+    A row whose member is missing stays, with a null description. ``position_department_desc`` is the
+    position's department, which need not be the employee's.
+    """
     # Rebalancing gives each year few, well-sized files, and splits a year that is much larger.
     wide = flatten(open_tables(spark, folder)).hint("rebalance", "hire_year")
     return Warehouse(spark, warehouse).replace(REPORTING_TABLE, wide, partition_by=["hire_year"])

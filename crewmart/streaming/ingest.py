@@ -46,7 +46,11 @@ def start_file_ingest(
 
 
 def stream_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the archived extract's files into staging, and count per file what arrived where."""
+    """Stream the archived extract's files into staging, and count per file what arrived where.
+
+    ``staged`` and ``malformed`` add up to a file's lines without its header. ``sound`` is part of
+    ``staged``.
+    """
     warehouse = Warehouse(spark)
     with archived_files(open_tables(spark, folder)) as inbox:
         files_per_batch = math.ceil(len(scan_lines(spark.read, inbox).inputFiles()) / REPLAY_BATCHES)
@@ -72,7 +76,10 @@ def start_delivery_dedup(deliveries: DataFrame, warehouse: Warehouse, interval:
 
 
 def stream_delivery_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Replay the deliveries into a table without copies, and return each record with its delay."""
+    """Replay the deliveries into a table without copies, and return each record with its delay.
+
+    Copies share a record id. A correction has an id of its own and is kept.
+    """
     tables = replay_through(start_delivery_dedup, folder, Warehouse(spark))
     return tables[SNAPSHOTS].selectExpr(
         "record_id", "snapshot_date", "emp_id", "salary", "date_diff(date(received_at), snapshot_date) AS delay_days"

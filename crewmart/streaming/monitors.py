@@ -50,7 +50,11 @@ def start_quality_monitor(deliveries: DataFrame, warehouse: Warehouse, interval:
 
 
 def stream_quality_windows(spark: SparkSession, folder: str) -> DataFrame:
-    """Replay the deliveries through the quality monitor and return its windows."""
+    """Replay the deliveries through the quality monitor and return its windows.
+
+    Copies count each time. A delivery is ``late`` if it comes more than seven days after its extract's
+    day.
+    """
     return replay_through(start_quality_monitor, folder, Warehouse(spark))[QUALITY]
 
 
@@ -107,7 +111,11 @@ def start_live_headcount(deliveries: DataFrame, warehouse: Warehouse, interval:
 
 
 def stream_snapshot_headcount(spark: SparkSession, folder: str) -> DataFrame:
-    """Replay the deliveries and return the final headcount and payroll per extract and department."""
+    """Replay the deliveries and return the final headcount and payroll per extract and department.
+
+    ``listed`` counts everyone in the extract and ``headcount`` the employed. Unknown departments form a
+    null group.
+    """
     warehouse = Warehouse(spark).start_from(open_tables(spark, folder))
     return replay_through(start_live_headcount, folder, warehouse)[HEADCOUNT]
 

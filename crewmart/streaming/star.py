@@ -83,7 +83,11 @@ def start_member_watch(deliveries: DataFrame, warehouse: Warehouse, interval: st
 
 
 def stream_new_members(spark: SparkSession, folder: str) -> DataFrame:
-    """Replay the deliveries against the stored dimensions and return each new member with its first record."""
+    """Replay the deliveries against the stored dimensions and return each new member with its first record.
+
+    ``records`` counts the different records that name a member. Only the keys depend on the order of
+    the batches.
+    """
     warehouse = Warehouse(spark).start_from(open_tables(spark, folder))
     tables = replay_through(start_member_watch, folder, warehouse)
     first = F.min(F.struct(*ARRIVAL, "snapshot_date")).alias("first")
