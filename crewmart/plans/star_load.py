@@ -168,7 +168,8 @@ def star_load_initial(spark: SparkSession, folder: str, warehouse: str | None =
     In words means that each looked-up key is shown as its member's folded description.
     """
     with archived_files(open_tables(spark, folder)) as files:
-        return described_fact(load_files(spark, files, warehouse, name=FILE_LINES))
+        loaded = load_files(spark, files, warehouse, name=FILE_LINES)
+    return described_fact(loaded)
 
 
 def star_load_refresh(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
