@@ -13,7 +13,7 @@ from crewmart.plans.members import with_keys
 from crewmart.sources.scratch import materialize
 from crewmart.sources.warehouse import Draft, Warehouse, open_tables
 from crewmart.streaming.feeds import replay_through
-from crewmart.streaming.sinks import employee_range, start_stream, upsert
+from crewmart.streaming.sinks import employee_range, start_stream, state_partitions, upsert
 
 QUALITY = "feed_quality"
 ALERTS = "bad_hire_alerts"
@@ -23,6 +23,7 @@ HEADCOUNT_SUBTOTALS = "live_headcount_subtotals"
 
 WINDOW_HOURS = 6
 LATE_AFTER_DAYS = 7
+QUALITY_STATE_PARTITIONS = 2
 
 
 def start_quality_monitor(deliveries: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -46,7 +47,8 @@ def start_quality_monitor(deliveries: DataFrame, warehouse: Warehouse, interval:
     def replace(draft: Draft, batch: DataFrame, _batch_name: str) -> None:
         draft.replace(QUALITY, batch)
 
-    return start_stream(counts, warehouse, "quality", replace, interval, output_mode="complete")
+    with state_partitions(deliveries.sparkSession, QUALITY_STATE_PARTITIONS):
+        return start_stream(counts, warehouse, "quality", replace, interval, output_mode="complete")
 
 
 def stream_quality_windows(spark: SparkSession, folder: str) -> DataFrame:

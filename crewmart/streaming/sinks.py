@@ -1,8 +1,10 @@
 """Writing micro-batches into a warehouse exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from threading import Lock
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,6 +16,10 @@ from crewmart.sources.warehouse import WHOLE_TABLE, Draft, Tables, Warehouse
 # there are at most 2,048 such ranges, and none can hold more than about a million employees.
 RANGE_BITS = 20
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+_changing_settings = Lock()
+
 
 def start_stream(
     stream: DataFrame,
@@ -48,6 +54,22 @@ def start_stream(
     return writer.start(checkpointLocation=warehouse.folder.resolve(f"streams/{name}"))
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Give a stream that is started in this block that many partitions of state.
+
+    A stream copies the session's shuffle partitions when it starts, and writes files for each of them in
+    every batch. The thousands that suit a load would swamp a small state.
+    """
+    with _changing_settings:
+        usual = spark.conf.get(SHUFFLE_PARTITIONS)
+        spark.conf.set(SHUFFLE_PARTITIONS, partitions)
+        try:
+            yield
+        finally:
+            spark.conf.set(SHUFFLE_PARTITIONS, usual)
+
+
 def caught_up(query: StreamingQuery, warehouse: Warehouse) -> Tables:
     """Wait for a stream that was started without an interval, and return the tables that it leaves."""
     query.awaitTermination()

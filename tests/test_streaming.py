@@ -15,13 +15,24 @@ from crewmart.streaming.monitors import (
     ALERTS,
     HEADCOUNT,
     QUALITY,
+    QUALITY_STATE_PARTITIONS,
     start_bad_hire_alerts,
     start_live_headcount,
     start_quality_monitor,
 )
-from crewmart.streaming.sinks import caught_up, start_stream
+from crewmart.streaming.sinks import SHUFFLE_PARTITIONS, caught_up, start_stream
 from crewmart.streaming.star import NEW_MEMBERS, SIGHTINGS, start_member_watch, start_star_upsert, stream_new_members
-from tests.support import assert_same, delivery, record, rows, run_sql, write_extract, write_rows, write_tables
+from tests.support import (
+    assert_same,
+    delivery,
+    record,
+    rows,
+    run_sql,
+    settings,
+    write_extract,
+    write_rows,
+    write_tables,
+)
 
 MARCH, JUNE = date(2024, 3, 31), date(2024, 6, 30)
 
@@ -118,6 +129,15 @@ def test_quality_windows_take_stragglers(feed):
     assert rows(tables[QUALITY]) == [(date(2024, 4, 1), 6, 2, 1, 0, 0, 1), (date(2024, 4, 8), 0, 1, 0, 1, 1, 8)]
 
 
+def test_quality_state_stays_in_few_partitions_and_the_session_as_it_was(spark, tmp_path, warehouse):
+    write_rows(tmp_path / "inbox" / "1.parquet", SNAPSHOTS, [delivery(1, MARCH, 7)])
+    with settings(spark, {SHUFFLE_PARTITIONS: "5000"}):
+        query = start_quality_monitor(watch_deliveries(spark, tmp_path / "inbox"), warehouse)
+        assert spark.conf.get(SHUFFLE_PARTITIONS) == "5000"
+        query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == QUALITY_STATE_PARTITIONS
+
+
 def test_one_alert_per_employee_from_the_earliest_record(feed):
     fired = {"termination_date": "10/01/2015", "situation_id": "4"}
     first = [delivery(2, JUNE, 7, **fired), delivery(3, MARCH, 8, **fired)]
