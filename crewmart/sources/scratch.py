@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -42,10 +42,29 @@ def materialize(frame: DataFrame, label: str = "step", partition_by: str | None
 
     This cuts the lineage, lets later passes read single columns and tells Spark the true size.
     """
-    spark = frame.sparkSession
+    return _write_and_read(frame, scratch_path(frame.sparkSession, label), partition_by)
+
+
+def materialize_result(spark: SparkSession, job: Callable[[], DataFrame], label: str = "result") -> DataFrame:
+    """Materialize the result of a job of several steps, and free the disk that the steps took."""
     path = scratch_path(spark, label)
+    with scratch_scope(spark):
+        result = _write_and_read(job(), path)
+    release_shuffles(spark)
+    return result
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let the executors drop the shuffle files of finished steps now.
+
+    Spark notices that a shuffle is unused only in a garbage collection, which may be half an hour away.
+    """
+    spark._jvm.System.gc()
+
+
+def _write_and_read(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     frame.write.parquet(path, partitionBy=partition_by)
-    return spark.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def _application_folder(spark: SparkSession) -> TemporaryFolder:
