@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +16,11 @@ from crewmart.sources.warehouse import open_tables
 
 WORD_PATTERN = r"[\p{L}\p{N}]+"
 
+# Terms are hashed into a fixed number of slots, so every term counts and no vocabulary is gathered.
+# Each slot is smoothed, used or not, so the smoothing is small.
+TERM_SLOTS = 2**16
+SMOOTHING = 0.01
+
 
 def termination_reason_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Predict each leaver's status code from their reason, and mark the rows whose code ``disagrees``.
@@ -43,11 +48,11 @@ def predict_situations(rows: DataFrame) -> DataFrame:
     learner = Pipeline(
         stages=[
             StringIndexer(inputCol="situation_id", outputCol="label"),
-            CountVectorizer(inputCol="terms", outputCol="features", binary=True),
-            NaiveBayes(smoothing=0.5),
+            HashingTF(inputCol="terms", outputCol="features", numFeatures=TERM_SLOTS, binary=True),
+            NaiveBayes(smoothing=SMOOTHING),
         ]
     )
-    codes, vocabulary, model = learner.fit(training_rows(with_terms)).stages
+    codes, hasher, model = learner.fit(training_rows(with_terms)).stages
     decoder = IndexToString(inputCol="prediction", outputCol="code", labels=codes.labelsArray[0])
-    predicted = decoder.transform(model.transform(vocabulary.transform(with_terms)))
+    predicted = decoder.transform(model.transform(hasher.transform(with_terms)))
     return predicted.selectExpr(*rows.columns, "bigint(code) AS predicted_id")

@@ -20,6 +20,9 @@ SERVICE_STEPS = (2, 5, 10, 15, 40)
 # Pay further than this from its job's median, in natural logarithms, is taken for an error.
 PLAUSIBLE_LOG_GAP = 1.0
 
+# The estimate when there is no salary to learn from: positive, and plainly no real pay.
+UNINFORMED_ESTIMATE = 1.0
+
 PRIOR_PRECISION = 10.0
 FEATURE_SLOTS = 2**9
 
@@ -28,7 +31,7 @@ def salary_estimate_model(spark: SparkSession, folder: str, as_of: date = REPORT
     """Estimate every employee's salary, to fill in missing ones and to question odd ones.
 
     ``data_split`` tells the rows that were learned from, those held out and those whose salary is
-    ``missing``.
+    ``missing``. Without any row to learn from, every estimate is 1.
     """
     rows = identified(open_tables(spark, folder)[FACT])
     service = F.greatest(years_between("hire_date", F.lit(as_of)), F.lit(0))
@@ -52,7 +55,7 @@ def estimate_salaries(rows: DataFrame) -> DataFrame:
     median = F.percentile_approx(F.log("salary"), 0.5)
     overall = known.agg(median).first()[0]
     if overall is None:
-        return rows.withColumn("estimate", F.lit(None).cast("double"))
+        return rows.withColumn("estimate", F.lit(UNINFORMED_ESTIMATE))
 
     based = rows
     for key in ("position_id", "department_id"):

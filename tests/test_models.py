@@ -70,6 +70,22 @@ def test_one_training_row_of_each_kind_is_enough(spark, tmp_path, model):
     predictions(spark, write_tables(tmp_path, fact_employee=fact), model)
 
 
+def test_salary_is_estimated_without_any_training_row(spark, tmp_path):
+    folder = write_tables(tmp_path, fact_employee=[fact_row(5), fact_row(6, salary=None)])
+    assert [row.estimate for row in salary_estimate_model(spark, folder).collect()] == [1.0, 1.0]
+
+
+def test_a_rare_word_counts_among_very_many_others(spark, tmp_path):
+    notes = " ".join(f"w{number}" for number in range(270_000))
+    reasons = {1: notes, 2: notes, 3: "left; embezzled", 5: "embezzled"}
+    fact = [
+        fact_row(number, **FIRED_EARLY | {"termination_reason": text, "situation_id": 2 if text == notes else 4})
+        for number, text in reasons.items()
+    ]
+    predicted = termination_reason_classifier(spark, write_tables(tmp_path, fact_employee=fact))
+    assert predicted.where("emp_id = 5").first().predicted_id == 4
+
+
 @pytest.mark.parametrize("model", [bad_hire_risk_model, salary_estimate_model, termination_reason_classifier])
 def test_held_out_rows_teach_nothing(spark, tmp_path, model):
     training = [fact_row(1), fact_row(2, salary=2000.0), fact_row(3, **FIRED_EARLY)]
