@@ -1,5 +1,7 @@
 """What the 18 text fields of a record read as, and what can be wrong with them."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,12 +64,17 @@ def check_records(records: DataFrame) -> DataFrame:
 
     Both are null for a sound record.
     """
+    return with_first_fault(with_values(records), FAULTS)
+
+
+def with_first_fault(valued: DataFrame, faults: Mapping[str, Mapping[str, str]]) -> DataFrame:
+    """Add the ``reason`` and ``field_name`` of the first of the tests that holds. Needs ``with_values``."""
     cases = " ".join(
         f"WHEN {test} THEN struct('{fault}' AS reason, '{name}' AS field_name)"
-        for fault, tests in FAULTS.items()
+        for fault, tests in faults.items()
         for name, test in tests.items()
     )
-    checked = with_values(records).withColumn("fault", F.expr(f"CASE {cases} END"))
+    checked = valued.withColumn("fault", F.expr(f"CASE {cases} END"))
     return checked.selectExpr("* EXCEPT (fault)", "fault.*")
 
 

@@ -7,11 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewmart.functions.records import check_records, split_lines
-from crewmart.model import ERROR_LOG, FIELDS, FILE_LINES, MAX_MALFORMED_LINES, STAGING
+from crewmart.functions.records import FAULTS, check_records, split_lines, with_first_fault
+from crewmart.model import DIMENSIONS, ERROR_LOG, FIELDS, FILE_LINES, MAX_MALFORMED_LINES, SITUATION, STAGING
 from crewmart.session import side_by_side
-from crewmart.sources.extract_files import LandedLines, number_lines, restore_files, scan_lines
-from crewmart.sources.filesystem import Folder
+from crewmart.sources.extract_files import LandedLines, number_lines, restore_files, scan_extract
 from crewmart.sources.scratch import materialize, scratch_scope
 from crewmart.sources.warehouse import Tables, Warehouse, open_tables
 
@@ -43,16 +42,32 @@ class Extract:
     def error_log(self) -> DataFrame:
         return malformed_lines(self.locate(self.rows.where(f"reason = '{MALFORMED}'")))
 
+    @property
+    def without_status_codes(self) -> DataFrame:
+        """The rows, judged as if they had no status code and needed its description instead."""
+        faults = {fault: dict(tests) for fault, tests in FAULTS.items()}
+        del faults["missing"][SITUATION.key], faults["unreadable"][SITUATION.key]
+        faults["missing"][SITUATION.description] = f"{SITUATION.description} IS NULL"
+        records = with_first_fault(self.records.drop("reason", "field_name"), faults)
+        return records.unionByName(self.rows.where(f"reason = '{MALFORMED}'"))
+
+    def member_fingerprint(self) -> str:
+        """The number of records and a hash, whatever their order, of all that they say about the dimensions."""
+        named = F.xxhash64(F.to_json(F.struct(*(each.description for each in DIMENSIONS), SITUATION.key)))
+        count, total = self.records.agg(F.count("*"), F.sum(named.cast("decimal(38, 0)"))).first()
+        return f"{count}:{total}"
+
     @classmethod
     def from_files(
-        cls, spark: SparkSession, folder: str, name: str | None = None, encoding: str = "utf-8"
+        cls,
+        spark: SparkSession,
+        folder: str,
+        name: str | None = None,
+        encoding: str = "utf-8",
+        allow_empty: bool = False,
     ) -> "Extract":
         """Stage all files under a folder. They are read, split and converted in a single pass."""
-        location = Folder(spark, folder)
-        if location.exists("") and not location.names(""):
-            # An extract that has not arrived must not be taken for one without employees.
-            raise FileNotFoundError(f"{location.uri} is empty")
-        lines = LandedLines(_check_lines(scan_lines(spark.read, folder, encoding)))
+        lines = LandedLines(_check_lines(scan_extract(spark, folder, encoding, allow_empty)))
         return cls(name or str(folder), lines.body(), lines.locate)
 
     @classmethod
@@ -91,15 +106,20 @@ def malformed_lines(parsed: DataFrame) -> DataFrame:
 
 @contextmanager
 def archived_files(tables: Tables) -> Iterator[str]:
-    """A folder that holds the archived extract as text files for the length of the block."""
+    """A folder that holds the archived extract as text files for the length of the block.
+
+    An empty archive leaves no file, so whoever reads the folder must allow that.
+    """
     with scratch_scope(tables.spark):
         yield restore_files(tables[FILE_LINES])
 
 
-def stage_files(spark: SparkSession, files: str, warehouse: str | None = None, encoding: str = "utf-8") -> Tables:
+def stage_files(
+    spark: SparkSession, files: str, warehouse: str | None = None, encoding: str = "utf-8", allow_empty: bool = False
+) -> Tables:
     """Replace a warehouse's staging table and error log by the content of a folder of files."""
     with scratch_scope(spark):
-        parsed = without_headers(number_lines(parse_lines(scan_lines(spark.read, files, encoding))))
+        parsed = without_headers(number_lines(parse_lines(scan_extract(spark, files, encoding, allow_empty))))
         tables, _ = Warehouse(spark, warehouse).update(
             lambda draft: side_by_side(
                 spark,
@@ -117,7 +137,7 @@ def stage_employee_files(spark: SparkSession, folder: str, warehouse: str | None
     apart, replace the error log.
     """
     with archived_files(open_tables(spark, folder)) as files:
-        return stage_files(spark, files, warehouse)[STAGING].select("file_name", *FIELDS)
+        return stage_files(spark, files, warehouse, allow_empty=True)[STAGING].select("file_name", *FIELDS)
 
 
 def stage_bad_lines(

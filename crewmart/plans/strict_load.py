@@ -58,6 +58,7 @@ def load_files_strictly(
     encoding: str = "utf-8",
     max_malformed: int = MAX_MALFORMED_LINES,
     key_limit: int | None = None,
+    allow_empty: bool = False,
 ) -> list[Check]:
     """Load a folder of employee files only if every check passes, and return the checks.
 
@@ -75,7 +76,7 @@ def load_files_strictly(
         return outcome
 
     with scratch_scope(spark):
-        staged = Extract.from_files(spark, files, name, encoding)
+        staged = Extract.from_files(spark, files, name, encoding, allow_empty)
         _, checks = Warehouse(spark, warehouse).update(lambda draft: attempt(draft, staged))
     return checks
 
@@ -88,7 +89,7 @@ def star_load_strict(spark: SparkSession, folder: str, warehouse: str | None = N
     source = open_tables(spark, folder)
     target = Warehouse(spark, warehouse).start_from(source)
     with archived_files(source) as files:
-        checks = load_files_strictly(spark, files, target.folder.uri, name=FILE_LINES)
+        checks = load_files_strictly(spark, files, target.folder.uri, name=FILE_LINES, allow_empty=True)
     published = all(check.passed for check in checks)
     return small_frame(spark, [(*check, published) for check in checks], CHECK_COLUMNS)
 

@@ -4,12 +4,15 @@ Spark's CSV source drops empty lines and cannot tell where a line stood, but an
 both. So files are read as plain text, split by split in parallel, and numbered without a shuffle.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, Window
+import re
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from crewmart.operators.joins import lookup
 from crewmart.sources.encodings import decode_line, encode_line
+from crewmart.sources.filesystem import Folder
 from crewmart.sources.scratch import materialize, scratch_path
 
 # A restored file longer than this continues in further volumes, each written by its own task.
@@ -18,6 +21,32 @@ VOLUME_PATH = r"/file_name=([^/]+)/first_line=([0-9]+)/[^/]+\z"
 
 SPLIT = ["file_path", "split_start"]
 
+# Spark passes over files and folders with such names, except those that look like a partition.
+HIDDEN_NAMES = "{[_.]*,*._COPYING_}"
+NO_LOSS = r"/(_SUCCESS|_spark_metadata|\.[^/]*\.crc|_[^/]*=[^/]*)\Z"
+
+
+class IncompleteExtractError(FileNotFoundError):
+    """A folder cannot be read as a whole extract. Loading it anyway would delete the missing employees."""
+
+
+def scan_extract(spark: SparkSession, folder: str, encoding: str = "utf-8", allow_empty: bool = False) -> DataFrame:
+    """``scan_lines`` for a folder that must be read in full.
+
+    It is refused if it has data under a name that Spark would skip, other than checksums and commit
+    markers, or if it has not a single line and ``allow_empty`` is not set.
+    """
+    location, level = Folder(spark, folder), ""
+    while any(location.matches(f"{level}*")):
+        for path in location.matches(level + HIDDEN_NAMES):
+            if not re.search(NO_LOSS, path) and location.size(path):
+                raise IncompleteExtractError(f"{path} has a hidden name and would be skipped: rename or remove it")
+        level += "*/"
+    lines = scan_lines(spark.read, folder, encoding)
+    if not allow_empty and lines.isEmpty():
+        raise IncompleteExtractError(f"{location.uri} is empty: it has no data file")
+    return lines
+
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, folder: str, encoding: str = "utf-8") -> DataFrame:
     """Every line of every file under a folder, empty ones too, with the split that holds it."""
@@ -41,24 +70,37 @@ class LandedLines:
         splits = self.rows.groupBy(*SPLIT).agg(F.min("row_id").alias("first_id"), F.count("*").alias("lines"))
         earlier = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split_start")) - F.col("lines")
         file_name, first_line = _logical_file(F.col("file_path"))
-        placed = splits.withColumns({"file_name": file_name, "first_line": first_line + earlier})
+        placed = splits.withColumns(
+            {
+                "file_name": file_name,
+                "first_line": first_line + earlier - (first_line != 1).cast("int"),
+                "opens_with": F.when(earlier == 0, F.when(first_line == 1, "header").otherwise("filler")),
+            }
+        )
         self._splits = materialize(placed.drop("lines"), "splits")
 
     def body(self) -> DataFrame:
-        """The rows other than the first line of each file. This joins only one id per file."""
-        headers = self._splits.where("first_line = 1").selectExpr("first_id AS row_id")
-        return lookup(self.rows, headers, ["row_id"], "anti")
+        """The rows other than the first line of each file."""
+        return self._without_first_rows("opens_with IS NOT NULL")
+
+    def with_headers(self) -> DataFrame:
+        """All lines of the files. The filler that opens a further volume is none of them."""
+        return self._without_first_rows("opens_with = 'filler'")
 
     def locate(self, rows: DataFrame) -> DataFrame:
         """Add ``file_name`` and ``line_no`` to any of the rows."""
         numbered = lookup(rows, self._splits, SPLIT).selectExpr("*", "first_line + row_id - first_id AS line_no")
-        return numbered.drop("first_line", "first_id", *SPLIT)
+        return numbered.drop("first_line", "first_id", "opens_with", *SPLIT)
+
+    def _without_first_rows(self, of_splits: str) -> DataFrame:
+        """This joins only one id per file."""
+        return lookup(self.rows, self._splits.where(of_splits).selectExpr("first_id AS row_id"), ["row_id"], "anti")
 
 
 def number_lines(scanned: DataFrame) -> DataFrame:
     """All scanned lines, headers included, with a ``row_id``, their ``file_name`` and their ``line_no``."""
     landed = LandedLines(scanned)
-    return landed.locate(landed.rows)
+    return landed.locate(landed.with_headers())
 
 
 def restore_files(
@@ -74,7 +116,9 @@ def restore_files(
     placed = lines.withColumns({"first_line": F.first("line_no").over(volume), "place": F.row_number().over(volume)})
     # A header archived twice is still one header: a second copy would be read as a record.
     kept = placed.where("line_no <> 1 OR place = 1").sortWithinPartitions("file_name", "first_line", "place")
-    encoded = kept.select("file_name", "first_line", encode_line(F.col("line"), encoding))
+    # A reader strips U+FEFF from the start of a file, so a further volume opens with an empty filler line.
+    opened = kept.withColumn("line", F.expr(r"if(place = 1 AND first_line <> 1, concat_ws('', '\n', line), line)"))
+    encoded = opened.select("file_name", "first_line", encode_line(F.col("line"), encoding))
     encoded.write.option("maxRecordsPerFile", 0).partitionBy("file_name", "first_line").text(folder, lineSep="\n")
     return folder
 

@@ -2,6 +2,7 @@
 
 import posixpath
 import uuid
+from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -30,6 +31,14 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._locate(path))]
 
+    def matches(self, pattern: str) -> Iterator[str]:
+        """The full URIs of what a glob pattern matches."""
+        return (status.getPath().toString() for status in self._files.globStatus(self._locate(pattern)) or ())
+
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._files.getContentSummary(self._locate(path)).getLength()
+
     def read_text(self, path: str) -> str:
         stream = self._files.open(self._locate(path))
         try:

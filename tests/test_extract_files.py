@@ -7,8 +7,17 @@ import pytest
 
 from crewmart.model import ERROR_LOG, FIELDS, STAGING
 from crewmart.plans.staging import stage_files
+from crewmart.plans.star_load import load_files
+from crewmart.plans.strict_load import load_files_strictly
 from crewmart.sources.encodings import UNDEFINED, code_page
-from crewmart.sources.extract_files import LandedLines, number_lines, restore_files, scan_lines
+from crewmart.sources.extract_files import (
+    IncompleteExtractError,
+    LandedLines,
+    number_lines,
+    restore_files,
+    scan_extract,
+    scan_lines,
+)
 from tests.support import frame, record, rows, settings, write_extract
 
 LINES = "file_name string, line_no bigint, line string"
@@ -45,6 +54,33 @@ def test_restored_files_read_back_as_their_lines(spark, tmp_path, volume_lines,
     assert read(spark, folder) == lines
 
 
+@pytest.mark.parametrize("volume_lines", [1, 2, 3, 1000])
+def test_no_volume_loses_a_leading_byte_order_mark(spark, volume_lines):
+    lines = [("a", 1, "head"), ("a", 2, "\ufeff7"), ("a", 3, "\ufeff8"), ("a", 4, ""), ("a", 5, "\ufeff")]
+    landed = LandedLines(scan_lines(spark.read, restore_files(frame(spark, LINES, lines), volume_lines=volume_lines)))
+    assert rows(landed.locate(landed.with_headers()), "file_name", "line_no", "line") == lines
+    assert rows(landed.locate(landed.body()), "file_name", "line_no", "line") == lines[1:]
+
+
+@pytest.mark.parametrize("loader", [load_files, load_files_strictly, stage_files])
+@pytest.mark.parametrize("hidden", ["_b.txt", ".b.txt", "deep/_late/b.txt", "b.txt._COPYING_"])
+def test_hidden_data_is_refused(spark, tmp_path, warehouse, loader, hidden):
+    write_extract(tmp_path / "in" / hidden, [record(2)])
+    with pytest.raises(IncompleteExtractError, match="hidden name"):
+        loader(spark, write_extract(tmp_path / "in" / "a.txt", [record(1)]), warehouse.folder.uri)
+    assert warehouse.read().release == 0
+
+
+@pytest.mark.parametrize("loader", [load_files, load_files_strictly, stage_files])
+def test_markers_are_harmless_but_no_extract(spark, tmp_path, warehouse, loader):
+    files = write_extract(tmp_path / "in" / "_SUCCESS", [])
+    (tmp_path / "in" / ".keep").touch()
+    with pytest.raises(IncompleteExtractError, match="no data file"):
+        loader(spark, files, warehouse.folder.uri)
+    assert warehouse.read().release == 0
+    assert scan_extract(spark, write_extract(tmp_path / "in" / "a.txt", [record(1)])).count() == 2
+
+
 def test_restoring_makes_no_record_of_a_second_header_and_no_header_of_a_record(spark):
     archived = frame(spark, LINES, [("a", 1, "head"), ("a", 1, "head"), ("a", 2, "x"), ("b", 2, "y")])
     assert read(spark, restore_files(archived)) == [("a", 1, "head"), ("a", 2, "x"), ("b", 2, "y")]
