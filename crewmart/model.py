@@ -118,6 +118,8 @@ ERROR_LOG = "error_log"
 QUARANTINE = "quarantine"
 MEMBER_LOG = "member_log"
 LOAD_REPORT = "load_report"
+MERGE_LOG = "fact_merge_log"
+NEW_MEMBERS = "new_members"
 
 STAR_TABLES = (*(dimension.table for dimension in DIMENSIONS), FACT)
 

@@ -1,10 +1,11 @@
 """Refreshing dimensions from an extract: keep known keys, number new members, delete vanished ones."""
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewmart.functions.derived import map_values
@@ -15,6 +16,7 @@ from crewmart.model import (
     DEPARTMENT,
     DIMENSIONS,
     MARITAL_STATUS,
+    NEW_MEMBERS,
     PINNED_POSITIONS,
     POSITION,
     RACE,
@@ -31,11 +33,16 @@ from crewmart.operators.merge import DELETE, INSERT, differs, merge_snapshot, su
 from crewmart.operators.ranking import number_rows
 from crewmart.plans.members import ATTRIBUTES, MEMBER, as_table, is_usable, lookup_ids, mentions, stored_members
 from crewmart.session import side_by_side
+from crewmart.sources.frames import small_frame
 from crewmart.sources.scratch import materialize
 from crewmart.sources.warehouse import LAST_KEYS, Draft, Tables, Warehouse, open_tables
 
-# Sorts after every key that a new member can claim.
-UNCLAIMED = 2**31
+KEY_COLUMNS = {"dimension": "string", "member": "string", "member_id": "bigint"}
+
+# The key that each member has claimed, by dimension.
+Claims = dict[str, dict[str, int]]
+
+log = logging.getLogger(__name__)
 
 
 class RowCounts(NamedTuple):
@@ -50,14 +57,15 @@ def discover_members(records: DataFrame, dimensions: Sequence[Dimension], keep_n
     """The members that the records name, for all the dimensions in one scan.
 
     Each comes with a common spelling, its ``row_count``, its most frequent folded ``companion`` and
-    whether there is a ``conflict`` between several. A position counts only with a usable department.
-    ``keep_null`` makes a missing description a member too.
+    whether there is a ``conflict`` between several. A position's rows count only with a usable
+    department, and one that never has any has no companion. ``keep_null`` makes a missing description a member too.
     """
     counted = mentions(records, dimensions).groupBy("dimension", "text", "width", "companion").count()
     named = is_usable() | (F.isnull("text") & F.lit(keep_null))
     placed = (F.col("dimension") != POSITION.name) | is_usable("companion", DEPARTMENT.width)
     pairs = (
-        counted.where(named & placed)
+        counted.where(named)
+        .withColumns({"companion": F.when(placed, F.col("companion")), "count": F.col("count") * placed.cast("int")})
         .groupBy("dimension", fold("text").alias("member"), fold("companion").alias("companion"))
         .agg(F.sum("count").alias("row_count"), most_frequent("left(text, width)", "count").alias("member_desc"))
     )
@@ -89,12 +97,16 @@ def plan_dimensions(
     *,
     insert_only: Sequence[Dimension] = (),
     keep_null: bool = False,
+    keep_unplaced: bool = False,
 ) -> DataFrame:
     """Work out what the records do to the dimensions, without changing any table.
 
     Returns every stored and every new member with its ``action`` and its ``member_id``. Dimensions in
     ``insert_only`` are neither updated nor pruned, which suits records that are not a full extract.
     Positions need their departments' keys, so they cannot be planned without the departments.
+
+    A position that is named, but never with a usable department, is not inserted. If it is stored it
+    is deleted, unless ``keep_unplaced`` is set and its stored department survives.
     """
     if POSITION in dimensions and DEPARTMENT not in dimensions:
         raise ValueError("positions can only be merged together with departments")
@@ -103,22 +115,24 @@ def plan_dimensions(
         lambda: unsplit_if_small(materialize(discover_members(records, dimensions, keep_null), "members")),
         lambda: last_keys(tables, dimensions),
     )
-    merge = partial(_merge_members, used=used, insert_only=insert_only, few=fits_one_task(found))
+    claims = _claimed_keys(found, [name for name in (DEPARTMENT.name, SITUATION.name) if used.get(name) == 0])
+    merge = partial(_merge_members, tables, used=used, claims=claims, insert_only=insert_only, few=fits_one_task(found))
     is_position = F.col("dimension") == POSITION.name
 
     listed = _with_shift_times(found.where(~is_position))
-    if 0 in (used.get(DEPARTMENT.name), used.get(SITUATION.name)):
-        listed = listed.join(_claimed_keys(found), MEMBER, "left")
     stored = stored_members(tables, [each for each in dimensions if each != POSITION])
     changes = merge(stored, listed, update_when=differs(["shift_start_time", "shift_end_time"]))
     if POSITION not in dimensions:
         return changes
 
     departments = surviving(unsplit_if_small(changes)).where(F.col("dimension") == DEPARTMENT.name)
-    positions = _with_departments(found.where(is_position), departments)
+    positions = _with_departments(found.where(is_position & F.isnotnull("companion")), departments)
+    stored = stored_members(tables, [POSITION])
+    unplaced = found.where(is_position & F.isnull("companion"))
+    spared = _in_lasting_department(stored, unplaced, departments) if keep_unplaced and not unplaced.isEmpty() else None
     # A department whose key is only now given out is a change, even if an orphan already pointed there.
     moved = f"{differs(['department_id'])} OR source.department_id > {used[DEPARTMENT.name]}"
-    return union_all([changes, merge(stored_members(tables, [POSITION]), positions, update_when=moved)])
+    return union_all([changes, merge(stored, positions, update_when=moved, spared=spared)])
 
 
 def write_dimensions(
@@ -221,49 +235,89 @@ def _refresh(
 
 
 def _merge_members(
+    tables: Tables,
     stored: DataFrame,
     listed: DataFrame,
     update_when: str,
     used: dict[str, int],
+    claims: Claims,
     insert_only: Sequence[Dimension],
     few: bool,
+    spared: DataFrame | None = None,
 ) -> DataFrame:
-    """Merge listed into stored members, and number the new ones after the keys that are ``used``."""
-    complete = " AND ".join(f"dimension <> '{dimension.name}'" for dimension in insert_only) or "true"
-    attributes = [name for name in listed.columns if name in ATTRIBUTES]
+    """Merge listed into stored members. Those whose ``member_id`` is ``spared`` are not deleted.
+
+    A new member gets the key that it has claimed or that a stream has reserved for it. The others
+    get, in text order, the keys after those ``used`` that nobody has claimed.
+    """
+    small = few and fits_one_task(stored)
+    complete = delete_when = " AND ".join(f"dimension <> '{dimension.name}'" for dimension in insert_only) or "true"
+    if spared is not None:
+        stored = lookup(stored, spared.selectExpr("member_id", "true AS spared"), ["member_id"])
+        delete_when += " AND spared IS NULL"
     merged = merge_snapshot(
         stored.withColumnRenamed("member_id", "stored_id"),
         listed,
         MEMBER,
-        attributes,
+        [name for name in listed.columns if name in ATTRIBUTES],
         update_when=f"{complete} AND ({update_when})",
-        delete_when=complete,
+        delete_when=delete_when,
         source_is_unique=True,
     )
-    order = ["member", "stored_id"]
-    if "claimed_key" in listed.columns:
-        merged, order = merged.fillna({"claimed_key": UNCLAIMED}), ["claimed_key", *order]
-    numbered = number_rows(merged, ["dimension", "action"], order, "place", known_small=few and fits_one_task(stored))
-    next_key = map_values(F.col("dimension"), used) + F.col("place")
-    keyed = numbered.withColumn("member_id", F.coalesce("stored_id", next_key))
-    return materialize(keyed.drop("place", "claimed_key"), "changes")
-
-
-def _claimed_keys(found: DataFrame) -> DataFrame:
-    """The keys that a first load should give certain members, as other data already relies on them.
-
-    The fact takes status codes from the extract, so each code is claimed by its usual description.
-    A pinned title's department id is claimed by the department that lists that title most.
+    claimed = [(dimension, *claim) for dimension, own in claims.items() for claim in own.items()]
+    promised = tables.or_empty(NEW_MEMBERS, KEY_COLUMNS).union(small_frame(tables.spark, claimed, KEY_COLUMNS))
+    keyed = lookup(merged, promised, MEMBER).withColumn("member_id", F.coalesce("stored_id", "member_id"))
+    waiting = keyed.withColumn("waiting", F.isnull("member_id"))
+    numbered = number_rows(waiting, ["dimension", "waiting"], ["member", "stored_id"], "place", known_small=small)
+    next_key = map_values(F.col("dimension"), used) + F.col("place") + _claims_passed(claims)
+    changes = numbered.withColumn("member_id", F.coalesce("member_id", next_key))
+    return materialize(changes.drop("place", "waiting", "spared"), "changes")
+
+
+def _claims_passed(claims: Claims) -> Column:
+    """How many claimed keys lie below the ``place``-th free key of a row's dimension."""
+    passed = F.lit(0)
+    for dimension, own in claims.items():
+        free_below = F.lit([key - rank for rank, key in enumerate(sorted(own.values()), 1)])
+        below = F.size(F.filter(free_below, lambda free: free < F.col("place")))
+        passed = F.when(F.col("dimension") == dimension, below).otherwise(passed)
+    return passed
+
+
+def _claimed_keys(found: DataFrame, new_dimensions: Sequence[str]) -> Claims:
+    """The keys that a first load must give certain members, as other data already relies on them.
+
+    The fact takes status codes from the extract, so each code, a 16-bit number, is claimed by its usual
+    description. A pinned title's department id is claimed by the department that lists that title most.
+    Keys have no gaps and a member has only one, so some claims cannot be met. Those are logged.
     """
+    if not new_dimensions:
+        return {}
     situations = found.where(F.col("dimension") == SITUATION.name).select(
         *MEMBER, "row_count", parse_integer(F.col("companion"), "smallint").alias("claimed_key")
     )
     departments = found.where(F.col("dimension") == POSITION.name).select(
         F.lit(DEPARTMENT.name), "companion", "row_count", map_values(F.col("member"), PINNED_POSITIONS)
     )
-    claims = situations.union(departments).where("claimed_key > 0")
-    winners = claims.groupBy("dimension", "claimed_key").agg(most_frequent("member", "row_count").alias("member"))
-    return winners.groupBy(*MEMBER).agg(F.min("claimed_key").alias("claimed_key"))
+    made = situations.union(departments).where((F.col("claimed_key") > 0) & F.col("dimension").isin(*new_dimensions))
+    winners = made.groupBy("dimension", "claimed_key").agg(most_frequent("member", "row_count").alias("member"))
+    sizes = found.groupBy("dimension").count()
+    claims: Claims = {}
+    unmet = []
+    for dimension, key, member, members in sorted(winners.dropna().join(sizes, "dimension").collect()):
+        if key <= members and member not in claims.get(dimension, ()):
+            claims.setdefault(dimension, {})[member] = key
+        else:
+            unmet.append(f"{dimension} {key} ({member})")
+    if unmet:
+        log.warning("these keys could not go to the members that the extract uses them for: %s", ", ".join(unmet))
+    return claims
+
+
+def _in_lasting_department(stored: DataFrame, named: DataFrame, departments: DataFrame) -> DataFrame:
+    """The ``member_id`` of each stored position that is named, and whose stored department survives."""
+    lasting = departments.selectExpr("stored_id AS department_id")
+    return stored.join(named, MEMBER, "semi").join(lasting, "department_id", "semi").select("member_id").distinct()
 
 
 def _with_shift_times(found: DataFrame) -> DataFrame:
