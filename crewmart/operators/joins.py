@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crewmart.operators.key_filter import KeyFilter
 from crewmart.sources.scratch import materialize
 
 BROADCAST_BYTES_SETTING = "spark.crewmart.broadcastBytes"
@@ -54,6 +55,21 @@ def lookup(
     return join_on(rows, F.broadcast(table), on, how, null_safe=null_safe)
 
 
+def sparse_lookup(rows: DataFrame, table: DataFrame, on: str, how: str = "left") -> DataFrame:
+    """A ``left`` or ``inner`` ``lookup`` for a table that matches only a small share of the rows.
+
+    If the table is too large to broadcast, a filter of fixed size picks out the rows that may match.
+    Only those are shuffled, once, and their result is stored. All others stay where they are.
+    """
+    if not fits_broadcast(table):
+        table = materialize(table, "lookup")
+    if fits_broadcast(table):
+        return lookup(rows, table, [on], how)
+    flagged = KeyFilter(table, on).flag(rows, "_candidate")
+    joined = materialize(_salted_join(flagged.where("_candidate"), table, [on], how, null_safe=False), "candidates")
+    return (joined if how == "inner" else union_all([joined, flagged.where("NOT _candidate")])).drop("_candidate")
+
+
 def join_on(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, *, null_safe: bool) -> DataFrame:
     """Join on equally named columns and keep the left side's. With ``null_safe``, null is a key."""
     if not null_safe:

@@ -5,19 +5,22 @@ from pyspark.sql import functions as F
 
 from crewmart.functions.derived import retention_days
 from crewmart.functions.records import CONVERTED_FIELDS, is_sound, joined_fields, value, with_values
-from crewmart.model import FACT, FACT_COLUMNS, FIELDS, LOOKUP_DIMENSIONS, QUARANTINE, SITUATION, STAGING
+from crewmart.model import FACT, FACT_COLUMNS, FIELDS, LOOKUP_DIMENSIONS, MERGE_LOG, QUARANTINE, SITUATION, STAGING
 from crewmart.operators.duplicates import repeated_keys
-from crewmart.operators.joins import lookup
+from crewmart.operators.joins import lookup, sparse_lookup, union_all
 from crewmart.operators.merge import INSERT, KEEP, UPDATE, merge_snapshot
 from crewmart.plans.dimensions import RowCounts
 from crewmart.plans.members import with_keys
 from crewmart.plans.staging import Extract
 from crewmart.session import side_by_side
-from crewmart.sources.scratch import materialize
-from crewmart.sources.warehouse import Draft, Warehouse, open_tables
+from crewmart.sources.scratch import scratch_scope
+from crewmart.sources.warehouse import WHOLE_TABLE, Draft, Warehouse, open_tables
 
 HOLD = "HOLD"
 
+# The part of a merged fact that has the held rows and the further copies of updated ones.
+HELD_AND_COPIED = "held_and_copied"
+
 QUARANTINE_COLUMNS = ("extract", "row_id", "file_name", "line_no", "reason", "field_name", "line")
 
 
@@ -45,8 +48,7 @@ def refuse(checked: DataFrame, reason: str, field_name: Column) -> DataFrame:
 
 def refuse_repeats(checked: DataFrame) -> DataFrame:
     """Refuse all sound records that share an employee number, since nothing says which one is right."""
-    repeated = repeated_keys(accepted(checked), ["emp_id_value"])
-    marked = lookup(checked, repeated, ["emp_id_value"])
+    marked = sparse_lookup(checked, repeated_keys(accepted(checked), ["emp_id_value"]), "emp_id_value")
     return refuse(marked, "repeated_emp_id", F.expr("if(copies IS NULL, NULL, 'emp_id')")).drop("copies")
 
 
@@ -77,36 +79,35 @@ def count_changes(before: DataFrame, after: DataFrame) -> RowCounts:
     return RowCounts(*employees.selectExpr("count_if(sides = 2)", "count_if(sides = 3)", "count_if(sides = 1)").first())
 
 
-def merge_fact(draft: Draft, extract: Extract) -> DataFrame:
+def merge_fact(draft: Draft, extract: Extract) -> None:
     """Merge an extract into the fact by employee number, leaving the dimensions as they are.
 
     An employee whose rows are all refused is on ``HOLD``: the extract still lists them, so their stored
-    rows stay. Returns each employee's ``action``, their new values and their ``stored_rows``.
+    rows stay. The accepted rows are written straight to the fact. The actions are worked out from the
+    employee numbers alone, and are kept in the merge log with each employee's ``stored_rows``.
     """
     screened = refuse_unknown_situations(refuse_repeats(extract.rows), draft.or_empty(SITUATION.table))
     screened = refuse(with_keys(screened, draft, LOOKUP_DIMENSIONS), "unknown_member", _first_unmatched_description())
-    attributes = [name for name in FACT_COLUMNS if name != "emp_id"]
+    stored = draft.or_empty(FACT).select(*FACT_COLUMNS)
+    side_by_side(
+        draft.spark,
+        lambda: draft.replace(FACT, fact_rows(accepted(screened))),
+        lambda: quarantine(draft, extract, screened),
+    )
 
     # Both sides are reduced to one row per employee first, so a much repeated number skews nothing.
-    listed = (
-        fact_rows(screened, "reason")
-        .groupBy("emp_id")
-        .agg(F.first(F.when(F.isnull("reason"), F.struct(*attributes)), ignorenulls=True).alias("new"))
-    )
-    stored = draft.or_empty(FACT)
+    written = draft[FACT]
+    numbers = written.selectExpr("emp_id", "true AS written").union(extract.rows.selectExpr("emp_id_value", "false"))
+    listed = numbers.groupBy("emp_id").agg(F.expr("bool_or(written) AS written"))
     counted = stored.groupBy("emp_id").agg(F.count("*").alias("stored_rows"))
-    merged = merge_snapshot(counted, listed, ["emp_id"], update_when="new IS NOT NULL", source_is_unique=True)
-    merged = merged.where("stored_rows IS NOT NULL OR new IS NOT NULL").replace(KEEP, HOLD, "action")
-    changes, _ = side_by_side(
-        draft.spark, lambda: materialize(merged, "changes"), lambda: quarantine(draft, extract, screened)
-    )
+    merged = merge_snapshot(counted, listed, ["emp_id"], update_when="written", source_is_unique=True)
+    actions = merged.where("stored_rows IS NOT NULL OR written").replace(KEEP, HOLD, "action")
+    draft.replace(MERGE_LOG, actions.select("emp_id", "action", "stored_rows"))
 
-    # Nearly every employee is simply the new row. Only held and repeated ones need their stored rows.
-    simple = changes.where(f"action = '{INSERT}' OR action = '{UPDATE}' AND stored_rows = 1")
-    special = changes.where(f"action = '{HOLD}' OR action = '{UPDATE}' AND stored_rows > 1")
-    revised = lookup(stored, special, ["emp_id"], "inner").withColumn("new", F.coalesce("new", F.struct(*attributes)))
-    draft.replace(FACT, simple.select("emp_id", "new.*").union(revised.select("emp_id", "new.*")))
-    return changes.select("emp_id", "action", "stored_rows", "new.*")
+    special = draft[MERGE_LOG].where(f"action = '{HOLD}' OR action = '{UPDATE}' AND stored_rows > 1")
+    held = sparse_lookup(stored, special.where(f"action = '{HOLD}'"), "emp_id", "inner")
+    copied = sparse_lookup(written, special, "emp_id", "inner").selectExpr("*", "explode(sequence(2, stored_rows))")
+    draft.put(FACT, HELD_AND_COPIED, union_all([held, copied]).select(*FACT_COLUMNS))
 
 
 def fact_employee_conform(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,10 +128,16 @@ def fact_employee_merge(spark: SparkSession, folder: str, warehouse: str | None
     written. ``rows_after`` can exceed 1, because stored copies are each updated or held.
     """
     source = open_tables(spark, folder)
-    extract = Extract.from_records(source[STAGING], STAGING)
-    _, changes = Warehouse(spark, warehouse).start_from(source).update(lambda draft: merge_fact(draft, extract))
+    with scratch_scope(spark):
+        extract = Extract.from_records(source[STAGING], STAGING)
+        merged, _ = Warehouse(spark, warehouse).start_from(source).update(lambda draft: merge_fact(draft, extract))
     rows_after = "CASE action WHEN 'INSERT' THEN 1 WHEN 'DELETE' THEN 0 ELSE stored_rows END AS rows_after"
-    return changes.selectExpr("emp_id", "action", rows_after, "* EXCEPT (emp_id, action, stored_rows)")
+    actions = merged[MERGE_LOG].selectExpr("emp_id", "action", rows_after)
+    # Nearly every employee is a plain update, so only the others are looked up.
+    unusual = actions.where(f"action = '{INSERT}' OR action = '{UPDATE}' AND rows_after > 1")
+    written = sparse_lookup(merged.read_parts(FACT, [WHOLE_TABLE]), unusual, "emp_id")
+    unwritten = actions.where(f"action NOT IN ('{INSERT}', '{UPDATE}')")
+    return union_all([unwritten, written.fillna({"action": UPDATE, "rows_after": 1})])
 
 
 def _first_unmatched_description() -> Column:

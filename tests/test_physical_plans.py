@@ -7,6 +7,8 @@ import pytest
 
 from crewmart.catalog import JOBS
 from crewmart.model import FACT
+from crewmart.operators import joins
+from crewmart.plans.fact import refuse_repeats
 from crewmart.plans.staging import Extract
 from crewmart.plans.star_load import load_star
 from crewmart.sources.warehouse import Draft
@@ -43,6 +45,17 @@ def test_load_does_not_shuffle_the_fact_rows(spark, tmp_path, warehouse):
     assert re.findall(r"Exchange hashpartitioning\((\w+)", text) == ["emp_id_value"]
 
 
+def test_with_too_many_repeats_to_broadcast_only_their_candidates_are_shuffled(spark):
+    checked = spark.range(20_000).selectExpr(
+        "if(id < 200, id DIV 2, nullif(id, 999)) AS emp_id_value", "string(NULL) AS reason", "reason AS field_name"
+    )
+    with settings(spark, AS_IF_LARGE), mock.patch.object(joins, "_salted_join", wraps=joins._salted_join) as shuffled:
+        screened = refuse_repeats(checked)
+        assert "Exchange hashpartitioning" not in plan_of(screened)
+    assert shuffled.call_count == 1 and 200 <= shuffled.call_args.args[0].count() < 210
+    assert dict(screened.groupBy("reason").count().collect()) == {None: 19_800, "repeated_emp_id": 200}
+
+
 def test_filters_and_columns_reach_the_scan(plan):
     text = plan("headcount_by_age_group")
     assert "EqualTo(termination_date,1900-01-01)" in text
