@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewmart.model import SCHEMAS, STAR_TABLES
+from crewmart.operators.joins import join_on, union_all
 from crewmart.sources.filesystem import Folder
 from crewmart.sources.frames import ddl, small_frame
 from crewmart.sources.scratch import scratch_path
@@ -47,7 +48,8 @@ class StaleDraftError(RuntimeError):
 class Tables:
     """A consistent, read-only set of tables.
 
-    ``entries`` maps each table to its ``columns`` and to the folders of its named ``parts``.
+    ``entries`` maps each table to its ``columns`` and to the folders of its named ``parts``. If it also
+    names a ``key``, a row hides the rows with the same key in earlier parts.
     ``state`` holds what jobs must remember along with the tables, such as the last key given out.
     """
 
@@ -66,7 +68,7 @@ class Tables:
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self:
             raise MissingTableError(f"no table {table} in {self.folder.uri}")
-        return self.read_parts(table, self.parts(table))
+        return self.read_current(table, list(self.parts(table)))
 
     def or_empty(self, table: str, columns: Mapping[str, str] | None = None) -> DataFrame:
         """A table, or no rows with its declared columns if it has not been created yet."""
@@ -82,6 +84,18 @@ class Tables:
         paths = [stored[part] for part in parts if part in stored]
         return self._scan(paths, columns) if paths else small_frame(self.spark, [], columns)
 
+    def read_current(self, table: str, parts: Sequence[str]) -> DataFrame:
+        """Like ``read_parts``, without the rows that a later one of these parts hides."""
+        key = self.entries[table].get("key")
+        if not key or len(parts) < 2:
+            return self.read_parts(table, parts)
+
+        def unhidden(place: int) -> DataFrame:
+            later = self.read_parts(table, parts[place + 1 :]).select(*key)
+            return join_on(self.read_parts(table, [parts[place]]), later, key, "anti", null_safe=True)
+
+        return union_all([*map(unhidden, range(len(parts) - 1)), self.read_parts(table, parts[-1:])])
+
     def read_together(self, tables: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
         """Several tables in a single scan, with each row's ``table_name``.
 
@@ -123,6 +137,18 @@ class Draft(Tables):
         written = (name for name in self.folder.names(path) if name.startswith("part="))
         self._add_parts(table, rows, {name.removeprefix("part="): f"{path}/{name}" for name in written})
 
+    def overlay(self, table: str, part: str, rows: DataFrame, key: Sequence[str]) -> None:
+        """Add a part whose rows, one per ``key``, take the place of the stored rows with those keys."""
+        self.put(table, part, rows)
+        self.entries[table]["key"] = list(key)
+
+    def merge_parts(self, table: str, parts: Sequence[str]) -> None:
+        """Rewrite consecutive parts as one, under the name of the last."""
+        stored = self.parts(table)
+        stored[parts[-1]] = self._write(table, self.read_current(table, parts).hint("rebalance"))
+        for part in parts[:-1]:
+            del stored[part]
+
     def adopt(self, source: Tables, tables: Iterable[str]) -> None:
         """Take over tables from elsewhere, sharing their files, which are never written to."""
         for table in (name for name in tables if name in source):
@@ -134,6 +160,11 @@ class Draft(Tables):
         log = _draft_log(self.run_id)
         self._claim(log, _last_number(self.folder, log) + 1, self, release=self.release, progress=self.progress)
 
+    def start_over(self) -> None:
+        """Forget the work so far, and go on from the latest release."""
+        latest = _latest_release(self.folder, self.release)
+        self.release, self.entries, self.state, self.progress = latest.release, latest.entries, latest.state, {}
+
     def conflicts_with(self, later: Tables) -> bool:
         """Whether a later release has changed something that this draft changes too."""
         if later.release == self.release:
@@ -161,8 +192,8 @@ class Draft(Tables):
         return path
 
     def _add_parts(self, table: str, rows: DataFrame, parts: dict[str, str]) -> None:
-        columns = self.entries[table]["columns"] if table in self else {}
-        self.entries[table] = {"columns": columns | dict(rows.dtypes), "parts": self.parts(table) | parts}
+        entry = self.entries.get(table, {"columns": {}, "parts": {}})
+        self.entries[table] = entry | {"columns": entry["columns"] | dict(rows.dtypes), "parts": entry["parts"] | parts}
 
     def _claim(self, log: str, number: int, tables: Tables, **more: Any) -> bool:
         manifest = {"run_id": self.run_id, "entries": tables.entries, "state": tables.state, **more}

@@ -15,7 +15,8 @@ from crewmart.sources.extract_files import number_lines, scan_lines
 from crewmart.sources.frames import small_frame
 from crewmart.sources.warehouse import Draft, Tables, Warehouse, open_tables
 from crewmart.streaming.feeds import REPLAY_BATCHES, replay_through
-from crewmart.streaming.sinks import append_unseen, caught_up, start_stream
+from crewmart.streaming.increments import append, append_unseen
+from crewmart.streaming.sinks import caught_up, start_stream
 
 FILE_COUNT_COLUMNS = {"file_name": "string", "staged": "bigint", "malformed": "bigint", "sound": "bigint"}
 
@@ -38,8 +39,8 @@ def start_file_ingest(
         parsed = without_headers(number_lines(batch)).withColumn("row_id", F.col("row_id") + _next_row_id(draft))
         side_by_side(
             spark,
-            lambda: draft.put(STAGING, batch_name, staged_records(parsed)),
-            lambda: draft.put(ERROR_LOG, batch_name, malformed_lines(parsed)),
+            lambda: append(draft, STAGING, batch_name, staged_records(parsed)),
+            lambda: append(draft, ERROR_LOG, batch_name, malformed_lines(parsed)),
         )
 
     return start_stream(parse_lines(scan_lines(reader, inbox, encoding)), warehouse, "files", stage, interval)
@@ -69,10 +70,10 @@ def stream_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def start_delivery_dedup(deliveries: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Append each delivered record to the snapshots table once, however often it is sent."""
 
-    def append(draft: Draft, batch: DataFrame, batch_name: str) -> None:
+    def take_in(draft: Draft, batch: DataFrame, batch_name: str) -> None:
         append_unseen(draft, SNAPSHOTS, batch_name, batch, ["record_id"])
 
-    return start_stream(deliveries, warehouse, "deliveries", append, interval)
+    return start_stream(deliveries, warehouse, "deliveries", take_in, interval)
 
 
 def stream_delivery_dedup(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,12 +8,11 @@ from crewmart.functions.derived import is_confirmed_bad_hire, is_employed, reten
 from crewmart.functions.records import folded, is_sound, values, with_values
 from crewmart.history.snapshots import ARRIVAL, numbered_rows
 from crewmart.model import DEPARTMENT
-from crewmart.operators.duplicates import earliest, latest
 from crewmart.plans.members import with_keys
-from crewmart.sources.scratch import materialize
 from crewmart.sources.warehouse import Draft, Warehouse, open_tables
 from crewmart.streaming.feeds import replay_through
-from crewmart.streaming.sinks import employee_range, start_stream, state_partitions, upsert
+from crewmart.streaming.increments import upsert
+from crewmart.streaming.sinks import start_stream, with_state_partitions
 
 QUALITY = "feed_quality"
 ALERTS = "bad_hire_alerts"
@@ -47,8 +46,8 @@ def start_quality_monitor(deliveries: DataFrame, warehouse: Warehouse, interval:
     def replace(draft: Draft, batch: DataFrame, _batch_name: str) -> None:
         draft.replace(QUALITY, batch)
 
-    with state_partitions(deliveries.sparkSession, QUALITY_STATE_PARTITIONS):
-        return start_stream(counts, warehouse, "quality", replace, interval, output_mode="complete")
+    stream = with_state_partitions(counts, QUALITY_STATE_PARTITIONS)
+    return start_stream(stream, warehouse, "quality", replace, interval, output_mode="complete")
 
 
 def stream_quality_windows(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,9 +66,8 @@ def start_bad_hire_alerts(deliveries: DataFrame, warehouse: Warehouse, interval:
     )
     cases = rows.withColumn("retention_days", retention_days()).where(is_confirmed_bad_hire()).drop("situation_id")
 
-    def alert(draft: Draft, batch: DataFrame, _batch_name: str) -> None:
-        found = materialize(batch, "cases")
-        upsert(draft, ALERTS, found, employee_range(), lambda both: earliest(both, ["emp_id"], ARRIVAL))
+    def alert(draft: Draft, batch: DataFrame, batch_name: str) -> None:
+        upsert(draft, ALERTS, batch_name, batch, ["emp_id"], ARRIVAL, keep_first=True)
 
     return start_stream(cases, warehouse, "alerts", alert, interval)
 
@@ -86,27 +84,32 @@ def stream_bad_hire_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def start_live_headcount(deliveries: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keep listed rows, headcount and payroll per extract and department of the warehouse's star.
 
-    A correction must take back what its predecessor added, so the effective rows are kept, in parts by
-    extract and employee range. A batch sums only the parts that it touches again, and nothing drifts.
+    The effective rows are kept, so that a correction can take back what its predecessor added. A batch adds
+    only these signed differences to the subtotals. Salaries of each order of magnitude have their own
+    subtotal, so an absurd amount that is later corrected leaves no rounding error in the others.
     """
-    group = ["snapshot_date", "department_id"]
-    part = F.concat_ws("_", "snapshot_date", employee_range())
-    figures = [F.expr(f"sum({name}) AS {name}") for name in ("listed", "headcount", "payroll")]
+    group, amounts = ["snapshot_date", "department_id"], ["listed", "headcount", "payroll"]
+    totals = [F.sum(name).alias(name) for name in amounts]
 
-    def recount(draft: Draft, batch: DataFrame, _batch_name: str) -> None:
+    def signed(rows: DataFrame, sign: int) -> DataFrame:
+        magnitude = F.floor(F.log10("payroll")).alias("magnitude")
+        return rows.select(*group, magnitude, *((sign * F.col(name)).alias(name) for name in amounts))
+
+    def recount(draft: Draft, batch: DataFrame, batch_name: str) -> None:
         rows = with_keys(batch, draft, [DEPARTMENT]).select(
             *("emp_id", "snapshot_date", *ARRIVAL),
             F.col("department_key").alias("department_id"),
+            F.lit(1).alias("listed"),
             F.when(is_employed(), 1).otherwise(0).alias("headcount"),
             F.when(is_employed() & (F.col("salary") > 0), F.col("salary")).otherwise(0.0).alias("payroll"),
         )
-        touched = upsert(draft, HEADCOUNT_ROWS, materialize(rows, "batch"), part, _effective)
-        current = draft.read_parts(HEADCOUNT_ROWS, touched).withColumn("listed", F.lit(1))
-        subtotals = current.groupBy(part.alias("part"), *group).agg(*figures)
+        keys, recall = ["emp_id", "snapshot_date"], ["department_id", *amounts]
+        added, replaced = upsert(draft, HEADCOUNT_ROWS, batch_name, rows, keys, ARRIVAL, recall=recall)
+        terms = signed(added, 1).union(signed(replaced, -1))
         if HEADCOUNT_SUBTOTALS in draft:
-            subtotals = subtotals.unionByName(draft[HEADCOUNT_SUBTOTALS].where(~F.col("part").isin(touched)))
-        draft.replace(HEADCOUNT_SUBTOTALS, subtotals)
-        draft.replace(HEADCOUNT, draft[HEADCOUNT_SUBTOTALS].groupBy(*group).agg(*figures))
+            terms = terms.union(draft[HEADCOUNT_SUBTOTALS])
+        draft.replace(HEADCOUNT_SUBTOTALS, terms.groupBy(*group, "magnitude").agg(*totals).where("listed > 0"))
+        draft.replace(HEADCOUNT, draft[HEADCOUNT_SUBTOTALS].groupBy(*group).agg(*totals))
 
     numbered = numbered_rows(deliveries, "department_desc", *values("salary", "termination_date"))
     return start_stream(numbered, warehouse, "headcount", recount, interval)
@@ -120,7 +123,3 @@ def stream_snapshot_headcount(spark: SparkSession, folder: str) -> DataFrame:
     """
     warehouse = Warehouse(spark).start_from(open_tables(spark, folder))
     return replay_through(start_live_headcount, folder, warehouse)[HEADCOUNT]
-
-
-def _effective(rows: DataFrame) -> DataFrame:
-    return latest(rows, ["emp_id", "snapshot_date"], ARRIVAL)

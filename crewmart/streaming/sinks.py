@@ -1,25 +1,16 @@
 """Writing micro-batches into a warehouse exactly once."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
-from threading import Lock
+import uuid
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from crewmart.operators.duplicates import earliest
 from crewmart.sources.scratch import scratch_scope
-from crewmart.sources.warehouse import WHOLE_TABLE, Draft, Tables, Warehouse
-
-# Tables that are upserted are kept in parts of 2^20 employee numbers. The numbers have 31 bits, so
-# there are at most 2,048 such ranges, and none can hold more than about a million employees.
-RANGE_BITS = 20
+from crewmart.sources.warehouse import Draft, Tables, Warehouse
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-_changing_settings = Lock()
-
 
 def start_stream(
     stream: DataFrame,
@@ -54,58 +45,25 @@ def start_stream(
     return writer.start(checkpointLocation=warehouse.folder.resolve(f"streams/{name}"))
 
 
-@contextmanager
-def state_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
-    """Give a stream that is started in this block that many partitions of state.
+def with_state_partitions(stream: DataFrame, partitions: int) -> DataFrame:
+    """The same stream in a session of its own, in which its state has that many partitions.
 
-    A stream copies the session's shuffle partitions when it starts, and writes files for each of them in
+    A stream takes its session's shuffle partitions when it starts, and writes files for each of them in
     every batch. The thousands that suit a load would swamp a small state.
     """
-    with _changing_settings:
-        usual = spark.conf.get(SHUFFLE_PARTITIONS)
-        spark.conf.set(SHUFFLE_PARTITIONS, partitions)
-        try:
-            yield
-        finally:
-            spark.conf.set(SHUFFLE_PARTITIONS, usual)
+    shared, view = stream.sparkSession, f"stream_{uuid.uuid4().hex}"
+    own = shared.newSession()
+    for key, value in {**shared.conf.getAll, SHUFFLE_PARTITIONS: partitions}.items():
+        if shared.conf.isModifiable(key):
+            own.conf.set(key, value)
+    stream.createGlobalTempView(view)
+    try:
+        return own.readStream.table(f"{shared.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        shared.catalog.dropGlobalTempView(view)
 
 
 def caught_up(query: StreamingQuery, warehouse: Warehouse) -> Tables:
     """Wait for a stream that was started without an interval, and return the tables that it leaves."""
     query.awaitTermination()
     return warehouse.read()
-
-
-def employee_range() -> Column:
-    """The name of the table part that holds a row's employee number."""
-    return F.shiftright("emp_id", RANGE_BITS).cast("string")
-
-
-def upsert(
-    draft: Draft, table: str, rows: DataFrame, part: Column, resolve: Callable[[DataFrame], DataFrame]
-) -> list[str]:
-    """Merge rows into a table, rewriting only the parts that they fall into, whose names are returned.
-
-    ``resolve`` gets the stored and the new rows together and keeps the right one per key.
-    """
-    if WHOLE_TABLE in draft.parts(table):
-        raise ValueError(f"{table} was written by a full load, so a stream cannot keep it")
-    touched = [name for (name,) in rows.select(part).distinct().collect()]
-    if table in draft:
-        rows = draft.read_parts(table, touched).unionByName(rows)
-    draft.put_by(table, part, resolve(rows))
-    return touched
-
-
-def append_unseen(draft: Draft, table: str, part: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Append, as one part, a single copy of each row whose keys the table lacks, and return that part.
-
-    Of the stored rows only the keys are read, and only within the batch's range of the first key.
-    """
-    fresh = earliest(rows, keys, order=[])
-    if table in draft:
-        low, high = rows.agg(F.min(keys[0]), F.max(keys[0])).first()
-        seen = draft[table].select(*keys).where(F.col(keys[0]).between(low, high))
-        fresh = fresh.join(seen, list(keys), "anti")
-    draft.put(table, part, fresh)
-    return draft.read_parts(table, [part])

@@ -8,25 +8,31 @@ from crewmart.functions.derived import map_values
 from crewmart.functions.records import check_records
 from crewmart.functions.text import fold
 from crewmart.history.snapshots import ARRIVAL
-from crewmart.model import DEPARTMENT, DIMENSIONS, FACT, LOOKUP_DIMENSIONS, POSITION, SHIFT
-from crewmart.operators.duplicates import latest
+from crewmart.model import DEPARTMENT, DIMENSIONS, FACT, LOOKUP_DIMENSIONS, NEW_MEMBERS, POSITION, QUARANTINE, SHIFT
 from crewmart.operators.joins import lookup
 from crewmart.operators.ranking import number_rows
-from crewmart.plans.dimensions import last_keys, plan_dimensions, write_dimensions
+from crewmart.plans.dimensions import KEY_COLUMNS, last_keys, plan_dimensions, write_dimensions
 from crewmart.plans.fact import accepted, fact_rows, quarantine, refuse
-from crewmart.plans.members import MEMBER, is_usable, mentions, stored_members, with_folded_descriptions, with_keys
+from crewmart.plans.members import (
+    MEMBER,
+    is_usable,
+    lookup_ids,
+    mentions,
+    stored_members,
+    with_folded_descriptions,
+    with_keys,
+)
 from crewmart.plans.staging import Extract
 from crewmart.session import side_by_side
 from crewmart.sources.scratch import materialize
 from crewmart.sources.warehouse import LAST_KEYS, Draft, Warehouse, open_tables
 from crewmart.streaming.feeds import replay_through
-from crewmart.streaming.sinks import append_unseen, employee_range, start_stream, upsert
+from crewmart.streaming.increments import append, append_unseen, compact, upsert
+from crewmart.streaming.sinks import start_stream
 
 # Among an employee's records, the greatest of these columns marks the newest.
 RECENCY = ["snapshot_date", *ARRIVAL]
 
-NEW_MEMBERS = "new_members"
-NEW_MEMBER_COLUMNS = {"dimension": "string", "member": "string", "member_id": "bigint"}
 SIGHTINGS = "new_member_records"
 
 
@@ -45,7 +51,8 @@ def start_star_upsert(deliveries: DataFrame, warehouse: Warehouse, interval: str
             lambda: quarantine(draft, Extract(batch_name, rows), rows),
         )
         facts = fact_rows(with_keys(accepted(rows), draft, LOOKUP_DIMENSIONS), *RECENCY)
-        upsert(draft, FACT, facts, employee_range(), lambda both: latest(both, ["emp_id"], RECENCY))
+        upsert(draft, FACT, batch_name, facts, ["emp_id"], RECENCY)
+        compact(draft, QUARANTINE, [batch_name])
 
     checked = refuse(check_records(deliveries), "unnumbered", F.expr("if(emp_id_value > 0, NULL, 'emp_id')"))
     return start_stream(checked, warehouse, "star", load, interval)
@@ -63,19 +70,22 @@ def stream_star_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def start_member_watch(deliveries: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Reserve a key, once, for each description that the warehouse's dimensions lack at the start.
 
-    The members go to one table and the records that name them to another.
+    The members go to one table and the records that name them to another. A later load gives each member its
+    reserved key, and a member that a load has stored in the meantime is listed with the key that it got there.
     """
     known = materialize(stored_members(warehouse.read()).select(*MEMBER).distinct(), "known")
 
     def register(draft: Draft, batch: DataFrame, batch_name: str) -> None:
-        unknown = materialize(lookup(batch, known, MEMBER, "anti"), "unknown")
+        unknown = lookup(batch, known, MEMBER, "anti")
         named = append_unseen(draft, SIGHTINGS, batch_name, unknown, ["record_id", "dimension"])
-        new = named.select(*MEMBER).distinct().join(draft.or_empty(NEW_MEMBERS, NEW_MEMBER_COLUMNS), MEMBER, "anti")
+        new = named.select(*MEMBER).distinct().join(draft.or_empty(NEW_MEMBERS, KEY_COLUMNS), MEMBER, "anti")
+        new = lookup(new, lookup_ids(stored_members(draft)), MEMBER).withColumn("waiting", F.isnull("lookup_id"))
+        numbered = number_rows(materialize(new, "new"), ["dimension", "waiting"], ["member"], "place")
         used = last_keys(draft)
-        key = (map_values(F.col("dimension"), used) + F.col("place")).alias("member_id")
-        draft.put(NEW_MEMBERS, batch_name, number_rows(new, ["dimension"], ["member"], "place").select(*MEMBER, key))
-        given = draft.read_parts(NEW_MEMBERS, [batch_name]).groupBy("dimension").max("member_id")
-        draft.state[LAST_KEYS] = used | dict(given.collect())
+        key = F.coalesce("lookup_id", map_values(F.col("dimension"), used) + F.col("place")).alias("member_id")
+        given = append(draft, NEW_MEMBERS, batch_name, numbered.select(*MEMBER, key))
+        largest = given.groupBy("dimension").max("member_id").collect()
+        draft.state[LAST_KEYS] = used | {dimension: max(used[dimension], last) for dimension, last in largest}
 
     usable = mentions(deliveries, keep=RECENCY).where(is_usable())
     descriptions = usable.select("dimension", fold("text").alias("member"), *RECENCY)

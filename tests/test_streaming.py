@@ -6,7 +6,8 @@ from unittest import mock
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from crewmart.model import ERROR_LOG, FACT, QUARANTINE, SNAPSHOTS, STAGING
+from crewmart.model import ERROR_LOG, FACT, NEW_MEMBERS, QUARANTINE, SNAPSHOTS, STAGING
+from crewmart.plans.dimensions import dim_attribute_merge
 from crewmart.sources.warehouse import Draft, open_tables
 from crewmart.statements import statement, with_terms
 from crewmart.streaming.feeds import replay_deliveries, watch_deliveries
@@ -21,7 +22,7 @@ from crewmart.streaming.monitors import (
     start_quality_monitor,
 )
 from crewmart.streaming.sinks import SHUFFLE_PARTITIONS, caught_up, start_stream
-from crewmart.streaming.star import NEW_MEMBERS, SIGHTINGS, start_member_watch, start_star_upsert, stream_new_members
+from crewmart.streaming.star import SIGHTINGS, start_member_watch, start_star_upsert, stream_new_members
 from tests.support import (
     assert_same,
     delivery,
@@ -29,6 +30,7 @@ from tests.support import (
     rows,
     run_sql,
     settings,
+    staging,
     write_extract,
     write_rows,
     write_tables,
@@ -93,8 +95,8 @@ def test_late_record_never_overwrites_a_newer_one(feed, warehouse):
     expected = [(7, 1, 2, 1234.56), (8, 6, 1, None), (far, 3, 1, 1234.56)]
     assert rows(tables[FACT], "emp_id", "record_id", "department_id", "salary") == expected
     assert rows(tables[QUARANTINE], "row_id", "reason") == [(4, "unnumbered")]
-    untouched = warehouse.read(1).parts(FACT).items() & tables.parts(FACT).items()
-    assert [part for part, _ in untouched] == ["4"]
+    assert warehouse.read(1).parts(FACT).items() < tables.parts(FACT).items()
+    assert rows(tables.read_parts(FACT, ["star-1"]), "emp_id") == [(8,)]
 
 
 def test_new_member_keeps_its_key(spark, tmp_path, warehouse, feed):
@@ -106,6 +108,28 @@ def test_new_member_keeps_its_key(spark, tmp_path, warehouse, feed):
     assert rows(tables[SIGHTINGS].where("member = 'zeta'"), "record_id") == [(2,), (3,)]
 
 
+def test_loads_and_the_member_stream_agree_on_keys(spark, tmp_path, warehouse):
+    def load(*races):
+        folder = write_tables(tmp_path / races[0], hr_staging=staging(*(record(race_desc=race) for race in races)))
+        dim_attribute_merge(spark, folder, warehouse.folder.uri)
+
+    inbox = tmp_path / "inbox"
+    write_rows(inbox / "1.parquet", SNAPSHOTS, [delivery(1, MARCH, 7, race_desc="Zeta")])
+    query = start_member_watch(watch_deliveries(spark, inbox), warehouse, interval="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        load("Alpha", "ZETA")
+        write_rows(inbox / "_2.parquet", SNAPSHOTS, [delivery(2, JUNE, 7, race_desc="alpha"), delivery(3, JUNE, 8)])
+        (inbox / "_2.parquet").rename(inbox / "2.parquet")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    tables = warehouse.read()
+    assert rows(tables["dim_race"]) == [(1, "ZETA"), (2, "Alpha")]
+    reserved = rows(tables[NEW_MEMBERS].where("dimension = 'race'"), "member_id", "member")
+    assert reserved == [(1, "zeta"), (2, "alpha"), (3, "group a")]
+
+
 def test_new_members_of_a_replay_take_the_next_keys(spark, folder):
     found = stream_new_members(spark, folder).toArrow()
     assert_same(found.drop(["member_id"]), run_sql(folder, statement(stream_new_members, "unknown_descriptions")))
@@ -123,6 +147,12 @@ def test_correction_takes_back_what_it_replaces(spark, tmp_path, warehouse, feed
     assert rows(tables[HEADCOUNT]) == [(MARCH, None, 1, 1, 5.0), (JUNE, 3, 1, 1, 9.0)]
 
 
+def test_corrected_absurd_salary_leaves_no_trace(feed):
+    first = [delivery(1, MARCH, 7, salary="0,01"), delivery(2, MARCH, 8, salary="1e300")]
+    tables = feed(start_live_headcount, first, [first[0], delivery(3, MARCH, 8, termination_date="1/1/2024")])
+    assert rows(tables[HEADCOUNT]) == [(MARCH, None, 2, 1, 0.01)]
+
+
 def test_quality_windows_take_stragglers(feed):
     first = [delivery(1, MARCH, 7, datetime(2024, 4, 1, 6)), delivery(2, MARCH, " ", datetime(2024, 4, 8, 5, 59))]
     tables = feed(start_quality_monitor, first, [delivery(3, MARCH, "x", datetime(2024, 4, 1, 11, 59))])
@@ -132,7 +162,8 @@ def test_quality_windows_take_stragglers(feed):
 def test_quality_state_stays_in_few_partitions_and_the_session_as_it_was(spark, tmp_path, warehouse):
     write_rows(tmp_path / "inbox" / "1.parquet", SNAPSHOTS, [delivery(1, MARCH, 7)])
     with settings(spark, {SHUFFLE_PARTITIONS: "5000"}):
-        query = start_quality_monitor(watch_deliveries(spark, tmp_path / "inbox"), warehouse)
+        with mock.patch.object(spark.conf, "set", side_effect=AssertionError):
+            query = start_quality_monitor(watch_deliveries(spark, tmp_path / "inbox"), warehouse)
         assert spark.conf.get(SHUFFLE_PARTITIONS) == "5000"
         query.awaitTermination()
     assert query.lastProgress.stateOperators[0].numShufflePartitions == QUALITY_STATE_PARTITIONS
