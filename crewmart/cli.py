@@ -142,6 +142,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--key-limit", type=int, help="fail if a dimension needs a larger key")
     loading.add_argument("--run-id", help="give the same id again to finish a load that stopped")
     loading.add_argument("--max-deleted-share", type=float, help="fail if more of the employees would be deleted")
+    loading.add_argument("--max-malformed", type=int, help="fail with more malformed lines, or without records")
     loading.add_argument("--keep-null-members", action="store_true", help="make a missing description a member")
     loading.add_argument("--situation-by-description", action="store_true", help="ignore the status codes")
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewmart.model import (
+    ERROR_LOG,
     FACT,
     FACT_COLUMNS,
     FILE_LINES,
@@ -20,6 +21,7 @@ from crewmart.model import (
     QUARANTINE,
     SITUATION,
 )
+from crewmart.operators.joins import lookup, sparse_lookup
 from crewmart.operators.merge import INSERT, UPDATE, surviving
 from crewmart.plans.dimensions import RowCounts, plan_dimensions, write_dimensions
 from crewmart.plans.fact import (
@@ -32,7 +34,7 @@ from crewmart.plans.fact import (
 )
 from crewmart.plans.members import as_table, with_folded_descriptions, with_keys
 from crewmart.plans.staging import Extract, archived_files
-from crewmart.plans.verify import require_constraints, require_few_deleted, require_keys_within
+from crewmart.plans.verify import require_constraints, require_few_deleted, require_keys_within, require_well_formed
 from crewmart.session import side_by_side
 from crewmart.sources.frames import small_frame
 from crewmart.sources.scratch import scratch_scope
@@ -60,17 +62,23 @@ class LoadRules:
 
     ``key_limit`` fails a load that needs a larger dimension key, for consumers with 16-bit columns.
     ``max_deleted_share`` fails one that removes more of the stored employees, as a cut-off extract would.
+    ``max_malformed`` fails one with more malformed lines or without records, and keeps its error log.
+    ``keep_unplaced_positions`` spares a stored position that is named but never with a usable department,
+    for as long as its stored department lasts.
     ``keep_null_members`` makes a missing description a member, which each load then replaces.
-    ``situation_by_description`` looks the situation up like the other keys and ignores the code.
+    ``situation_by_description`` requires that description, looks it up like the others and ignores the code.
     """
 
     key_limit: int | None = None
     max_deleted_share: float | None = None
+    max_malformed: int | None = None
+    keep_unplaced_positions: bool = True
     keep_null_members: bool = False
     situation_by_description: bool = False
 
 
 DEFAULT_RULES = LoadRules()
+PLACED_POSITIONS_ONLY = LoadRules(keep_unplaced_positions=False)
 
 
 def load_files(
@@ -82,13 +90,17 @@ def load_files(
     encoding: str = "utf-8",
     run_id: str | None = None,
     rules: LoadRules = DEFAULT_RULES,
+    allow_empty: bool = False,
 ) -> Tables:
-    """Load a folder of tab-separated employee files into a warehouse folder, creating it if need be."""
+    """Load a folder of tab-separated employee files into a warehouse folder, creating it if need be.
+
+    A folder with hidden data files is refused, and so is one without data files unless ``allow_empty`` is set.
+    """
     target = Warehouse(spark, warehouse)
     if _has_published(target, run_id):
         return target.read()
     with scratch_scope(spark):
-        return load_star(target, Extract.from_files(spark, files, name, encoding), run_id, rules)
+        return load_star(target, Extract.from_files(spark, files, name, encoding, allow_empty), run_id, rules)
 
 
 def load_star(
@@ -96,25 +108,32 @@ def load_star(
 ) -> Tables:
     """Load a staged extract and publish the result.
 
-    Started again under the same ``run_id``, a load skips what it has finished. If another load
-    publishes in the meantime, this one merges again on top of that result.
+    Started again under the same ``run_id``, a load skips what it has finished, provided that the
+    extract and the rules are still the same. If another load publishes in the meantime, this one merges
+    again on top of that result.
     """
     if _has_published(warehouse, run_id):
         return warehouse.read()
+    if rules.max_malformed is not None:
+        warehouse.update(lambda draft: draft.put(ERROR_LOG, extract.name, extract.error_log))
+        require_well_formed(extract, rules.max_malformed)
     tables, _ = warehouse.update(lambda draft: write_star(draft, extract, rules), run_id)
     return tables
 
 
 def write_star(draft: Draft, extract: Extract, rules: LoadRules = DEFAULT_RULES) -> None:
     """Write and check the nine tables, the quarantine and the run report, without publishing them."""
+    if draft.progress and draft.progress.get("basis") != _basis(extract, rules):
+        draft.start_over()
 
     def merge_dimensions() -> None:
-        if draft.progress.get("extract") != extract.name:
+        if not draft.progress:
             load_dimensions(draft, extract, rules)
             draft.save()
 
     before = draft.or_empty(FACT)
-    _, unique = side_by_side(draft.spark, merge_dimensions, lambda: refuse_repeats(extract.rows))
+    checked = extract.without_status_codes if rules.situation_by_description else extract.rows
+    _, unique = side_by_side(draft.spark, merge_dimensions, lambda: refuse_repeats(checked))
     screened = with_situations(unique, draft, rules)
     side_by_side(
         draft.spark,
@@ -131,16 +150,19 @@ def write_star(draft: Draft, extract: Extract, rules: LoadRules = DEFAULT_RULES)
 
 def load_dimensions(draft: Draft, extract: Extract, rules: LoadRules = DEFAULT_RULES) -> None:
     """The first half of a load: write the eight dimensions and log what happened to each member."""
-    changes = plan_dimensions(draft, extract.records, keep_null=rules.keep_null_members)
+    changes = plan_dimensions(
+        draft, extract.records, keep_null=rules.keep_null_members, keep_unplaced=rules.keep_unplaced_positions
+    )
     logged = changes.withColumn("extract", F.lit(extract.name)).select(*MEMBER_LOG_COLUMNS)
-    counts, _ = side_by_side(
+    basis, counts, _ = side_by_side(
         draft.spark,
+        lambda: _basis(extract, rules),
         lambda: write_dimensions(draft, changes),
         lambda: draft.put(MEMBER_LOG, f"{draft.run_id}/{extract.name}", logged),
     )
     if rules.key_limit is not None:
         require_keys_within(draft, rules.key_limit)
-    draft.progress = {"extract": extract.name, "counts": counts}
+    draft.progress = {"basis": basis, "counts": counts}
 
 
 def with_situations(checked: DataFrame, tables: Tables, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
@@ -168,7 +190,7 @@ def star_load_initial(spark: SparkSession, folder: str, warehouse: str | None =
     In words means that each looked-up key is shown as its member's folded description.
     """
     with archived_files(open_tables(spark, folder)) as files:
-        loaded = load_files(spark, files, warehouse, name=FILE_LINES)
+        loaded = load_files(spark, files, warehouse, name=FILE_LINES, allow_empty=True)
     return described_fact(loaded)
 
 
@@ -177,13 +199,20 @@ def star_load_refresh(spark: SparkSession, folder: str, warehouse: str | None =
 
     ``action`` tells the employees that were stored before from the new ones.
     """
-    source = open_tables(spark, folder)
-    target = Warehouse(spark, warehouse).start_from(source)
-    with archived_files(source) as files:
-        loaded = load_files(spark, files, target.folder.uri, name=FILE_LINES)
-    before = target.read(loaded.release - 1).or_empty(FACT).selectExpr("emp_id", f"'{UPDATE}' AS action").distinct()
-    fact = described_fact(loaded)
-    return fact.join(before, "emp_id", "left").fillna({"action": INSERT}).select("emp_id", "action", *fact.columns[1:])
+    return _described_changes(*_refresh(spark, folder, warehouse, DEFAULT_RULES))
+
+
+def star_load_by_description(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Refresh the stored star with situations looked up by their words, so that no bad code costs a row.
+
+    Returns the fact in words. ``stored_situation_id`` is null where the situation is a new member.
+    """
+    before, after = _refresh(spark, folder, warehouse, LoadRules(situation_by_description=True))
+    fact = _described_changes(before, after)
+    known = before.or_empty(SITUATION.table).selectExpr("situation_id", "situation_id AS stored_situation_id")
+    described = lookup(with_folded_descriptions(fact, after, [SITUATION]), known.distinct(), [SITUATION.key])
+    place = fact.columns.index(SITUATION.key) + 1
+    return described.select(*fact.columns[:place], "stored_situation_id", SITUATION.description, *fact.columns[place:])
 
 
 def star_load_quarantine(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
@@ -193,13 +222,36 @@ def star_load_quarantine(spark: SparkSession, folder: str, warehouse: str | None
     ``repeated_emp_id`` and ``unknown_situation``. The star itself is not changed.
     """
     source = open_tables(spark, folder)
-    extract = Extract.from_lines(source[FILE_LINES], FILE_LINES)
-    screened = refuse_unknown_situations(refuse_repeats(extract.rows), planned_situations(source, extract))
-    tables, _ = Warehouse(spark, warehouse).update(lambda draft: quarantine(draft, extract, screened))
+    with scratch_scope(spark):
+        extract = Extract.from_lines(source[FILE_LINES], FILE_LINES)
+        screened = refuse_unknown_situations(refuse_repeats(extract.rows), planned_situations(source, extract))
+        tables, _ = Warehouse(spark, warehouse).update(lambda draft: quarantine(draft, extract, screened))
     refused = tables.read_parts(QUARANTINE, [extract.name])
     return refused.selectExpr("row_id AS line_id", "file_name", "line_no", "reason", "field_name")
 
 
+def _refresh(spark: SparkSession, folder: str, warehouse: str | None, rules: LoadRules) -> tuple[Tables, Tables]:
+    """Load the archived extract's files over the stored star, and return the tables before and after."""
+    source = open_tables(spark, folder)
+    target = Warehouse(spark, warehouse).start_from(source)
+    with archived_files(source) as files:
+        loaded = load_files(spark, files, target.folder.uri, name=FILE_LINES, rules=rules, allow_empty=True)
+    return target.read(loaded.release - 1), loaded
+
+
+def _described_changes(before: Tables, after: Tables) -> DataFrame:
+    """The described fact with each row's ``action``. Only the numbers of the new employees are looked up."""
+    stored = before.or_empty(FACT).select("emp_id").distinct()
+    new = after[FACT].select("emp_id").join(stored, "emp_id", "anti").withColumn("action", F.lit(INSERT))
+    fact = described_fact(after)
+    return sparse_lookup(fact, new, "emp_id").fillna({"action": UPDATE}).select("emp_id", "action", *fact.columns[1:])
+
+
+def _basis(extract: Extract, rules: LoadRules) -> str:
+    """What saved dimensions were made from. They are used again only on the same basis."""
+    return f"{extract.name} {extract.member_fingerprint()} {rules}"
+
+
 def _has_published(warehouse: Warehouse, run_id: str | None) -> bool:
     return run_id is not None and run_id in warehouse.read().parts(LOAD_REPORT)
 

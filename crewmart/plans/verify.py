@@ -9,6 +9,7 @@ from crewmart.operators.constraints import check_foreign_key, check_primary_key,
 from crewmart.operators.joins import union_all
 from crewmart.plans.dimensions import RowCounts
 from crewmart.plans.members import MEMBER_KEY, pointers, stored_members
+from crewmart.plans.staging import MALFORMED, Extract
 from crewmart.sources.frames import small_frame
 from crewmart.sources.warehouse import LAST_KEYS, Tables, open_tables
 
@@ -30,6 +31,14 @@ class ConstraintError(ValueError):
     """A load would break a constraint or a limit, so it is not published."""
 
 
+class MalformedExtractError(ConstraintError):
+    """An extract has no records or too many malformed lines, as when it was exported in another format."""
+
+    def __init__(self, records: int, malformed: int, limit: int):
+        super().__init__(f"{records} records and {malformed} malformed lines; at least 1 and at most {limit} will do")
+        self.records, self.malformed = records, malformed
+
+
 def count_violations(tables: Tables) -> DataFrame:
     """One row per constraint, with its ``violations`` and the table's ``checked_rows``."""
     fact, members = tables[FACT], stored_members(tables)
@@ -78,6 +87,14 @@ def require_keys_within(tables: Tables, limit: int) -> None:
         raise ConstraintError(f"keys above {limit} are needed for: {', '.join(exhausted)}")
 
 
+def require_well_formed(extract: Extract, limit: int) -> None:
+    """Raise ``MalformedExtractError`` unless an extract has records and at most ``limit`` malformed lines."""
+    is_malformed = F.col("reason").eqNullSafe(MALFORMED)
+    records, malformed = extract.rows.agg(F.count_if(~is_malformed), F.count_if(is_malformed)).first()
+    if not records or malformed > limit:
+        raise MalformedExtractError(records, malformed, limit)
+
+
 def require_few_deleted(employees: RowCounts, max_share: float) -> None:
     """Raise ``ConstraintError`` if more than ``max_share`` of the stored employees would be deleted."""
     stored = employees.matched + employees.deleted

@@ -5,7 +5,7 @@ import pytest
 
 from crewmart.catalog import JOBS
 from crewmart.cli import main
-from tests.support import fact_row, record, rows, write_extract, write_tables
+from tests.support import fact_row, line, record, rows, write_extract, write_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -20,6 +20,16 @@ def test_load_then_query_and_report(tmp_path, capsys):
     assert rows(pyarrow.parquet.read_table(output)) == [(1, "20-29", "Admin Offices", 2, 1.0)]
 
 
+def test_file_in_another_format_is_refused_and_logged(tmp_path, warehouse, capsys):
+    main(["adopt", write_tables(tmp_path / "stored", fact_employee=[fact_row(1)]), warehouse.folder.uri])
+    star = warehouse.read().entries
+    files = write_extract(tmp_path / "in" / "a.txt", [line(record(number)).replace("\t", ",") for number in range(3)])
+    assert main(["load", files, warehouse.folder.uri, "--max-malformed", "10"]) == 1
+    assert "0 records and 3 malformed lines" in capsys.readouterr().err
+    after = warehouse.read()
+    assert after["error_log"].count() == 3 and {name: after.entries[name] for name in star} == star
+
+
 def test_adopt_stage_audit_and_refuse(tmp_path, capsys):
     warehouse, files = str(tmp_path / "warehouse"), write_extract(tmp_path / "in" / "a.txt", [record(1), record("01")])
     main(["adopt", write_tables(tmp_path / "stored", fact_employee=[fact_row(1)]), warehouse])

@@ -143,10 +143,33 @@ def test_key_limit_stops_the_load(loaded, load):
     assert loaded.read().release == 1
 
 
-def test_cut_off_extract_can_be_refused(loaded, load):
+def test_cut_off_extract_can_be_refused_and_completed_under_the_same_run_id(spark, loaded, tmp_path):
+    def load_inbox():
+        rules = LoadRules(max_deleted_share=0.5)
+        return load_files(spark, str(tmp_path / "in"), loaded.folder.uri, run_id="night", rules=rules)
+
+    write_extract(tmp_path / "in" / "a.txt", COMPANY[:2])
     with pytest.raises(ConstraintError, match="4 of 6 stored employees"):
-        load(COMPANY[:2], rules=LoadRules(max_deleted_share=0.5))
+        load_inbox()
     assert loaded.read().release == 1
+    write_extract(tmp_path / "in" / "b.txt", COMPANY[2:])
+    finished = load_inbox()
+    assert content(finished) == content(loaded.read(1)) and rows(finished[QUARANTINE]) == []
+
+
+def test_position_without_a_usable_department_lasts_as_long_as_its_stored_one(load):
+    unplaced = [{**row, "department_desc": None} for row in (*COMPANY[4:], record(7, position_desc="Newcomer"))]
+    positions = load([*COMPANY[:4], *unplaced])["dim_position"]
+    assert rows(positions) == [(1, "Accountant I", 1), (2, "Fitter", 2), (3, "Porter", 2)]
+
+
+def test_first_load_gives_each_code_its_own_key_and_reports_the_rest(spark, tmp_path, caplog):
+    codes = {1: "Active", 3: "Resigned", 4: "Fired", 5: "On leave"}
+    records = [record(code, situation_id=str(code), situation_desc=words) for code, words in codes.items()]
+    tables = load_files(spark, write_extract(tmp_path / "in" / "a.txt", records), None)
+    assert rows(tables["dim_situation"]) == [(1, "Active"), (2, "On leave"), (3, "Resigned"), (4, "Fired")]
+    assert rows(tables[QUARANTINE], "line_no", "reason") == [(5, "unknown_situation")]
+    assert "situation 5 (on leave)" in caplog.text
 
 
 def test_optional_rules(load):
