@@ -1,5 +1,8 @@
 """Rebuilding the star from past extracts, with the keys that loading them one by one would give."""
 
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,46 +10,33 @@ from crewmart.functions.records import check_records
 from crewmart.history.snapshots import effective_records
 from crewmart.model import MEMBER_LOG, SNAPSHOTS
 from crewmart.operators.merge import surviving
-from crewmart.plans.fact import quarantine
 from crewmart.plans.staging import Extract
-from crewmart.plans.star_load import (
-    DEFAULT_RULES,
-    MEMBER_LOG_COLUMNS,
-    LoadRules,
-    load_dimensions,
-    with_situations,
-    write_star,
-)
+from crewmart.plans.star_load import MEMBER_LOG_COLUMNS, PLACED_POSITIONS_ONLY, LoadRules, write_star
 from crewmart.sources.scratch import materialize, scratch_scope
-from crewmart.sources.warehouse import Tables, Warehouse, open_tables
+from crewmart.sources.warehouse import Draft, Tables, Warehouse, open_tables
 
 PROGRESS = "backfilled_to"
 
 
-def backfill(warehouse: Warehouse, snapshots: DataFrame, rules: LoadRules = DEFAULT_RULES) -> Tables:
+def backfill(warehouse: Warehouse, snapshots: DataFrame, rules: LoadRules = PLACED_POSITIONS_ONLY) -> Tables:
     """Load, in date order, the snapshots that are later than the last one finished.
 
-    Progress is saved after each snapshot, so a stopped backfill goes on from there. Each load would
-    replace the whole fact, so only the last one writes it, and that is when the star is published.
+    Each is a full load with its own checks and report, and is published together with its date.
+    So a backfill that stops, or that a snapshot fails, goes on from the last one published.
     """
-    draft = warehouse.draft(f"backfill-from-{warehouse.read().state.get(PROGRESS, 'start')}")
-    if finished := draft.state.get(PROGRESS):
+    if finished := warehouse.read().state.get(PROGRESS):
         snapshots = snapshots.where(F.col("snapshot_date") > F.lit(finished).cast("date"))
     records = effective_records(snapshots).withColumnRenamed("record_id", "row_id")
     staged = materialize(check_records(records), "snapshots", partition_by="snapshot_date")
-    days = sorted(row.snapshot_date for row in staged.select("snapshot_date").distinct().collect())
-    if not days:
-        return warehouse.read()
 
-    *earlier, last = (Extract(str(day), staged.where(F.col("snapshot_date") == day)) for day in days)
-    for extract in earlier:
-        load_dimensions(draft, extract, rules)
-        quarantine(draft, extract, with_situations(extract.rows, draft, rules))
-        draft.state[PROGRESS] = extract.name
-        draft.save()
-    write_star(draft, last, rules)
-    draft.state[PROGRESS] = last.name
-    return draft.publish()
+    def load(day: date, draft: Draft) -> None:
+        write_star(draft, Extract(str(day), staged.where(F.col("snapshot_date") == day)), rules)
+        draft.state[PROGRESS] = str(day)
+
+    for (day,) in sorted(staged.select("snapshot_date").distinct().collect()):
+        with scratch_scope(warehouse.spark):
+            warehouse.update(partial(load, day), f"backfill-{day}")
+    return warehouse.read()
 
 
 def star_load_backfill(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:

@@ -2,18 +2,20 @@
 
 from collections import Counter, defaultdict
 from datetime import date
+from pathlib import Path
 from unittest import mock
 
 import pytest
 
-from crewmart.model import FACT, FACT_COLUMNS, QUARANTINE, STAGING
+from crewmart.model import FACT, FACT_COLUMNS, LOAD_REPORT, MERGE_LOG, QUARANTINE, SNAPSHOTS, STAGING
 from crewmart.plans import backfill
 from crewmart.plans.backfill import star_load_backfill
 from crewmart.plans.dimensions import dim_department_merge, dim_position_merge, dim_situation_merge
 from crewmart.plans.drills import star_load_overlapping_runs, star_load_rerun
 from crewmart.plans.fact import fact_employee_merge
 from crewmart.plans.repair import dim_duplicate_repair
-from crewmart.plans.star_load import described_fact, load_dimensions
+from crewmart.plans.star_load import LoadRules, described_fact, write_star
+from crewmart.plans.verify import ConstraintError
 from crewmart.reports.views import REPORTING_TABLE, star_reporting_table
 from crewmart.sources.warehouse import open_tables
 from crewmart.statements import statement, with_terms
@@ -59,7 +61,11 @@ def test_fact_merge_updates_holds_and_deletes_each_stored_copy(spark, tmp_path,
         hr_staging=staging(*records, record("x")),
         **{f"dim_{name[:-5]}": [(1, text)] for name, text in record().items() if name.endswith("_desc")},
     )
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.rglob("*.parquet"))
     changes = fact_employee_merge(spark, folder, warehouse.folder.uri)
+    assert set(scratch.rglob("*.parquet")) == before
+    assert warehouse.read()[MERGE_LOG].columns == ["emp_id", "action", "stored_rows"]
     expected = [(1, "UPDATE", 2), (2, "HOLD", 2), (3, "DELETE", 0), (4, "UPDATE", 1), (5, "INSERT", 1)]
     assert rows(changes, "emp_id", "action", "rows_after") == expected
     merged = warehouse.read()
@@ -91,9 +97,9 @@ def test_stopped_backfill_goes_on_after_the_last_finished_snapshot(spark, tmp_pa
         started.append(extract.name)
         if len(started) == 2:
             raise OSError
-        load_dimensions(draft, extract, rules)
+        write_star(draft, extract, rules)
 
-    with mock.patch.object(backfill, "load_dimensions", fail_once_in_february):
+    with mock.patch.object(backfill, "write_star", fail_once_in_february):
         with pytest.raises(OSError):
             star_load_backfill(spark, folder, warehouse.folder.uri)
         runs = star_load_backfill(spark, folder, warehouse.folder.uri)
@@ -105,6 +111,18 @@ def test_stopped_backfill_goes_on_after_the_last_finished_snapshot(spark, tmp_pa
     assert rows(star_load_backfill(spark, folder, warehouse.folder.uri)) == rows(runs)
 
 
+def test_backfill_compares_each_snapshot_with_the_one_before(spark, tmp_path, warehouse):
+    listed = {date(2024, 1, 1): (1, 2, 3), date(2024, 2, 1): (1,), date(2024, 3, 1): (1, 2, 3)}
+    sent = [delivery(10 * day.month + number, day, number) for day in listed for number in listed[day]]
+    snapshots = open_tables(spark, write_tables(tmp_path, hr_snapshots=sent))[SNAPSHOTS]
+    with pytest.raises(ConstraintError, match="2 of 3 stored employees"):
+        backfill.backfill(warehouse, snapshots, LoadRules(max_deleted_share=0.5))
+    assert warehouse.read()[FACT].count() == 3
+    reports = backfill.backfill(warehouse, snapshots)[LOAD_REPORT].where(f"table_name = '{FACT}'")
+    expected = [("2024-01-01", 3, 0, 0), ("2024-02-01", 0, 1, 2), ("2024-03-01", 2, 1, 0)]
+    assert rows(reports, "extract", "inserted", "matched", "deleted") == expected
+
+
 def test_overlapping_runs_publish_one_extract_each(spark, folders, warehouse):
     folder = folders["hostile"]
     report = star_load_overlapping_runs(spark, folder, warehouse.folder.uri)
