@@ -30,6 +30,26 @@ def dim_member_discovery(spark: SparkSession, folder: str) -> DataFrame:
     return implied.join(lookup_ids(stored_members(tables)), MEMBER, "left")
 
 
+def lookup_case_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Show which spellings would get another key, or none, if descriptions were matched case-sensitively.
+
+    ``lookup_id`` is the key that a load finds, and ``exact_id`` the one with exactly that spelling.
+    """
+    tables = open_tables(spark, folder)
+    members = stored_members(tables)
+    usable = spellings(tables[STAGING]).where("usable")
+    staged = usable.groupBy(*MEMBER, F.rtrim("text").alias("spelling")).agg(F.expr("sum(row_count) AS row_count"))
+    spelt = members.groupBy("dimension", F.rtrim("member_desc").alias("spelling"))
+    exact = spelt.agg(F.min("member_id").alias("exact_id"))
+    effect = """
+        CASE WHEN lookup_id IS NULL THEN 'new_either_way'
+             WHEN exact_id IS NULL THEN 'match_lost'
+             ELSE if(exact_id = lookup_id, 'same', 'other_member')
+        END AS effect"""
+    compared = staged.join(lookup_ids(members), MEMBER, "left").join(exact, ["dimension", "spelling"], "left")
+    return compared.selectExpr("dimension", "spelling", "row_count", "lookup_id", "exact_id", effect)
+
+
 def dim_spelling_suggestions(spark: SparkSession, folder: str, max_distance: int = 2) -> DataFrame:
     """For each description without a member, suggest the nearest member that it may misspell.
 

@@ -10,12 +10,12 @@ from crewmart.audits import extract as extract_audits
 from crewmart.audits import fact as fact_audits
 from crewmart.history import as_of, changes, links, sketches
 from crewmart.models import bad_hires, projection, reasons, salaries, segments
-from crewmart.plans import backfill, dimensions, drills, fact, repair, staging, star_load, strict_load, verify
+from crewmart.plans import backfill, dimensions, drills, erasure, fact, repair, staging, star_load, strict_load, verify
 from crewmart.reports import pay, retention, views, workforce
 from crewmart.streaming import ingest, monitors, star
 
 MODULES = (
-    staging, dimensions, fact, star_load, strict_load, backfill, drills, repair, verify,
+    staging, dimensions, fact, star_load, strict_load, backfill, drills, repair, erasure, verify,
     extract_audits, dimension_audits, fact_audits,
     views, workforce, retention, pay,
     changes, as_of, links, sketches,

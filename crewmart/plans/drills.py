@@ -2,19 +2,20 @@
 
 import uuid
 from collections.abc import Callable
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewmart.model import FACT, FILE_LINES, LOAD_REPORT, LOOKUP_DIMENSIONS, STAGING
-from crewmart.operators.joins import union_all
+from crewmart.model import FACT, FILE_LINES, LOAD_REPORT, LOOKUP_DIMENSIONS, STAGING, STAR_TABLES
+from crewmart.operators.joins import join_on, union_all
 from crewmart.plans.members import MEMBER_KEY, stored_members, usage
-from crewmart.plans.staging import Extract
-from crewmart.plans.star_load import load_dimensions, load_star, write_star
+from crewmart.plans.staging import Extract, archived_files
+from crewmart.plans.star_load import PLACED_POSITIONS_ONLY, load_dimensions, load_star, write_star
 from crewmart.session import side_by_side
-from crewmart.sources.extract_files import restore_files
+from crewmart.sources.frames import small_frame
 from crewmart.sources.scratch import scratch_scope
-from crewmart.sources.warehouse import Draft, StaleDraftError, Warehouse, open_tables
+from crewmart.sources.warehouse import Draft, StaleDraftError, Tables, Warehouse, open_tables
 
 COUNTS = ("table_name", "inserted", "matched", "deleted", "rows_after")
 
@@ -29,7 +30,7 @@ def star_load_rerun(spark: SparkSession, folder: str, warehouse: str | None = No
 
     def run(number: int, extract: Extract) -> DataFrame:
         run_id = uuid.uuid4().hex
-        report = load_star(target, extract, run_id).read_parts(LOAD_REPORT, [run_id])
+        report = load_star(target, extract, run_id, PLACED_POSITIONS_ONLY).read_parts(LOAD_REPORT, [run_id])
         return report.select(F.lit(number).alias("run"), *COUNTS)
 
     with scratch_scope(spark):
@@ -48,13 +49,13 @@ def star_load_restart(spark: SparkSession, folder: str, warehouse: str | None =
 
     with scratch_scope(spark):
         stopped = target.draft(run_id)
-        load_dimensions(stopped, Extract.from_records(source[STAGING], STAGING))
+        load_dimensions(stopped, Extract.from_records(source[STAGING], STAGING), PLACED_POSITIONS_ONLY)
         stopped.save()
 
     # The second start shares only the warehouse folder and the run id with the first.
     with scratch_scope(spark):
         reopened = Warehouse(spark, target.folder.uri)
-        loaded = load_star(reopened, Extract.from_records(source[STAGING], STAGING), run_id)
+        loaded = load_star(reopened, Extract.from_records(source[STAGING], STAGING), run_id, PLACED_POSITIONS_ONLY)
 
     before = stored_members(target.read(stopped.release), LOOKUP_DIMENSIONS)
     return (
@@ -65,6 +66,36 @@ def star_load_restart(spark: SparkSession, folder: str, warehouse: str | None =
     )
 
 
+def star_load_rollback(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Load the staged extract, undo that, load the archived one, and describe the star after each step.
+
+    There is one row per phase and table. Rows are new if the original table lacks their id. The first
+    and last of those ids show that the undone load's keys are not given out again.
+    """
+    source = open_tables(spark, folder)
+    target = Warehouse(spark, warehouse).start_from(source)
+    original = target.read()
+    with scratch_scope(spark):
+        phases = {"bad": load_star(target, Extract.from_records(source[STAGING], STAGING))}
+        phases["restored"] = Warehouse(spark, target.folder.uri).roll_back(original.release)
+        phases["reloaded"] = load_star(target, Extract.from_lines(source[FILE_LINES], FILE_LINES))
+
+    def ids(tables: Tables) -> DataFrame:
+        members = stored_members(tables).selectExpr("'dim_' || dimension AS table_name", "member_id AS id")
+        return members.union(tables[FACT].select(F.lit(FACT), "emp_id")).groupBy("table_name", "id").count()
+
+    found = union_all(ids(tables).withColumn("phase", F.lit(phase)) for phase, tables in phases.items())
+    marked = join_on(found, ids(original).toDF("table_name", "id", "old"), ["table_name", "id"], "left", null_safe=True)
+    declared = small_frame(spark, list(product(phases, STAR_TABLES)), {"phase": "string", "table_name": "string"})
+    by_table = union_all([marked, declared]).groupBy(*declared.columns)
+    return by_table.agg(
+        F.expr("coalesce(sum(count), 0) AS row_count"),
+        F.expr("coalesce(sum(count) FILTER (WHERE old IS NULL), 0) AS new_rows"),
+        F.expr("min(id) FILTER (WHERE old IS NULL) AS first_new_id"),
+        F.expr("max(id) FILTER (WHERE old IS NULL) AS last_new_id"),
+    )
+
+
 def star_load_overlapping_runs(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Start loads of the staged extract and of the later archived files at once, and report both.
 
@@ -88,10 +119,10 @@ def star_load_overlapping_runs(spark: SparkSession, folder: str, warehouse: str
         report = tables.read_parts(LOAD_REPORT, [draft.run_id])
         return report.select("release", "extract", F.lit(merged_again).alias("merged_again"), *COUNTS)
 
-    with scratch_scope(spark):
+    with archived_files(source) as files:
         runs = side_by_side(
             spark,
             lambda: prepare(lambda: Extract.from_records(source[STAGING], STAGING)),
-            lambda: prepare(lambda: Extract.from_files(spark, restore_files(source[FILE_LINES]), FILE_LINES)),
+            lambda: prepare(lambda: Extract.from_files(spark, files, FILE_LINES, allow_empty=True)),
         )
         return union_all([publish(*run) for run in runs])

@@ -11,7 +11,7 @@ import pyarrow
 import pyarrow.parquet
 from pyspark.sql import DataFrame, SparkSession
 
-from crewmart.model import FIELDS, NO_DATE, SCHEMAS
+from crewmart.model import DIMENSIONS, FIELDS, NO_DATE, SCHEMAS
 from crewmart.operators.joins import BROADCAST_BYTES_SETTING
 
 ARROW_TYPES = {
@@ -64,6 +64,9 @@ FACT_ROW = {
     "retention_days": -42007,
 }
 
+# Dimension tables in which everything about that employee has key 1.
+MEMBERS = {each.table: [(1, RECORD[each.description])] for each in DIMENSIONS} | {"dim_position": [(1, "Clerk", 1)]}
+
 
 def record(emp_id: int | str | None = 1001, **changes: str | None) -> dict:
     return {**RECORD, "emp_id": None if emp_id is None else str(emp_id), **changes}
@@ -86,6 +89,12 @@ def line(fields: Mapping[str, str | None]) -> str:
     return "\t".join(fields[name] or "" for name in FIELDS)
 
 
+def archive(*rows: dict | str) -> list[tuple]:
+    """A header and records or raw lines as the archived lines of one file."""
+    lines = ["header", *(row if isinstance(row, str) else line(row) for row in rows)]
+    return [(number, "a.txt", number, text) for number, text in enumerate(lines, 1)]
+
+
 def write_extract(path: Path, rows: Iterable[dict | str], encoding: str = "utf-8", line_end: str = "\n") -> str:
     """Write a header and records or raw lines as a file, and return its folder."""
     lines = ["\t".join(FIELDS), *(row if isinstance(row, str) else line(row) for row in rows)]
