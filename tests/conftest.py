@@ -27,6 +27,8 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory) -> dict[str, str]:
     """The table folders to test on, by name."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     given = Path(os.environ["TEST_DATA_DIR"])
     return {
         **{name: str(given / name) for name in ("sf0.001", "sf0.01", "sf0.1")},
