@@ -18,7 +18,7 @@ from crewmart.llm.documents import valid_text, with_fields
 from crewmart.llm.kernels.arrays import offsets_of
 from crewmart.llm.kernels.piece_lattice import Segmenter
 from crewmart.llm.kernels.piece_model import SPACE_MARK, PieceModel
-from crewmart.llm.kernels.texts import CHUNK_BYTES, Texts, weighed_slices
+from crewmart.llm.kernels.texts import CHUNK_BYTES, Texts, chunk_slices, weighed_slices
 from crewmart.llm.tasks import apply_to_texts, share
 
 # Words repeat more within a larger batch.
@@ -50,12 +50,12 @@ def decode_pieces(rows: DataFrame, model: PieceModel, ids_col: str = "piece_ids"
     A null list gives null. Control pieces give nothing, null or foreign ids give the model's mark for
     unknown text, and byte pieces that form no character give U+FFFD.
     """
-    shared = share(rows.sparkSession, model)
+    shared = share(rows.sparkSession, (pa.array(model.surfaces), model.unknown))
 
     @F.arrow_udf("binary")
     def spell(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        own_model = shared()
-        return (_spell(column, own_model) for column in columns)
+        surfaces, unknown = shared()
+        return (_spell(column, surfaces, unknown) for column in columns)
 
     text = F.make_valid_utf8(spell(F.col(ids_col).cast("array<bigint>")).cast("string"))
     return rows.withColumn("decoded", F.regexp_replace(text, r"\A ", "") if model.dummy_prefix else text)
@@ -69,38 +69,44 @@ def _normalized(text: Column, model: PieceModel) -> Column:
     return F.when(text == "", "").otherwise(F.concat(F.lit(" "), text)) if model.dummy_prefix else text
 
 
-def _spell(ids: pa.ListArray, model: PieceModel) -> pa.Array:
+def _spell(ids: pa.ListArray, surfaces: pa.Array, unknown: int) -> pa.Array:
     """The bytes that each list of ids stands for."""
-    flat = ids.values.fill_null(model.unknown).to_numpy()
-    known = np.where((flat >= 0) & (flat < len(model.surfaces)), flat, model.unknown)
-    pieces = pa.ListArray.from_arrays(ids.offsets.to_numpy(), pa.array(model.surfaces).take(known), mask=ids.is_null())
-    return pc.binary_join(pieces, b"")
+    flat = ids.values.fill_null(unknown).to_numpy()
+    pieces = surfaces.take(np.where((flat >= 0) & (flat < len(surfaces)), flat, unknown))
+    return pc.binary_join(pa.ListArray.from_arrays(ids.offsets.to_numpy(), pieces, mask=ids.is_null()), b"")
 
 
 class _BatchEncoder:
     def __init__(self, model: PieceModel):
-        self.model = model
+        self.surfaces, self.unknown = pa.array(model.surfaces), model.unknown
         self.segmenter = Segmenter(model)
         self.pieces_span_words = any(re.search(b"[^ ] ", model.surfaces[piece]) for piece in model.matchable)
 
     def __call__(self, column: pa.Array) -> dict:
-        texts = Texts.of(column)
-        words = self._words(texts)
-        coded = words.to_arrow().dictionary_encode()
-        by_word = self._segment(coded.dictionary).take(coded.indices)
-        offsets = by_word.offsets.to_numpy()[np.searchsorted(words.offsets, texts.offsets)]
-        ids = pa.ListArray.from_arrays(offsets, by_word.values)
-        lossless = pc.equal(_spell(ids, self.model), column.cast(pa.binary()))
-        return {"piece_ids": ids, "n_pieces": np.diff(offsets).astype(np.int64), "lossless": lossless}
-
-    def _words(self, texts: Texts) -> Texts:
-        """The texts cut before each run of spaces, unless a piece could reach across such a cut."""
+        """The whole batch shares one list of distinct words. All other work is done chunk by chunk."""
+        chunks = [column[part] for part in chunk_slices(column)]
+        words, first_words = zip(*(self._words(Texts.of(chunk)) for chunk in chunks))
+        coded = pa.chunked_array(words).dictionary_encode().combine_chunks()
+        segmented, done = self._segment(coded.dictionary), 0
+        ids, lossless = [], []
+        for chunk, firsts in zip(chunks, first_words):
+            by_word = segmented.take(coded.indices[done : done + firsts[-1]])
+            ids.append(pa.ListArray.from_arrays(by_word.offsets.take(firsts), by_word.values))
+            lossless.append(pc.equal(_spell(ids[-1], self.surfaces, self.unknown), chunk.cast(pa.binary())))
+            done += firsts[-1]
+        piece_ids = pa.concat_arrays(ids)
+        counts = piece_ids.value_lengths().cast(pa.int64())
+        return {"piece_ids": piece_ids, "n_pieces": counts, "lossless": pa.concat_arrays(lossless)}
+
+    def _words(self, texts: Texts) -> tuple[pa.Array, np.ndarray]:
+        """The texts cut before each run of spaces, unless a piece could reach across, and where each text begins."""
         opens = np.zeros(len(texts.data) + 1, bool)
         if not self.pieces_span_words:
             spaces = texts.data == ord(" ")
             opens[1:-1] = spaces[1:] > spaces[:-1]
         opens[texts.offsets] = True
-        return Texts(texts.data, np.flatnonzero(opens))
+        cuts = np.flatnonzero(opens)
+        return Texts(texts.data, cuts).to_arrow().cast(pa.binary()), np.searchsorted(cuts, texts.offsets)
 
     def _segment(self, words: pa.Array) -> pa.ListArray:
         parts = weighed_slices(pc.binary_length(words).to_numpy(), CHUNK_BYTES)
