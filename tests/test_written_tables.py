@@ -103,7 +103,7 @@ def test_stopped_backfill_goes_on_after_the_last_finished_snapshot(spark, tmp_pa
         with pytest.raises(OSError):
             star_load_backfill(spark, folder, warehouse.folder.uri)
         runs = star_load_backfill(spark, folder, warehouse.folder.uri)
-    assert started == ["2024-01-01", "2024-02-01", "2024-02-01"]
+    assert started == ["2024-01-01", "2024-02-01", "2024-02-01", "2024-03-01"]
     departments = rows(runs.where("dimension = 'department'"), "member_id", "member", "is_current")
     assert departments == [(1, "a", False), (2, "b", False), (3, "a", True)]
     assert rows(warehouse.read()[FACT], "emp_id", "department_id") == [(1, 3)]
