@@ -41,13 +41,19 @@ def apply_to_texts(
     """A struct of the columns that ``work`` makes of each chunk of texts. ``work`` and its model are broadcast."""
     shared = share(spark, work)
 
-    @F.arrow_udf(schema)
-    def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def results(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = shared()
         for column in columns:
             for part in chunk_slices(column, chunk_bytes):
                 yield pa.record_batch(compute(column[part])).to_struct_array()
 
+    @F.arrow_udf(schema)
+    def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from results(columns)
+        # The process lives on for other jobs, and its allocators would hold on to this task's peak.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
     # Otherwise Spark would run it once more for each filter on the result.
     return run.asNondeterministic()(text)
 
