@@ -5,6 +5,11 @@ holds the side tables. All stages but the last return the columns that they were
 rows are treated as each operator states, and no documents give no rows.
 """
 
+import argparse
+import posixpath
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +19,10 @@ from crewmart.llm.near_dedup import Similarity, drop_near_duplicates
 from crewmart.llm.queries import default_piece_model, read_table
 from crewmart.llm.sentence_pieces import encode_pieces, load_piece_model
 from crewmart.llm.substring_dedup import remove_repeated_strings
-from crewmart.sources.scratch import materialize
+from crewmart.operators.joins import union_all
+from crewmart.session import build_session
+from crewmart.sources.scratch import materialize_result, release_shuffles, scratch_scope
+from crewmart.sources.warehouse import Draft, Tables, Warehouse
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -65,13 +73,70 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read by the next."""
+    """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read by the next.
+
+    A result is removed as soon as the next one is written, so the shared folder never holds more than two.
+    """
+
+    def through(stages: Sequence[tuple]) -> DataFrame:
+        if not stages:
+            return read_table(spark, folder, "documents")
+        *earlier, (name, stage) = stages
+        return materialize_result(spark, lambda: stage(spark, through(earlier), folder), name)
+
+    return through(STAGES)
+
+
+def publish(spark: SparkSession, folder: str, warehouse: str) -> Tables:
+    """Apply the stages like ``run``, but keep each result in a warehouse, as a table named after its stage.
+
+    Started again, it goes on after the last stage that was published from the same documents, benchmark and
+    tokenizer. If the name, size or time of any of their files has changed, all stages run again.
+    """
+    target, basis = Warehouse(spark, warehouse), _input_fingerprint(spark, folder)
+
+    def store(name: str, result: DataFrame, draft: Draft) -> None:
+        draft.replace(name, result)
+        draft.state[f"basis_of_{name}"] = basis
+
     docs = read_table(spark, folder, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, folder), name)
-    return docs
+        if target.read().state.get(f"basis_of_{name}") != basis:
+            with scratch_scope(spark):
+                target.update(partial(store, name, stage(spark, docs, folder)))
+            release_shuffles(spark)
+        docs = target.read()[name]
+    return target.read()
+
+
+def stage_yields(docs: DataFrame, published: Tables) -> DataFrame:
+    """The ``documents`` and ``text_bytes`` that went in (step 0) and that are left after each published stage."""
+    steps = [("input", docs), *((name, published[name]) for name, _ in STAGES)]
+    totals = ("count(*) AS documents", "coalesce(sum(octet_length(text)), 0) AS text_bytes")
+    counted = (rows.selectExpr(f"{n} AS step", f"'{name}' AS stage", *totals) for n, (name, rows) in enumerate(steps))
+    return union_all(counted).orderBy("step")
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Clean and tokenize a corpus, and show what each stage has left.")
+    parser.add_argument("folder", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("warehouse", help="receives a table per stage; name it again to resume")
+    options, spark = parser.parse_args(arguments), build_session()
+    published = publish(spark, options.folder, options.warehouse)
+    stage_yields(read_table(spark, options.folder, "documents"), published).show(truncate=False)
+
+
+def _input_fingerprint(spark: SparkSession, folder: str) -> int:
+    """An order-free hash of the input files' names, sizes and times. Their content is not read."""
+    paths = [*(posixpath.join(folder, f"{name}.parquet") for name in ("documents", "benchmark")), default_piece_model()]
+    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    return files.select(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
     """The id and text beside the whole ``row``, in which no operator's result can replace a column."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    main()

@@ -1,3 +1,8 @@
+from pathlib import Path
+from urllib.parse import urlparse
+
+import pytest
+
 import corpus_pipeline
 from crewmart.sources.scratch import materialize
 from tests.llm.corpora import edited, frame, prose
@@ -33,3 +38,69 @@ def test_no_documents(spark, tmp_path):
         frame(spark, [], schema).write.parquet(str(tmp_path / f"{name}.parquet"))
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.collect() == [] and "piece_ids" in result.columns
+
+
+class StandInStages:
+    """Three stages that drop one id each, note the files that they were given, and can be made to fail."""
+
+    def __init__(self):
+        self.inputs, self.failing = [], None
+        self.stages = [(name, self._stage(name, number)) for number, name in enumerate(("first", "second", "third"))]
+
+    def started(self) -> list[str]:
+        """The stages that have run since this was last asked."""
+        names, self.inputs = [name for name, _ in self.inputs], []
+        return names
+
+    def _stage(self, name: str, dropped: int):
+        def stage(spark, docs, folder):
+            if name == self.failing:
+                raise RuntimeError("stopped")
+            self.inputs.append((name, [Path(urlparse(uri).path) for uri in docs.inputFiles()]))
+            return docs.where(f"doc_id <> {dropped}")
+
+        return stage
+
+
+@pytest.fixture
+def stand_ins(spark, tmp_path, monkeypatch) -> StandInStages:
+    frame(spark, [(number, "né") for number in range(5)]).write.parquet(str(tmp_path / "documents.parquet"))
+    frame(spark, [], ITEMS).write.parquet(str(tmp_path / "benchmark.parquet"))
+    made = StandInStages()
+    monkeypatch.setattr(corpus_pipeline, "STAGES", made.stages)
+    return made
+
+
+def test_results_between_stages_are_removed_and_the_input_stays(spark, tmp_path, stand_ins):
+    assert sorted(row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()) == [3, 4]
+    assert [{file.exists() for file in files} for _, files in stand_ins.inputs] == [{True}, {False}, {False}]
+
+
+def test_publishing_resumes_only_on_the_same_input(spark, tmp_path, stand_ins):
+    def published_ids() -> list[int]:
+        tables = corpus_pipeline.publish(spark, str(tmp_path), str(tmp_path / "out"))
+        return sorted(row.doc_id for row in tables["third"].collect())
+
+    stand_ins.failing = "third"
+    with pytest.raises(RuntimeError, match="stopped"):
+        published_ids()
+    assert stand_ins.started() == ["first", "second"]
+
+    stand_ins.failing = None
+    assert (published_ids(), stand_ins.started()) == ([3, 4], ["third"])
+    assert (published_ids(), stand_ins.started()) == ([3, 4], [])
+
+    frame(spark, [(9, "more")]).write.parquet(str(tmp_path / "documents.parquet"), mode="append")
+    assert (published_ids(), stand_ins.started()) == ([3, 4, 9], ["first", "second", "third"])
+
+
+def test_command_shows_what_each_stage_has_left(tmp_path, stand_ins, capsys):
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "out")])
+    shown = [line.replace("|", " ").split() for line in capsys.readouterr().out.splitlines() if "|" in line]
+    assert shown == [
+        ["step", "stage", "documents", "text_bytes"],
+        ["0", "input", "5", "15"],
+        ["1", "first", "4", "12"],
+        ["2", "second", "3", "9"],
+        ["3", "third", "2", "6"],
+    ]
