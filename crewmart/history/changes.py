@@ -9,7 +9,7 @@ from crewmart.history.snapshots import career, effective_rows, timeline
 from crewmart.model import SNAPSHOTS
 from crewmart.operators.joins import join_on, lookup
 from crewmart.operators.quantiles import quantile, rank_values
-from crewmart.sources.scratch import materialize
+from crewmart.sources.scratch import materialize, scratch_scope
 from crewmart.sources.warehouse import Warehouse, open_tables
 
 HISTORY_TABLE = "employee_history"
@@ -68,8 +68,9 @@ def versions(snapshots: DataFrame, *tracked: Column | str) -> DataFrame:
 
 def employee_version_history(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Keep what loads overwrite: publish and return dated versions of each employee's job, pay and status."""
-    history = versions(open_tables(spark, folder)[SNAPSHOTS], *job_and_pay())
-    return Warehouse(spark, warehouse).replace(HISTORY_TABLE, history)
+    target = Warehouse(spark, warehouse)
+    with scratch_scope(spark):
+        return target.replace(HISTORY_TABLE, versions(open_tables(spark, folder)[SNAPSHOTS], *job_and_pay()))
 
 
 def department_transfers(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from crewmart.functions.records import value
 from crewmart.operators.duplicates import latest
+from crewmart.sources.scratch import materialize
 
 # A correction replaces what was received before it. The record id settles ties.
 ARRIVAL = ["received_at", "record_id"]
@@ -26,9 +27,9 @@ def effective_records(snapshots: DataFrame) -> DataFrame:
     return latest(numbered, ["number", "snapshot_date"], ARRIVAL).drop("number")
 
 
-def calendar(snapshots: DataFrame) -> DataFrame:
+def calendar(effective: DataFrame) -> DataFrame:
     """Each ``snapshot_date`` with its ``previous_date`` and ``next_date``. At most one row per day."""
-    days = numbered_rows(snapshots).select("snapshot_date").distinct()
+    days = effective.select("snapshot_date").distinct()
     ordered = days.agg(F.expr("sort_array(collect_list(snapshot_date)) AS days"))
     return ordered.selectExpr("days", "posexplode(days) AS (place, snapshot_date)").selectExpr(
         "snapshot_date", "get(days, place - 1) AS previous_date", "get(days, place + 1) AS next_date"
@@ -47,9 +48,10 @@ def timeline(snapshots: DataFrame, *columns: Column | str) -> DataFrame:
     extracts directly before and after, and null if the employee is not listed there.
     """
     rows = effective_rows(snapshots, *columns)
-    packed = rows.select("emp_id", "snapshot_date", F.struct(*rows.columns[2:]).alias("now"))
+    # Stored, so that the deliveries are parsed once and the calendar reads nothing but a column of dates.
+    packed = materialize(rows.select("emp_id", "snapshot_date", F.struct(*rows.columns[2:]).alias("now")), "effective")
     # The calendar has one row per extract, however large the workforce is.
-    dated = packed.join(F.broadcast(calendar(snapshots)), "snapshot_date")
+    dated = packed.join(F.broadcast(calendar(packed)), "snapshot_date")
 
     def neighbour(offset: int, expected_date: str) -> Column:
         adjacent = F.lead("snapshot_date", offset).over(career()) == F.col(expected_date)

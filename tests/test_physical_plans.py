@@ -6,6 +6,7 @@ from unittest import mock
 import pytest
 
 from crewmart.catalog import JOBS
+from crewmart.history import snapshots
 from crewmart.model import FACT
 from crewmart.operators import joins
 from crewmart.plans.fact import refuse_repeats
@@ -56,6 +57,13 @@ def test_with_too_many_repeats_to_broadcast_only_their_candidates_are_shuffled(s
     assert dict(screened.groupBy("reason").count().collect()) == {None: 19_800, "repeated_emp_id": 200}
 
 
+def test_timeline_scans_the_deliveries_once(plan):
+    with mock.patch.object(snapshots, "materialize", wraps=snapshots.materialize) as stored:
+        text = plan("snapshot_change_counts")
+    assert [plan_of(call.args[0]).count("hr_snapshots.parquet") for call in stored.call_args_list] == [1]
+    assert "hr_snapshots.parquet" not in text and "ReadSchema: struct<snapshot_date:date>" in text
+
+
 def test_filters_and_columns_reach_the_scan(plan):
     text = plan("headcount_by_age_group")
     assert "EqualTo(termination_date,1900-01-01)" in text
