@@ -127,7 +127,7 @@ def _verified(candidates: DataFrame, sketches: DataFrame, width: int) -> DataFra
     """Count the shingles that each candidate pair shares. A document is shingled once for all its items."""
     stored = materialize(candidates.select("key", "items", _words().alias("words")), "candidate-words")
     held = stored.select("key", F.explode(_shingles(width)).alias("shingle"))
-    pairs = stored.select("key", F.explode("items").alias("item")).join(sketches, "item")
+    pairs = lookup(stored.select("key", F.explode("items").alias("item")), sketches.drop("sketch"), ["item"], "inner")
     pair = ["key", "item", "item_id", "needed", "size"]
     sought = pairs.withColumn("size", F.size("shingles")).select(*pair, F.explode("shingles").alias("shingle"))
     shared = sought.join(held, ["key", "shingle"], "semi").groupBy(*pair).count()
