@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from crewmart.llm.kernels.texts import CHUNK_BYTES, chunk_slices
 
-# The most partial results that meet in one place.
-FAN_IN = 32
+# The most partial sums that meet in one place. Each may have megabytes.
+VECTOR_FAN_IN = 8
 
 Shared = TypeVar("Shared")
 Chunks = Iterator[pa.RecordBatch]
@@ -59,19 +59,25 @@ def apply_to_texts(
 
 
 def sum_over_partitions(rows: DataFrame, work: Callable[[Chunks], np.ndarray], size: int) -> np.ndarray:
-    """Add up the vectors of ``size`` numbers that ``work`` makes of each partition, in a tree."""
+    """Add up the vectors of ``size`` numbers that ``work`` makes of each partition, in a tree.
+
+    Neighbouring partitions are added in their order, so the rounding is the same whichever task finishes first.
+    """
 
     def packed(vector: np.ndarray) -> dict:
         return {"vector": [vector.astype(np.float64).tobytes()]}
 
-    def total(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
-        return sum((np.frombuffer(part.as_py()) for batch in batches for part in batch["vector"]), np.zeros(size))
+    def total(parts: pa.Table) -> np.ndarray:
+        return sum((np.frombuffer(part.as_py()) for part in parts.sort_by("place")["vector"]), np.zeros(size))
+
+    def merge(parts: pa.Table) -> pa.Table:
+        return pa.table({**packed(total(parts)), "place": parts["parent"][:1]})
 
     partial = map_chunks(rows, lambda chunks: [packed(work(chunks))], "vector binary")
+    partial = partial.withColumn("place", F.spark_partition_id())
     width = rows.rdd.getNumPartitions()
-    while width > FAN_IN:
-        width = math.ceil(width / FAN_IN)
-        partial = partial.repartition(width).mapInArrow(
-            lambda batches: iter([pa.record_batch(packed(total(batches)))]), "vector binary"
-        )
-    return total(partial.toArrow().to_batches())
+    while width > VECTOR_FAN_IN:
+        width = math.ceil(width / VECTOR_FAN_IN)
+        siblings = partial.withColumn("parent", F.expr(f"place DIV {VECTOR_FAN_IN}")).groupBy("parent")
+        partial = siblings.applyInArrow(merge, "vector binary, place bigint")
+    return total(partial.toArrow())

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from crewmart.llm.kernels.arrays import offsets_of
-from crewmart.llm.tasks import FAN_IN
 from crewmart.sources.scratch import materialize
 
 # A task holds this many scores at a time.
 STRIP_SCORES = 1 << 20
 
+# The most lists of one query that a merge takes.
+FAN_IN = 32
+
 LARGEST_SCORE = 2**63 - 1
 
 

@@ -8,7 +8,7 @@ import pytest
 
 from crewmart.llm.lm_scoring import score_documents, train_language_model
 from crewmart.llm.queries import language_model_scores, read_table
-from crewmart.llm.tasks import FAN_IN, sum_over_partitions
+from crewmart.llm.tasks import VECTOR_FAN_IN, sum_over_partitions
 from tests.llm.corpora import collected, frame, odd_rows, prose, spaced_words
 
 
@@ -65,5 +65,5 @@ def test_job_beats_the_word_counts_on_held_out_documents(spark, folders):
 
 
 def test_partial_vectors_are_summed_in_a_tree(spark):
-    rows = spark.range(0, 500, numPartitions=FAN_IN + 1).selectExpr("string(id) AS text")
+    rows = spark.range(0, 500, numPartitions=4 * VECTOR_FAN_IN + 1).selectExpr("string(id) AS text")
     assert sum_over_partitions(rows, lambda chunks: np.array([sum(map(len, chunks)), 1]), 2).tolist() == [500, 33]
