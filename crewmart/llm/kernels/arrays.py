@@ -65,6 +65,18 @@ def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[firsts], np.diff(firsts, append=len(ordered))
 
 
+def leftmost_longest(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Which spans a scan from the left takes, if it takes the longest at each place and goes on after it."""
+    order = np.lexsort((-stops, starts))
+    following = np.append(np.searchsorted(starts[order], stops[order]), len(order))
+    taken = np.arange(len(following)) == 0
+    # Each pass doubles the part of the scan that is known.
+    while not taken[-1]:
+        taken[following[taken]] = True
+        following = following[following]
+    return order[taken[:-1]]
+
+
 @dataclass(frozen=True)
 class SparseRows:
     """Sparse vectors laid end to end: row ``i`` has ``lengths[i]`` columns, each with a value."""

@@ -5,7 +5,7 @@ from itertools import pairwise
 
 import numpy as np
 
-from crewmart.llm.kernels.arrays import GOLDEN, offsets_of, ranges
+from crewmart.llm.kernels.arrays import GOLDEN, leftmost_longest, offsets_of, ranges
 from crewmart.llm.kernels.piece_model import BPE, PieceModel
 from crewmart.llm.kernels.suffixes import rows_before, sort_with_order, suffix_array
 from crewmart.llm.kernels.texts import SEPARATOR, Texts
@@ -19,7 +19,8 @@ class Segmenter:
     def __init__(self, model: PieceModel):
         self.model = model
         self.merges = MergeOrder(model) if model.algorithm == BPE else None
-        self.pieces = self.merges.reachable if self.merges else model.matchable
+        self.user_defined = np.array(list(model.user_defined), np.int64)
+        self.pieces = np.append(self.merges.reachable if self.merges else model.matchable, self.user_defined)
         surfaces = [model.surfaces[piece] for piece in self.pieces]
         # A piece that stands in for an unknown byte covers just that byte.
         self.sizes = np.ones(len(model.surfaces), np.int64)
@@ -31,6 +32,8 @@ class Segmenter:
         """The piece ids of all words, laid end to end, and how many each word has."""
         text = words.terminated()
         starts, pieces = self._occurrences(text.data)
+        if self.merges and len(self.user_defined):
+            starts, pieces = self._isolate_user_defined(starts, pieces, len(text.data))
         blocks = _block_bounds(starts, starts + self.sizes[pieces], len(text.data))
         arriving = self._relax(text.data, starts, pieces, blocks)
         ends = self._trace_back(arriving, blocks)
@@ -46,6 +49,15 @@ class Segmenter:
         first, stop = rows_before(data, suffixes, self.bounds).reshape(2, -1)
         return suffixes[ranges(first, stop - first)], np.repeat(self.pieces, stop - first)
 
+    def _isolate_user_defined(self, starts: np.ndarray, pieces: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """BPE sets user-defined pieces aside before it merges, so all edges that reach into one of them go."""
+        ends = starts + self.sizes[pieces]
+        fixed = np.flatnonzero(np.isin(pieces, self.user_defined))
+        fixed = fixed[leftmost_longest(starts[fixed], ends[fixed])]
+        covered_before = offsets_of(np.bincount(ranges(starts[fixed], ends[fixed] - starts[fixed]), minlength=size))
+        kept = np.append(fixed, np.flatnonzero(covered_before[starts] == covered_before[ends]))
+        return starts[kept], pieces[kept]
+
     def _relax(self, data: np.ndarray, starts: np.ndarray, pieces: np.ndarray, blocks: np.ndarray) -> np.ndarray:
         """The last piece of the best path to each position.
 

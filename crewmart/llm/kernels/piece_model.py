@@ -13,9 +13,12 @@ PIECES, TRAINER, NORMALIZER = 1, 2, 3
 PIECE_TEXT, PIECE_SCORE, PIECE_KIND = 1, 2, 3
 ALGORITHM, SPACE_AS_SUFFIX, UNKNOWN_SURFACE = 3, 24, 44
 CHARACTER_MAP, DUMMY_PREFIX, SQUEEZE_SPACES, ESCAPE_SPACES = 2, 3, 4, 5
-NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
+NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE = 1, 2, 3, 4, 6
 UNIGRAM, BPE = 1, 2
 
+# A unigram model takes a user-defined piece as all but certain.
+USER_DEFINED_SCORE = -0.1
+
 
 @dataclass(frozen=True)
 class PieceModel:
@@ -23,14 +26,17 @@ class PieceModel:
 
     ``surfaces`` holds the bytes that each id decodes to, with plain spaces. ``matchable`` lists the ids
     that are looked for in text. ``fallback`` gives the id for each byte that no piece covers.
+    ``user_defined`` has, by id and as written, the pieces that are looked for too but never rewritten or merged.
     """
 
     algorithm: int
     surfaces: list[bytes]
     scores: np.ndarray
     matchable: np.ndarray
+    user_defined: dict[int, bytes]
     fallback: np.ndarray
     unknown: int
+    character_map: bytes
     dummy_prefix: bool
     squeeze_spaces: bool
 
@@ -44,7 +50,8 @@ class PieceModel:
             for part in (TRAINER, NORMALIZER)
         )
         kinds = np.array([piece.get(PIECE_KIND, NORMAL) for piece in pieces])
-        _refuse_unsupported(kinds, trainer, normalizer)
+        user_defined = {piece: pieces[piece][PIECE_TEXT] for piece in np.flatnonzero(kinds == USER_DEFINED).tolist()}
+        _refuse_unsupported(kinds, user_defined, trainer, normalizer)
 
         unknown_surface = trainer.get(UNKNOWN_SURFACE, " ⁇ ".encode())
         surfaces = [_surface(piece[PIECE_TEXT], kind, unknown_surface) for piece, kind in zip(pieces, kinds)]
@@ -52,24 +59,27 @@ class PieceModel:
         fallback = np.full(256, unknown, np.int32)
         for piece in np.flatnonzero(kinds == BYTE):
             fallback[surfaces[piece][0]] = piece
+        scores = [struct.unpack("<f", piece.get(PIECE_SCORE, bytes(4)))[0] for piece in pieces]
         return cls(
             algorithm=trainer.get(ALGORITHM, UNIGRAM),
             surfaces=surfaces,
-            scores=np.array([struct.unpack("<f", piece.get(PIECE_SCORE, bytes(4)))[0] for piece in pieces]),
+            scores=np.where(kinds == USER_DEFINED, USER_DEFINED_SCORE, scores),
             matchable=np.flatnonzero(kinds == NORMAL),
+            user_defined=user_defined,
             fallback=fallback,
             unknown=unknown,
+            character_map=normalizer.get(CHARACTER_MAP, b""),
             dummy_prefix=bool(normalizer.get(DUMMY_PREFIX, True)),
             squeeze_spaces=bool(normalizer.get(SQUEEZE_SPACES, True)),
         )
 
 
-def _refuse_unsupported(kinds: np.ndarray, trainer: dict, normalizer: dict) -> None:
+def _refuse_unsupported(kinds: np.ndarray, user_defined: dict[int, bytes], trainer: dict, normalizer: dict) -> None:
     unsupported = {
         "no piece for unknown text": UNKNOWN not in kinds,
         "an algorithm other than BPE and unigram": trainer.get(ALGORITHM, UNIGRAM) not in (UNIGRAM, BPE),
-        "user-defined or unused pieces": not np.isin(kinds, (NORMAL, UNKNOWN, CONTROL, BYTE)).all(),
-        "a character normalization map": normalizer.get(CHARACTER_MAP),
+        "pieces marked as unused": not np.isin(kinds, (NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE)).all(),
+        "a user-defined piece with a plain space": any(b" " in text for text in user_defined.values()),
         "unescaped spaces": not normalizer.get(ESCAPE_SPACES, True),
         "spaces as suffixes": trainer.get(SPACE_AS_SUFFIX),
     }
@@ -78,7 +88,7 @@ def _refuse_unsupported(kinds: np.ndarray, trainer: dict, normalizer: dict) -> N
 
 
 def _surface(text: bytes, kind: int, unknown_surface: bytes) -> bytes:
-    if kind == NORMAL:
+    if kind in (NORMAL, USER_DEFINED):
         return text.replace(SPACE_MARK.encode(), b" ")
     if kind == BYTE:
         return bytes([int(text.strip(b"<>"), 16)])

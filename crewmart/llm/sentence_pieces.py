@@ -11,13 +11,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewmart.llm.documents import valid_text, with_fields
 from crewmart.llm.kernels.arrays import offsets_of
 from crewmart.llm.kernels.piece_lattice import Segmenter
-from crewmart.llm.kernels.piece_model import SPACE_MARK, PieceModel
+from crewmart.llm.kernels.piece_model import PieceModel
+from crewmart.llm.kernels.piece_normalizer import Normalizer
 from crewmart.llm.kernels.texts import CHUNK_BYTES, Texts, chunk_slices, weighed_slices
 from crewmart.llm.tasks import apply_to_texts, share
 
@@ -39,8 +40,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel, text_col: str = "text") ->
     and each row is encoded on its own. Ties go to the leftmost merge, or with a unigram model to the
     longer last piece.
     """
-    text = _normalized(valid_text(text_col), model)
-    schema = "piece_ids array<int>, n_pieces bigint, lossless boolean"
+    text, schema = valid_text(text_col), "piece_ids array<int>, n_pieces bigint, lossless boolean"
     return with_fields(docs, apply_to_texts(docs.sparkSession, _BatchEncoder(model), text, schema, BATCH_BYTES))
 
 
@@ -61,14 +61,6 @@ def decode_pieces(rows: DataFrame, model: PieceModel, ids_col: str = "piece_ids"
     return rows.withColumn("decoded", F.regexp_replace(text, r"\A ", "") if model.dummy_prefix else text)
 
 
-def _normalized(text: Column, model: PieceModel) -> Column:
-    """The text as the model sees it. Like a space, U+2581 stands for the gap between words."""
-    if model.squeeze_spaces:
-        text = F.rtrim(F.ltrim(F.regexp_replace(text, "  +", " ")), F.lit(" " + SPACE_MARK))
-    text = F.replace(text, F.lit(SPACE_MARK), F.lit(" "))
-    return F.when(text == "", "").otherwise(F.concat(F.lit(" "), text)) if model.dummy_prefix else text
-
-
 def _spell(ids: pa.ListArray, surfaces: pa.Array, unknown: int) -> pa.Array:
     """The bytes that each list of ids stands for."""
     flat = ids.values.fill_null(unknown).to_numpy()
@@ -79,12 +71,12 @@ def _spell(ids: pa.ListArray, surfaces: pa.Array, unknown: int) -> pa.Array:
 class _BatchEncoder:
     def __init__(self, model: PieceModel):
         self.surfaces, self.unknown = pa.array(model.surfaces), model.unknown
-        self.segmenter = Segmenter(model)
-        self.pieces_span_words = any(re.search(b"[^ ] ", model.surfaces[piece]) for piece in model.matchable)
+        self.normalize, self.segmenter = Normalizer(model), Segmenter(model)
+        self.pieces_span_words = any(re.search(b"[^ ] ", model.surfaces[piece]) for piece in self.segmenter.pieces)
 
     def __call__(self, column: pa.Array) -> dict:
         """The whole batch shares one list of distinct words. All other work is done chunk by chunk."""
-        chunks = [column[part] for part in chunk_slices(column)]
+        chunks = [self.normalize(column[part]) for part in chunk_slices(column)]
         words, first_words = zip(*(self._words(Texts.of(chunk)) for chunk in chunks))
         coded = pa.chunked_array(words).dictionary_encode().combine_chunks()
         segmented, done = self._segment(coded.dictionary), 0

@@ -1,12 +1,15 @@
 import os
 import random
 import struct
+import unicodedata
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from crewmart.llm.kernels.piece_model import PieceModel
+from crewmart.llm.kernels.piece_normalizer import Normalizer
 from crewmart.llm.queries import read_table, sentence_piece_ids
 from crewmart.llm.sentence_pieces import decode_pieces, encode_pieces
 from tests.llm.corpora import collected, frame, odd_rows
@@ -15,7 +18,14 @@ from tests.llm.corpora import collected, frame, odd_rows
 AS_UNIGRAM = b"\x12\x02\x18\x01"
 SQUEEZING_SPACES = b"\x1a\x02\x20\x01"
 WITHOUT_PREFIX = b"\x1a\x02\x18\x00"
-WITH_CHARACTER_MAP = b"\x1a\x03\x12\x01x"
+KEEPING_SPACES = b"\x1a\x02\x20\x00"
+WITH_SPACES_AS_SUFFIXES = b"\x12\x03\xc0\x01\x01"
+
+# Pieces that overlap each other, reach across words, hold an unknown character or would be rewritten by NFKC.
+USER_PIECES = ["<turn>", "<turn><turn>", "n><q", "\n\n", "\n\n\n", "of▁the", "①②", "x𝔘"]
+
+# Ligatures, wide and combining forms, Korean letters that compose, odd spaces and control characters.
+UNNORMALIZED = ["ﬁ", "Ａ", "e\u0301", "\u0323", "ｶﾞ", "㍿", "\u1100\u1161", "\u11a8", "\u00a0", "\t", "\x01", "¨", "①", "É"]
 
 
 @pytest.fixture(scope="module")
@@ -30,6 +40,23 @@ def glued_pieces(model: PieceModel, count: int, more: list[str]) -> list[str]:
     return ["".join(chance.choices(pieces, k=chance.randint(1, 12))) for _ in range(count)]
 
 
+def character_map(rules: str) -> bytes:
+    """The fields that give a model one of the library's built-in maps, with a prefix and squeezed spaces."""
+    spaces = {"add_dummy_prefix": True, "escape_whitespaces": True, "remove_extra_whitespaces": True}
+    return SentencePieceNormalizer(rule_name=rules, **spaces).serialized_model_proto()
+
+
+def user_defined(texts: list[str]) -> bytes:
+    """The fields that add these pieces to a model."""
+    pieces = (b"\x0a%c%b\x18\x04" % (len(text), text) for text in map(str.encode, texts))
+    return b"".join(b"\x0a%c%b" % (len(piece), piece) for piece in pieces)
+
+
+def as_unigram(content: bytes) -> bytes:
+    # The library adds scores in single precision, in which the -1e9 of the space pieces would drown all others.
+    return content.replace(struct.pack("<f", -1e9), struct.pack("<f", -99)) + AS_UNIGRAM
+
+
 @pytest.mark.parametrize("variant", [b"", SQUEEZING_SPACES + WITHOUT_PREFIX], ids=["plain", "squeezed"])
 def test_ids_are_those_of_the_library(spark, content, variant):
     model, library = PieceModel.parse(content + variant), SentencePieceProcessor(model_proto=content + variant)
@@ -42,14 +69,34 @@ def test_ids_are_those_of_the_library(spark, content, variant):
 
 
 def test_a_unigram_model_takes_the_best_path(spark, content):
-    # The library adds scores in single precision, in which the -1e9 of the space pieces would drown all others.
-    unigram = content.replace(struct.pack("<f", -1e9), struct.pack("<f", -99)) + AS_UNIGRAM
+    unigram = as_unigram(content)
     model, library = PieceModel.parse(unigram), SentencePieceProcessor(model_proto=unigram)
     rows = list(enumerate(f"a{text}" for text in glued_pieces(model, 500, [" the", "𝔘"])))
     for row in collected(encode_pieces(frame(spark, rows), model), rows):
         assert row.lossless and row.piece_ids == library.encode(row.text)
 
 
+@pytest.mark.parametrize(("unigram", "rules"), [(False, None), (False, "nmt_nfkc"), (True, "nmt_nfkc_cf")])
+def test_user_defined_pieces_and_character_maps(spark, content, unigram, rules):
+    proto = (as_unigram(content) if unigram else content) + user_defined(USER_PIECES)
+    proto += character_map(rules) if rules else b""
+    model, library = PieceModel.parse(proto), SentencePieceProcessor(model_proto=proto)
+    texts = [*glued_pieces(model, 1500, [*USER_PIECES, *UNNORMALIZED, " of the", "<q", " "]), "\n" * 1001, None, "\x01"]
+    rows = list(enumerate(texts))
+    for row in collected(decode_pieces(encode_pieces(frame(spark, rows), model), model), rows):
+        assert row.lossless and row.piece_ids == library.encode(row.text or "")
+        assert row.decoded == library.decode(row.piece_ids)
+
+
+@pytest.mark.parametrize(("rules", "spaces"), [("nmt_nfkc", b""), ("nmt_nfkc_cf", KEEPING_SPACES)])
+def test_every_character_is_normalized_as_by_the_library(content, rules, spaces):
+    proto = content + character_map(rules) + spaces
+    normalize, library = Normalizer(PieceModel.parse(proto)), SentencePieceProcessor(model_proto=proto)
+    characters = [chr(code) for code in range(0x30000) if not 0xD800 <= code <= 0xDFFF]
+    texts = ["", *characters, unicodedata.normalize("NFD", "".join(characters)), "e", "\u0301", " \x01 a  b "]
+    assert normalize(pa.array(texts)).to_pylist() == [library.normalize(text).replace("▁", " ") for text in texts]
+
+
 def test_decoding_odd_ids(spark, content):
     model = PieceModel.parse(content)
     the, broken = model.surfaces.index(b" the"), int(model.fallback[0xC3])
@@ -59,8 +106,8 @@ def test_decoding_odd_ids(spark, content):
 
 
 def test_unsupported_models_are_refused(content):
-    with pytest.raises(ValueError, match="normalization map"):
-        PieceModel.parse(content + WITH_CHARACTER_MAP)
+    with pytest.raises(ValueError, match="spaces as suffixes"):
+        PieceModel.parse(content + WITH_SPACES_AS_SUFFIXES)
 
 
 def test_no_documents(spark, content):
