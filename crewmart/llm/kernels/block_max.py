@@ -4,7 +4,7 @@ import math
 
 import numpy as np
 
-from crewmart.llm.kernels.arrays import SparseRows, offsets_of, owners, ranges, row_sums
+from crewmart.llm.kernels.arrays import SparseRows, offsets_of, owners, ranges, tally
 from crewmart.llm.kernels.texts import weighed_slices
 
 BLOCK = 64
@@ -15,7 +15,7 @@ WEIGHT_BITS = 21
 EXAMPLE_BITS = 20
 MOST_EXAMPLES = (1 << EXAMPLE_BITS) - 1
 
-# Queries are searched in groups whose terms have about this many block maxima.
+# Queries are searched in groups whose terms have up to about this many block maxima.
 GROUP_BOUNDS = 1 << 21
 
 
@@ -23,6 +23,7 @@ class BlockMaxIndex:
     """For each term, its postings in blocks of consecutive examples, and the largest weight in each block.
 
     All vectors have length 1 and positive weights. Pruning works best if similar examples are adjacent.
+    Only lists that have postings are kept, so the size follows the postings and not the number of terms.
     """
 
     def __init__(self, examples: SparseRows, terms: int):
@@ -33,9 +34,10 @@ class BlockMaxIndex:
         lists, weights = examples.columns.astype(np.int64) * self.blocks + block, _fixed_point(examples.values)
         order = np.argsort(lists, kind="stable")
         self.places, self.weights = place[order].astype(np.uint8), weights[order].astype(np.int32)
-        self.offsets = offsets_of(np.bincount(lists, minlength=terms * self.blocks))
-        self.maxima = np.zeros((terms, self.blocks), np.int64)
-        np.maximum.at(self.maxima.reshape(-1), lists, weights)
+        self.lists, sizes = tally(lists)
+        self.offsets = offsets_of(sizes)
+        self.maxima = np.maximum.reduceat(self.weights, self.offsets[:-1])
+        self.first_lists = np.searchsorted(self.lists, np.arange(terms + 1) * self.blocks)
 
     def search(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Each query's ``k`` nearest examples and their cosines, best first and ties to the earlier example.
@@ -51,8 +53,7 @@ class BlockMaxIndex:
     def _improve(self, queries: SparseRows, best: np.ndarray) -> None:
         """Let each query visit blocks from the highest bound down, until no block can beat its k-th best."""
         queries = SparseRows(queries.lengths, queries.columns.astype(np.int64), _fixed_point(queries.values))
-        bounds = row_sums(queries.values[:, None] * self.maxima[queries.columns], queries.lengths)
-        bounds = _sort_keys(bounds, np.arange(self.blocks) * BLOCK)
+        bounds = _sort_keys(self._bounds(queries), np.arange(self.blocks) * BLOCK)
         active = np.arange(len(queries))
         for next_blocks in np.argsort(-bounds, axis=1).T:
             active = active[bounds[active, next_blocks[active]] > best[active, -1]]
@@ -62,12 +63,22 @@ class BlockMaxIndex:
             found = _sort_keys(self._score(queries.take(active), blocks), blocks[:, None] * BLOCK + np.arange(BLOCK))
             best[active] = -np.sort(-np.hstack([best[active], found]), axis=1)[:, : best.shape[1]]
 
+    def _bounds(self, queries: SparseRows) -> np.ndarray:
+        """The most that each query can score in each block."""
+        sizes = self.first_lists[queries.columns + 1] - self.first_lists[queries.columns]
+        lists = ranges(self.first_lists[queries.columns], sizes)
+        bounds = np.zeros(len(queries) * self.blocks, np.int64)
+        cells = np.repeat((owners(queries.lengths) - queries.columns) * self.blocks, sizes) + self.lists[lists]
+        np.add.at(bounds, cells, np.repeat(queries.values, sizes) * self.maxima[lists])
+        return bounds.reshape(-1, self.blocks)
+
     def _score(self, queries: SparseRows, blocks: np.ndarray) -> np.ndarray:
         """The score of every example in one block per query, from the postings of the query's terms."""
         rows = owners(queries.lengths)
         lists = queries.columns * self.blocks + blocks[rows]
-        sizes = self.offsets[lists + 1] - self.offsets[lists]
-        postings = ranges(self.offsets[lists], sizes)
+        firsts, stops = (self.offsets[np.searchsorted(self.lists, lists, side)] for side in ("left", "right"))
+        sizes = stops - firsts
+        postings = ranges(firsts, sizes)
         scores = np.zeros(len(queries) * BLOCK, np.int64)
         cells = np.repeat(rows * BLOCK, sizes) + self.places[postings]
         np.add.at(scores, cells, np.repeat(queries.values, sizes) * self.weights[postings])

@@ -32,6 +32,9 @@ PRESUMPTION = 1.0
 
 EVIDENCE = 3
 
+# The largest index that is broadcast. A posting takes 5 bytes, and each list of them 20 more.
+MAX_POSTINGS = 1 << 23
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -64,14 +67,13 @@ def train_toxicity_model(
     label_col: str = "toxic",
     *,
     max_examples: int = 20_000,
-    max_terms: int = 512,
     neighbours: int = 15,
 ) -> ToxicityModel:
     """Index at most ``max_examples`` labelled texts, sampled by the hash of their ids.
 
-    The vocabulary is the at most ``max_terms`` words on which these examples' labels depend most
-    clearly. Document frequencies are counted over all ``docs``. Scores are calibrated on each example's
-    vote from the others.
+    The vocabulary is every word on which these examples' labels depend. If that gives an index too large
+    to broadcast, training fails and asks for fewer examples; no word is left out to make it fit. Document
+    frequencies are counted over all ``docs``. Scores are calibrated on each example's vote from the others.
 
     A label above 0 means toxic. Rows with a null id or label are not learned from. Copies of a text are one
     example, and labels that disagree are averaged. Without examples, every score is 0.5.
@@ -80,7 +82,7 @@ def train_toxicity_model(
     marks = labels.select(F.col(id_col).alias("id"), (F.col(label_col).cast("double") > 0).cast("int").alias("label"))
     with scratch_scope(docs.sparkSession):
         examples = _examples(texts, marks.dropna(), max_examples)
-        terms = _telling_terms(examples, max_terms)
+        terms = _telling_terms(examples)
         id_type = examples.schema["id"].dataType.simpleString()
         schema = f"hash bigint, id {id_type}, label double, columns array<bigint>, counts array<bigint>"
         table = map_chunks(examples, lambda chunks: _example_rows(chunks, terms), schema).toArrow().sort_by("hash")
@@ -114,7 +116,7 @@ def _examples(texts: DataFrame, marks: DataFrame, limit: int) -> DataFrame:
     return examples.join(F.broadcast(smallest_hashes(examples, "everything", limit)), "hash", "semi")
 
 
-def _telling_terms(examples: DataFrame, limit: int) -> np.ndarray:
+def _telling_terms(examples: DataFrame) -> np.ndarray:
     """The words that toxic examples hold more often than chance explains, by the G-test (Dunning, 1993).
 
     Among n words, chance alone gives values of G up to about 2 ln n.
@@ -130,7 +132,10 @@ def _telling_terms(examples: DataFrame, limit: int) -> np.ndarray:
     held, hits = F.col("held"), F.col("toxic")
     g = 2 * (fit(hits, held) + fit(toxic - hits, total - held) - fit(F.lit(toxic), F.lit(total)))
     telling = words.where((hits * total > held * toxic) & (g >= 2 * math.log(max(words.count(), 1))))
-    return np.sort(telling.orderBy(g.desc(), "word").limit(limit).toArrow()["word"].to_numpy())
+    postings = telling.agg(F.sum("held")).first()[0] or 0
+    if postings > MAX_POSTINGS:
+        raise ValueError(f"the index would have {postings} postings, and may have {MAX_POSTINGS}: lower max_examples")
+    return np.sort(telling.select("word").toArrow()["word"].to_numpy())
 
 
 def _fit(table: pa.Table, id_type: str, terms: np.ndarray, idf: np.ndarray, neighbours: int) -> ToxicityModel:

@@ -26,6 +26,19 @@ def test_scores_evidence_and_odd_rows(spark):
             assert 0 < row.toxicity < 0.05 and row.evidence == []
 
 
+def test_no_telling_word_is_left_out(spark, monkeypatch):
+    insults = [f"{INSULTS[0]}{number}" for number in range(1200)]
+    training = [(n, " ".join([prose(n, 30, "abc"), *(insults[n % 10 :: 10] if n < 150 else [])])) for n in range(900)]
+    docs, labels = frame(spark, training), frame(spark, [(n, int(n < 150)) for n in range(900)], LABELS)
+    model = train_toxicity_model(docs, labels)
+    for row in score_toxicity(frame(spark, list(enumerate(insults))), model).collect():
+        assert [example.id % 10 for example in row.evidence] == [row.doc_id % 10] * 3
+
+    monkeypatch.setattr("crewmart.llm.toxicity.MAX_POSTINGS", 1000)
+    with pytest.raises(ValueError, match="18000 postings"):
+        train_toxicity_model(docs, labels)
+
+
 def test_without_labels(spark):
     docs = frame(spark, [(1, "some words"), (2, None)])
     model = train_toxicity_model(docs, frame(spark, [], LABELS))
