@@ -17,7 +17,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewmart.llm.documents import attach, keep_where_found, keyed_texts, row_key, with_texts
+from crewmart.llm.documents import attach, keyed_texts, row_key, with_texts, without_keys
 from crewmart.llm.words import gram_starts, gram_words
 from crewmart.operators.joins import lookup
 from crewmart.sources.scratch import materialize, materialize_result
@@ -73,7 +73,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, unchanged, that ``flag_contamination`` finds clean."""
     matches = _find(docs, items, id_col, text_col, shingle_words, threshold)
-    return keep_where_found(docs, row_key(id_col, text_col), matches, found=False)
+    return without_keys(docs, row_key(id_col, text_col), matches)
 
 
 def _find(docs: DataFrame, items: DataFrame, id_col: str, text_col: str, width: int, threshold: float) -> DataFrame:

@@ -9,7 +9,9 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crewmart.operators.joins import fits_broadcast
 from crewmart.operators.key_filter import KeyFilter
+from crewmart.sources.scratch import materialize
 
 
 def valid_text(column: str) -> Column:
@@ -43,18 +45,23 @@ def attach(rows: DataFrame, key: Column, results: DataFrame) -> DataFrame:
     return rows.withColumn(slot, key).drop(*found.drop(slot).columns).join(found, slot, "left").drop(slot)
 
 
-def keep_where_found(rows: DataFrame, key: Column, keys: DataFrame, found: bool) -> DataFrame:
-    """The rows, unchanged, whose key is or is not in the column ``key`` of ``keys``."""
-    slot = _unused_name()
-    listed = keys.select(F.col("key").alias(slot))
-    return rows.withColumn(slot, key).join(listed, slot, "semi" if found else "anti").drop(slot)
+def without_keys(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
+    """The rows, unchanged, whose key is not in the column ``key`` of ``keys``.
 
+    Few keys are broadcast. With more, only the rows that pass a filter of them are shuffled.
+    """
+    listed, packed = materialize(keys.select("key"), "keys"), _packed(rows, key)
+    if fits_broadcast(listed):
+        return packed.join(F.broadcast(listed), "key", "anti").select("row.*")
+    flagged = KeyFilter(listed, "key").flag(packed, "suspect")
+    cleared = flagged.where("suspect").join(listed, "key", "anti")
+    return flagged.where("NOT suspect").unionByName(cleared).select("row.*")
 
-def keep_one_per_key(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
-    """One row, unchanged, for each value in the column ``key`` of ``keys``."""
-    slot = _unused_name()
-    listed = keys.select(F.col("key").alias(slot))
-    return rows.withColumn(slot, key).dropDuplicates([slot]).join(listed, slot, "semi").drop(slot)
+
+def one_row_per_key(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
+    """One row, unchanged, for each value in the column ``key`` of ``keys``. Few other rows are shuffled for it."""
+    likely = KeyFilter(keys, "key").keep(_packed(rows, key))
+    return likely.dropDuplicates(["key"]).join(keys, "key", "semi").select("row.*")
 
 
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
@@ -64,5 +71,9 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     return staged.withColumns({name: F.col(slot)[name] for name in staged.schema[slot].dataType.names}).drop(slot)
 
 
+def _packed(rows: DataFrame, key: Column) -> DataFrame:
+    return rows.select(key.alias("key"), F.struct("*").alias("row"))
+
+
 def _unused_name() -> str:
     return f"slot_{uuid.uuid4().hex}"

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crewmart.llm.documents import attach, keep_one_per_key, row_key, valid_text, with_texts
+from crewmart.llm.documents import attach, one_row_per_key, row_key, valid_text, with_texts, without_keys
 from crewmart.llm.kernels.arrays import owners
 from crewmart.llm.kernels.sketches import ShingleSets, band_hashes
 from crewmart.llm.tasks import Chunks, map_chunks
@@ -79,12 +79,14 @@ def drop_near_duplicates(
 
     Rows without words all stay, except that rows with the same id and text count as one.
     """
-    groups = _groups(docs, similarity, id_col, text_col)
-    return keep_one_per_key(docs, row_key(id_col, text_col), groups.where("key = keeper.key"))
+    key, groups = row_key(id_col, text_col), _groups(docs, similarity, id_col, text_col)
+    single = without_keys(docs, key, groups.where("key <> keeper.key OR repeated"))
+    repeated = groups.where("key = keeper.key AND repeated")
+    return single if repeated.isEmpty() else single.union(one_row_per_key(docs, key, repeated))
 
 
 def _groups(docs: DataFrame, similarity: Similarity, id_col: str, text_col: str) -> DataFrame:
-    """Per ``key``: ``n_shingles``, and the ``id`` and ``key`` of its group's ``keeper``."""
+    """Per ``key``: ``n_shingles``, whether it is ``repeated``, and the ``id`` and ``key`` of its group's ``keeper``."""
     key, text = row_key(id_col, text_col).alias("key"), valid_text(text_col).alias("text")
     texts = docs.select(key, F.col(id_col).alias("id"), text)
     id_type = texts.schema["id"].dataType.simpleString()
@@ -102,7 +104,7 @@ def _groups(docs: DataFrame, similarity: Similarity, id_col: str, text_col: str)
         keepers = materialize(rooted.groupBy("root").agg(F.min("first").alias("keeper")), "keepers")
         placed = rows.join(rooted.join(keepers, "root"), "fingerprint", "left")
         keeper = F.coalesce("keeper", F.struct(F.col("id").isNull().alias("unnamed"), "id", "key")).alias("keeper")
-        return placed.select("key", F.col("size").alias("n_shingles"), keeper).distinct()
+        return placed.groupBy("key", F.col("size").alias("n_shingles"), keeper).agg(F.expr("count(*) > 1 AS repeated"))
 
     return materialize_result(docs.sparkSession, group, "groups")
 

@@ -49,7 +49,7 @@ def test_against_brute_force(spark, either_size, without_python):
     assert 30 < sum(row.contaminated for row in found) < len(rows) - 30
 
 
-def test_dropping_keeps_clean_rows_as_they_are(spark):
+def test_dropping_keeps_clean_rows_as_they_are(spark, either_size):
     clean, item = odd_rows(), prose(77, 20)
     docs = frame(spark, [*clean, (9000, f"before {item} after"), (None, item)])
     kept = drop_contaminated(docs, frame(spark, [(1, item)], ITEMS))

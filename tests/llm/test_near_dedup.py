@@ -58,7 +58,7 @@ def test_the_exact_join_misses_no_link_between_components(spark):
     assert len(pairs) < len(apart) / 5
 
 
-def test_one_row_of_each_group_stays(spark):
+def test_one_row_of_each_group_stays(spark, either_size):
     text = prose(1, 200)
     copies = [(5, text), (5, text), (5, edited(text, 1, 1)), (None, text), (6, text.upper())]
     docs = frame(spark, [*copies, *odd_rows()])
