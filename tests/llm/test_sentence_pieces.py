@@ -25,7 +25,8 @@ WITH_SPACES_AS_SUFFIXES = b"\x12\x03\xc0\x01\x01"
 USER_PIECES = ["<turn>", "<turn><turn>", "n><q", "\n\n", "\n\n\n", "of▁the", "①②", "x𝔘"]
 
 # Ligatures, wide and combining forms, Korean letters that compose, odd spaces and control characters.
-UNNORMALIZED = ["ﬁ", "Ａ", "e\u0301", "\u0323", "ｶﾞ", "㍿", "\u1100\u1161", "\u11a8", "\u00a0", "\t", "\x01", "¨", "①", "É"]
+UNNORMALIZED = ["ﬁ", "Ａ", "e\u0301", "\u0323", "ｶﾞ", "㍿", "\u1100\u1161", "\u11a8", "¨", "①", "É"]
+UNNORMALIZED += ["\u00a0", "\t", "\x01"]
 
 
 @pytest.fixture(scope="module")
