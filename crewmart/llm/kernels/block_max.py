@@ -1,11 +1,13 @@
 """Exact top-k cosine search over a block-max inverted index (Ding and Suel, 2011)."""
 
 import math
+import pickle
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 
 from crewmart.llm.kernels.arrays import SparseRows, offsets_of, owners, ranges, tally
-from crewmart.llm.kernels.texts import weighed_slices
 
 BLOCK = 64
 
@@ -15,78 +17,126 @@ WEIGHT_BITS = 21
 EXAMPLE_BITS = 20
 MOST_EXAMPLES = (1 << EXAMPLE_BITS) - 1
 
-# Queries are searched in groups whose terms have up to about this many block maxima.
-GROUP_BOUNDS = 1 << 21
+# A term is common if more than this share of the examples hold it. That decides how it is stored, not what it counts.
+COMMON_SHARE = 1 / 12
+
+# Queries are searched in groups that have up to about this many scores and weights.
+GROUP_CELLS = 1 << 21
 
 
 class BlockMaxIndex:
-    """For each term, its postings in blocks of consecutive examples, and the largest weight in each block.
+    """Common terms have their weights in blocks of consecutive examples, with the largest weight of each block.
 
-    All vectors have length 1 and positive weights. Pruning works best if similar examples are adjacent.
-    Only lists that have postings are kept, so the size follows the postings and not the number of terms.
+    The other terms have short lists of postings, which are always added up: over the hundreds of rare words of
+    a text, block maxima would bound nothing. All vectors have length 1 and positive weights. Pruning works best
+    if similar examples are adjacent. The size follows the postings, not terms times examples.
     """
 
     def __init__(self, examples: SparseRows, terms: int):
         if len(examples) > MOST_EXAMPLES:
             raise ValueError(f"an index holds at most {MOST_EXAMPLES} examples")
         self.blocks = max(1, math.ceil(len(examples) / BLOCK))
-        block, place = np.divmod(owners(examples.lengths), BLOCK)
-        lists, weights = examples.columns.astype(np.int64) * self.blocks + block, _fixed_point(examples.values)
-        order = np.argsort(lists, kind="stable")
-        self.places, self.weights = place[order].astype(np.uint8), weights[order].astype(np.int32)
-        self.lists, sizes = tally(lists)
-        self.offsets = offsets_of(sizes)
-        self.maxima = np.maximum.reduceat(self.weights, self.offsets[:-1])
-        self.first_lists = np.searchsorted(self.lists, np.arange(terms + 1) * self.blocks)
+        held = np.bincount(examples.columns, minlength=terms)
+        self.is_common = held > COMMON_SHARE * self.blocks * BLOCK
+        self.common = np.flatnonzero(self.is_common)
+        self.block_weights = np.zeros((self.blocks, len(self.common), BLOCK), np.float32)
+        for block, weights in enumerate(self.block_weights):
+            members = np.arange(block * BLOCK, min((block + 1) * BLOCK, len(examples)))
+            weights[:, : len(members)] = self._common_weights(examples.take(members)).T
+        self.maxima = self.block_weights.max(axis=2).T
+
+        rare = np.flatnonzero(~self.is_common[examples.columns])
+        rare = rare[np.argsort(examples.columns[rare], kind="stable")]
+        self.holders = owners(examples.lengths).astype(np.min_scalar_type(len(examples)))[rare]
+        self.weights = _fixed_point(examples.values[rare]).astype(np.float32)
+        self.offsets = offsets_of(np.where(self.is_common, 0, held))
+
+    def __getstate__(self) -> tuple[bytes, int]:
+        """The index travels compressed, since every machine keeps a broadcast on its disk."""
+        plain = pickle.dumps(vars(self), pickle.HIGHEST_PROTOCOL)
+        return pa.compress(plain, "zstd", asbytes=True), len(plain)
+
+    def __setstate__(self, state: tuple[bytes, int]) -> None:
+        vars(self).update(pickle.loads(pa.decompress(*state, "zstd")))
 
     def search(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Each query's ``k`` nearest examples and their cosines, best first and ties to the earlier example.
 
         Examples that share no term with the query are no neighbours. Empty places hold -1 and 0.
         """
-        best = np.full((len(queries), k), MOST_EXAMPLES, np.int64)
-        for group in weighed_slices((queries.lengths + 1) * max(self.blocks, BLOCK), GROUP_BOUNDS):
-            self._improve(queries.take(np.arange(group.start, group.stop)), best[group])
+        best = np.empty((len(queries), k), np.int64)
+        step = max(1, GROUP_CELLS // (self.blocks * BLOCK + len(self.common)))
+        for first in range(0, len(queries), step):
+            group = np.arange(first, min(first + step, len(queries)))
+            best[group] = self._best(queries.take(group), k)
         scores = best >> EXAMPLE_BITS
         return np.where(scores > 0, MOST_EXAMPLES - (best & MOST_EXAMPLES), -1), scores / 4.0**WEIGHT_BITS
 
-    def _improve(self, queries: SparseRows, best: np.ndarray) -> None:
-        """Let each query visit blocks from the highest bound down, until no block can beat its k-th best."""
-        queries = SparseRows(queries.lengths, queries.columns.astype(np.int64), _fixed_point(queries.values))
-        bounds = _sort_keys(self._bounds(queries), np.arange(self.blocks) * BLOCK)
-        active = np.arange(len(queries))
-        for next_blocks in np.argsort(-bounds, axis=1).T:
-            active = active[bounds[active, next_blocks[active]] > best[active, -1]]
-            if not len(active):
-                break
-            blocks = next_blocks[active]
-            found = _sort_keys(self._score(queries.take(active), blocks), blocks[:, None] * BLOCK + np.arange(BLOCK))
-            best[active] = -np.sort(-np.hstack([best[active], found]), axis=1)[:, : best.shape[1]]
-
-    def _bounds(self, queries: SparseRows) -> np.ndarray:
-        """The most that each query can score in each block."""
-        sizes = self.first_lists[queries.columns + 1] - self.first_lists[queries.columns]
-        lists = ranges(self.first_lists[queries.columns], sizes)
-        bounds = np.zeros(len(queries) * self.blocks, np.int64)
-        cells = np.repeat((owners(queries.lengths) - queries.columns) * self.blocks, sizes) + self.lists[lists]
-        np.add.at(bounds, cells, np.repeat(queries.values, sizes) * self.maxima[lists])
-        return bounds.reshape(-1, self.blocks)
-
-    def _score(self, queries: SparseRows, blocks: np.ndarray) -> np.ndarray:
-        """The score of every example in one block per query, from the postings of the query's terms."""
-        rows = owners(queries.lengths)
-        lists = queries.columns * self.blocks + blocks[rows]
-        firsts, stops = (self.offsets[np.searchsorted(self.lists, lists, side)] for side in ("left", "right"))
-        sizes = stops - firsts
-        postings = ranges(firsts, sizes)
-        scores = np.zeros(len(queries) * BLOCK, np.int64)
-        cells = np.repeat(rows * BLOCK, sizes) + self.places[postings]
-        np.add.at(scores, cells, np.repeat(queries.values, sizes) * self.weights[postings])
-        return scores.reshape(-1, BLOCK)
+    def _best(self, queries: SparseRows, k: int) -> np.ndarray:
+        """Let each query visit the block with its highest bound, and then all that can reach its k-th best."""
+        scores, common = self._rare_scores(queries), self._common_weights(queries)
+        by_block = scores.reshape(len(queries), self.blocks, BLOCK)
+        tops = by_block.max(axis=2)
+        bounds = tops + common @ self.maxima
+        highest = np.arange(self.blocks) == bounds.argmax(axis=1)[:, None]
+
+        def visit(wanted: np.ndarray) -> np.ndarray:
+            """Complete the scores in these blocks, and return a score that each query's neighbours must reach."""
+            visits = np.argwhere(wanted.T)
+            cells = visits[:, 1], visits[:, 0]
+            whole = self._score(common, visits)
+            whole += by_block[cells]
+            by_block[cells], tops[cells] = whole, whole.max(axis=1)
+            reached = np.hstack([by_block[highest], tops * ~highest, np.ones((len(queries), k))])
+            return np.partition(reached, -k, axis=1)[:, [-k]]
+
+        least = visit(highest)
+        least = visit((bounds >= least) & ~highest)
+
+        rows, examples = np.divmod(np.flatnonzero(scores >= least), scores.shape[1])
+        keys = _sort_keys(scores[rows, examples].astype(np.int64), examples)
+        keys, ranks = keys[np.lexsort((-keys, rows))], ranges(0, np.bincount(rows))
+        best = np.full((len(queries), k), MOST_EXAMPLES, np.int64)
+        best[rows[ranks < k], ranks[ranks < k]] = keys[ranks < k]
+        return best
+
+    def _common_weights(self, vectors: SparseRows) -> np.ndarray:
+        """Each vector's weight of every common term."""
+        common = self.is_common[vectors.columns]
+        weights = np.zeros((len(vectors), len(self.common)))
+        places = np.searchsorted(self.common, vectors.columns[common])
+        weights[owners(vectors.lengths)[common], places] = _fixed_point(vectors.values[common])
+        return weights
+
+    def _rare_scores(self, queries: SparseRows) -> np.ndarray:
+        """What each query scores with every example by the terms that are not common."""
+        firsts, stops = self.offsets[queries.columns], self.offsets[queries.columns + 1]
+        lists = list(map(slice, firsts.tolist(), stops.tolist()))
+        weights, sizes = _fixed_point(queries.values), stops - firsts
+        scores = np.zeros((len(queries), self.blocks * BLOCK))
+        # One query at a time, so that its postings stay in the processor's cache.
+        for row, (start, stop) in zip(scores, pairwise(offsets_of(queries.lengths))):
+            products = np.repeat(weights[start:stop], sizes[start:stop])
+            products *= _joined(self.weights, lists[start:stop])
+            row[:] = np.bincount(_joined(self.holders, lists[start:stop]), products, len(row))
+        return scores
+
+    def _score(self, common: np.ndarray, visits: np.ndarray) -> np.ndarray:
+        """What the common terms add for a block's examples, per pair of block and query. Pairs are sorted by block."""
+        scores = np.empty((len(visits), BLOCK))
+        blocks, sizes = tally(visits[:, 0])
+        for block, (start, stop) in zip(blocks, pairwise(offsets_of(sizes))):
+            scores[start:stop] = common[visits[start:stop, 1]] @ self.block_weights[block].astype(np.float64)
+        return scores
+
+
+def _joined(values: np.ndarray, slices: list[slice]) -> np.ndarray:
+    return np.frombuffer(b"".join(map(values.data.__getitem__, slices)), values.dtype)
 
 
 def _fixed_point(weights: np.ndarray) -> np.ndarray:
-    return np.rint(weights * 2.0**WEIGHT_BITS).astype(np.int64)
+    """Whole numbers as doubles, which hold their products and a cosine's sum exactly. No weight is rounded to 0."""
+    return np.maximum(1, np.rint(weights * 2.0**WEIGHT_BITS), dtype=np.float64)
 
 
 def _sort_keys(scores: np.ndarray, examples: np.ndarray) -> np.ndarray:

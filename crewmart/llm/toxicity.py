@@ -1,12 +1,12 @@
 """Toxicity scores from the nearest labelled examples, which are returned as evidence.
 
-Texts are TF-IDF vectors over the words that the labels depend on. Over all words, a text's nearest
-examples would be those on its topic, since the few words that make it toxic weigh little in the cosine.
+Texts are TF-IDF vectors over all words of the examples, and a word weighs more the more it goes with toxic labels.
+By TF-IDF alone, a text's nearest examples would be those on its topic, since the few words that make it toxic
+weigh little in the cosine.
 """
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -21,7 +21,7 @@ from crewmart.llm.kernels.block_max import BlockMaxIndex
 from crewmart.llm.kernels.classifiers import fit_sigmoid, sigmoid
 from crewmart.llm.kernels.texts import Texts
 from crewmart.llm.sampling import smallest_hashes
-from crewmart.llm.tasks import Chunks, apply_to_texts, map_chunks, sum_over_partitions
+from crewmart.llm.tasks import Chunks, apply_to_texts, map_chunks, share, sum_over_partitions
 from crewmart.sources.scratch import materialize, scratch_scope
 
 # A neighbour at cosine distance d has the weight (1 - d) / (d + SOFTENING).
@@ -32,26 +32,26 @@ PRESUMPTION = 1.0
 
 EVIDENCE = 3
 
-# The largest index that is broadcast. A posting takes 5 bytes, and each list of them 20 more.
+# The largest index that is broadcast. A posting of a rare word takes 6 to 8 bytes, one of a common word up to 48.
 MAX_POSTINGS = 1 << 23
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``terms`` are word hashes. ``ids`` and ``labels`` describe the examples in the index."""
+    """``terms`` are word hashes, whose ``weights`` include the IDF. ``ids`` and ``labels`` describe the examples."""
 
-    terms: np.ndarray
-    idf: np.ndarray
+    terms: pd.Index
+    weights: np.ndarray
     index: BlockMaxIndex
     ids: pa.Array
     id_type: str
     labels: np.ndarray
     neighbours: int
-    slope: float
-    offset: float
+    slope: float = 0.0
+    offset: float = 0.0
 
     def predict(self, texts: pa.Array) -> dict:
-        nearest, cosines = self.index.search(_term_counts(texts, self.terms).tf_idf(self.idf), self.neighbours)
+        nearest, cosines = self.index.search(_term_counts(texts, self.terms).tf_idf(self.weights), self.neighbours)
         shown = (nearest >= 0) & (np.arange(self.neighbours) < EVIDENCE)
         evidence = {"id": self.ids.take(nearest[shown]), "cosine": cosines[shown], "label": self.labels[nearest[shown]]}
         lists = pa.ListArray.from_arrays(offsets_of(shown.sum(axis=1)), pa.record_batch(evidence).to_struct_array())
@@ -71,7 +71,7 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Index at most ``max_examples`` labelled texts, sampled by the hash of their ids.
 
-    The vocabulary is every word on which these examples' labels depend. If that gives an index too large
+    The vocabulary is every word of these examples, whatever their labels. If that gives an index too large
     to broadcast, training fails and asks for fewer examples; no word is left out to make it fit. Document
     frequencies are counted over all ``docs``. Scores are calibrated on each example's vote from the others.
 
@@ -82,19 +82,17 @@ def train_toxicity_model(
     marks = labels.select(F.col(id_col).alias("id"), (F.col(label_col).cast("double") > 0).cast("int").alias("label"))
     with scratch_scope(docs.sparkSession):
         examples = _examples(texts, marks.dropna(), max_examples)
-        terms = _telling_terms(examples)
-        id_type = examples.schema["id"].dataType.simpleString()
-        schema = f"hash bigint, id {id_type}, label double, columns array<bigint>, counts array<bigint>"
-        table = map_chunks(examples, lambda chunks: _example_rows(chunks, terms), schema).toArrow().sort_by("hash")
-    holding = sum_over_partitions(texts.drop("id"), lambda chunks: _frequencies(chunks, terms), len(terms) + 1)
-    return _fit(table, id_type, terms, inverse_document_frequency(holding[:-1], holding[-1]), neighbours)
+        terms, emphasis = _weighted_terms(examples)
+        holding = sum_over_partitions(texts.drop("id"), lambda chunks: _frequencies(chunks, terms), len(terms) + 1)
+        weights = emphasis * inverse_document_frequency(holding[:-1], holding[-1])
+        return _calibrated(examples, *_indexed(examples, terms, weights, neighbours))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
     """Add each whole text's ``toxicity``, a calibrated probability, and the ``evidence`` for it.
 
     The evidence lists the nearest examples with their ``id``, ``cosine`` and ``label``. Words are runs of
-    letters and digits, in lower case. A text without a word of the vocabulary, such as a null or empty one,
+    letters and digits, in lower case. A text that shares no word with any example, such as a null or empty one,
     has no evidence and the lowest score. Ties between examples are settled by their fixed order in the index,
     so the result depends on nothing but the text. Nothing is shuffled.
     """
@@ -116,10 +114,11 @@ def _examples(texts: DataFrame, marks: DataFrame, limit: int) -> DataFrame:
     return examples.join(F.broadcast(smallest_hashes(examples, "everything", limit)), "hash", "semi")
 
 
-def _telling_terms(examples: DataFrame) -> np.ndarray:
-    """The words that toxic examples hold more often than chance explains, by the G-test (Dunning, 1993).
+def _weighted_terms(examples: DataFrame) -> tuple[pd.Index, np.ndarray]:
+    """Every word of the examples, and the factor 1 + G on its weight.
 
-    Among n words, chance alone gives values of G up to about 2 ln n.
+    G is the log-likelihood ratio (Dunning, 1993) for toxic examples holding the word more often than the others.
+    It falls to 0 as the two rates meet, and is 0 for a word that toxic examples hold less often.
     """
     total, toxic = examples.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     partial = map_chunks(examples.select("text", "label"), _word_tallies, "word bigint, held bigint, toxic double")
@@ -131,31 +130,52 @@ def _telling_terms(examples: DataFrame) -> np.ndarray:
 
     held, hits = F.col("held"), F.col("toxic")
     g = 2 * (fit(hits, held) + fit(toxic - hits, total - held) - fit(F.lit(toxic), F.lit(total)))
-    telling = words.where((hits * total > held * toxic) & (g >= 2 * math.log(max(words.count(), 1))))
-    postings = telling.agg(F.sum("held")).first()[0] or 0
+    emphasis = 1 + F.when(hits * total > held * toxic, g).otherwise(0.0)
+    postings = words.agg(F.sum("held")).first()[0] or 0
     if postings > MAX_POSTINGS:
         raise ValueError(f"the index would have {postings} postings, and may have {MAX_POSTINGS}: lower max_examples")
-    return np.sort(telling.select("word").toArrow()["word"].to_numpy())
+    table = words.select("word", emphasis.alias("emphasis")).toArrow().sort_by("word")
+    return pd.Index(table["word"].to_numpy()), table["emphasis"].to_numpy()
 
 
-def _fit(table: pa.Table, id_type: str, terms: np.ndarray, idf: np.ndarray, neighbours: int) -> ToxicityModel:
+def _indexed(
+    examples: DataFrame, terms: pd.Index, weights: np.ndarray, neighbours: int
+) -> tuple[ToxicityModel, np.ndarray]:
+    """The model before calibration, and the hash of each example in its index."""
+    id_type = examples.schema["id"].dataType.simpleString()
+    schema = f"hash bigint, id {id_type}, label double, columns array<int>, counts array<int>"
+    table = map_chunks(examples, lambda chunks: _example_rows(chunks, terms), schema).toArrow().sort_by("hash")
     lengths = pc.list_value_length(table["columns"]).to_numpy()
     counts = SparseRows(lengths, *(pc.list_flatten(table[name]).to_numpy() for name in ("columns", "counts")))
-    vectors, labels = counts.tf_idf(idf), table["label"].to_numpy()
+    vectors, labels = counts.tf_idf(weights), table["label"].to_numpy()
 
     # Examples with the same heaviest term lie together, which makes the block maxima tight.
     filled = np.flatnonzero(lengths)
     heaviest = np.lexsort((-vectors.values, owners(lengths)))[offsets_of(lengths)[filled]]
     order = filled[np.lexsort((-vectors.values[heaviest], vectors.columns[heaviest]))]
-    indexed = vectors.take(order)
-    index = BlockMaxIndex(indexed, len(terms))
+    vectors = vectors.take(order)
+    index, ids = BlockMaxIndex(vectors, len(terms)), table["id"].take(order).combine_chunks()
+    model = ToxicityModel(terms, weights, index, ids, id_type, labels[order], neighbours)
+    return model, table["hash"].to_numpy()[order]
 
-    nearest, cosines = index.search(indexed, neighbours + 1)
-    others = nearest != np.arange(len(order))[:, None]
-    votes = np.zeros(len(labels))
-    votes[order] = _votes(nearest, cosines * (others & (others.cumsum(axis=1) <= neighbours)), labels[order])
-    ids = table["id"].take(order).combine_chunks()
-    return ToxicityModel(terms, idf, index, ids, id_type, labels[order], neighbours, *fit_sigmoid(votes, labels))
+
+def _calibrated(examples: DataFrame, model: ToxicityModel, hashes: np.ndarray) -> ToxicityModel:
+    """Fit the scores to the vote that each example gets from the others."""
+    spark = examples.sparkSession
+    shared, schema = share(spark, (model, hashes)), "hash bigint, label double, vote double"
+    spread = examples.repartition(spark.sparkContext.defaultParallelism)
+    voted = map_chunks(spread, lambda chunks: _votes_of_others(chunks, *shared()), schema).toArrow().sort_by("hash")
+    slope, offset = fit_sigmoid(voted["vote"].to_numpy(), voted["label"].to_numpy())
+    return replace(model, slope=slope, offset=offset)
+
+
+def _votes_of_others(chunks: Chunks, model: ToxicityModel, hashes: np.ndarray) -> Iterator[dict]:
+    for chunk in chunks:
+        vectors = _term_counts(chunk["text"], model.terms).tf_idf(model.weights)
+        nearest, cosines = model.index.search(vectors, model.neighbours + 1)
+        others = np.append(hashes, 0)[nearest] != chunk["hash"].to_numpy()[:, None]
+        votes = _votes(nearest, cosines * (others & (others.cumsum(axis=1) <= model.neighbours)), model.labels)
+        yield {"hash": chunk["hash"], "label": chunk["label"], "vote": votes}
 
 
 def _votes(nearest: np.ndarray, cosines: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -172,9 +192,9 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes.view(np.int64), owners(lengths)
 
 
-def _term_counts(texts: pa.Array, terms: np.ndarray) -> SparseRows:
+def _term_counts(texts: pa.Array, terms: pd.Index) -> SparseRows:
     words, rows = _words(texts)
-    columns = pd.Index(terms).get_indexer(words)
+    columns = terms.get_indexer(words)
     cells, counts = tally((rows << 32 | columns)[columns >= 0])
     return SparseRows(np.bincount(cells >> 32, minlength=len(texts)), cells & 0xFFFFFFFF, counts)
 
@@ -188,17 +208,17 @@ def _word_tallies(chunks: Chunks) -> Iterator[dict]:
         yield {"word": distinct, "held": np.bincount(codes), "toxic": np.bincount(codes, labels).astype(np.float64)}
 
 
-def _example_rows(chunks: Chunks, terms: np.ndarray) -> Iterator[dict]:
+def _example_rows(chunks: Chunks, terms: pd.Index) -> Iterator[dict]:
     for chunk in chunks:
         counts = _term_counts(chunk["text"], terms)
         yield {
             **{name: chunk[name] for name in ("hash", "id", "label")},
-            "columns": pa.ListArray.from_arrays(offsets_of(counts.lengths), counts.columns),
-            "counts": pa.ListArray.from_arrays(offsets_of(counts.lengths), counts.values),
+            "columns": pa.ListArray.from_arrays(offsets_of(counts.lengths), counts.columns.astype(np.int32)),
+            "counts": pa.ListArray.from_arrays(offsets_of(counts.lengths), counts.values.astype(np.int32)),
         }
 
 
-def _frequencies(chunks: Chunks, terms: np.ndarray) -> np.ndarray:
+def _frequencies(chunks: Chunks, terms: pd.Index) -> np.ndarray:
     """The number of texts that hold each term, and last the number of texts."""
     holding = np.zeros(len(terms) + 1, np.int64)
     for chunk in chunks:

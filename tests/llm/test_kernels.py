@@ -114,6 +114,22 @@ def test_block_max_search_equals_scoring_everything(monkeypatch):
     assert sum(visits) < 0.7 * len(queries) * index.blocks
 
 
+@pytest.mark.parametrize(("count", "k"), [(3, 70), (700, 7)])
+def test_block_max_search_is_exact_over_common_and_rare_terms(monkeypatch, count, k):
+    monkeypatch.setattr("crewmart.llm.kernels.block_max.GROUP_CELLS", 20_000)
+    chance = np.random.default_rng(0)
+    shape = (100 + count, 300)
+    vectors = chance.integers(1, 4, shape) * (chance.random(shape) < 1 / np.arange(2, 302))
+    vectors = vectors / np.linalg.norm(vectors, axis=1, keepdims=True).clip(min=1)
+    queries, examples = vectors[:100], np.tile(vectors[100:], (3, 1))
+
+    nearest, cosines = BlockMaxIndex(sparse(examples), 300).search(sparse(queries), k)
+    exact = np.pad(np.rint(queries * 2**21) @ np.rint(examples * 2**21).T, ((0, 0), (0, k)))
+    expected = np.argsort(-exact, axis=1, kind="stable")[:, :k]
+    scores = np.take_along_axis(exact, expected, 1)
+    assert (nearest == np.where(scores > 0, expected, -1)).all() and (cosines == scores / 4**21).all()
+
+
 def test_elastic_net_zeroes_the_weights_of_noise():
     chance = np.random.default_rng(0)
     labels = chance.integers(0, 3, 300)

@@ -1,3 +1,6 @@
+import re
+from collections import Counter
+
 import pytest
 
 from crewmart.llm.queries import read_table, toxicity_scores
@@ -10,11 +13,17 @@ LABELS = "doc_id bigint, toxic int"
 INSULTS = ("grubnick", "snarfül", "blathergast")
 
 
+def words(text: str | None) -> set[str]:
+    return set(re.findall(r"[^\W_]+", (text or "").lower()))
+
+
 def test_scores_evidence_and_odd_rows(spark):
     training = [(n, f"{prose(n, 30, 'abc')} {INSULTS[n % 3] if n < 90 else ''}") for n in range(400)]
     labels = [*((n, int(n < 90)) for n in range(400)), (0, 1), (1, 0), (2, None), (None, 1), (9051, 0), (77_777, 1)]
     model = train_toxicity_model(frame(spark, [*training, *odd_rows()]), frame(spark, labels, LABELS), max_examples=300)
-    assert len(model.terms) == len(INSULTS) and len(model.labels) < 90
+    sampled = set(model.ids.to_pylist())
+    examples = [words(text) for n, text in [*training, *odd_rows()] if n in sampled]
+    assert len(model.terms) == len(set().union(*examples)) and len(model.labels) == 300
 
     toxic = ["you “SNARFÜL”!", f"{prose(1, 30_000)} grubnick,blathergast"]
     rows = [*enumerate([*toxic, prose(999, 30, "abc")]), *odd_rows()]
@@ -23,7 +32,9 @@ def test_scores_evidence_and_odd_rows(spark):
             assert row.toxicity > 0.8 and len(row.evidence) == 3
             assert all(example.id < 90 and INSULTS[example.id % 3] in row.text.lower() for example in row.evidence)
         else:
-            assert 0 < row.toxicity < 0.05 and row.evidence == []
+            own = words(row.text)
+            assert 0 < row.toxicity < 0.05
+            assert len(row.evidence) == min(3, sum(not own.isdisjoint(example) for example in examples))
 
 
 def test_no_telling_word_is_left_out(spark, monkeypatch):
@@ -35,10 +46,22 @@ def test_no_telling_word_is_left_out(spark, monkeypatch):
         assert [example.id % 10 for example in row.evidence] == [row.doc_id % 10] * 3
 
     monkeypatch.setattr("crewmart.llm.toxicity.MAX_POSTINGS", 1000)
-    with pytest.raises(ValueError, match="18000 postings"):
+    with pytest.raises(ValueError, match=f"{sum(len(words(text)) for _, text in training)} postings"):
         train_toxicity_model(docs, labels)
 
 
+def test_rare_insults_and_harmless_words_find_neighbours(spark):
+    insults = [INSULTS[0]] * 57 + [INSULTS[1]] * 3 + [""] * 340
+    training = [(n, f"{prose(n, 30)} {insult}") for n, insult in enumerate(insults)]
+    labels = frame(spark, [(n, int(n < 60)) for n in range(400)], LABELS)
+    model = train_toxicity_model(frame(spark, training), labels)
+    docs = frame(spark, [(0, f"{prose(999, 30)} {INSULTS[1]}"), (1, training[200][1]), (2, "")])
+    rare, harmless, empty = sorted(score_toxicity(docs, model).collect())
+    assert {example.id for example in rare.evidence} == {57, 58, 59} and rare.toxicity > 0.5
+    assert harmless.evidence[0].id == 200 and harmless.evidence[0].cosine == pytest.approx(1, abs=1e-5)
+    assert harmless.toxicity < 0.05 and empty.evidence == []
+
+
 def test_without_labels(spark):
     docs = frame(spark, [(1, "some words"), (2, None)])
     model = train_toxicity_model(docs, frame(spark, [], LABELS))
@@ -52,3 +75,14 @@ def test_job_is_precise_and_calibrated_on_held_out_documents(spark, folders):
     caught = sum(row.predicted and row.toxic for row in rows)
     assert caught > 0.9 * sum(row.predicted for row in rows) and caught > 0.75 * sum(row.toxic for row in rows)
     assert sum(row.score for row in rows) == pytest.approx(sum(row.toxic for row in rows), rel=0.15)
+
+
+# The smaller corpus has 36 toxic examples, which are not enough to find its four German texts.
+@pytest.mark.parametrize(("size", "languages"), [("sf0.01", ["en", "fr"]), ("sf0.1", ["de", "en", "es", "fr"])])
+def test_job_recalls_held_out_documents_per_language(spark, folders, size, languages):
+    docs, labels = (read_table(spark, folders[size], name) for name in ("documents", "labels"))
+    scored = toxicity_scores(spark, folders[size]).join(docs.select("doc_id", "lang"), "doc_id")
+    rows = scored.join(labels, "doc_id").where("held_out AND toxic = 1").collect()
+    toxic, caught = Counter(row.lang for row in rows), Counter(row.lang for row in rows if row.predicted)
+    assert all(caught[lang] >= 0.8 * toxic[lang] > 0 for lang in languages), (caught, toxic)
+    assert all(row.evidence for row in rows)
