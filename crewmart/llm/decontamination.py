@@ -9,6 +9,9 @@ al., "LSH Ensemble" (2016), the indexed sets are partitioned by size and each pa
 * Its lower bound tells which documents are large enough to probe it. They do so with their own MinHash
   sketch, which is all their hashes up to the partition's largest, and so grows with the document.
 
+An item that is shorter than a shingle has all its words as its only one. Such items have a partition for each
+number of words, which documents probe with grams of that width.
+
 Pairs whose sketches agree often enough are verified on the shingles themselves. Only DataFrame functions are used.
 """
 
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 
 from crewmart.llm.documents import attach, keyed_texts, row_key, with_texts, without_keys
 from crewmart.llm.words import gram_starts, gram_words
-from crewmart.operators.joins import lookup
+from crewmart.operators.joins import lookup, union_all
 from crewmart.sources.scratch import materialize, materialize_result
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -44,9 +47,10 @@ def flag_contamination(
 
     ``items`` has an ``item_id`` and a ``text``. An item counts if its containment is ``threshold`` or
     more, wherever in the text its shingles stand; otherwise the list is empty and the containment 0.
-    Words are runs of letters and digits, in lower case. Items and documents with fewer than
-    ``shingle_words`` words, null and empty ones too, match nothing. Null ids are kept, a repeated item id is
-    listed once, and each row of a repeated document id is judged by its own text.
+    Words are runs of letters and digits, in lower case. An item with fewer than ``shingle_words`` words
+    counts, with containment 1, if they all stand in a row. Texts without a word, such as null and empty ones,
+    match nothing. Null ids are kept, a repeated item id is listed once, and each row of a repeated document
+    id is judged by its own text.
     """
     matches = _find(docs, items, id_col, text_col, shingle_words, threshold)
     found = matches.groupBy("key").agg(
@@ -84,18 +88,20 @@ def _find(docs: DataFrame, items: DataFrame, id_col: str, text_col: str, width:
 
     def search() -> DataFrame:
         sketches = materialize(_sketch_items(items, width, threshold), "item-sketches")
-        candidates = materialize(_candidates(texts, sketches, width, threshold), "candidates")
-        return _verified(with_texts(candidates, texts), sketches, width)
+        cutoffs = _cutoffs(sketches, width, threshold)
+        candidates = materialize(_candidates(texts, sketches, cutoffs), "candidates")
+        return _verified(with_texts(candidates, texts), sketches, list(cutoffs))
 
     return materialize_result(docs.sparkSession, search, "matches")
 
 
 def _sketch_items(items: DataFrame, width: int, threshold: float) -> DataFrame:
-    """Per item: its shingles, how many of them are ``needed``, its size ``partition`` and its ``sketch``."""
+    """Per item: its shingles, their ``width``, how many are ``needed``, its size ``partition`` and its ``sketch``."""
     words = items.select(row_key("item_id", "text").alias("item"), "item_id", _words().alias("words"))
-    shingled = words.select("item", "item_id", _shingles(width).alias("shingles")).dropDuplicates(["item"])
+    words = words.where(F.size("words") > 0).withColumn("width", F.least(F.size("words"), F.lit(width)))
+    shingled = words.select("item", "item_id", "width", _shingles(F.col("width")).alias("shingles"))
     size = F.size("shingles")
-    sized = shingled.where(size > 0).withColumns(
+    sized = shingled.dropDuplicates(["item"]).withColumns(
         {"needed": _needed(size, threshold), "partition": F.length(F.bin(size)) - 1}
     )
     largest = (F.pow(2, F.col("partition") + 1) - 1).cast("bigint")
@@ -104,18 +110,26 @@ def _sketch_items(items: DataFrame, width: int, threshold: float) -> DataFrame:
     return sized.withColumn("sketch", F.slice(F.sort_array(hashes), 1, length))
 
 
-def _candidates(texts: DataFrame, sketches: DataFrame, width: int, threshold: float) -> DataFrame:
-    """Per document ``key``, the ``items`` of whose sketch it lacks no more values than it may lack shingles."""
-    cutoff = F.lit(None).cast("bigint")
-    for partition, top in sketches.groupBy("partition").agg(F.max(F.array_max("sketch"))).collect():
+def _cutoffs(sketches: DataFrame, full_width: int, threshold: float) -> dict[int, Column]:
+    """Per shingle width, the largest hash that a document probes with. Null if its ``words`` are too few."""
+    nothing = F.lit(None).cast("bigint")
+    cutoffs = {full_width: nothing}
+    for width, partition, top in sketches.groupBy("width", "partition").agg(F.max(F.array_max("sketch"))).collect():
         fewest_words = math.ceil(threshold * 2**partition - TOLERANCE) + width - 1
-        cutoff = F.greatest(cutoff, F.when(F.size("words") >= fewest_words, F.lit(top)))
+        cutoffs[width] = F.greatest(cutoffs.get(width, nothing), F.when(F.size("words") >= fewest_words, F.lit(top)))
+    return cutoffs
+
 
+def _probes(texts: DataFrame, width: int, cutoff: Column) -> DataFrame:
     words = texts.select("key", _words().alias("words")).withColumn("cutoff", cutoff)
     starts = words.withColumn("start", F.explode(gram_starts(F.col("words"), width)))
     hashed = starts.withColumn("hash", F.xxhash64(*gram_words(F.col("words"), F.col("start"), width)))
-    probes = hashed.where("hash <= cutoff").select("key", "hash")
+    return hashed.where("hash <= cutoff").select("key", "hash")
 
+
+def _candidates(texts: DataFrame, sketches: DataFrame, cutoffs: dict[int, Column]) -> DataFrame:
+    """Per document ``key``, the ``items`` of whose sketch it lacks no more values than it may lack shingles."""
+    probes = union_all(_probes(texts, width, cutoff) for width, cutoff in cutoffs.items())
     entries = sketches.selectExpr("explode(sketch) AS hash", "item", "size(sketch) - size(shingles) + needed AS quorum")
     index = materialize(entries.groupBy("hash").agg(F.collect_list(F.struct("item", "quorum")).alias("holders")))
     hits = lookup(probes, index, ["hash"], "inner").select("key", "hash", F.inline("holders"))
@@ -123,10 +137,10 @@ def _candidates(texts: DataFrame, sketches: DataFrame, width: int, threshold: fl
     return votes.where("votes >= quorum").groupBy("key").agg(F.collect_list("item").alias("items"))
 
 
-def _verified(candidates: DataFrame, sketches: DataFrame, width: int) -> DataFrame:
+def _verified(candidates: DataFrame, sketches: DataFrame, widths: list[int]) -> DataFrame:
     """Count the shingles that each candidate pair shares. A document is shingled once for all its items."""
     stored = materialize(candidates.select("key", "items", _words().alias("words")), "candidate-words")
-    held = stored.select("key", F.explode(_shingles(width)).alias("shingle"))
+    held = union_all(stored.select("key", F.explode(_shingles(width)).alias("shingle")) for width in widths)
     pairs = lookup(stored.select("key", F.explode("items").alias("item")), sketches.drop("sketch"), ["item"], "inner")
     pair = ["key", "item", "item_id", "needed", "size"]
     sought = pairs.withColumn("size", F.size("shingles")).select(*pair, F.explode("shingles").alias("shingle"))
@@ -138,7 +152,7 @@ def _words() -> Column:
     return F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0)
 
 
-def _shingles(width: int) -> Column:
+def _shingles(width: int | Column) -> Column:
     starts = gram_starts(F.col("words"), width)
     return F.array_distinct(F.transform(starts, lambda start: F.array_join(F.slice("words", start + 1, width), " ")))
 

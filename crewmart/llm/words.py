@@ -11,7 +11,7 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
-def gram_starts(words: Column, width: int) -> Column:
+def gram_starts(words: Column, width: int | Column) -> Column:
     """The positions, from 0, at which ``width`` words begin. Null if there are none."""
     return F.when(F.size(words) >= width, F.sequence(F.lit(0), F.size(words) - width))
 

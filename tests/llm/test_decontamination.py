@@ -11,13 +11,13 @@ from tests.llm.corpora import Rows, collected, edited, frame, odd_rows, prose
 ITEMS = "item_id bigint, text string"
 
 
-def shingles(text: str | None) -> set:
+def shingles(text: str | None, width: int = 5) -> set:
     words = re.findall(r"[^\W_]+", (text or "").lower())
-    return {tuple(words[start : start + 5]) for start in range(len(words) - 4)}
+    return {tuple(words[start : start + width]) for start in range(max(1, len(words) - width + 1)) if words}
 
 
 def assert_as_by_brute_force(row, text: str | None, items: list[tuple[int, set]]) -> None:
-    own = shingles(text)
+    own = set().union(*(shingles(text, width) for width in range(1, 6)))
     shares = [(item, Fraction(len(sought & own), len(sought))) for item, sought in items if sought]
     found = [(item, share) for item, share in shares if share >= Fraction(4, 5)]
     assert row.item_ids == sorted({item for item, _ in found}, key=lambda item: -1 if item is None else item)
@@ -56,6 +56,19 @@ def test_dropping_keeps_clean_rows_as_they_are(spark, either_size):
     assert kept.columns == docs.columns and collected(kept, clean)
 
 
+def test_items_shorter_than_a_shingle_are_found_whole(spark):
+    # Benchmark items that are made up for the test.
+    short = ["Zorp", "blim flam", "one quux two", "who ate the wug?", "甲乙丙丁，戊己庚辛。", "?!"]
+    items = frame(spark, list(enumerate([*short, prose(77, 20)])), ITEMS)
+    leaked = [(n, f"{prose(n, 30)} {text.upper()} {prose(9, 30)}") for n, text in enumerate(short[:5])]
+    leaked += [(5, "zorp"), (6, f"{prose(77, 20)} blim, flam")]
+    clean = list(enumerate(["zorps", "flam blim", "one quux and two", "who ate the", "甲乙丙丁", "?!", "", None], 10))
+    docs = frame(spark, leaked + clean)
+    found = flag_contamination(docs, items).where("contaminated").select("doc_id", "item_ids", "containment")
+    assert sorted(map(tuple, found.collect())) == [*((n, [n], 1) for n in range(5)), (5, [0], 1), (6, [1, 6], 1)]
+    assert collected(drop_contaminated(docs, items), clean)
+
+
 def test_empty_tables(spark):
     rows = [(1, prose(1, 20))]
     assert flag_contamination(frame(spark, []), frame(spark, rows, ITEMS)).collect() == []
