@@ -9,6 +9,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crewmart.operators.key_filter import KeyFilter
+from crewmart.sources.scratch import materialize
+
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that more than one row has, with their number of ``copies``. Null keys are ignored."""
@@ -33,6 +36,20 @@ def earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
     return _one_per_key(rows, keys, order, F.min)
 
 
+def settle_repeats(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], choose: Callable[..., DataFrame]
+) -> DataFrame:
+    """What ``choose``, either ``latest`` or ``earliest``, returns, for wide rows whose keys seldom repeat.
+
+    Repeats are found from hashes of the keys. Only the rows that pass a filter of those are sorted and shuffled,
+    and all others stay where they are. ``rows`` are read several times, so they should come from a stored table.
+    """
+    hashed = rows.withColumn("_key_hash", F.xxhash64(*keys))
+    flagged = KeyFilter(repeated_keys(hashed, ["_key_hash"]), "_key_hash").flag(hashed, "_may_repeat")
+    chosen = materialize(choose(flagged.where("_may_repeat").drop("_key_hash", "_may_repeat"), keys, order), "chosen")
+    return flagged.where("NOT _may_repeat").drop("_key_hash", "_may_repeat").union(chosen)
+
+
 def most_frequent(name: str, count: str) -> Column:
     """Aggregate counted values to the non-null one with the greatest count, or the first of those."""
     return F.expr(f"min(struct(-{count} AS rank, {name} AS choice)) FILTER (WHERE {name} IS NOT NULL)")["choice"]

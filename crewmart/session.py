@@ -1,12 +1,13 @@
 """Session set-up, and running independent Spark actions side by side."""
 
+import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, settings: Mapping[str, Any] | None = None) -> SparkSession:
@@ -22,6 +23,22 @@ def build_session(master: str | None = None, settings: Mapping[str, Any] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def in_own_session(frame: DataFrame, settings: Mapping[str, Any]) -> DataFrame:
+    """The same frame or stream in a session with some other settings, so that the caller's stay as they are."""
+    shared, view = frame.sparkSession, f"frame_{uuid.uuid4().hex}"
+    own = shared.newSession()
+    for key, value in {**shared.conf.getAll, **settings}.items():
+        # Settings that are not Spark's own are meant for the file systems and formats.
+        if not key.startswith("spark.") or shared.conf.isModifiable(key):
+            own.conf.set(key, value)
+    frame.createGlobalTempView(view)
+    try:
+        reader = own.readStream if frame.isStreaming else own.read
+        return reader.table(f"{shared.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        shared.catalog.dropGlobalTempView(view)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Submit independent actions together and return their results in order.
 

@@ -24,6 +24,7 @@ from crewmart.model import SCHEMAS, STAR_TABLES
 from crewmart.operators.joins import join_on, union_all
 from crewmart.sources.filesystem import Folder
 from crewmart.sources.frames import ddl, small_frame
+from crewmart.sources.partitions import write_partitioned
 from crewmart.sources.scratch import scratch_path
 
 RELEASES = "releases"
@@ -131,9 +132,16 @@ class Draft(Tables):
         """Add one named part to a table, in place of any earlier part of that name."""
         self._add_parts(table, rows, {part: self._write(table, rows)})
 
-    def put_by(self, table: str, part: Column, rows: DataFrame) -> None:
-        """Like ``put``, for all the parts that the expression ``part`` names, in one pass."""
-        path = self._write(table, rows.withColumn("part", part).hint("rebalance", "part"), ["part"])
+    def put_by(self, table: str, part: Column, rows: DataFrame, large: Sequence[str] = ()) -> None:
+        """Like ``put``, for all the parts that the expression ``part`` names, in one write.
+
+        A part's rows are first brought together, so that they do not make a tiny file in every task.
+        Those of the ``large`` parts fill files where they are, and are not shuffled.
+        """
+        named, path = rows.withColumn("part", part), _new_folder(table)
+        is_large = F.coalesce(F.col("part").isin(*large), F.lit(False))
+        placed = named.where(is_large).union(named.where(~is_large).hint("rebalance", "part"))
+        write_partitioned(placed, self.folder.resolve(path), "part")
         written = (name for name in self.folder.names(path) if name.startswith("part="))
         self._add_parts(table, rows, {name.removeprefix("part="): f"{path}/{name}" for name in written})
 
@@ -187,7 +195,7 @@ class Draft(Tables):
         raise StaleDraftError(f"{self.folder.uri} has changed since release {self.release}")
 
     def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        path = f"{TABLES}/{table}/{uuid.uuid4().hex}"
+        path = _new_folder(table)
         rows.write.parquet(self.folder.resolve(path), partitionBy=list(partition_by) or None)
         return path
 
@@ -289,6 +297,10 @@ def open_tables(spark: SparkSession, folder: str) -> Tables:
     return tables
 
 
+def _new_folder(table: str) -> str:
+    return f"{TABLES}/{table}/{uuid.uuid4().hex}"
+
+
 def _changed(before: dict, after: dict) -> dict:
     return {name: value for name, value in after.items() if before.get(name) != value}
 

@@ -13,10 +13,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewmart.operators.duplicates import earliest, latest
-from crewmart.operators.joins import join_on
+from crewmart.operators.duplicates import earliest, latest, settle_repeats
+from crewmart.operators.joins import join_on, lookup
 from crewmart.operators.key_filter import KeyFilter
 from crewmart.session import side_by_side
+from crewmart.sources.partitions import OPEN_FILES
 from crewmart.sources.scratch import materialize
 from crewmart.sources.warehouse import WHOLE_TABLE, Draft
 
@@ -47,14 +48,24 @@ def append_unseen(draft: Draft, table: str, batch_name: str, rows: DataFrame, ke
 
     Copies are equal in all columns, ``received_at`` too. Each day of arrival is therefore a series of its
     own, and only the keys of the batch's days are read, however late a copy comes.
+
+    Copies are found from the keys alone. Whole rows are shuffled only if they may have a copy in the batch, if
+    their day is a small share of it, or if the batch repeats more stored keys than can be broadcast.
     """
     day = F.coalesce(F.date_format("received_at", "yyyyMMdd"), F.lit("undated"))
-    distinct = fresh = materialize(earliest(rows, keys, order=[]), "batch")
-    days = {name for (name,) in distinct.select(day).distinct().collect()}
+    batch = materialize(rows, "batch")
+    distinct, days = side_by_side(
+        draft.spark,
+        lambda: settle_repeats(batch, keys, [], earliest),
+        lambda: dict(batch.groupBy(day).count().collect()),
+    )
+    fresh, total = distinct, sum(days.values())
     # A part that was not written by day may hold any.
     if stored := [part for part in draft.parts(table) if "_" not in part or part.partition("_")[0] in days]:
-        fresh = distinct.join(draft.read_parts(table, stored).select(*keys), list(keys), "anti").select(*rows.columns)
-    draft.put_by(table, F.concat(day, F.lit(f"_{batch_name}")), fresh)
+        seen = draft.read_parts(table, stored).select(*keys).join(batch, list(keys), "semi")
+        fresh = lookup(distinct, materialize(seen, "seen"), keys, "anti").select(*rows.columns)
+    large = [f"{name}_{batch_name}" for name, count in days.items() if count * OPEN_FILES > total]
+    draft.put_by(table, F.concat(day, F.lit(f"_{batch_name}")), fresh, large)
     compact(draft, table, (f"{name}_{batch_name}" for name in days))
     return distinct
 

@@ -1,11 +1,11 @@
 """Writing micro-batches into a warehouse exactly once."""
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from crewmart.session import in_own_session
 from crewmart.sources.scratch import scratch_scope
 from crewmart.sources.warehouse import Draft, Tables, Warehouse
 
@@ -51,16 +51,7 @@ def with_state_partitions(stream: DataFrame, partitions: int) -> DataFrame:
     A stream takes its session's shuffle partitions when it starts, and writes files for each of them in
     every batch. The thousands that suit a load would swamp a small state.
     """
-    shared, view = stream.sparkSession, f"stream_{uuid.uuid4().hex}"
-    own = shared.newSession()
-    for key, value in {**shared.conf.getAll, SHUFFLE_PARTITIONS: partitions}.items():
-        if shared.conf.isModifiable(key):
-            own.conf.set(key, value)
-    stream.createGlobalTempView(view)
-    try:
-        return own.readStream.table(f"{shared.conf.get('spark.sql.globalTempDatabase')}.{view}")
-    finally:
-        shared.catalog.dropGlobalTempView(view)
+    return in_own_session(stream, {SHUFFLE_PARTITIONS: partitions})
 
 
 def caught_up(query: StreamingQuery, warehouse: Warehouse) -> Tables:

@@ -5,11 +5,12 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow
 import pyarrow.parquet
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from crewmart.model import DIMENSIONS, FIELDS, NO_DATE, SCHEMAS
 from crewmart.operators.joins import BROADCAST_BYTES_SETTING
@@ -154,6 +155,38 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def written_frames() -> Iterator[list[DataFrame]]:
+    """The frames that a block writes as Parquet, intermediate ones included."""
+    frames, write = [], DataFrameWriter.parquet
+
+    def note(writer, *args, **options):
+        frames.append(writer._df)
+        write(writer, *args, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", note):
+        yield frames
+
+
+def shuffled_rows(frames: Iterable[DataFrame], column: str) -> int:
+    """Compute the frames again, and count the rows that carry ``column`` through a shuffle."""
+
+    def count(node) -> int:
+        children = node.children()
+        carries = node.nodeName() == "Exchange" and f"{column}:" in node.schema().catalogString()
+        own = node.metrics().apply("shuffleRecordsWritten").value() if carries else 0
+        below = [children.apply(place) for place in range(children.size())]
+        return own + sum(map(count, [node.plan()] if node.nodeName().endswith("QueryStage") else below))
+
+    total = 0
+    for result in frames:
+        execution = result._jdf.queryExecution()
+        execution.toRdd().count()
+        plan = execution.executedPlan()
+        total += count(plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan)
+    return total
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in changed}

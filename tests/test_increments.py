@@ -7,7 +7,7 @@ import pytest
 
 from crewmart.operators.key_filter import FILTER_WORDS_SETTING, KeyFilter
 from crewmart.streaming.increments import OUTWEIGH, append, append_unseen, upsert
-from tests.support import frame, rows, settings
+from tests.support import frame, rows, settings, shuffled_rows, written_frames
 
 RECORDS = "record_id bigint, received_at timestamp_ntz"
 
@@ -54,3 +54,25 @@ def test_very_late_copy_opens_only_its_own_day(spark, warehouse):
     append_unseen(draft, "t", "s-1", frame(spark, RECORDS, [records[0], records[-1], *new, *new]), ["record_id"])
     draft.parts("t").update(others)
     assert len(others) == 11 and rows(draft["t"]) == sorted(records + new)
+
+
+def test_only_copies_and_stragglers_are_shuffled_whole(spark, warehouse):
+    def records(start, end, step=1):
+        arrival = "make_timestamp_ntz(2024, 1, if(id % 100 = 7, 20, 1 + id % 3), 0, 0, 0) AS received_at"
+        return spark.range(start, end, step).selectExpr("id AS record_id", arrival, "sha1(string(id)) AS payload")
+
+    draft = warehouse.draft()
+    with written_frames() as written:
+        append_unseen(draft, "t", "s-0", records(0, 5_000).union(records(0, 5_000, 100)), ["record_id"])
+        append_unseen(draft, "t", "s-1", records(4_900, 10_000), ["record_id"])
+    assert rows(draft["t"]) == rows(records(0, 10_000))
+    assert 100 <= shuffled_rows(written, "payload") < 250
+
+
+@pytest.mark.usefixtures("either_size")
+def test_batch_that_is_sent_again_adds_nothing_to_any_of_many_days(spark, warehouse):
+    records = [(number, datetime(1950 + number % 40, 1, 1)) for number in range(80)]
+    draft = warehouse.draft()
+    for number, sent in enumerate([records[:60] * 2, [], records, records]):
+        append_unseen(draft, "t", f"s-{number}", frame(spark, RECORDS, sent), ["record_id"])
+    assert rows(draft["t"]) == records and len(draft.parts("t")) == 40 + 20
