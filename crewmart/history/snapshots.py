@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from crewmart.functions.records import value
-from crewmart.operators.duplicates import latest
+from crewmart.operators.duplicates import latest, settle_repeats
 from crewmart.sources.scratch import materialize
 
 # A correction replaces what was received before it. The record id settles ties.
@@ -22,9 +22,12 @@ def effective_rows(snapshots: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def effective_records(snapshots: DataFrame) -> DataFrame:
-    """The effective rows in full, with all fields still as text."""
+    """The effective rows in full, with all fields still as text.
+
+    An extract lists most employees once, so only the rows that may be corrected or copied are shuffled.
+    """
     numbered = snapshots.withColumn("number", value("emp_id")).where("number > 0")
-    return latest(numbered, ["number", "snapshot_date"], ARRIVAL).drop("number")
+    return settle_repeats(numbered, ["number", "snapshot_date"], ARRIVAL, latest).drop("number")
 
 
 def calendar(effective: DataFrame) -> DataFrame:

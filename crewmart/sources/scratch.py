@@ -10,6 +10,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from crewmart.sources.filesystem import TemporaryFolder
+from crewmart.sources.partitions import write_partitioned
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -63,7 +64,10 @@ def release_shuffles(spark: SparkSession) -> None:
 
 
 def _write_and_read(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    frame.write.parquet(path, partitionBy=partition_by)
+    if partition_by:
+        write_partitioned(frame, path, partition_by)
+    else:
+        frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

@@ -1,19 +1,32 @@
 """The shape of the plans that matter at scale: scans, shuffles and joins."""
 
 import re
+from datetime import date
 from unittest import mock
 
 import pytest
 
 from crewmart.catalog import JOBS
 from crewmart.history import snapshots
-from crewmart.model import FACT
+from crewmart.model import FACT, SNAPSHOTS
 from crewmart.operators import joins
+from crewmart.plans.backfill import backfill
 from crewmart.plans.fact import refuse_repeats
 from crewmart.plans.staging import Extract
 from crewmart.plans.star_load import load_star
 from crewmart.sources.warehouse import Draft
-from tests.support import AS_IF_LARGE, plan_of, record, settings, write_extract
+from tests.support import (
+    AS_IF_LARGE,
+    delivery,
+    frame,
+    plan_of,
+    record,
+    rows,
+    settings,
+    shuffled_rows,
+    write_extract,
+    written_frames,
+)
 
 # The JVM never compiles a longer method, and interpreting one is several times slower.
 LONGEST_COMPILED_METHOD = 8000
@@ -57,6 +70,17 @@ def test_with_too_many_repeats_to_broadcast_only_their_candidates_are_shuffled(s
     assert dict(screened.groupBy("reason").count().collect()) == {None: 19_800, "repeated_emp_id": 200}
 
 
+def test_backfill_sorts_and_shuffles_only_corrected_and_copied_records(spark, warehouse):
+    day = date(2024, 3, 31)
+    sent = [delivery(number, day, number) for number in range(1, 1001)]
+    corrections = [delivery(2000 + number, day, f"0{number}", salary="5") for number in range(1, 11)]
+    with written_frames() as written, mock.patch("crewmart.plans.backfill.write_star") as load:
+        backfill(warehouse, frame(spark, SNAPSHOTS, sent + corrections + sent[-5:]))
+    assert rows(load.call_args.args[1].rows, "row_id") == [(row["record_id"],) for row in sent[10:] + corrections]
+    assert 15 <= shuffled_rows(written, "employee_name") < 40
+    assert "Sort" not in plan_of(written[-1])
+
+
 def test_timeline_scans_the_deliveries_once(plan):
     with mock.patch.object(snapshots, "materialize", wraps=snapshots.materialize) as stored:
         text = plan("snapshot_change_counts")
