@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewmart.operators.duplicates import earliest, latest, settle_repeats
-from crewmart.operators.joins import join_on, lookup
+from crewmart.operators.joins import lookup, union_all
 from crewmart.operators.key_filter import KeyFilter
 from crewmart.session import side_by_side
 from crewmart.sources.partitions import OPEN_FILES
@@ -83,23 +83,23 @@ def upsert(
 ) -> Upserted:
     """Keep per key the row with the greatest ``order`` columns, or with ``keep_first`` the smallest.
 
-    Of the stored rows, only the key, order and ``recall`` columns are read, and a filter of the batch's
-    keys spares nearly all of them a shuffle. Only the rows that win are written, over those that they replace.
+    Of the stored rows, only the key, order and ``recall`` columns are read. If they outnumber the batch, a
+    filter of its keys spares the unrelated ones a shuffle. Only the rows that win are written, over those that
+    they replace. ``rows`` are shuffled once but read several times, so they should come from a stored table.
     """
     if WHOLE_TABLE in draft.parts(table):
         raise ValueError(f"{table} was written by a full load, so a stream cannot keep it")
-    best = partial(earliest if keep_first else latest, keys=keys, order=order)
-    winners = best(rows)
-    replaced = winners.select(*keys, *order, *recall).limit(0)
     if table in draft:
-        offered = materialize(winners, "offered")
-        versions = draft.read_parts(table, draft.parts(table)).select(*replaced.columns)
-        rivals = best(KeyFilter(offered, keys[0]).keep(versions)).select(*keys, F.struct("*").alias("rival"))
-        own, other = F.struct(*order), F.struct(*(F.col("rival")[name].alias(name) for name in order))
-        wins = F.col("rival").isNull() | (own < other if keep_first else own > other)
-        won = join_on(offered, rivals, keys, "left", null_safe=True).where(wins)
+        stored = draft.read_parts(table, draft.parts(table))
+        if stored.count() > rows.count():
+            stored = KeyFilter(rows, keys[0]).flag(stored, "_offered").where(F.col("_offered") | F.isnull(keys[0]))
+        won = _beating(rows, stored.select(*keys, *order, *recall), keys, order, keep_first)
         won = materialize(won, "won") if recall else won
-        winners, replaced = won.drop("rival"), won.where("rival IS NOT NULL").select("rival.*")
+        winners = won.select(*keys, "offer.*").select(*rows.columns)
+        replaced = won.where("rival IS NOT NULL").select(*keys, "rival.*")
+    else:
+        winners = (earliest if keep_first else latest)(rows, keys, order)
+        replaced = rows.select(*keys, *order, *recall).limit(0)
     draft.overlay(table, batch_name, winners, keys)
     added = draft.read_parts(table, [batch_name])
     compact(draft, table, [batch_name])
@@ -117,6 +117,21 @@ def compact(draft: Draft, table: str, new_parts: Iterable[str]) -> None:
         side_by_side(draft.spark, *(partial(draft.merge_parts, table, parts) for parts in due[:MERGES_PER_BATCH]))
 
 
+def _beating(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str], keep_first: bool
+) -> DataFrame:
+    """The keys whose best new row, the ``offer``, beats their best stored one, the ``rival``, or has none."""
+
+    def packed(side: DataFrame, name: str) -> DataFrame:
+        return side.select(*keys, F.struct(*order, *side.drop(*keys, *order).columns).alias(name))
+
+    sides, best = ("offer", "rival"), F.min if keep_first else F.max
+    both = union_all(map(packed, (rows, stored), sides))
+    met = both.groupBy(*keys).agg(*(best(side).alias(side) for side in sides))
+    own, other = (F.struct(*(F.col(side)[name].alias(name) for name in order)) for side in sides)
+    return met.where(F.isnotnull("offer") & (F.isnull("rival") | (own < other if keep_first else own > other)))
+
+
 def _due(draft: Draft, table: str, parts: list[str]) -> list[str]:
     if len(parts) <= OUTWEIGH:
         return []

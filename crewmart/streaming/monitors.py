@@ -9,6 +9,7 @@ from crewmart.functions.records import folded, is_sound, values, with_values
 from crewmart.history.snapshots import ARRIVAL, numbered_rows
 from crewmart.model import DEPARTMENT
 from crewmart.plans.members import with_keys
+from crewmart.sources.scratch import materialize
 from crewmart.sources.warehouse import Draft, Warehouse, open_tables
 from crewmart.streaming.feeds import replay_through
 from crewmart.streaming.increments import upsert
@@ -67,7 +68,7 @@ def start_bad_hire_alerts(deliveries: DataFrame, warehouse: Warehouse, interval:
     cases = rows.withColumn("retention_days", retention_days()).where(is_confirmed_bad_hire()).drop("situation_id")
 
     def alert(draft: Draft, batch: DataFrame, batch_name: str) -> None:
-        upsert(draft, ALERTS, batch_name, batch, ["emp_id"], ARRIVAL, keep_first=True)
+        upsert(draft, ALERTS, batch_name, materialize(batch, "batch"), ["emp_id"], ARRIVAL, keep_first=True)
 
     return start_stream(cases, warehouse, "alerts", alert, interval)
 
@@ -96,7 +97,7 @@ def start_live_headcount(deliveries: DataFrame, warehouse: Warehouse, interval:
         return rows.select(*group, magnitude, *((sign * F.col(name)).alias(name) for name in amounts))
 
     def recount(draft: Draft, batch: DataFrame, batch_name: str) -> None:
-        rows = with_keys(batch, draft, [DEPARTMENT]).select(
+        rows = with_keys(materialize(batch, "batch"), draft, [DEPARTMENT]).select(
             *("emp_id", "snapshot_date", *ARRIVAL),
             F.col("department_key").alias("department_id"),
             F.lit(1).alias("listed"),

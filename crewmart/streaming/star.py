@@ -8,12 +8,24 @@ from crewmart.functions.derived import map_values
 from crewmart.functions.records import check_records
 from crewmart.functions.text import fold
 from crewmart.history.snapshots import ARRIVAL
-from crewmart.model import DEPARTMENT, DIMENSIONS, FACT, LOOKUP_DIMENSIONS, NEW_MEMBERS, POSITION, QUARANTINE, SHIFT
+from crewmart.model import (
+    DEPARTMENT,
+    DIMENSIONS,
+    FACT,
+    FACT_COLUMNS,
+    FIELDS,
+    LOOKUP_DIMENSIONS,
+    NEW_MEMBERS,
+    POSITION,
+    QUARANTINE,
+    SHIFT,
+)
 from crewmart.operators.joins import lookup
 from crewmart.operators.ranking import number_rows
 from crewmart.plans.dimensions import KEY_COLUMNS, last_keys, plan_dimensions, write_dimensions
 from crewmart.plans.fact import accepted, fact_rows, quarantine, refuse
 from crewmart.plans.members import (
+    COMPANION_FIELDS,
     MEMBER,
     is_usable,
     lookup_ids,
@@ -35,6 +47,10 @@ RECENCY = ["snapshot_date", *ARRIVAL]
 
 SIGHTINGS = "new_member_records"
 
+# The fields whose text is no part of a fact row, and those of them that say something about a member.
+UNSTORED_TEXTS = [name for name in FIELDS if FACT_COLUMNS.get(name) != "string"]
+MEMBER_TEXTS = {*(each.description for each in DIMENSIONS), *COMPANION_FIELDS.values()}
+
 
 def start_star_upsert(deliveries: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keep a star current record by record. It only grows, since a batch is not a full extract.
@@ -44,13 +60,15 @@ def start_star_upsert(deliveries: DataFrame, warehouse: Warehouse, interval: str
     spark = warehouse.spark
 
     def load(draft: Draft, batch: DataFrame, batch_name: str) -> None:
-        rows = materialize(batch, "batch").withColumn("row_id", F.col("record_id"))
+        rows = materialize(_with_known_keys(batch, draft), "batch").withColumn("row_id", F.col("record_id"))
+        waiting = accepted(rows.where("NOT ready")).select(*batch.columns)
         side_by_side(
             spark,
-            lambda: write_dimensions(draft, plan_dimensions(draft, accepted(rows), insert_only=DIMENSIONS)),
+            lambda: write_dimensions(draft, plan_dimensions(draft, waiting, insert_only=DIMENSIONS)),
             lambda: quarantine(draft, Extract(batch_name, rows), rows),
         )
-        facts = fact_rows(with_keys(accepted(rows), draft, LOOKUP_DIMENSIONS), *RECENCY)
+        ready = fact_rows(rows.where("ready"), *RECENCY)
+        facts = ready.union(fact_rows(with_keys(waiting, draft, LOOKUP_DIMENSIONS), *RECENCY))
         upsert(draft, FACT, batch_name, facts, ["emp_id"], RECENCY)
         compact(draft, QUARANTINE, [batch_name])
 
@@ -105,3 +123,14 @@ def stream_new_members(spark: SparkSession, folder: str) -> DataFrame:
     return seen.join(tables[NEW_MEMBERS], MEMBER).selectExpr(
         *MEMBER, "records", "first.record_id AS first_record_id", "first.snapshot_date AS first_snapshot", "member_id"
     )
+
+
+def _with_known_keys(checked: DataFrame, draft: Draft) -> DataFrame:
+    """Add the keys of the stored members. An accepted record that names no other member is ``ready``.
+
+    Texts that no later step reads are emptied, since storing them costs more than checking them.
+    """
+    known = " AND ".join(f"({each.name}_key IS NOT NULL OR {each.description} IS NULL)" for each in DIMENSIONS)
+    keyed = with_keys(checked, draft, DIMENSIONS).withColumn("ready", F.expr(f"reason IS NULL AND {known}"))
+    unread = {name: "ready" if name in MEMBER_TEXTS else "reason IS NULL" for name in UNSTORED_TEXTS}
+    return keyed.withColumns({name: F.expr(f"if({test}, NULL, {name})") for name, test in unread.items()})

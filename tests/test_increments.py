@@ -7,7 +7,7 @@ import pytest
 
 from crewmart.operators.key_filter import FILTER_WORDS_SETTING, KeyFilter
 from crewmart.streaming.increments import OUTWEIGH, append, append_unseen, upsert
-from tests.support import frame, rows, settings, shuffled_rows, written_frames
+from tests.support import AS_IF_LARGE, frame, plan_of, rows, settings, shuffled_rows, written_frames
 
 RECORDS = "record_id bigint, received_at timestamp_ntz"
 
@@ -76,3 +76,16 @@ def test_batch_that_is_sent_again_adds_nothing_to_any_of_many_days(spark, wareho
     for number, sent in enumerate([records[:60] * 2, [], records, records]):
         append_unseen(draft, "t", f"s-{number}", frame(spark, RECORDS, sent), ["record_id"])
     assert rows(draft["t"]) == records and len(draft.parts("t")) == 40 + 20
+
+
+def test_upsert_shuffles_each_offered_row_once(spark, warehouse):
+    def offer(start, end, version):
+        return spark.range(start, end).selectExpr("id", f"{version} AS version", f"'from {start}' AS payload")
+
+    draft = warehouse.draft()
+    upsert(draft, "t", "s-0", offer(0, 600, "1L"), ["id"], ["version"])
+    with written_frames() as written, settings(spark, AS_IF_LARGE):
+        added, _ = upsert(draft, "t", "s-1", offer(300, 900, "id % 3"), ["id"], ["version"])
+        assert [plan_of(each).count("Exchange hashpartitioning") for each in written] == [1]
+    assert rows(added, "id") == [(key,) for key in range(300, 900) if key >= 600 or key % 3 == 2]
+    assert rows(draft["t"].groupBy("payload").count()) == [("from 0", 500), ("from 300", 400)]

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from crewmart.model import ERROR_LOG, FACT, NEW_MEMBERS, QUARANTINE, SNAPSHOTS, STAGING
-from crewmart.plans.dimensions import dim_attribute_merge
+from crewmart.plans.dimensions import dim_attribute_merge, plan_dimensions
 from crewmart.sources.warehouse import Draft, open_tables
 from crewmart.statements import statement, with_terms
 from crewmart.streaming.feeds import replay_deliveries, watch_deliveries
@@ -26,6 +26,7 @@ from crewmart.streaming.star import SIGHTINGS, start_member_watch, start_star_up
 from tests.support import (
     assert_same,
     delivery,
+    line,
     record,
     rows,
     run_sql,
@@ -99,6 +100,26 @@ def test_late_record_never_overwrites_a_newer_one(feed, warehouse):
     assert rows(tables.read_parts(FACT, ["star-1"]), "emp_id") == [(8,)]
 
 
+def test_only_records_with_an_unknown_description_are_searched_for_members(feed):
+    known = [delivery(2, JUNE, 7, race_desc="GROUP A ", salary="5"), delivery(3, JUNE, 8, situation_desc=None)]
+    new = [delivery(4, JUNE, 9, position_desc="Cook"), delivery(5, JUNE, 10, situation_desc="Away")]
+    refused = [delivery(6, JUNE, 11, salary="x"), delivery(7, JUNE, 0, position_desc="Pilot")]
+    searched = []
+
+    def plan(draft, records, **options):
+        searched.append(rows(records, "record_id"))
+        return plan_dimensions(draft, records, **options)
+
+    with mock.patch("crewmart.streaming.star.plan_dimensions", plan):
+        tables = feed(start_star_upsert, [delivery(1, MARCH, 7)], known + new + refused)
+    assert searched == [[(1,)], [(4,), (5,)]]
+    assert rows(tables["dim_position"]) == [(1, "Clerk", 1), (2, "Cook", 1)]
+    assert rows(tables["dim_situation"]) == [(1, "Active"), (2, "Away")]
+    expected = [(7, 1, 1, 5.0), (8, 1, 1, 1234.56), (9, 2, 1, 1234.56), (10, 1, 1, 1234.56)]
+    assert rows(tables[FACT], "emp_id", "position_id", "race_id", "salary") == expected
+    assert rows(tables[QUARANTINE], "row_id", "line") == [(row["record_id"], line(row)) for row in refused]
+
+
 def test_new_member_keeps_its_key(spark, tmp_path, warehouse, feed):
     warehouse.start_from(open_tables(spark, write_tables(tmp_path / "stored", dim_race=[(5, "Group A")])))
     first = [delivery(1, MARCH, 7), delivery(2, MARCH, None, race_desc="Zeta")]
